@@ -6,8 +6,7 @@ from fareloom.functions.columns import exprs
 from fareloom.functions.times import hour_start, seconds_between
 from fareloom.operators.graph import flow_rank
 from fareloom.operators.joins import lookup
-from fareloom.operators.matching import amount_slices
-from fareloom.operators.running import running, total
+from fareloom.operators.running import amount_slices, running, total
 from fareloom.scratch import checkpointed
 from fareloom.warehouse.events import EVENT_NAMES, event_times
 
@@ -107,7 +106,9 @@ def frequent_routes(orders: DataFrame) -> DataFrame:
         .selectExpr(f"{route} AS route", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
         .groupBy("merger")
         .agg(*exprs(f"approx_top_k_accumulate(route, {_ROUTES_TRACKED}) AS sketch", "count(*) AS n"))
-        .selectExpr(f"{leaders} AS leaders", "sum(n) AS total_cnt")
+        # Grouped, because an ungrouped merge fails on a task that has no sketch.
+        .groupBy(*exprs("true AS everything"))
+        .agg(*exprs(f"{leaders} AS leaders", "sum(n) AS total_cnt"))
         .selectExpr("inline(leaders) AS (route, order_cnt)", "total_cnt")
         .where(f"order_cnt * {_FREQUENT_ONE_IN} >= total_cnt")
         .selectExpr(

@@ -6,8 +6,7 @@ from fareloom.functions.columns import exprs
 from fareloom.functions.money import STANDARD_TERMS, PayTerms, money, money_sum
 from fareloom.functions.times import week_start
 from fareloom.operators.joins import lookup
-from fareloom.operators.matching import amount_slices
-from fareloom.operators.running import before, running, total
+from fareloom.operators.running import amount_slices, before, running, total
 from fareloom.scratch import checkpointed
 from fareloom.warehouse import reports
 from fareloom.warehouse.facts import KNOWN_DRIVER

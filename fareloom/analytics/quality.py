@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
 from fareloom.functions.text import trimmed, unspaced
+from fareloom.operators.joins import lookup
 from fareloom.operators.running import time_slices
-from fareloom.warehouse.events import EVENT_NAMES
+from fareloom.scratch import checkpointed
+from fareloom.warehouse.events import EVENT_NAMES, first_time
 
 REGULAR_PATHS = ("READY>BEGIN>END", "READY>CANCEL", "CANCEL")
 
@@ -109,38 +112,51 @@ def unmatched_keys(
     )
 
 
+def _suspect_rides(events: DataFrame) -> DataFrame:
+    """Rides that might be irregular: all but the many whose rows plainly are one regular path."""
+    plain = " OR ".join(
+        " AND ".join(
+            [
+                f"row_cnt = {len(steps)} AND {steps[0]}_dt IS NOT NULL",
+                *(f"{earlier}_dt <= {later}_dt" for earlier, later in pairwise(steps)),
+            ]
+        )
+        for steps in (path.lower().split(">") for path in REGULAR_PATHS)
+    )
+    return (
+        events.groupBy("ride", "car_plate_num")
+        .agg(*exprs("count(*) AS row_cnt", *map(first_time, EVENT_NAMES)))
+        .groupBy("ride")
+        .agg(*exprs("count(*) AS parts", f"count_if(car_plate_num IS NOT NULL AND ({plain})) AS plain"))
+        .where("parts > 1 OR plain = 0")
+        .select("ride")
+    )
+
+
 def irregular_rides(events: DataFrame) -> DataFrame:
     """The rides whose distinct events aren't one of the regular paths on a single car.
 
-    A path is spelled out per time slice first, so a ride id that very many events were logged under
-    is joined up from pieces of text and not from all its rows.
+    Paths are only spelled out for the few suspects, and per time slice first, so a ride id that
+    very many events were logged under is joined up from pieces of text and not from all its rows.
     """
+    events = events.where("event IS NOT NULL AND dt IS NOT NULL")
+    suspects = checkpointed(lookup(events, _suspect_rides(events), ["ride"], "left_semi").distinct())
     turn = f"nullif(array_position(array({listed(map(repr, EVENT_NAMES))}), event), 0)"
     step = f"struct(dt, coalesce({turn}, {len(EVENT_NAMES) + 1}) AS turn, event)"
-    pieces = (
-        events.where("event IS NOT NULL AND dt IS NOT NULL")
-        .distinct()
-        .groupBy(*exprs("ride", f"{time_slices(events, 'dt')} AS slice"))
-        .agg(
-            *exprs(
-                f"array_join(sort_array(collect_list({step})).event, '>') AS path",
-                "count(*) AS event_cnt",
-                "collect_set(car_plate_num) AS cars",
-                "min(dt) AS first_dt",
-                "max(dt) AS last_dt",
-            )
-        )
+    paths = (
+        suspects.groupBy(*exprs("ride", f"{time_slices(events, 'dt')} AS slice"))
+        .agg(*exprs(f"array_join(sort_array(collect_list({step})).event, '>') AS piece"))
+        .groupBy("ride")
+        .agg(*exprs("array_join(sort_array(collect_list(struct(slice, piece))).piece, '>') AS path"))
     )
-    return (
-        pieces.groupBy("ride")
-        .agg(
-            *exprs(
-                "array_join(sort_array(collect_list(struct(slice, path))).path, '>') AS path",
-                "sum(event_cnt) AS event_cnt",
-                "CAST(size(array_distinct(flatten(collect_list(cars)))) AS BIGINT) AS car_cnt",
-                "min(first_dt) AS first_dt",
-                "max(last_dt) AS last_dt",
-            )
+    totals = suspects.groupBy("ride").agg(
+        *exprs(
+            "count(*) AS event_cnt",
+            "count(DISTINCT car_plate_num) AS car_cnt",
+            "min(dt) AS first_dt",
+            "max(dt) AS last_dt",
         )
-        .where(f"car_cnt != 1 OR path NOT IN ({listed(map(repr, REGULAR_PATHS))})")
+    )
+    return paths.join(totals, "ride").where(
+        f"car_cnt != 1 OR path NOT IN ({listed(map(repr, REGULAR_PATHS))})"
     )

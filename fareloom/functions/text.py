@@ -16,15 +16,33 @@ _WHITE_SPACE_RANGES = (
     (0x3000, 0x3000),
 )
 
-# The same characters as escapes, which SQL literals and patterns both understand.
+# Two stretches between those, which hold the Latin, Greek and Cyrillic letters.
+_PLAIN_RANGES = ((0x0021, 0x0084), (0x00A1, 0x167F))
+
+
+def _escape(point: int) -> str:
+    """A character as an escape that SQL literals and patterns both understand."""
+    return rf"\u{point:04X}"
+
+
 WHITE_SPACE = "".join(
-    rf"\u{point:04X}" for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1)
+    _escape(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1)
 )
 
 
 def trimmed(text: str) -> str:
-    """``text`` without white space of any kind at its ends; plain ``trim`` knows only spaces."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    """``text`` without white space of any kind at its ends; plain ``trim`` knows only spaces.
+
+    Searching the whole set costs more than reading the value, so it is skipped for text that
+    plainly begins and ends with something else.
+    """
+    begins_plain = " OR ".join(
+        f"{text} >= '{_escape(first)}' AND {text} < '{_escape(last + 1)}'"
+        for first, last in _PLAIN_RANGES
+    )
+    last_byte = f"substr(binary({text}), -1)"
+    is_plain = f"({begins_plain}) AND {last_byte} > X'20' AND {last_byte} < X'80'"
+    return f"IF({is_plain}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
 def words(text: str) -> str:

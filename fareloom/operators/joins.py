@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareloom.functions.columns import listed
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to ``table`` on ``keys``.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to ``table`` on ``keys`` and ``where``.
 
     Adaptive execution splits a skewed partition only when both sides come straight from a shuffle
     and nothing above relies on the join's partitioning. A join to an aggregate on the same keys
@@ -16,11 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     hash as well gives the join shuffles of its own, so it always passes both. Nothing is hinted:
     Spark still broadcasts a side that it finds small enough.
     """
-    key_hash = f"hash({listed(keys)}) AS _key_hash"
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    if any(ours[key] != theirs[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    return (
-        rows.selectExpr("*", key_hash)
-        .join(table.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_hash = f"hash({listed(renamed)}) = hash({listed(renamed.values())})"
+    tests = [same_hash, *(f"{key} = {other}" for key, other in renamed.items()), f"({where})"]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*renamed.values())

@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs
-from fareloom.operators.asof import asof_join
+from fareloom.operators.asof import along_timeline
 from fareloom.operators.joins import lookup
-from fareloom.operators.running import before, lowest, running, total
-from fareloom.scratch import checkpointed
+from fareloom.operators.running import amount_slices, before, lowest, running, total
+from fareloom.scratch import checkpointed, checkpointed_together
 
 _FEW_AMOUNTS = 64
 _BLOCKS_PER_SPLIT = 8
 _MOST_ROWS_PER_BLOCK = 200_000
 
 
-def amount_slices(_: DataFrame, amount: str) -> str:
-    """Slices for rows ordered by an amount of money: one for each ten units of currency."""
-    return f"floor(({amount}) * 0.1)"
-
-
 def largest_within_reach(
     claims: DataFrame,
     links: DataFrame,
@@ -35,8 +30,8 @@ def largest_within_reach(
     the owner, unless the account is the busier one, and then the owner's claims are copied to the
     account. So neither a much-shared account nor an owner of many accounts multiplies its rows.
     """
-    claims = checkpointed(claims)
-    amounts = offers.select(account, amount).distinct()
+    inputs = (claims, links, offers.select(account, amount).distinct())
+    claims, links, amounts = checkpointed_together(*inputs)
     amount_counts = amounts.groupBy(account).agg(*exprs("count(*) AS _amount_cnt"))
     claim_counts = claims.groupBy(owner).agg(*exprs("count(*) AS _claim_cnt"))
     sized = lookup(lookup(links, amount_counts, [account], "inner"), claim_counts, [owner], "inner")
@@ -53,7 +48,7 @@ def largest_within_reach(
     visiting = lookup(claims, routes.where("_at_account"), [owner], "inner").selectExpr(
         *claims.columns, "_at_account", venue
     )
-    found = asof_join(
+    found = along_timeline(
         at_home.union(visiting),
         on_offer,
         ["_at_account", "_venue"],

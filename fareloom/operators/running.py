@@ -5,7 +5,7 @@ into *slices*, consecutive stretches of its order. Slices are scanned independen
 row of each meets the others, to learn what came before its slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 _SHORTEST_SLICE_S = 30
 
+Slicer = Callable[[DataFrame, str], str]
+
 
 class Measure(NamedTuple):
     """An aggregate that can be computed in pieces.
@@ -68,6 +70,11 @@ def time_slices(rows: DataFrame, time: str) -> str:
     return time_bucket(time, min(HOUR_S, max(_SHORTEST_SLICE_S, DAY_S // partitions)))
 
 
+def amount_slices(_: DataFrame, amount: str) -> str:
+    """Slices for rows ordered by an amount of money: one for each unit of currency."""
+    return f"floor({amount})"
+
+
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Repartition into consecutive ranges of ``order``, of about equal size."""
     return rows.repartitionByRange(*(F.expr(term).asc_nulls_last() for term in order))

@@ -78,6 +78,4 @@ def rep_drivers_overtime(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_clients_hist(spark: SparkSession, folder: str) -> DataFrame:
     """Each phone's lifetime rides, cancellations, spend and debt."""
-    fleet = open_fleet(spark, folder)
-    history = reports.client_history(fleet.fact_rides, fleet.dim_clients, fleet.payments)
-    return published(tables.REP_CLIENTS, history)
+    return published(tables.REP_CLIENTS, open_fleet(spark, folder).client_report)

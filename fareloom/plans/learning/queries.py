@@ -8,7 +8,6 @@ from fareloom.models import drivers, forecast, rides, segments
 from fareloom.models.holdout import StoredModel, score_held_out
 from fareloom.plans.context import BUSINESS_DATE, HOLDOUT_START, open_fleet
 from fareloom.scratch import checkpointed, scratch_folder
-from fareloom.warehouse import reports
 
 
 def _held_out(model: StoredModel, examples: DataFrame) -> DataFrame:
@@ -51,9 +50,7 @@ def forecast_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The clients in five segments by activity, cancellations, spend and debt."""
-    fleet = open_fleet(spark, folder)
-    report = reports.client_history(fleet.fact_rides, fleet.dim_clients, fleet.payments)
-    return segments.segment_clients(report)
+    return segments.segment_clients(open_fleet(spark, folder).client_report)
 
 
 def driver_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.analytics import quality
+from fareloom.operators.layout import spread
 from fareloom.plans.context import open_fleet, published
+from fareloom.scratch import checkpointed
 from fareloom.sources.payments import parse_payments
 from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import OPERATIONAL, PAYMENT_FILES, WAYBILL_FILES
@@ -20,7 +22,7 @@ def reject_waybills(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of invalid payment lines, each with its place, text and reason."""
-    lines = parse_payments(FolderSources(spark, folder).raw(PAYMENT_FILES))
+    lines = parse_payments(spread(FolderSources(spark, folder).raw(PAYMENT_FILES)))
     return published(tables.REJECTED_PAYMENTS, lines.where(REJECTED))
 
 
@@ -28,7 +30,7 @@ def reject_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of finished rides that have no arrival or no waybill."""
     fleet = open_fleet(spark, folder)
     # Only whether there is a waybill matters here, not whose it is.
-    anyone = fleet.waybills.selectExpr("*", f"{facts.UNKNOWN_DRIVER} AS driver_pers_num")
+    anyone = checkpointed(fleet.waybills).selectExpr("*", f"{facts.UNKNOWN_DRIVER} AS driver_pers_num")
     rides = facts.match_shifts(fleet.finished_rides, facts.index_shifts(anyone))
     return published(tables.REJECTED_RIDES, rides.where(REJECTED)).select(
         "ride_id", "event", "car_plate_num", "ride_arrival_dt", "ride_end_dt", "reason", "load_date"

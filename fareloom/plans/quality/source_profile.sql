@@ -1,16 +1,21 @@
 -- Nulls, distinct values, padding and length of every column.
-WITH tables AS (
+WITH records AS (
     SELECT 'drivers' AS table_name, to_json(t) AS record FROM drivers t
     UNION ALL SELECT 'car_pool', to_json(t) FROM car_pool t
     UNION ALL SELECT 'rides', to_json(t) FROM rides t
     UNION ALL SELECT 'movement', to_json(t) FROM movement t
+), fields AS (
+    SELECT 'drivers' AS table_name, * FROM (DESCRIBE drivers)
+    UNION ALL SELECT 'car_pool', * FROM (DESCRIBE car_pool)
+    UNION ALL SELECT 'rides', * FROM (DESCRIBE rides)
+    UNION ALL SELECT 'movement', * FROM (DESCRIBE movement)
 ), cells AS (
-    SELECT table_name, column_name, record ->> column_name AS value,
+    SELECT table_name, column_name, record, record ->> column_name AS value,
            regexp_replace(value, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g') AS core,
-           regexp_matches(column_name, '_(num|name|flag|phone)$|^(model|event|point_.*)$') AS is_text
-    FROM (SELECT *, unnest(json_keys(record)) AS column_name FROM tables)
+           column_type = 'VARCHAR' AS is_text
+    FROM fields LEFT JOIN records USING (table_name)
 )
-SELECT table_name, column_name, count(*) AS row_cnt, count(*) - count(value) AS null_cnt,
+SELECT table_name, column_name, count(record) AS row_cnt, count(record) - count(value) AS null_cnt,
        count(DISTINCT value) AS distinct_cnt,
        if(is_text, count(*) FILTER (core != value), NULL) AS padded_cnt,
        if(is_text, count(*) FILTER (core = ''), NULL) AS blank_cnt,

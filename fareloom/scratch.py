@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.concurrency import together
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may do without the setting."""
@@ -28,3 +30,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpointed_together(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent ``frames`` side by side."""
+    shared_folder(frames[0].sparkSession)
+    return together(frames[0].sparkSession, *(rows.checkpoint for rows in frames))

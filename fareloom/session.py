@@ -14,6 +14,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred stages, and the next day's load can use the same ones.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Sorting and windowing cost enough per row that even small shuffles are worth dividing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The streams never drop late rows, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

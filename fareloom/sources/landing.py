@@ -9,6 +9,7 @@ from fareloom.operators.layout import spread
 from fareloom.storage import Folder
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
 def _as_files(rows: DataFrame, name: str, millis: str, body: str) -> DataFrame:
@@ -19,6 +20,15 @@ def _as_files(rows: DataFrame, name: str, millis: str, body: str) -> DataFrame:
     )
 
 
+def _scanned_files(scan: DataFrame) -> DataFrame:
+    return _as_files(
+        scan,
+        name="substring_index(path, '/', -1)",
+        millis="unix_millis(modificationTime)",
+        body="make_valid_utf8(CAST(content AS STRING))",
+    )
+
+
 def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
     """One row per file that landed on ``days``: ``file_name``, ``modified_at`` and ``body``.
 
@@ -30,14 +40,17 @@ def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFr
         scan = scan.where(f"modificationTime >= TIMESTAMP_LTZ '{days.first} 00:00:00Z'")
     if days.last:
         scan = scan.where(f"modificationTime <= TIMESTAMP_LTZ '{days.last} 23:59:59.999999Z'")
-    filled = _as_files(
-        scan,
-        name="substring_index(path, '/', -1)",
-        millis="unix_millis(modificationTime)",
-        body="make_valid_utf8(CAST(content AS STRING))",
-    )
     empty = _as_files(_list_empty_files(spark, folder), "name", "millis", "''")
-    return filled.union(empty.where(days.holds("modified_at")))
+    return _scanned_files(scan).union(empty.where(days.holds("modified_at")))
+
+
+def stream_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a landing folder as a stream, with the columns of ``read_drop``.
+
+    A file is taken however old its modification time is. Empty files aren't seen.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _scanned_files(reader.option("maxFileAge", "36500d").load(folder))
 
 
 def _list_empty_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fareloom.functions.text import trimmed
+from fareloom.functions.text import WHITE_SPACE, trimmed
 from fareloom.functions.times import TIME_PATTERN
 from fareloom.operators.layout import computed_once
 
@@ -14,11 +14,6 @@ PAYMENT_LINE_SCHEMA = (
 )
 
 
-def _typed(place: int, kind: str, form: str) -> str:
-    text = trimmed(f"get(fields, {place})")
-    return f"IF({text} RLIKE r'{form}', try_cast({text} AS {kind}), NULL)"
-
-
 def parse_payments(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per line that isn't blank, with its file's columns other than the body.
 
@@ -33,13 +28,18 @@ def parse_payments(files: DataFrame, keep_empty_files: bool = False) -> DataFram
         each_line = rf"posexplode_outer(IF({trimmed('body')} = '', NULL, split(body, '\n')))"
     lines = (
         files.selectExpr(*carried, f"{each_line} AS (place, line)")
-        .where(f"line IS NULL OR {trimmed('line')} != ''")
+        .where(f"line IS NULL OR line RLIKE r'[^{WHITE_SPACE}]'")
         .selectExpr("*", r"split(line, '\t') AS fields")
     )
+    texts = (
+        f"{trimmed(f'get(fields, {place})')} AS {name}_text"
+        for place, (name, _, _) in enumerate(PAYMENT_LINE_SCHEMA)
+    )
     fields = {
-        name: _typed(place, kind, form)
-        for place, (name, kind, form) in enumerate(PAYMENT_LINE_SCHEMA)
+        name: f"IF({name}_text RLIKE r'{form}', try_cast({name}_text AS {kind}), NULL)"
+        for name, kind, form in PAYMENT_LINE_SCHEMA
     }
+    lines = lines.selectExpr("*", *texts)
     judged = computed_once(lines, field_cnt="size(fields)", **fields).selectExpr(
         "*",
         f"""CASE WHEN line IS NULL THEN 'empty_file'

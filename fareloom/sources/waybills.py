@@ -41,13 +41,18 @@ WAYBILL_COLUMNS = (
     "load_date",
 )
 
-
-def _value(text: str) -> str:
-    return f"nullif({trimmed(text)}, '')"
-
-
-def _of_last(child: str, field: str) -> str:
-    return _value(f"get(try_element_at(sheet.{child}, -1).{field}, 0)")
+# Where each value of a waybill stands in its parsed element.
+_TEXTS = {
+    "waybill_num": "sheet.`@number`",
+    "car_plate_num": "get(sheet.car, 0)",
+    "driver_name": "get(try_element_at(sheet.driver, -1).name, 0)",
+    "driver_license_num": "get(try_element_at(sheet.driver, -1).license, 0)",
+}
+_TIMES = {
+    "issue_dt": "sheet.`@issuedt`",
+    "work_start_dt": "get(try_element_at(sheet.period, -1).start, 0)",
+    "work_end_dt": "get(try_element_at(sheet.period, -1).stop, 0)",
+}
 
 
 def parse_waybills(files: DataFrame) -> DataFrame:
@@ -72,16 +77,13 @@ def parse_waybills(files: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "posexplode_outer(IF(well_formed, waybill, NULL)) AS (place, sheet)")
         .where("place IS NOT NULL OR NOT well_formed")
+        .selectExpr("*", *(f"{path} AS raw_{name}" for name, path in (_TEXTS | _TIMES).items()))
+        .selectExpr("*", *(f"{trimmed(f'raw_{name}')} AS text_{name}" for name in _TEXTS | _TIMES))
     )
     values = computed_once(
         sheets,
-        waybill_num=_value("sheet.`@number`"),
-        issue_dt=strict_time(trimmed("sheet.`@issuedt`")),
-        car_plate_num=_value("get(sheet.car, 0)"),
-        driver_name=_of_last("driver", "name"),
-        driver_license_num=_of_last("driver", "license"),
-        work_start_dt=strict_time(_of_last("period", "start")),
-        work_end_dt=strict_time(_of_last("period", "stop")),
+        **{name: f"nullif(text_{name}, '')" for name in _TEXTS},
+        **{name: strict_time(f"text_{name}") for name in _TIMES},
     )
     return values.selectExpr(
         "*",

@@ -43,6 +43,7 @@ def track_payouts(
     A late READY can move a ride to another driver. So for every ride that a batch touches, what
     its earlier events earned is taken back, and what all its events earn is added.
     """
+    shifts = shifts.checkpointed()
 
     def upsert(run: Run, batch: DataFrame) -> None:
         known = batch.selectExpr("*", "false AS is_old")

@@ -154,7 +154,8 @@ def watch_speeds(sink: WarehouseSink, events: DataFrame, orders: DataFrame) -> S
     speed = speed_over_limit("distance", seconds_between("begin_dt", "end_dt"))
 
     def upsert(run: Run, batch: DataFrame) -> None:
-        rides = orders.select("ride_id", "distance").join(batch, "ride_id")
+        # A join may skip or repeat one of its sides, but the state must take the batch exactly once.
+        rides = orders.select("ride_id", "distance").join(checkpointed(batch), "ride_id")
         run.upsert(SPEEDING_ALERTS, rides.selectExpr("*", f"{speed} AS speed"), keep="speed IS NOT NULL")
 
     return sink.start("speeding_alerts", timed, upsert, "update")

@@ -4,7 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from fareloom.concurrency import together
+from fareloom.operators.layout import spread
 from fareloom.operators.periods import PeriodIndex
+from fareloom.scratch import checkpointed
 from fareloom.sources.payments import parse_payments
 from fareloom.sources.reader import Sources
 from fareloom.sources.tables import (
@@ -16,7 +19,7 @@ from fareloom.sources.tables import (
     WAYBILL_FILES,
 )
 from fareloom.sources.waybills import valid_waybills
-from fareloom.warehouse import facts, tables
+from fareloom.warehouse import facts, reports, tables
 from fareloom.warehouse.dimensions import CAR_DIMENSION, CLIENT_DIMENSION, DRIVER_DIMENSION
 from fareloom.warehouse.facts import ACCEPTED
 
@@ -54,7 +57,7 @@ class Fleet:
     @cached_property
     def payments(self) -> DataFrame:
         """Valid payment lines, without the cost of numbering them."""
-        return parse_payments(self.sources.raw(PAYMENT_FILES)).where(ACCEPTED)
+        return parse_payments(spread(self.sources.raw(PAYMENT_FILES))).where(ACCEPTED)
 
     @cached_property
     def numbered_payments(self) -> DataFrame:
@@ -75,7 +78,10 @@ class Fleet:
 
     @cached_property
     def fact_waybills(self) -> DataFrame:
-        return tables.FACT_WAYBILLS.conform(facts.resolve_drivers(self.waybills, self.dim_drivers))
+        waybills, drivers = together(
+            self.sources.spark, lambda: checkpointed(self.waybills), lambda: self.dim_drivers
+        )
+        return tables.FACT_WAYBILLS.conform(facts.resolve_drivers(waybills, drivers))
 
     @cached_property
     def shifts(self) -> PeriodIndex:
@@ -93,3 +99,10 @@ class Fleet:
     @cached_property
     def fact_rides(self) -> DataFrame:
         return tables.FACT_RIDES.conform(self.matched_rides.where(ACCEPTED))
+
+    @cached_property
+    def client_report(self) -> DataFrame:
+        rides, clients = together(
+            self.sources.spark, lambda: self.fact_rides, lambda: checkpointed(self.dim_clients)
+        )
+        return reports.client_history(rides, clients, self.payments)
