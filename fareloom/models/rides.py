@@ -86,8 +86,57 @@ class DurationModel:
         return _with_features(examples, "ln(distance)", "pow(ln(distance) - 2, 2)")
 
 
+class ClientRecordModel:
+    """The chance of a ``label`` by the phone's own record, drawn towards the fleet's rate.
+
+    A phone counts as having had ``prior_rides`` average rides besides its own, so a short record
+    says little and an unknown phone gets the fleet's rate. The stored model is two tables.
+    """
+
+    def __init__(self, label: str, prior_rides: int):
+        self.label = label
+        self.prior_rides = prior_rides
+
+    def train(self, examples: DataFrame, path: str) -> None:
+        record = exprs("count(*) AS ride_cnt", f"count_if({self.label}) AS hit_cnt")
+        examples.groupBy("client_phone").agg(*record).write.parquet(f"{path}/phones")
+        examples.selectExpr(f"avg(double({self.label})) AS rate").write.parquet(f"{path}/fleet")
+
+    def score(self, examples: DataFrame, path: str) -> DataFrame:
+        """Add the ``prediction``, and the ``fleet_rate`` to compare it with."""
+        spark, prior = examples.sparkSession, self.prior_rides
+        rate = spark.read.schema("rate DOUBLE").parquet(f"{path}/fleet").first().rate
+        schema = "client_phone STRING, ride_cnt BIGINT, hit_cnt BIGINT"
+        phones = spark.read.schema(schema).parquet(f"{path}/phones")
+        return lookup(examples, phones, ["client_phone"]).selectExpr(
+            *examples.columns,
+            f"(nvl(hit_cnt, 0) + {prior * rate}D) / (nvl(ride_cnt, 0) + {prior}) AS prediction",
+            f"{rate}D AS fleet_rate",
+        )
+
+
+class UnpaidModel(ClientRecordModel):
+    """The risk that a ride is left unpaid. Few rides are enough to tell a bad payer."""
+
+    def __init__(self):
+        super().__init__("unpaid", prior_rides=4)
+
+    @staticmethod
+    def examples(reconciled: DataFrame) -> DataFrame:
+        """The reconciled rides, each ``unpaid`` or not."""
+        return reconciled.where("order_dt IS NOT NULL").selectExpr(
+            "ride_id", "order_dt", "client_phone", "status = 'unpaid' AS unpaid"
+        )
+
+
 class CancellationModel:
-    """The chance of a cancellation once the car has come: logistic in wait, distance and hour."""
+    """The chance of a cancellation once the car has come.
+
+    A logistic model in the wait, distance and hour gives the odds for an average client. They are
+    multiplied by how much more often than others this client has cancelled.
+    """
+
+    habit = ClientRecordModel("cancelled", prior_rides=40)
 
     @staticmethod
     def examples(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -98,6 +147,7 @@ class CancellationModel:
             .selectExpr(
                 "ride_id",
                 "dt AS order_dt",
+                "client_phone",
                 "distance",
                 f"{seconds_between('dt', 'ready_dt')} AS wait_s",
                 "end_dt IS NULL AS cancelled",
@@ -106,46 +156,22 @@ class CancellationModel:
 
     def train(self, examples: DataFrame, path: str) -> None:
         labelled = self._features(examples).selectExpr("features", "double(cancelled) AS label")
-        LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(labelled).save(path)
+        model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(labelled)
+        model.save(f"{path}/ride")
+        self.habit.train(examples, f"{path}/habit")
 
     def score(self, examples: DataFrame, path: str) -> DataFrame:
-        scored = LogisticRegressionModel.load(path).transform(self._features(examples))
-        return scored.select(*examples.columns, vector_to_array("probability")[1].alias("prediction"))
+        with_habit = self.habit.score(examples, f"{path}/habit").selectExpr(
+            *examples.columns, "nvl(try_divide(prediction, fleet_rate), 1) AS habit"
+        )
+        return (
+            LogisticRegressionModel.load(f"{path}/ride")
+            .transform(self._features(with_habit))
+            .withColumn("p", vector_to_array("probability")[1])
+            .selectExpr(*examples.columns, "habit * p / (habit * p + (1 - p)) AS prediction")
+        )
 
     @staticmethod
     def _features(examples: DataFrame) -> DataFrame:
         # Beyond half an hour a wait says no more about the client, and may be a logging error.
         return _with_features(examples, "least(wait_s, 1800) / 60", "ln(1 + greatest(distance, 0))")
-
-
-class UnpaidModel:
-    """The risk that a ride is left unpaid: its phone's record, drawn towards the fleet's rate.
-
-    A phone counts as having had ``prior_rides`` average rides besides its own, so a short record
-    says little and an unknown phone gets the fleet's rate. The stored model is two tables.
-    """
-
-    def __init__(self, prior_rides: int = 6):
-        self.prior_rides = prior_rides
-
-    @staticmethod
-    def examples(reconciled: DataFrame) -> DataFrame:
-        """The reconciled rides, each ``unpaid`` or not."""
-        return reconciled.where("order_dt IS NOT NULL").selectExpr(
-            "ride_id", "order_dt", "client_phone", "status = 'unpaid' AS unpaid"
-        )
-
-    def train(self, examples: DataFrame, path: str) -> None:
-        records = exprs("count(*) AS ride_cnt", "count_if(unpaid) AS unpaid_cnt")
-        examples.groupBy("client_phone").agg(*records).write.parquet(f"{path}/phones")
-        examples.selectExpr("avg(double(unpaid)) AS rate").write.parquet(f"{path}/fleet")
-
-    def score(self, examples: DataFrame, path: str) -> DataFrame:
-        spark = examples.sparkSession
-        rate = spark.read.schema("rate DOUBLE").parquet(f"{path}/fleet").first().rate
-        schema = "client_phone STRING, ride_cnt BIGINT, unpaid_cnt BIGINT"
-        phones = spark.read.schema(schema).parquet(f"{path}/phones")
-        prior = self.prior_rides
-        risk = f"(nvl(unpaid_cnt, 0) + {prior * rate}D) / (nvl(ride_cnt, 0) + {prior})"
-        scored = lookup(examples, phones, ["client_phone"])
-        return scored.selectExpr(*examples.columns, f"{risk} AS prediction")

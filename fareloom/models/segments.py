@@ -24,12 +24,13 @@ def segment_clients(report: DataFrame, segments: int = 5, seed: int = 1) -> Data
     """
     clients = checkpointed(report)
     moments = clients.selectExpr(
-        *(f"array(avg({term}), IF(min({term}) < max({term}), stddev_pop({term}), 1))" for term in _FEATURES)
+        *(f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in _FEATURES)
     ).first()
-    if moments[0][0] is None:
+    # A feature that is the same for everyone tells no one apart.
+    scaled = [f"({x} - {m[0]}D) / {m[1]}D" for x, m in zip(_FEATURES, moments) if m]
+    if not scaled:
         return clients.selectExpr("phone_num", "rides_cnt", "1L AS segment")
 
-    scaled = (f"({term} - {mean}D) / {spread}D" for term, (mean, spread) in zip(_FEATURES, moments))
     points = clients.withColumn("features", array_to_vector(F.expr(f"array({listed(scaled)})")))
     model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
     centres = model.clusterCenters()

@@ -7,8 +7,6 @@ from fareloom.operators.joins import lookup
 from fareloom.operators.numbering import numbered
 from fareloom.scratch import checkpointed
 
-_EDGES_PER_LANE = 1_000_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``edges`` in two columns: each ``node`` and its component's least, ``root``.
@@ -62,7 +60,9 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     )
 
 
-def flow_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def flow_rank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_lane: int = 100_000
+) -> DataFrame:
     """PageRank over distinct ``source``, ``target`` pairs with a positive ``weight``.
 
     Returns each ``node`` with its ``outflow`` and ``inflow`` of weight and its ``score``. A node
@@ -75,7 +75,7 @@ def flow_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             *exprs(
                 "sum(sent) AS outflow",
                 "sum(got) AS inflow",
-                f"1 + count_if(sent > 0) DIV {_EDGES_PER_LANE} AS lanes",
+                f"1 + count_if(sent > 0) DIV {edges_per_lane} AS lanes",
             )
         ),
         ["node"],

@@ -23,10 +23,12 @@ WAYBILL_FILE_SCHEMA = """
 _XML_OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": "#unparsed"}
 
 # What XML allows around the root element: white space, comments and processing instructions.
-_AROUND_ROOT = r"(?>[ \t\r\n]+|<!--.*?-->|<\?.*?\?>)*+"
+_AROUND_ROOT = r"(?>[ \t\r\n]+|<!--(?>.*?--)>|<\?(?!(?i)xml\s).*?\?>)*+"
 _LAST_TAG = rf"(?s)(</[^<>]+>{_AROUND_ROOT})\z"
-_PROLOG = rf"\A\x{{FEFF}}?{_AROUND_ROOT}(<!DOCTYPE[^>]*>{_AROUND_ROOT})?"
-_EMPTY_ROOT = rf"(?s){_PROLOG}<[^<]+/>{_AROUND_ROOT}\z"
+_PROLOG = rf"\A\x{{FEFF}}?(?><\?xml.*?\?>)?{_AROUND_ROOT}(<!DOCTYPE[^>]*>{_AROUND_ROOT})?"
+_QUOTED = r"\x22[^\x22]*\x22|\x27[^\x27]*\x27"
+_EMPTY_ROOT = rf"(?s){_PROLOG}<(?>{_QUOTED}|[^<>/])++/>{_AROUND_ROOT}\z"
+_WITHOUT_BOM = "trim(LEADING string(X'EFBBBF') FROM body)"
 
 WAYBILL_COLUMNS = (
     "file_name",
@@ -63,13 +65,15 @@ def parse_waybills(files: DataFrame) -> DataFrame:
     """
     # Spark stops reading where the root element closes and would miss whatever follows. A marker
     # put before the file's last tag is a child of the root only if that tag closes the root.
-    marked = F.regexp_replace("body", _LAST_TAG, "<end_of_file/>$1")
+    # It holds the file's hash, which no element of the file itself can.
+    marker = "concat('<end_of_file>', xxhash64(body), '</end_of_file>$1')"
+    marked = F.expr(f"regexp_replace({_WITHOUT_BOM}, r'{_LAST_TAG}', {marker})")
     documents = spread(files.select("file_name", "modified_at", "body")).withColumn(
         "document", F.from_xml(marked, WAYBILL_FILE_SCHEMA, _XML_OPTIONS)
     )
     well_formed = (
         "document.`#unparsed` IS NULL"
-        f" AND (document.end_of_file IS NOT NULL OR body RLIKE r'{_EMPTY_ROOT}')"
+        f" AND (document.end_of_file <=> string(xxhash64(body)) OR body RLIKE r'{_EMPTY_ROOT}')"
     )
     sheets = (
         documents.selectExpr(

@@ -104,14 +104,31 @@ def fact_waybills(load: Load) -> None:
     )
 
 
+def _last_id_before(load: Load, payments: DataFrame) -> int:
+    """The transaction id that the load's ``payments`` continue from.
+
+    That is the greatest stored one. Days that are loaded again get their old ids back instead, as
+    long as no other day's payments are in the way.
+    """
+    if not load.run.has(tables.FACT_PAYMENTS):
+        return 0
+    stored, replaced = load.run.read(tables.FACT_PAYMENTS), load.days.holds("load_date")
+    last_id, old_start = stored.selectExpr(
+        f"nvl(max(transaction_id) FILTER (WHERE NOT ({replaced})), 0)",
+        f"min(transaction_id - 1) FILTER (WHERE {replaced})",
+    ).first()
+    if old_start is None:
+        return last_id
+    wanted = f"transaction_id > {old_start} AND transaction_id <= {old_start + payments.count()}"
+    return old_start if stored.where(f"{wanted} AND NOT ({replaced})").isEmpty() else last_id
+
+
 def fact_payments(load: Load) -> None:
-    last_id = 0
-    if load.run.has(tables.FACT_PAYMENTS):
-        kept = load.run.read(tables.FACT_PAYMENTS).where(f"NOT ({load.days.holds('load_date')})")
-        last_id = greatest_key(kept, "transaction_id")
-    lines = facts.number_payments(load.sources.raw(PAYMENT_FILES, load.days), after=last_id)
+    lines = facts.number_payments(load.sources.raw(PAYMENT_FILES, load.days))
+    valid = lines.where(ACCEPTED)
+    payments = valid.withColumn("transaction_id", valid.transaction_id + _last_id_before(load, valid))
     load.replace_days(
-        {tables.FACT_PAYMENTS: lines.where(ACCEPTED), tables.REJECTED_PAYMENTS: lines.where(REJECTED)}
+        {tables.FACT_PAYMENTS: payments, tables.REJECTED_PAYMENTS: lines.where(REJECTED)}
     )
 
 

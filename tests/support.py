@@ -43,6 +43,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def partial_frame(spark: SparkSession, table, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of ``table`` of which only the space-separated ``columns`` are filled."""
+    names = StructType.fromDDL(table.schema).names
+    filled = (dict(zip(columns.split(), row, strict=True)) for row in rows)
+    return frame(spark, table.schema, ([row.get(name) for name in names] for row in filled))
+
+
 def write_sources(folder: Path, rows: dict[tables.SourceTable, list]) -> str:
     """A source folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
