@@ -8,6 +8,7 @@ from fareloom.functions.money import money, money_sum
 from fareloom.functions.times import second_before
 from fareloom.operators.asof import asof_join
 from fareloom.operators.joins import lookup
+from fareloom.operators.layout import repeated
 from fareloom.operators.running import THROUGH_ROW, previous, running, time_slices, total
 from fareloom.operators.versions import EVER_VALID
 from fareloom.scratch import checkpointed
@@ -19,16 +20,15 @@ DRIVER_FIELDS = ("card_num", "last_name", "first_name", "middle_name", "birth_dt
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows ``removed`` and ``added`` between two states of a table, repeats counted."""
-    return (
+    differences = (
         before.selectExpr("*", "-1 AS sign")
         .unionByName(after.selectExpr("*", "1 AS sign"))
         .groupBy(before.columns)
         .agg(*exprs("sum(sign) AS surplus"))
         .where("surplus != 0")
-        .selectExpr(
-            "explode(array_repeat(IF(surplus > 0, 'added', 'removed'), int(abs(surplus)))) AS change",
-            *before.columns,
-        )
+    )
+    return repeated(differences, "abs(surplus)").selectExpr(
+        "IF(surplus > 0, 'added', 'removed') AS change", *before.columns
     )
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import listed
 
+_COPIES_PER_LOT = 10_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores, ahead of costly work on each row.
@@ -24,3 +26,16 @@ def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """
     fields = listed(f"{expression} AS {name}" for name, expression in columns.items())
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row ``copies`` times, at least once, and count the copies from 1 in ``_copy``.
+
+    This undoes counting equal rows together. The copies are made in lots that are dealt out to
+    different tasks, so a row may have any number of them.
+    """
+    lots = rows.selectExpr("*", f"explode(sequence(1L, {copies}, {_COPIES_PER_LOT})) AS _lot")
+    last_of_lot = f"least(_lot + {_COPIES_PER_LOT - 1}, {copies})"
+    return lots.repartition(*lots.columns).selectExpr(
+        *rows.columns, f"explode(sequence(_lot, {last_of_lot})) AS _copy"
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from fareloom.functions.columns import ascending, exprs, listed
 from fareloom.functions.times import second_before
 from fareloom.operators.joins import lookup
+from fareloom.operators.layout import repeated
 from fareloom.operators.running import time_slices
 from fareloom.scratch import checkpointed
 
@@ -33,35 +34,13 @@ class Versioning:
     tracked: Sequence[str] = ()
 
     def build(self, changes: DataFrame) -> DataFrame:
-        """Keep the changes that open a version, and add their ``end_dt``.
-
-        Each time slice of a key is versioned alone. That leaves two questions per slice: whether
-        its first change is a real one, and when its last version ends. Only those two rows meet
-        their neighbours from other slices, so a busy key never passes whole through one task.
-        """
-        along_slice = (
-            f"PARTITION BY {self.key}, _slice ORDER BY {ascending(['start_dt', *self.ties])}"
-        )
-        sliced = (
-            changes.selectExpr("*", f"{time_slices(changes, 'start_dt')} AS _slice")
-            .selectExpr(
-                "*",
-                f"row_number() OVER ({along_slice}) = 1 AS _first",
-                f"{self._repeats(along_slice)} AS _repeats",
-            )
-            .where("NOT _repeats")
-            .selectExpr("* EXCEPT (_repeats)", f"lead(start_dt) OVER ({along_slice}) AS _next")
-        )
-        seam = f"PARTITION BY {self.key}, _inner_slice ORDER BY _slice, _first DESC"
-        next_start = f"coalesce(_next, lead(IF(_repeats, _next, start_dt)) OVER ({seam}))"
-        return (
-            sliced.selectExpr("*", "IF(_first OR _next IS NULL, NULL, _slice) AS _inner_slice")
-            .selectExpr("*", f"_first AND {self._repeats(seam)} AS _repeats")
-            .where("NOT _repeats OR _next IS NOT NULL")
-            .selectExpr("*", f"{second_before(next_start)} AS end_dt")
-            .where("NOT _repeats")
-            .select(*changes.columns, "end_dt")
-        )
+        """Keep the changes that open a version, and add their ``end_dt``."""
+        if self.tracked:
+            return self._chain(changes)
+        # Copies of a change are chained as one. All but the last give way the moment they start.
+        chained = self._chain(changes.groupBy(changes.columns).agg(*exprs("count(*) AS _copies")))
+        end = f"IF(_copy = _copies, end_dt, {second_before('start_dt')})"
+        return repeated(chained, "_copies").selectExpr(*changes.columns, f"{end} AS end_dt")
 
     def extend(self, current: DataFrame, changes: DataFrame) -> DataFrame:
         """Continue ``current``, one version per key, with ``changes`` that all come after it.
@@ -95,6 +74,37 @@ class Versioning:
         rebuilt = self.extend(current, replayed.drop("_from").unionByName(arrived))
         return stored.where(settled).select(versions.columns).union(rebuilt.select(versions.columns))
 
+    def _chain(self, changes: DataFrame) -> DataFrame:
+        """Version each time slice of a key alone, then settle the seams.
+
+        A slice leaves two questions: whether its first change is a real one, and when its last
+        version ends. Only those two rows meet their neighbours from other slices, so a busy key
+        never passes whole through one task.
+        """
+        along_slice = (
+            f"PARTITION BY {self.key}, _slice ORDER BY {ascending(['start_dt', *self.ties])}"
+        )
+        sliced = (
+            changes.selectExpr("*", f"{time_slices(changes, 'start_dt')} AS _slice")
+            .selectExpr(
+                "*",
+                f"row_number() OVER ({along_slice}) = 1 AS _first",
+                f"{self._repeats(along_slice)} AS _repeats",
+            )
+            .where("NOT _repeats")
+            .selectExpr("* EXCEPT (_repeats)", f"lead(start_dt) OVER ({along_slice}) AS _next")
+        )
+        seam = f"PARTITION BY {self.key}, _inner_slice ORDER BY _slice, _first DESC"
+        next_start = f"coalesce(_next, lead(IF(_repeats, _next, start_dt)) OVER ({seam}))"
+        return (
+            sliced.selectExpr("*", "IF(_first OR _next IS NULL, NULL, _slice) AS _inner_slice")
+            .selectExpr("*", f"_first AND {self._repeats(seam)} AS _repeats")
+            .where("NOT _repeats OR _next IS NOT NULL")
+            .selectExpr("*", f"{second_before(next_start)} AS end_dt")
+            .where("NOT _repeats")
+            .select(*changes.columns, "end_dt")
+        )
+
     def _repeats(self, window: str) -> str:
         """SQL that is true if the row before, in ``window``, has the same tracked values."""
         if not self.tracked:

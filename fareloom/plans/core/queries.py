@@ -62,8 +62,10 @@ def fact_rides(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_drivers_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's daily payout: fares less commission, fuel and wear, with the card to pay."""
-    fleet = open_fleet(spark, folder)
-    return published(tables.REP_PAYOUTS, reports.payouts(fleet.fact_rides, fleet.dim_drivers))
+    fleet, warehouse = open_fleet(spark, folder), scratch_warehouse(spark)
+    with warehouse.run() as run:
+        stages.store_payouts(stages.Load(run, fleet.sources), fleet.fact_rides, fleet.dim_drivers)
+    return warehouse.read(tables.REP_PAYOUTS)
 
 
 def rep_drivers_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from fareloom.sources.database import Database
 from fareloom.sources.embedded import embedded_database
 from fareloom.sources.extract import extract
 from fareloom.sources.landing import land_files
-from fareloom.sources.reader import FolderSources, LiveSources
+from fareloom.sources.reader import DatabaseSources, FolderSources
 from fareloom.sources.tables import (
     DROPS,
     EVENTS,
@@ -78,7 +78,7 @@ def extract_from_database(
         together(
             spark, *(partial(database.append, spread(sources.raw(t)), t.name) for t in OPERATIONAL)
         )
-        extracts = extract(LiveSources(database, folder), scratch_folder(spark, "extracts"))
+        extracts = extract(DatabaseSources(database), scratch_folder(spark, "extracts"))
     keyed = []
     for table in OPERATIONAL:
         rows = extracts.raw(table)

@@ -11,7 +11,7 @@ from fareloom.functions.money import money_sum
 from fareloom.plans.context import BUSINESS_DATE, RUN_DATE, run_stages, scratch_warehouse
 from fareloom.sources.reader import EventsThrough, FolderSources
 from fareloom.sources.tables import INHERITED_LEDGER
-from fareloom.warehouse import clients, ledger, recovery, stages, tables
+from fareloom.warehouse import clients, daily, ledger, recovery, stages, tables
 from fareloom.warehouse.daily import DailyLoad
 from fareloom.warehouse.totals import rows_added, table_totals
 
@@ -25,10 +25,9 @@ class _RunStopped(Exception):
 def load_day(spark: SparkSession, folder: str) -> DataFrame:
     """Load the history, then the business date; each table's size before and after that run."""
     warehouse = scratch_warehouse(spark)
-    load = DailyLoad(FolderSources(spark, folder), warehouse)
-    load.load_history(through=_EVE)
+    DailyLoad(FolderSources(spark, folder), warehouse).load_history(through=_EVE)
     before = table_totals(warehouse.snapshot()).selectExpr("table_name", "row_cnt AS rows_before")
-    load.run(RUN_DATE)
+    daily.load_day(spark, RUN_DATE, folder, warehouse.root)
     after = table_totals(warehouse.snapshot()).toDF("table_name", "rows_after", "amount_after")
     return before.join(after, "table_name")
 
@@ -53,7 +52,7 @@ def load_day_restart(spark: SparkSession, folder: str) -> DataFrame:
         DailyLoad(sources, warehouse, watch=stop_before_rides).run(RUN_DATE)
     phases = [seen_after("stopped")]
     for phase in ("resumed", "repeated"):
-        DailyLoad(sources, warehouse).run(RUN_DATE)
+        daily.load_day(spark, RUN_DATE, folder, warehouse.root)
         phases.append(seen_after(phase))
     return reduce(DataFrame.union, phases)
 

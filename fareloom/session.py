@@ -18,11 +18,6 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Sorting and windowing cost enough per row that even small shuffles are worth dividing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The streams never drop late rows, so their state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

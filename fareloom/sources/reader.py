@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.days import Days
+from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.text import trim_text
 from fareloom.sources.database import Database
 from fareloom.sources.landing import read_drop
@@ -39,6 +39,9 @@ class FolderSources(Sources):
 
     def raw(self, table: SourceTable, days: Days | None = None) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        # Extracts lie in folders by day, of which only the wanted ones need opening.
+        if "load_date" in rows.columns:
+            rows = rows.where((days or ALL_DAYS).holds("load_date")).drop("load_date")
         return rows.where(days.holds(table.time)) if days else rows
 
     def stream(self, table: SourceTable) -> DataFrame:
@@ -46,18 +49,28 @@ class FolderSources(Sources):
         return self.spark.readStream.schema(table.schema).parquet(self.path(table))
 
 
-class LiveSources(Sources):
-    """The operational database, and a landing folder that holds the two file drops."""
+class DatabaseSources(Sources):
+    """A relational database with one table per source."""
 
-    def __init__(self, database: Database, landing: str):
+    def __init__(self, database: Database):
         super().__init__(database.spark)
         self.database = database
+
+    def raw(self, table: SourceTable, days: Days | None = None) -> DataFrame:
+        return self.database.read_source(table, days)
+
+
+class LiveSources(DatabaseSources):
+    """The operational database, and a landing folder that holds the two file drops."""
+
+    def __init__(self, database: Database, landing: str):
+        super().__init__(database)
         self.landing = str(landing).rstrip("/")
 
     def raw(self, table: SourceTable, days: Days | None = None) -> DataFrame:
         if table in DROPS:
-            return read_drop(self.spark, f"{self.landing}/{DROPS[table]}", days or Days())
-        return self.database.read_source(table, days)
+            return read_drop(self.spark, f"{self.landing}/{DROPS[table]}", days or ALL_DAYS)
+        return super().raw(table, days)
 
 
 class EventsThrough(Sources):

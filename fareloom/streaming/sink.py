@@ -1,10 +1,12 @@
 """Writing a stream to the warehouse, each micro-batch exactly once."""
 
 import logging
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.warehouse.store import Run, Warehouse
@@ -13,6 +15,29 @@ log = logging.getLogger(__name__)
 
 ApplyBatch = Callable[[Run, DataFrame], None]
 
+# No row is dropped as late, so a stream's state has to be able to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session lacks, just while a stream copies its settings."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 class WarehouseSink:
     """Starts streams whose batches are published to ``warehouse``.
@@ -29,13 +54,14 @@ class WarehouseSink:
         self, name: str, stream: DataFrame, apply: ApplyBatch, mode: str = "append"
     ) -> StreamingQuery:
         """Start or resume the stream ``name``, whose progress is kept inside the warehouse."""
-        return (
+        writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
             .foreachBatch(lambda batch, number: self.publish(name, number, batch, apply))
             .trigger(**self.trigger)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def publish(self, name: str, number: int, batch: DataFrame, apply: ApplyBatch) -> None:
         """Apply a batch in one run, which also records its number.

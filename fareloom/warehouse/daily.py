@@ -4,9 +4,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from fareloom.days import ONE_DAY, Days
 from fareloom.functions.money import STANDARD_TERMS, PayTerms
-from fareloom.sources.reader import Sources
+from fareloom.sources.reader import FolderSources, Sources
 from fareloom.warehouse import ledger
 from fareloom.warehouse.stages import ALL_REPORTS, DAILY_REPORTS, DIMENSIONS_AND_FACTS, Chain, Load
 from fareloom.warehouse.store import Warehouse
@@ -14,6 +16,14 @@ from fareloom.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
+def load_day(
+    spark: SparkSession, run_date: date, sources: str, warehouse: str, days_back: int = 1
+) -> bool:
+    """The nightly job, between two folders; see ``DailyLoad.run``."""
+    load = DailyLoad(FolderSources(spark, sources), Warehouse(spark, warehouse))
+    return load.run(run_date, days_back)
+
+
 class DailyLoad:
     """Loads days from ``sources`` into ``warehouse``.
 

@@ -142,12 +142,16 @@ def fact_rides(load: Load) -> None:
     )
 
 
-def rep_drivers_payments(load: Load) -> None:
-    rides = load.run.read(tables.FACT_RIDES).where(load.days.holds("ride_end_dt"))
-    payouts = reports.payouts(rides, load.run.read(tables.DIM_DRIVERS), load.terms)
+def store_payouts(load: Load, rides: DataFrame, drivers: DataFrame) -> None:
+    """Add the payouts for the rides that ended on the load's days, or replace them on a rerun."""
+    payouts = reports.payouts(rides.where(load.days.holds("ride_end_dt")), drivers, load.terms)
     load.run.replace_days(tables.REP_PAYOUTS, payouts, load.days.following())
 
 
+def rep_drivers_payments(load: Load) -> None:
+    store_payouts(load, load.run.read(tables.FACT_RIDES), load.run.read(tables.DIM_DRIVERS))
+
+
 def rep_drivers_violations(load: Load) -> None:
     load.run.replace(tables.REP_VIOLATIONS, reports.violations(load.run.read(tables.FACT_RIDES)))
 
