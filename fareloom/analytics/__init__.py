@@ -1 +1 @@
-"""Analyses beyond the four reports: functions from DataFrames, with trimmed text, to a DataFrame."""
+"""Analyses beyond the four reports. They take DataFrames whose text is trimmed."""

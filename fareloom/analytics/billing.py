@@ -34,7 +34,12 @@ def reconcile(rides: DataFrame, payments: DataFrame) -> DataFrame:
     group = ["card_num", "amount"]
     charges = running(
         rides.selectExpr(
-            "card_num", "price AS amount", "ride_id", "ride_end_dt", "client_phone", "dt AS order_dt"
+            "card_num",
+            "price AS amount",
+            "ride_id",
+            "ride_end_dt",
+            "client_phone",
+            "dt AS order_dt",
         ),
         group,
         ["ride_end_dt", "ride_id"],
@@ -43,7 +48,9 @@ def reconcile(rides: DataFrame, payments: DataFrame) -> DataFrame:
     )
     # Copies of a payment share their time, so only sampled ranges are sure to divide them.
     receipts = running(
-        payments.selectExpr("card_num", "transaction_amt AS amount", "transaction_id", "transaction_dt"),
+        payments.selectExpr(
+            "card_num", "transaction_amt AS amount", "transaction_id", "transaction_dt"
+        ),
         group,
         ["transaction_dt", "transaction_id"],
         turn=total("1"),

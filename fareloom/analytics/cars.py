@@ -28,7 +28,10 @@ def revenue_cube(
         at="ride_end_dt",
         since="update_dt",
     ).selectExpr(
-        "to_date(ride_end_dt) AS ride_date", "coalesce(model, 'unknown') AS model", "distance", "price"
+        "to_date(ride_end_dt) AS ride_date",
+        "coalesce(model, 'unknown') AS model",
+        "distance",
+        "price",
     )
     return (
         rides.cube("ride_date", "model")
@@ -41,7 +44,9 @@ def revenue_cube(
             )
         )
         .selectExpr(
-            "level", "* EXCEPT (level)", money(f"{terms.commission:f} * fare_amt") + " AS commission_amt"
+            "level",
+            "* EXCEPT (level)",
+            money(f"{terms.commission:f} * fare_amt") + " AS commission_amt",
         )
     )
 

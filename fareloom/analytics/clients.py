@@ -32,7 +32,9 @@ def weekly_retention(orders: DataFrame) -> DataFrame:
     return (
         weeks.groupBy(*exprs("cohort_week", "datediff(week, cohort_week) DIV 7 AS week_num"))
         .agg(*exprs("count(*) AS client_cnt", "sum(order_cnt) AS order_cnt"))
-        .selectExpr("*", "client_cnt / max(client_cnt) OVER (PARTITION BY cohort_week) AS retention")
+        .selectExpr(
+            "*", "client_cnt / max(client_cnt) OVER (PARTITION BY cohort_week) AS retention"
+        )
     )
 
 
@@ -74,7 +76,7 @@ def daily_sketches(orders: DataFrame) -> DataFrame:
 
 
 def active_clients(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct phones per day, over its last seven days, and ever, from daily sketches."""
+    """Estimated distinct phones on each day, in the seven days up to it, and ever."""
     union = Measure(
         "phones",
         fold="hll_union_agg({})",

@@ -51,7 +51,9 @@ def wait_quantiles(orders: DataFrame, events: DataFrame) -> DataFrame:
         .where(f"{WAIT_S} >= 0")
         .groupBy(*exprs("CAST(hour(dt) AS BIGINT) AS order_hour"))
         .agg(*exprs("count(*) AS wait_cnt", f"{quantiles} AS waits"))
-        .selectExpr("* EXCEPT (waits)", "waits[0] AS p50_s", "waits[1] AS p90_s", "waits[2] AS p99_s")
+        .selectExpr(
+            "* EXCEPT (waits)", "waits[0] AS p50_s", "waits[1] AS p90_s", "waits[2] AS p99_s"
+        )
     )
 
 
@@ -70,7 +72,8 @@ def top_destinations(orders: DataFrame, places: int = 3) -> DataFrame:
     place = "row_number() OVER (PARTITION BY point_from ORDER BY order_cnt DESC, point_to)"
     top = checkpointed(routes.selectExpr("*", f"{place} AS place").where(f"place <= {places}"))
 
-    top_fares = lookup(fares.where("price IS NOT NULL"), top.select(*ROUTE, "priced_cnt"), ROUTE, "inner")
+    priced = fares.where("price IS NOT NULL")
+    top_fares = lookup(priced, top.select(*ROUTE, "priced_cnt"), ROUTE, "inner")
     medians = (
         running(top_fares, ROUTE, ["price"], amount_slices(fares, "price"), reached=total("copies"))
         .where("2 * reached >= priced_cnt AND 2 * (reached - copies) <= priced_cnt")
@@ -100,12 +103,13 @@ def frequent_routes(orders: DataFrame) -> DataFrame:
     """
     # The length of the first address tells the two apart again, whatever characters they hold.
     route = "concat(length(point_from), ':', point_from, point_to)"
+    sketch = f"approx_top_k_accumulate(route, {_ROUTES_TRACKED})"
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * _FREQUENT_ONE_IN})"
     return (
         orders.where(HAS_ROUTE)
         .selectExpr(f"{route} AS route", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
         .groupBy("merger")
-        .agg(*exprs(f"approx_top_k_accumulate(route, {_ROUTES_TRACKED}) AS sketch", "count(*) AS n"))
+        .agg(*exprs(f"{sketch} AS sketch", "count(*) AS n"))
         # Grouped, because an ungrouped merge fails on a task that has no sketch.
         .groupBy(*exprs("true AS everything"))
         .agg(*exprs(f"{leaders} AS leaders", "sum(n) AS total_cnt"))

@@ -110,7 +110,9 @@ def weekly_scorecard(rides: DataFrame, waybills: DataFrame) -> DataFrame:
         amount_slices(weeks, "-payout_amt"),
         ahead=before(total("driver_cnt")),
     )
-    return lookup(weeks, ranks, level).selectExpr(*weeks.columns, "1 + nvl(ahead, 0) AS payout_rank")
+    return lookup(weeks, ranks, level).selectExpr(
+        *weeks.columns, "1 + nvl(ahead, 0) AS payout_rank"
+    )
 
 
 def audit_sample(rides: DataFrame, percent: int = 5, seed: int = 0) -> DataFrame:

@@ -15,7 +15,9 @@ from fareloom.scratch import checkpointed
 from fareloom.warehouse.clients import latest_versions
 
 # The fields of a driver's record, in the order that settles edits made in the same second.
-DRIVER_FIELDS = ("card_num", "last_name", "first_name", "middle_name", "birth_dt", "driver_valid_to")
+DRIVER_FIELDS = (
+    "card_num", "last_name", "first_name", "middle_name", "birth_dt", "driver_valid_to"
+)
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def audit_versions(stored: DataFrame) -> DataFrame:
         ["phone_num"],
         ["start_dt", "end_dt", "card_num", "deleted_flag"],
         time_slices(stored, "start_dt"),
-        prior=previous("end_dt", "card_num"),
+        prior=previous("end_dt", "card_num", "end_dt IS NULL AS is_open"),
     )
     return (
         chained.groupBy("phone_num")
@@ -78,7 +80,7 @@ def audit_versions(stored: DataFrame) -> DataFrame:
                 "count_if(end_dt IS NULL) AS open_cnt",
                 "count_if(end_dt < start_dt) AS backward_cnt",
                 f"count_if(prior.end_dt < {second_before('start_dt')}) AS gap_cnt",
-                "count_if(prior IS NOT NULL AND nvl(prior.end_dt >= start_dt, true)) AS overlap_cnt",
+                "count_if(prior.is_open OR prior.end_dt >= start_dt) AS overlap_cnt",
                 "count_if(prior IS NOT NULL AND prior.card_num <=> card_num) AS same_card_cnt",
             )
         )

@@ -80,7 +80,9 @@ def unmatched_keys(
     everything = [
         mentions(driver_edits, {}, {"waybill_licence_unknown": "driver_license_num"}),
         mentions(
-            car_edits, {}, {"event_plate_unknown": "plate_num", "waybill_plate_unknown": "plate_num"}
+            car_edits,
+            {},
+            {"event_plate_unknown": "plate_num", "waybill_plate_unknown": "plate_num"},
         ),
         mentions(
             orders,
@@ -112,27 +114,31 @@ def unmatched_keys(
     )
 
 
+def _follows(path: str) -> str:
+    """SQL over a ride's ``row_cnt`` and first event times: its rows are ``path``, each once."""
+    times = [f"{event.lower()}_dt" for event in path.split(">")]
+    in_order = (f"{earlier} <= {later}" for earlier, later in pairwise(times))
+    return " AND ".join([f"row_cnt = {len(times)}", f"{times[0]} IS NOT NULL", *in_order])
+
+
 def _suspect_rides(events: DataFrame) -> DataFrame:
     """Rides that might be irregular: all but the many whose rows plainly are one regular path."""
-    plain = " OR ".join(
-        " AND ".join(
-            [
-                f"row_cnt = {len(steps)} AND {steps[0]}_dt IS NOT NULL",
-                *(f"{earlier}_dt <= {later}_dt" for earlier, later in pairwise(steps)),
-            ]
-        )
-        for steps in (path.lower().split(">") for path in REGULAR_PATHS)
-    )
+    plain = f"car_plate_num IS NOT NULL AND ({' OR '.join(map(_follows, REGULAR_PATHS))})"
     return (
         events.groupBy("ride", "car_plate_num")
         .agg(*exprs("count(*) AS row_cnt", *map(first_time, EVENT_NAMES)))
         .groupBy("ride")
-        .agg(*exprs("count(*) AS parts", f"count_if(car_plate_num IS NOT NULL AND ({plain})) AS plain"))
-        .where("parts > 1 OR plain = 0")
+        .agg(*exprs(f"count(*) > 1 OR count_if({plain}) = 0 AS is_suspect"))
+        .where("is_suspect")
         .select("ride")
     )
 
 
+def _joined_in_order(text: str, order: str) -> str:
+    """An aggregate: the values of the column ``text`` as one path."""
+    return f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, '>')"
+
+
 def irregular_rides(events: DataFrame) -> DataFrame:
     """The rides whose distinct events aren't one of the regular paths on a single car.
 
@@ -140,14 +146,15 @@ def irregular_rides(events: DataFrame) -> DataFrame:
     very many events were logged under is joined up from pieces of text and not from all its rows.
     """
     events = events.where("event IS NOT NULL AND dt IS NOT NULL")
-    suspects = checkpointed(lookup(events, _suspect_rides(events), ["ride"], "left_semi").distinct())
-    turn = f"nullif(array_position(array({listed(map(repr, EVENT_NAMES))}), event), 0)"
-    step = f"struct(dt, coalesce({turn}, {len(EVENT_NAMES) + 1}) AS turn, event)"
+    of_suspects = lookup(events, _suspect_rides(events), ["ride"], "left_semi")
+    suspects = checkpointed(of_suspects.distinct())
+    known_turn = f"nullif(array_position(array({listed(map(repr, EVENT_NAMES))}), event), 0)"
+    turn = f"coalesce({known_turn}, {len(EVENT_NAMES) + 1})"
     paths = (
         suspects.groupBy(*exprs("ride", f"{time_slices(events, 'dt')} AS slice"))
-        .agg(*exprs(f"array_join(sort_array(collect_list({step})).event, '>') AS piece"))
+        .agg(*exprs(_joined_in_order("event", order=f"dt, {turn}") + " AS piece"))
         .groupBy("ride")
-        .agg(*exprs("array_join(sort_array(collect_list(struct(slice, piece))).piece, '>') AS path"))
+        .agg(*exprs(_joined_in_order("piece", order="slice") + " AS path"))
     )
     totals = suspects.groupBy("ride").agg(
         *exprs(

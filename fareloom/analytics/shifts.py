@@ -25,7 +25,9 @@ def work_islands(waybills: DataFrame) -> DataFrame:
         waybills.where(f"{_LICENCE} IS NOT NULL"), [_LICENCE], "work_start_dt", "work_end_dt"
     ).toDF(_LICENCE, "island_start", "island_end", "shift_cnt")
     previous_end = f"lag(island_end) OVER ({_ALONG_ISLANDS} island_start)"
-    return islands.selectExpr("*", f"{seconds_between(previous_end, 'island_start')} AS rest_before_s")
+    return islands.selectExpr(
+        "*", f"{seconds_between(previous_end, 'island_start')} AS rest_before_s"
+    )
 
 
 def _in_seconds(islands: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def duty_windows(islands: DataFrame, limit_s: int = WORK_LIMIT_S) -> DataFrame:
 
 
 def double_bookings(waybills: DataFrame) -> DataFrame:
-    """Shifts during which their car was issued to another driver, or their driver to another car."""
+    """Shifts whose car was also issued to another driver, or whose driver to another car."""
     shift = [_LICENCE, "car_plate_num", "work_start_dt", "work_end_dt"]
     shifts = (
         waybills.where(f"{_LICENCE} IS NOT NULL AND work_end_dt > work_start_dt")
@@ -129,7 +131,9 @@ def double_bookings(waybills: DataFrame) -> DataFrame:
     }
     return (
         count_overlaps(shifts, "work_start_dt", "work_end_dt", scopes)
-        .selectExpr(*shift, "on_car - on_both AS same_car_cnt", "on_driver - on_both AS same_driver_cnt")
+        .selectExpr(
+            *shift, "on_car - on_both AS same_car_cnt", "on_driver - on_both AS same_driver_cnt"
+        )
         .where("same_car_cnt > 0 OR same_driver_cnt > 0")
     )
 

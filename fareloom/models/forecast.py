@@ -48,7 +48,9 @@ def hourly_forecast(orders: DataFrame, days: Days) -> DataFrame:
     profile = past.groupBy("hour").agg(*exprs(f"sum(weight * actual_cnt) / {volume}D AS share"))
     return (
         orders.sparkSession.range(24 * len(days.dates()), numPartitions=1)
-        .selectExpr("id", "id DIV 24 AS day", "pmod(id, 24) AS hour", "pmod(id DIV 24, 7) AS weekday")
+        .selectExpr(
+            "id", "id DIV 24 AS day", "pmod(id, 24) AS hour", "pmod(id DIV 24, 7) AS weekday"
+        )
         .join(hours, ["day", "hour"], "left")
         .join(weekdays, "weekday", "left")
         .join(profile, "hour", "left")

@@ -102,10 +102,11 @@ def flow_rank(
             scores = received.where("lanes > 0").selectExpr(
                 "id", "explode(sequence(0, lanes - 1)) AS lane", "received"
             )
+            score = f"({common}D + nvl(received, 0))"
             received = checkpointed(
                 links.join(scores, ["id", "lane"], "left")
                 .groupBy(*exprs("next_id AS id", "next_lanes AS lanes"))
-                .agg(*exprs(f"{damping}D * sum(share * ({common}D + nvl(received, 0))) AS received"))
+                .agg(*exprs(f"{damping}D * sum(share * {score}) AS received"))
             )
             common = (1 - received.selectExpr("nvl(sum(received), 0)").first()[0]) / node_cnt
     finally:

@@ -111,7 +111,8 @@ def _split_blocks(rows: DataFrame) -> DataFrame:
     )
     waiting = {f"waiting{n}": total(f"IF(is_offer, -1, IF(part <= {n}, 1, 0))") for n in parts}
     sweep = checkpointed(running(sweep, block, _SWEEP, **waiting))
-    sweep = running(sweep, block, _SWEEP, **{f"low{n}": before(lowest(f"waiting{n}")) for n in parts})
+    lows = {f"low{n}": before(lowest(f"waiting{n}")) for n in parts}
+    sweep = running(sweep, block, _SWEEP, **lows)
     taker = " ".join(f"WHEN waiting{n} >= least(low{n}, 0) THEN {n}" for n in parts)
     return sweep.selectExpr(
         *(name for name in rows.columns if name != "block"),

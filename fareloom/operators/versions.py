@@ -6,9 +6,12 @@ newest version is open: its ``end_dt`` is null.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from fareloom.days import Days
 from fareloom.functions.columns import ascending, exprs, listed
 from fareloom.functions.times import second_before
 from fareloom.operators.joins import lookup
@@ -20,6 +23,18 @@ IS_OPEN = "end_dt IS NULL"
 EVER_VALID = "end_dt IS NULL OR end_dt >= start_dt"
 
 
+class Splice(NamedTuple):
+    """The stored versions that late changes leave alone, those they outdate, and the new ones."""
+
+    kept: DataFrame
+    outdated: DataFrame
+    rebuilt: DataFrame
+
+    @property
+    def versions(self) -> DataFrame:
+        return self.kept.union(self.rebuilt)
+
+
 @dataclass(frozen=True)
 class Versioning:
     """How the changes of a ``key`` become versions.
@@ -59,20 +74,26 @@ class Versioning:
         )
         return judged.where("NOT _late").drop("_late"), judged.where("_late").drop("_late")
 
-    def splice(self, versions: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
+    def splice(self, versions: DataFrame, known: DataFrame, arrived: DataFrame) -> Splice:
         """Work changes of any age into ``versions``, which were built from the ``known`` ones.
 
         A late change can split a version or give effect to a change that had none, so each
         affected key is replayed, but only from its earliest ``arrived`` change on. Other keys, and
-        versions that had ended by then, are returned as they are.
+        versions that had ended by then, are kept as they are.
         """
         marks = checkpointed(arrived.groupBy(self.key).agg(*exprs("min(start_dt) AS _from")))
         stored = lookup(versions, marks, [self.key])
-        settled = f"(_from IS NULL OR end_dt < {second_before('_from')}) IS TRUE"
-        current = stored.where(f"start_dt < _from AND NOT ({settled})").drop("_from")
-        replayed = lookup(known, marks, [self.key], "inner").where("start_dt >= _from")
-        rebuilt = self.extend(current, replayed.drop("_from").unionByName(arrived))
-        return stored.where(settled).select(versions.columns).union(rebuilt.select(versions.columns))
+        unaffected = f"((_from IS NULL OR end_dt < {second_before('_from')}) IS TRUE)"
+        outdated = stored.where(f"NOT {unaffected}")
+
+        # The overall bound lets the scan skip the known changes that are older than all new ones.
+        first_day = marks.selectExpr("to_date(min(_from))").first()[0]
+        recent = known.where(Days(first=first_day or date.max).holds("start_dt"))
+        replayed = lookup(recent, marks, [self.key], "left_semi", where="start_dt >= _from")
+        current = outdated.where("start_dt < _from").drop("_from")
+        rebuilt = self.extend(current, replayed.unionByName(arrived))
+        parts = (stored.where(unaffected), outdated, rebuilt)
+        return Splice(*(part.select(versions.columns) for part in parts))
 
     def _chain(self, changes: DataFrame) -> DataFrame:
         """Version each time slice of a key alone, then settle the seams.

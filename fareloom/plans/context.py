@@ -31,7 +31,9 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def run_stages(sources: Sources, warehouse: Warehouse, *chains: Chain, days: Days = ALL_DAYS) -> None:
+def run_stages(
+    sources: Sources, warehouse: Warehouse, *chains: Chain, days: Days = ALL_DAYS
+) -> None:
     """Run some stages of the load by themselves, and publish their tables."""
     with warehouse.run() as run:
         Load(run, sources, days).perform(*chains)

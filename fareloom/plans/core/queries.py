@@ -15,7 +15,9 @@ from fareloom.warehouse import reports, stages, tables
 from fareloom.warehouse.store import Table
 
 
-def _loaded_at_once(spark: SparkSession, folder: str, chain: stages.Chain, table: Table) -> DataFrame:
+def _loaded_at_once(
+    spark: SparkSession, folder: str, chain: stages.Chain, table: Table
+) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     run_stages(FolderSources(spark, folder), warehouse, chain)
     return warehouse.read(table)
@@ -70,7 +72,8 @@ def rep_drivers_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_drivers_violations(spark: SparkSession, folder: str) -> DataFrame:
     """All rides over 85 km/h, each with the number of its driver's earlier violations."""
-    return published(tables.REP_VIOLATIONS, reports.violations(open_fleet(spark, folder).fact_rides))
+    fleet = open_fleet(spark, folder)
+    return published(tables.REP_VIOLATIONS, reports.violations(fleet.fact_rides))
 
 
 def rep_drivers_overtime(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,5 +10,6 @@ WITH dated AS (
     FROM dated
     GROUP BY ALL
 )
-SELECT *, client_cnt / first(client_cnt) OVER (PARTITION BY cohort_week ORDER BY week_num) AS retention
+SELECT *,
+       client_cnt / first(client_cnt) OVER (PARTITION BY cohort_week ORDER BY week_num) AS retention
 FROM weeks

@@ -16,7 +16,9 @@ def revenue_by_day_and_model(spark: SparkSession, folder: str) -> DataFrame:
 def car_distance_since_revision(spark: SparkSession, folder: str) -> DataFrame:
     """The rides and distance each car has driven since its last inspection."""
     fleet = open_fleet(spark, folder)
-    return cars.distance_since_revision(completed_rides(fleet.orders, fleet.events), fleet.car_edits)
+    return cars.distance_since_revision(
+        completed_rides(fleet.orders, fleet.events), fleet.car_edits
+    )
 
 
 def peak_concurrent_rides(spark: SparkSession, folder: str) -> DataFrame:

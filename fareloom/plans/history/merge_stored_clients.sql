@@ -3,7 +3,8 @@ WITH openings AS (
     SELECT o.*
     FROM trimmed_orders o
     LEFT JOIN latest_inherited_clients s ON s.phone_num = o.client_phone
-    WHERE o.client_phone IS NOT NULL AND o.dt IS NOT NULL AND (s.start_dt IS NULL OR o.dt > s.start_dt)
+    WHERE o.client_phone IS NOT NULL AND o.dt IS NOT NULL
+      AND (s.start_dt IS NULL OR o.dt > s.start_dt)
     WINDOW uses AS (PARTITION BY o.client_phone ORDER BY o.dt, o.ride_id)
     QUALIFY if(row_number() OVER uses = 1,
                s.phone_num IS NULL OR o.card_num IS DISTINCT FROM s.card_num,

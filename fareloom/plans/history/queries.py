@@ -31,14 +31,15 @@ def merge_missed_days(spark: SparkSession, folder: str) -> DataFrame:
     orders = sources.read(ORDERS)
     in_ledger = F.to_date("dt").isin(ledger.days_in_order(sources.raw(INHERITED_LEDGER)))
     loaded, missed = orders.where(in_ledger), orders.where(~in_ledger)
-    warehouse = warehouse_with(DIM_CLIENTS, CLIENT_DIMENSION.versions(CLIENT_DIMENSION.conform(loaded)))
+    versions = CLIENT_DIMENSION.versions(CLIENT_DIMENSION.conform(loaded))
+    warehouse = warehouse_with(DIM_CLIENTS, versions)
     before = warehouse.read(DIM_CLIENTS).drop("deleted_flag")
     clients.splice_orders(warehouse, loaded, missed)
     return history.row_changes(before, warehouse.read(DIM_CLIENTS).drop("deleted_flag"))
 
 
 def reset_client_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The client dimension's totals as inherited, once emptied, and once rebuilt from the orders."""
+    """The client dimension's totals as inherited, once emptied, and once rebuilt from orders."""
     sources = FolderSources(spark, folder)
     warehouse = warehouse_with(DIM_CLIENTS, sources.raw(INHERITED_CLIENTS))
     seen = {"stored": warehouse.read(DIM_CLIENTS)}
@@ -97,6 +98,6 @@ def fleet_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_hist_by_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Rides, cancellations and fares within each of a client's card versions, and running totals."""
+    """Rides, cancellations and fares within each client version, and running totals."""
     fleet = open_fleet(spark, folder)
     return history.client_history_by_version(fleet.matched_rides.where(ACCEPTED), fleet.dim_clients)

@@ -1,7 +1,7 @@
 """Reading the file drops, and moving tables from and to a relational database."""
 
 from contextlib import nullcontext
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from fareloom.plans.context import CLOSING_DATE, open_fleet
 from fareloom.scratch import checkpointed, scratch_folder
 from fareloom.sources.database import Database
 from fareloom.sources.embedded import embedded_database
-from fareloom.sources.extract import extract
+from fareloom.sources.extract import daily_totals, extract
 from fareloom.sources.landing import land_files
 from fareloom.sources.reader import DatabaseSources, FolderSources
 from fareloom.sources.tables import (
@@ -75,27 +75,10 @@ def extract_from_database(
     """
     sources = FolderSources(spark, folder)
     with nullcontext(database) if database else embedded_database(spark) as database:
-        together(
-            spark, *(partial(database.append, spread(sources.raw(t)), t.name) for t in OPERATIONAL)
-        )
+        contents = ((spread(sources.raw(table)), table.name) for table in OPERATIONAL)
+        together(spark, *(partial(database.append, *content) for content in contents))
         extracts = extract(DatabaseSources(database), scratch_folder(spark, "extracts"))
-    keyed = []
-    for table in OPERATIONAL:
-        rows = extracts.raw(table)
-        key = f"CAST({rows.columns[0]} AS STRING)"
-        keyed.append(rows.selectExpr(f"'{table.name}' AS source", f"{key} AS key", f"{table.time} AS dt"))
-    return (
-        reduce(DataFrame.union, keyed)
-        .groupBy(*exprs("source", "to_date(dt) AS load_date"))
-        .agg(
-            *exprs(
-                "count(*) AS row_cnt",
-                "count(DISTINCT key) AS key_cnt",
-                "min(dt) AS first_dt",
-                "max(dt) AS last_dt",
-            )
-        )
-    )
+    return daily_totals(extracts)
 
 
 def export_to_database(

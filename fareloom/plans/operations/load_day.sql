@@ -8,7 +8,8 @@ WITH speeding AS (
     FROM fact_waybills JOIN load_cutoffs ON load_date <= through
     WHERE driver_pers_num != 2147483647
 ), visible AS (
-    SELECT table_name, through, amount FROM rows_by_load_day JOIN load_cutoffs ON added_on <= through
+    SELECT table_name, through, amount
+    FROM rows_by_load_day JOIN load_cutoffs ON added_on <= through
     UNION ALL
     SELECT 'rep_drivers_violations', through, NULL
     FROM speeding JOIN load_cutoffs ON load_date <= through

@@ -82,7 +82,8 @@ def backfill_payment_days(spark: SparkSession, folder: str) -> DataFrame:
         run.replace(tables.PAYMENT_LEDGER, entries)
     backfilled = recovery.backfill_payments(sources, warehouse)
     payments = warehouse.read(tables.FACT_PAYMENTS)
-    return payments.groupBy("load_date", payments.load_date.isin(backfilled).alias("backfilled")).agg(
+    is_backfilled = payments.load_date.isin(backfilled).alias("backfilled")
+    return payments.groupBy("load_date", is_backfilled).agg(
         *exprs(
             "min(transaction_id) AS first_id",
             "max(transaction_id) AS last_id",

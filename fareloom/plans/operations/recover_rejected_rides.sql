@@ -7,5 +7,6 @@ JOIN fact_waybills w
     ON w.car_plate_num = r.car_plate_num
    AND r.ride_arrival_dt BETWEEN w.work_start_dt AND w.work_end_dt
 QUALIFY row_number() OVER (
-    PARTITION BY r.closing_id ORDER BY w.load_date, w.work_start_dt, w.waybill_num, w.driver_pers_num
+    PARTITION BY r.closing_id
+    ORDER BY w.load_date, w.work_start_dt, w.waybill_num, w.driver_pers_num
 ) = 1

@@ -16,7 +16,8 @@ WITH seen AS (
     UNION ALL SELECT *, false FROM at_midnight WHERE load_date < DATE '2024-01-15'
     UNION ALL SELECT load_date, price_amt, false FROM fact_rides WHERE load_date = DATE '2024-01-15'
 )
-SELECT load_date, count(*) FILTER (is_old) AS rows_before, count(*) FILTER (NOT is_old) AS rows_after,
+SELECT load_date, count(*) FILTER (is_old) AS rows_before,
+       count(*) FILTER (NOT is_old) AS rows_after,
        coalesce(sum(price) FILTER (is_old), 0)::DECIMAL(18, 2) AS price_before,
        coalesce(sum(price) FILTER (NOT is_old), 0)::DECIMAL(18, 2) AS price_after
 FROM states

@@ -30,7 +30,9 @@ def reject_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of finished rides that have no arrival or no waybill."""
     fleet = open_fleet(spark, folder)
     # Only whether there is a waybill matters here, not whose it is.
-    anyone = checkpointed(fleet.waybills).selectExpr("*", f"{facts.UNKNOWN_DRIVER} AS driver_pers_num")
+    anyone = checkpointed(fleet.waybills).selectExpr(
+        "*", f"{facts.UNKNOWN_DRIVER} AS driver_pers_num"
+    )
     rides = facts.match_shifts(fleet.finished_rides, facts.index_shifts(anyone))
     return published(tables.REJECTED_RIDES, rides.where(REJECTED)).select(
         "ride_id", "event", "car_plate_num", "ride_arrival_dt", "ride_end_dt", "reason", "load_date"
@@ -47,7 +49,12 @@ def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The events, orders, plates, licences and cards that have no counterpart in another source."""
     fleet = open_fleet(spark, folder)
     return quality.unmatched_keys(
-        fleet.driver_edits, fleet.car_edits, fleet.orders, fleet.events, fleet.waybills, fleet.payments
+        fleet.driver_edits,
+        fleet.car_edits,
+        fleet.orders,
+        fleet.events,
+        fleet.waybills,
+        fleet.payments,
     )
 
 

@@ -29,7 +29,8 @@ def _replayed(
 
 def stream_payment_files(spark: SparkSession, folder: str) -> DataFrame:
     """The valid lines of the payment files, each file ingested exactly once as it lands."""
-    return _replayed(spark, folder, files.ingest_payments, [PAYMENT_FILES]).read(files.PAYMENT_LINES)
+    snapshot = _replayed(spark, folder, files.ingest_payments, [PAYMENT_FILES])
+    return snapshot.read(files.PAYMENT_LINES)
 
 
 def stream_waybill_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,8 @@ def stream_waybill_register(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_client_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The client dimension, maintained from the stream of orders."""
-    return _replayed(spark, folder, orders.version_clients, [ORDERS]).read(orders.LIVE_CLIENTS)
+    snapshot = _replayed(spark, folder, orders.version_clients, [ORDERS])
+    return snapshot.read(orders.LIVE_CLIENTS).drop("ride_id")
 
 
 def stream_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +57,8 @@ def stream_ride_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_finished_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of orders joined to the stream of their closing events."""
-    return _replayed(spark, folder, rides.join_finished, [ORDERS, EVENTS]).read(rides.FINISHED_RIDES)
+    snapshot = _replayed(spark, folder, rides.join_finished, [ORDERS, EVENTS])
+    return snapshot.read(rides.FINISHED_RIDES)
 
 
 def stream_overdue_rides(spark: SparkSession, folder: str) -> DataFrame:

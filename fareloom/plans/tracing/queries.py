@@ -26,12 +26,12 @@ def _by_day(spark: SparkSession, folder: str, table: SourceTable) -> DataFrame:
 
 
 def scan_driver_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The edits of drivers' records as the load sees them: trimmed, with the day that takes them."""
+    """Edits of drivers' records as the load sees them: trimmed, with the day that takes them."""
     return _by_day(spark, folder, DRIVERS)
 
 
 def scan_car_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The edits of cars' records as the load sees them: trimmed, with the day that takes them."""
+    """Edits of cars' records as the load sees them: trimmed, with the day that takes them."""
     return _by_day(spark, folder, CARS)
 
 

@@ -13,7 +13,8 @@ WITH shifts AS (
     )
 ), stretches AS (
     SELECT s.personnel_num, opened, max(work_end_dt) AS closed
-    FROM shifts s ASOF JOIN openings o ON o.personnel_num = s.personnel_num AND work_start_dt >= opened
+    FROM shifts s
+    ASOF JOIN openings o ON o.personnel_num = s.personnel_num AND work_start_dt >= opened
     GROUP BY ALL
 )
 SELECT personnel_num, min(opened) AS start_waybill,

@@ -1,6 +1,7 @@
 -- Back pay for recovered rides.
 WITH owed AS (
-    SELECT driver_pers_num AS personnel_num, ride_end_dt::DATE + 1 AS report_dt, count(*) AS ride_cnt,
+    SELECT driver_pers_num AS personnel_num, ride_end_dt::DATE + 1 AS report_dt,
+           count(*) AS ride_cnt,
            round(coalesce(sum(0.8 * price_amt - 8.3082 * distance_val), 0), 2) AS extra
     FROM recover_rejected_rides
     WHERE driver_pers_num != 2147483647

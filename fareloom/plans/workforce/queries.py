@@ -32,7 +32,7 @@ def violations_elapsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shift_islands(spark: SparkSession, folder: str) -> DataFrame:
-    """Each licence's overlapping shifts merged into stretches of work, with the rest before each."""
+    """Each licence's overlapping shifts merged into stretches of work, and the rests between."""
     return shifts.work_islands(open_fleet(spark, folder).waybills)
 
 

@@ -12,7 +12,8 @@ WITH shifts AS (
 ), totals AS (
     SELECT s.*, count(ride_id) AS ride_cnt,
            coalesce(sum(price_amt) FILTER (ended > began), 0)::DECIMAL(18, 2) AS fare_amt,
-           coalesce(sum(date_sub('second', began, ended)) FILTER (ended > began), 0)::BIGINT AS busy_s
+           coalesce(sum(date_sub('second', began, ended)) FILTER (ended > began), 0)::BIGINT
+               AS busy_s
     FROM shifts s
     LEFT JOIN shift_rides USING (car_plate_num, work_start_dt, waybill_num, driver_pers_num)
     GROUP BY ALL

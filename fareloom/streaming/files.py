@@ -55,7 +55,9 @@ def register_waybills(sink: WarehouseSink, files: DataFrame) -> StreamingQuery:
 
     def upsert(run: Run, batch: DataFrame) -> None:
         sheets = checkpointed(parse_waybills(batch))
-        arrived = WAYBILL_REGISTER.conform(sheets.where(ACCEPTED).selectExpr("*", "1 AS delivery_cnt"))
+        arrived = WAYBILL_REGISTER.conform(
+            sheets.where(ACCEPTED).selectExpr("*", "1 AS delivery_cnt")
+        )
         numbers = arrived.select("waybill_num").distinct()
         entries = (
             run.read(WAYBILL_REGISTER, matching=numbers)

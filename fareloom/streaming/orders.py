@@ -15,11 +15,13 @@ from fareloom.warehouse.dimensions import CLIENT_DIMENSION
 from fareloom.warehouse.store import Run, Table
 from fareloom.warehouse.tables import DIM_CLIENTS
 
-LIVE_CLIENTS = Table("live_dim_clients", DIM_CLIENTS.schema, versioned=True)
+# A version is known by the order that opened it.
+LIVE_CLIENTS = Table("live_dim_clients", f"{DIM_CLIENTS.schema}, ride_id BIGINT", key=("ride_id",))
 # Even an order that changed nothing is kept: a late one before it can make it open a version.
 CARD_USES = Table(
     "live_card_uses",
-    "phone_num STRING, start_dt TIMESTAMP_NTZ, card_num STRING, deleted_flag STRING, ride_id BIGINT",
+    """phone_num STRING, start_dt TIMESTAMP_NTZ, card_num STRING, deleted_flag STRING,
+    ride_id BIGINT""",
 )
 DEMAND_WINDOWS = Table(
     "live_demand_windows",
@@ -29,23 +31,26 @@ DEMAND_WINDOWS = Table(
 
 
 def version_clients(sink: WarehouseSink, orders: DataFrame) -> StreamingQuery:
-    """Keep ``LIVE_CLIENTS`` equal to the client dimension over all orders that have arrived."""
-    versioning = CLIENT_DIMENSION.versioning
+    """Keep ``LIVE_CLIENTS`` equal to the client dimension over all orders that have arrived.
+
+    A batch writes only the versions that it affects, and deletes those that it makes needless.
+    """
 
     def merge(run: Run, uses: DataFrame) -> None:
-        if run.has(CARD_USES):
-            versions = versioning.splice(run.read(LIVE_CLIENTS), run.read(CARD_USES), uses)
-        else:
-            versions = versioning.build(uses)
+        stored, known = run.read(LIVE_CLIENTS), run.read(CARD_USES)
+        _, outdated, rebuilt = CLIENT_DIMENSION.versioning.splice(stored, known, uses)
+        changes = rebuilt.join(outdated.select("ride_id"), "ride_id", "full")
         together(
-            run.spark, partial(run.replace, LIVE_CLIENTS, versions), partial(run.append, CARD_USES, uses)
+            run.spark,
+            partial(run.upsert, LIVE_CLIENTS, changes, keep="start_dt IS NOT NULL"),
+            partial(run.append, CARD_USES, uses),
         )
 
     return sink.start("client_versions", CLIENT_DIMENSION.conform(trim_text(orders)), merge)
 
 
 def watch_demand(sink: WarehouseSink, orders: DataFrame, least_orders: int = 2) -> StreamingQuery:
-    """Keep the orders and fares per pickup address in one-hour windows that slide by half an hour."""
+    """Keep orders and fares per pickup address in one-hour windows that slide by half an hour."""
     windows = (
         trim_text(orders)
         .where("dt IS NOT NULL AND point_from != ''")
@@ -54,6 +59,4 @@ def watch_demand(sink: WarehouseSink, orders: DataFrame, least_orders: int = 2)
         .where(f"order_cnt >= {least_orders}")
         .selectExpr("point_from", "window.start AS window_start", "order_cnt", "fare_amt")
     )
-    return sink.start(
-        "demand_windows", windows, lambda run, batch: run.upsert(DEMAND_WINDOWS, batch), "update"
-    )
+    return sink.upsert(DEMAND_WINDOWS, windows)

@@ -13,7 +13,13 @@ from fareloom.functions.text import trim_text
 from fareloom.functions.times import seconds_between
 from fareloom.scratch import checkpointed
 from fareloom.streaming.sink import WarehouseSink
-from fareloom.warehouse.events import EVENT_NAMES, IS_CLOSING, closing_events, first_time, only_events
+from fareloom.warehouse.events import (
+    EVENT_NAMES,
+    IS_CLOSING,
+    closing_events,
+    first_time,
+    only_events,
+)
 from fareloom.warehouse.reports import speed_over_limit
 from fareloom.warehouse.store import Run, Snapshot, Table
 
@@ -29,7 +35,9 @@ FINISHED_RIDES = Table(
     client_phone STRING, distance DECIMAL(8, 2), price DECIMAL(12, 2)""",
 )
 OVERDUE_ALERTS = Table(
-    "live_overdue_alerts", "ride_id BIGINT, deadline_dt TIMESTAMP_NTZ, stage STRING", key=("ride_id",)
+    "live_overdue_alerts",
+    "ride_id BIGINT, deadline_dt TIMESTAMP_NTZ, stage STRING",
+    key=("ride_id",),
 )
 OVERDUE_CLOCK = Table("live_overdue_clock", "seen_dt TIMESTAMP_NTZ")
 SPEEDING_ALERTS = Table(
@@ -68,7 +76,7 @@ def track_states(sink: WarehouseSink, events: DataFrame) -> StreamingQuery:
                END AS state""",
         )
     )
-    return sink.start("ride_states", states, lambda run, batch: run.upsert(RIDE_STATES, batch), "update")
+    return sink.upsert(RIDE_STATES, states)
 
 
 def join_finished(
@@ -84,7 +92,7 @@ def join_finished(
     finished = closings.join(placed, "ride_id").where(
         f"ride_end_dt BETWEEN order_dt AND order_dt + INTERVAL {within_hours} HOURS"
     )
-    return sink.start("finished_rides", finished, lambda run, batch: run.append(FINISHED_RIDES, batch))
+    return sink.append(FINISHED_RIDES, finished)
 
 
 def watch_deadlines(
@@ -154,8 +162,9 @@ def watch_speeds(sink: WarehouseSink, events: DataFrame, orders: DataFrame) -> S
     speed = speed_over_limit("distance", seconds_between("begin_dt", "end_dt"))
 
     def upsert(run: Run, batch: DataFrame) -> None:
-        # A join may skip or repeat one of its sides, but the state must take the batch exactly once.
+        # A join may skip or repeat one of its sides, but the state needs the batch exactly once.
         rides = orders.select("ride_id", "distance").join(checkpointed(batch), "ride_id")
-        run.upsert(SPEEDING_ALERTS, rides.selectExpr("*", f"{speed} AS speed"), keep="speed IS NOT NULL")
+        judged = rides.selectExpr("*", f"{speed} AS speed")
+        run.upsert(SPEEDING_ALERTS, judged, keep="speed IS NOT NULL")
 
     return sink.start("speeding_alerts", timed, upsert, "update")

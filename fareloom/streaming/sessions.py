@@ -49,11 +49,12 @@ def _merge(stored: DataFrame, pieces: DataFrame, gap_s: int) -> DataFrame:
     by_time = "PARTITION BY car_plate_num ORDER BY first_dt, is_new"
     session = "PARTITION BY car_plate_num, session_dt"
     in_reach = f"first_dt <= max(last_dt) OVER ({by_time} {BEFORE_ROW}) + INTERVAL {gap_s} SECONDS"
+    session_start = f"max(IF(leads, first_dt, NULL)) OVER ({by_time} {THROUGH_ROW})"
     return (
         stored.selectExpr("*", "false AS is_new")
         .union(pieces.selectExpr("*", "true"))
         .selectExpr("*", f"({in_reach}) IS NOT TRUE AS leads")
-        .selectExpr("*", f"max(IF(leads, first_dt, NULL)) OVER ({by_time} {THROUGH_ROW}) AS session_dt")
+        .selectExpr("*", f"{session_start} AS session_dt")
         .selectExpr(
             "car_plate_num",
             "first_dt",

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.warehouse.store import Run, Warehouse
+from fareloom.warehouse.store import Run, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class WarehouseSink:
     """Starts streams whose batches are published to ``warehouse``.
 
+    A warehouse has one writer at a time, so streams that run together each need their own.
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default a stream takes what
     has arrived and stops; ``{"processingTime": "1 minute"}`` keeps it running.
     """
@@ -63,6 +64,14 @@ class WarehouseSink:
         with _state_on_disk(stream.sparkSession):
             return writer.start()
 
+    def append(self, table: Table, stream: DataFrame) -> StreamingQuery:
+        """Add the rows of ``stream`` to ``table``."""
+        return self.start(table.name, stream, lambda run, batch: run.append(table, batch))
+
+    def upsert(self, table: Table, stream: DataFrame) -> StreamingQuery:
+        """Keep ``table`` up to date with an aggregating ``stream``."""
+        return self.start(table.name, stream, lambda run, batch: run.upsert(table, batch), "update")
+
     def publish(self, name: str, number: int, batch: DataFrame, apply: ApplyBatch) -> None:
         """Apply a batch in one run, which also records its number.
 

@@ -65,11 +65,11 @@ def merge_into_inherited(sources: Sources, warehouse: Warehouse, days: Days = AL
 
 
 def splice_orders(warehouse: Warehouse, loaded: DataFrame, missed: DataFrame) -> None:
-    """Work ``missed`` orders of any age into the client dimension built from the ``loaded`` ones."""
+    """Work ``missed`` orders of any age into the dimension built from the ``loaded`` ones."""
     known, arrived = map(CLIENT_DIMENSION.conform, (loaded, missed))
     with warehouse.run() as run:
         spliced = CLIENT_DIMENSION.versioning.splice(run.read(DIM_CLIENTS), known, arrived)
-        run.replace(DIM_CLIENTS, spliced)
+        run.replace(DIM_CLIENTS, spliced.versions)
 
 
 def repaired_versions(stored: DataFrame) -> DataFrame:

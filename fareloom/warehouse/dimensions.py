@@ -35,7 +35,7 @@ class Dimension:
         return self.conform(sources.read(self.source, days))
 
     def versions(self, changes: DataFrame, current: DataFrame | None = None) -> DataFrame:
-        """The versions that ``changes`` give, continuing the ``current`` open ones if there are any.
+        """The versions that ``changes`` give, continuing any ``current`` open ones.
 
         Surrogate keys already given are kept. New versions are numbered after the greatest, which
         is always an open version's, so loading day by day equals loading at once.
@@ -104,7 +104,9 @@ DRIVER_DIMENSION = Dimension(
     _driver_changes,
     Versioning(
         "driver_license_num",
-        ties=("card_num", "last_name", "first_name", "middle_name", "birth_dt", "driver_license_dt"),
+        ties=(
+            "card_num", "last_name", "first_name", "middle_name", "birth_dt", "driver_license_dt"
+        ),
         tracked=("card_num",),
     ),
     surrogate="personnel_num",

@@ -1,10 +1,12 @@
 """The facts: shifts from waybills, payments from bank files, rides from orders and events."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from fareloom.days import Days
 from fareloom.functions.columns import exprs
 from fareloom.operators.asof import asof_join
 from fareloom.operators.joins import lookup
@@ -64,6 +66,20 @@ def number_payments(files: DataFrame, after: int = 0, first_by: Sequence[str] =
     return number_ranges(lines, [*file_order, "line_num"], "transaction_id", after, ACCEPTED)
 
 
+def within_reach(
+    orders: DataFrame, events: DataFrame, waybills: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Leave out the events and waybills that can't concern a batch of ``orders``.
+
+    Those are the events outside its range of ride ids, and the waybills that ended before the
+    first remaining event. Both tests reach the scans, so a day's load needn't read all history.
+    """
+    low, high = orders.selectExpr("nvl(min(ride_id), 1)", "nvl(max(ride_id), 0)").first()
+    events = events.where(f"ride >= {low} AND ride <= {high}")
+    first_day = events.selectExpr("to_date(min(dt))").first()[0]
+    return events, waybills.where(Days(first=first_day or date.max).holds("work_end_dt"))
+
+
 def finished_rides(orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per closing event of an order, with the ride's arrival and start times."""
     timed_orders = (

@@ -46,7 +46,9 @@ def record_days(run: Run, days: Sequence[date], ledger: Table = LEDGER) -> None:
 def source_volumes(sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
     """One row per day on which the sources have anything, with each source's number of rows."""
     dated = (
-        sources.raw(table, days).selectExpr(f"to_date({table.time}) AS date_load", f"'{name}' AS kind")
+        sources.raw(table, days).selectExpr(
+            f"to_date({table.time}) AS date_load", f"'{name}' AS kind"
+        )
         for table, name in _VOLUME_COLUMNS.items()
     )
     counts = (f"count_if(kind = '{name}') AS {name}" for name in _VOLUME_COLUMNS.values())
@@ -54,7 +56,7 @@ def source_volumes(sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
 
 
 def pending_days(sources: Sources, entries: DataFrame) -> DataFrame:
-    """The days with source data and no ledger entry: a ``gap`` if a later day has one, or ``new``."""
+    """Days with source data and no ledger entry: a ``gap`` if a later day has one, or ``new``."""
     newest = entries.selectExpr("max(date_load)").scalar()
     return (
         source_volumes(sources)

@@ -22,10 +22,7 @@ PAYOUT_DATE = "date_add(to_date(ride_end_dt), 1)"
 PAYABLE = f"{KNOWN_DRIVER} AND load_date <= to_date(ride_end_dt)"
 
 Duration = Literal["minute_field", "elapsed"]
-_DURATION_S = {
-    "minute_field": f"60 * {minute_field('ride_start_dt', 'ride_end_dt')}",
-    "elapsed": seconds_between("ride_start_dt", "ride_end_dt"),
-}
+_DURATIONS = {"minute_field": (minute_field, 60), "elapsed": (seconds_between, HOUR_S)}
 
 
 def driver_earnings(rides: DataFrame, terms: PayTerms = STANDARD_TERMS) -> DataFrame:
@@ -43,14 +40,17 @@ def payouts(rides: DataFrame, drivers: DataFrame, terms: PayTerms = STANDARD_TER
     return REP_PAYOUTS.conform(driver_earnings(rides, terms).join(drivers, "personnel_num", "left"))
 
 
-def speed_over_limit(distance: str, seconds: str, limit: int = SPEED_LIMIT_KMH) -> str:
+def speed_over_limit(
+    distance: str, time: str, per_hour: int = HOUR_S, limit: int = SPEED_LIMIT_KMH
+) -> str:
     """SQL for the speed in km/h if it is above ``limit``, otherwise null.
 
-    The test multiplies instead of dividing, so that rounding can't make a violation of the limit.
+    An hour has ``per_hour`` units of ``time``. The test multiplies instead of dividing, so that
+    rounding can't turn the limit itself into a violation.
     """
     return (
-        f"IF({seconds} > 0 AND {distance} * {HOUR_S} > {limit} * ({seconds}),"
-        f" CAST({distance} * {HOUR_S} AS DOUBLE) / ({seconds}), NULL)"
+        f"IF({time} > 0 AND {distance} * {per_hour} > {limit} * {time},"
+        f" CAST({distance} * {per_hour} AS DOUBLE) / {time}, NULL)"
     )
 
 
@@ -60,7 +60,9 @@ def ride_speed_over_limit(duration: Duration, limit: int = SPEED_LIMIT_KMH) -> s
     The report goes by the ``minute_field`` of a ride's duration, in which 70 minutes count as 10.
     ``elapsed`` takes the true duration.
     """
-    return speed_over_limit("distance_val", _DURATION_S[duration], limit)
+    measure, per_hour = _DURATIONS[duration]
+    time = measure("ride_start_dt", "ride_end_dt")
+    return speed_over_limit("distance_val", time, per_hour, limit)
 
 
 def speeding_rides(
@@ -99,7 +101,7 @@ def worked_shifts(waybills: DataFrame, merged: bool = False) -> DataFrame:
 
 
 def daily_work(waybills: DataFrame, merged: bool = False) -> DataFrame:
-    """Each driver's first start and seconds of work per day. A shift counts on the day it starts."""
+    """Each driver's first start and seconds of work per day. A shift counts on its first day."""
     return (
         worked_shifts(waybills, merged)
         .groupBy(*exprs("driver_pers_num AS personnel_num", "to_date(work_start_dt) AS work_date"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from fareloom.concurrency import together
 from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.money import STANDARD_TERMS, PayTerms
-from fareloom.operators.numbering import greatest_key
 from fareloom.scratch import checkpointed
 from fareloom.sources.reader import Sources
 from fareloom.sources.tables import EVENTS, ORDERS, PAYMENT_FILES, WAYBILL_FILES
@@ -52,7 +51,9 @@ class Load:
 
     def replace_days(self, contents: dict[Table, DataFrame]) -> None:
         """Replace the load's days in several tables."""
-        writes = (partial(self.run.replace_days, *content, self.days) for content in contents.items())
+        writes = (
+            partial(self.run.replace_days, *content, self.days) for content in contents.items()
+        )
         together(self.run.spark, *writes)
 
     def _perform_chain(self, chain: Chain) -> None:
@@ -126,7 +127,8 @@ def _last_id_before(load: Load, payments: DataFrame) -> int:
 def fact_payments(load: Load) -> None:
     lines = facts.number_payments(load.sources.raw(PAYMENT_FILES, load.days))
     valid = lines.where(ACCEPTED)
-    payments = valid.withColumn("transaction_id", valid.transaction_id + _last_id_before(load, valid))
+    last_id = _last_id_before(load, valid)
+    payments = valid.withColumn("transaction_id", valid.transaction_id + last_id)
     load.replace_days(
         {tables.FACT_PAYMENTS: payments, tables.REJECTED_PAYMENTS: lines.where(REJECTED)}
     )
@@ -134,8 +136,11 @@ def fact_payments(load: Load) -> None:
 
 def fact_rides(load: Load) -> None:
     """Orders are taken by day, but events are not: a ride may close days after it was ordered."""
-    finished = facts.finished_rides(load.sources.read(ORDERS, load.days), load.sources.read(EVENTS))
-    shifts = facts.index_shifts(load.run.read(tables.FACT_WAYBILLS))
+    orders, events = load.sources.read(ORDERS, load.days), load.sources.read(EVENTS)
+    waybills = load.run.read(tables.FACT_WAYBILLS)
+    if load.days.first:
+        events, waybills = facts.within_reach(orders, events, waybills)
+    finished, shifts = facts.finished_rides(orders, events), facts.index_shifts(waybills)
     rides = checkpointed(facts.match_shifts(finished, shifts).drop("shift", "late_shift"))
     load.replace_days(
         {tables.FACT_RIDES: rides.where(ACCEPTED), tables.REJECTED_RIDES: rides.where(REJECTED)}

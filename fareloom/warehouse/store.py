@@ -8,8 +8,10 @@ writer at a time; a second one fails when it tries to commit.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,8 +27,8 @@ from fareloom.functions.columns import listed
 from fareloom.operators.joins import lookup
 from fareloom.storage import Folder
 
-# A keyed table is rewritten whole once it has this many folders of changes.
-_MOST_UPSERTS = 16
+# A table, or a partition of one, is rewritten as one folder once this many have been added to it.
+_MOST_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ class Table:
 
 
 def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in ``run=<id>/<partition>=<value>``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _is_open(folder: str) -> bool:
@@ -86,33 +89,31 @@ class Snapshot:
 
         ``matching`` holds distinct values of some key columns, and keeps only the rows with those.
         """
-        folders = self.folders.get(table.name, [])
-        rows = self._scan(table, folders)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if table.key and len(folders) > 1:
-            age = f"row_number() OVER (PARTITION BY {listed(table.key)} ORDER BY run DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        if table.key:
-            rows = rows.where("_deleted IS NOT TRUE")
-        return rows.selectExpr(*table.columns)
+        return self._rows(table, self.folders.get(table.name, []), matching)
 
     def read_open(self, table: Table) -> DataFrame:
         """The open versions of a versioned table, without reading its closed history."""
-        folders = list(filter(_is_open, self.folders.get(table.name, [])))
-        return self._scan(table, folders).selectExpr(*table.columns)
+        return self._rows(table, list(filter(_is_open, self.folders.get(table.name, []))))
 
     def read_sorted(self, table: Table) -> DataFrame:
         """The table's rows in its order of presentation, nulls last."""
         rows = self.read(table)
         return rows.orderBy(*map(F.asc_nulls_last, table.order)) if table.order else rows
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, _deleted BOOLEAN, run STRING")
+    def _rows(
+        self, table: Table, folders: list[str], matching: DataFrame | None = None
+    ) -> DataFrame:
         if not folders:
-            return reader.parquet().limit(0)
+            return self.spark.read.schema(table.schema).parquet().limit(0)
         base = f"{self.root}/{table.name}"
-        return reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+        reader = self.spark.read.schema(f"{table.schema}, _deleted BOOLEAN, run STRING")
+        rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        if table.key and len(folders) > 1:
+            age = f"row_number() OVER (PARTITION BY {listed(table.key)} ORDER BY run DESC)"
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1 AND _deleted IS NOT TRUE")
+        return rows.selectExpr(*table.columns)
 
 
 class Run(Snapshot):
@@ -124,13 +125,14 @@ class Run(Snapshot):
     def __init__(self, warehouse: Warehouse, number: int, commit: dict):
         super().__init__(warehouse, number, commit)
         self._files = warehouse.files
+        self._writes = itertools.count()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, also if there are none."""
         self._write(table, table.conform(rows), replaces=lambda folder: True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, table.conform(rows), replaces=lambda folder: False)
+        self._add(table, table.conform(rows))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days | set[date]) -> None:
         """Make ``rows`` the content of ``days``, even of those they don't mention."""
@@ -149,25 +151,27 @@ class Run(Snapshot):
 
         Only the changes are written. Reading picks the newest row of each key.
         """
-        if len(self.folders.get(table.name, [])) >= _MOST_UPSERTS:
-            self.compact(table)
         changes = table.conform(rows, f"({keep}) IS NOT TRUE AS _deleted")
         if not self.has(table):
             changes = changes.where("NOT _deleted")
-        self._write(table, changes, replaces=lambda folder: False)
+        self._add(table, changes)
 
     def truncate(self, table: Table) -> None:
         """Remove all rows. The table stays readable, with its schema."""
         self.folders[table.name] = []
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small runs have added to, with the same rows."""
-        self.replace(table, self.read(table))
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        stored = self.folders.get(table.name, [])
+        counts = Counter(map(_partition_value, stored))
+        crowded = [folder for folder in stored if counts[_partition_value(folder)] >= _MOST_FOLDERS]
+        if crowded:
+            self._write(table, self._rows(table, crowded), replaces=lambda name: name in crowded)
+        self._write(table, rows, replaces=lambda folder: False)
 
     def _write(self, table: Table, rows: DataFrame, replaces: Callable[[str], bool]) -> None:
         stored = self.folders.get(table.name, [])
         # Names sort in the order of writing, and a retry never meets the files of a failed attempt.
-        name = f"run={self.number + 1:010}-{len(stored):06}-{uuid.uuid4().hex[:12]}"
+        name = f"run={self.number + 1:010}-{next(self._writes):04}-{uuid.uuid4().hex[:12]}"
         if table.day:
             writer = rows.hint("rebalance", table.day).write.partitionBy(table.day)
         elif table.versioned:

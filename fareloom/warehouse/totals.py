@@ -52,7 +52,9 @@ def rows_added(snapshot: Snapshot, days: Sequence[date]) -> DataFrame:
         f"SELECT explode(CAST(array({dates}) AS ARRAY<DATE>)) AS date_load, '' AS table_name"
     )
     added = (
-        snapshot.read(table).where(span.holds(time)).selectExpr(f"to_date({time})", f"'{table.name}'")
+        snapshot.read(table)
+        .where(span.holds(time))
+        .selectExpr(f"to_date({time})", f"'{table.name}'")
         for table, time in _ADDED_ON.items()
     )
     counts = (f"count_if(table_name = '{table.name}') AS {table.name}" for table in _ADDED_ON)

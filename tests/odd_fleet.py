@@ -1,6 +1,6 @@
 """A small, made-up fleet that is as awkward as the sources allow.
 
-It has few keys and few distinct times, so that rows tie, repeat, touch and overlap all the time. Any
+It has few keys and few distinct times, so rows tie, repeat, touch and overlap all the time. Any
 column that may be null sometimes is, text is padded, times have fractions, and files are broken.
 All names, phones and cards are invented for the tests.
 """
@@ -16,7 +16,9 @@ _LICENCES = ["L1", "L2", "L3", "l1", "Л4"]
 _PLATES = ["P1", "P1", "P2", "P3", "p1"]
 _PHONES = ["+0 1", "+0 1", "+0 1", "+0 2", "+0 3", "+0 4", "+0 5", ""]
 _CARDS = ["0001 0001", "0001 0001", "00010001", "0002 0002", "0003 0003", "0004 0004", ""]
-_PLACES = ["Airport", "Airport", "airport", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "1:2", "🚕", ""]
+_PLACES = [
+    "Airport", "Airport", "airport", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "1:2", "🚕", ""
+]
 _AMOUNTS = ["100", "100.00", "150.5", "200", "0", "-100", "999.99"]
 _PADDING = [" ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 
@@ -92,10 +94,14 @@ class OddFleet:
 
     def _events(self, ride_id: int, ordered: datetime | None) -> list[tuple]:
         usual = ["READY BEGIN END"] * 6 + ["READY CANCEL"] * 2
-        unusual = ["CANCEL", "READY BEGIN", "READY READY BEGIN END CANCEL", "ready PAUSE END END", ""]
+        unusual = [
+            "CANCEL", "READY BEGIN", "READY READY BEGIN END CANCEL", "ready PAUSE END END", ""
+        ]
         time, plate, events = ordered or self._time(), self.pick(_PLATES), []
         for name in self.pick(usual + unusual).split():
-            time += timedelta(seconds=self.pick([0, 0, 0.5, 59, 720, 720, 3600, 4200, 10800, -720, 9e4]))
+            time += timedelta(
+                seconds=self.pick([0, 0, 0.5, 59, 720, 720, 3600, 4200, 10800, -720, 9e4])
+            )
             plates = [plate] * 20 + ["P2", ""]
             events.append((ride_id, self._text([name]), self._text(plates), self._maybe(time)))
         return events
@@ -131,4 +137,6 @@ class OddFleet:
     def _version(self) -> tuple:
         start = self._time() - timedelta(days=self.pick([3, 6, 6]))
         end = self.pick([None, self._time() - timedelta(days=6, seconds=1)])
-        return self._padded([*_PHONES[:5], "+0 9"]), start, self._text(_CARDS), self.pick("0001"), end
+        return self._padded(
+            [*_PHONES[:5], "+0 9"]
+        ), start, self._text(_CARDS), self.pick("0001"), end

@@ -54,7 +54,9 @@ def write_sources(folder: Path, rows: dict[tables.SourceTable, list]) -> str:
     """A source folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SOURCE_TABLES:
-        pq.write_table(arrow_table(table.schema, rows.get(table, [])), folder / f"{table.name}.parquet")
+        pq.write_table(
+            arrow_table(table.schema, rows.get(table, [])), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 

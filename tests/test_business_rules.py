@@ -144,9 +144,13 @@ def test_speeding_by_either_duration(spark, duration, expected):
     trips = [(30, "00:20"), (40, "01:10"), (3, "00:02:59"), (100, "01:00"), (2, "00:00:45")]
     trips += [(17, "00:12"), (-50, "03-03 23:50")]
     rows = [(ride, 1, km, at("00:00"), at(end)) for ride, (km, end) in enumerate(trips, start=1)]
-    rows += [rows[0], (8, 1, 9, None, at("00:01")), (9, UNKNOWN_DRIVER, 90, at("00:00"), at("00:01"))]
+    rows += [
+        rows[0], (8, 1, 9, None, at("00:01")), (9, UNKNOWN_DRIVER, 90, at("00:00"), at("00:01"))
+    ]
     columns = "ride_id driver_pers_num distance_val ride_start_dt ride_end_dt"
-    violations = reports.violations(partial_frame(spark, tables.FACT_RIDES, columns, rows), duration)
+    violations = reports.violations(
+        partial_frame(spark, tables.FACT_RIDES, columns, rows), duration
+    )
     assert bag(violations.drop("personnel_num")) == bag(expected)
 
 
@@ -170,16 +174,23 @@ def test_overtime_is_more_than_seven_hours_started_on_one_day(spark, merged, ove
 def test_one_payment_can_settle_many_rides_in_the_client_report(spark):
     began = at("10:00")
     rides = [(1, "A", 300, began), (1, "A", 300, began), (2, "A", 500, began), (3, "A", 100, None)]
-    rides += [(4, "B", 250, began), (5, "D", None, began), (6, "E", None, began), (7, None, 1, began)]
+    rides += [
+        (4, "B", 250, began), (5, "D", None, began), (6, "E", None, began), (7, None, 1, began)
+    ]
     clients = [("A", at("03-01 09:00"), "1111 0001"), ("A", at("09:00"), "1111 0002")]
-    clients += [(phone, at("08:00"), card) for phone, card in zip("BCDE", ["2", "3", "11110002", None])]
+    clients += [
+        (phone, at("08:00"), card) for phone, card in zip("BCDE", ["2", "3", "11110002", None])
+    ]
     report = reports.client_history(
         partial_frame(
             spark, tables.FACT_RIDES, "ride_id client_phone_num price_amt ride_start_dt", rides
         ),
         partial_frame(spark, tables.DIM_CLIENTS, "phone_num start_dt card_num", clients),
         partial_frame(
-            spark, tables.FACT_PAYMENTS, "card_num transaction_amt", [("11110001", 300), ("11110002", 900)]
+            spark,
+            tables.FACT_PAYMENTS,
+            "card_num transaction_amt",
+            [("11110001", 300), ("11110002", 900)],
         ),
     )
     assert bag(report) == bag(

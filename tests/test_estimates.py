@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from fareloom.analytics import clients, demand, drivers
+from fareloom.analytics import clients, drivers
 from fareloom.plans.demand import queries
 from fareloom.plans.workforce.queries import audit_sample_rides
 from tests.support import bag, sample_folder, sql_rows
@@ -81,7 +81,9 @@ def test_the_audit_sample_has_exactly_its_share_of_every_driver(spark, folder):
 
 
 def test_the_audit_sample_is_even_and_depends_on_the_seed_alone(spark):
-    rides = spark.range(40_000).selectExpr("id AS ride_id", "id DIV 20 AS driver_pers_num", "1 AS price_amt")
+    rides = spark.range(40_000).selectExpr(
+        "id AS ride_id", "id DIV 20 AS driver_pers_num", "1 AS price_amt"
+    )
     sample = bag(drivers.audit_sample(rides).select("ride_id"))
     assert sample == bag(drivers.audit_sample(rides.repartition(5)).select("ride_id"))
     assert sample != bag(drivers.audit_sample(rides, seed=1).select("ride_id"))

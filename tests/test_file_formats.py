@@ -29,7 +29,9 @@ def is_well_formed(body):
 def test_exactly_the_ill_formed_files_are_rejected_whole(spark):
     whole = f'<?xml version="1.0"?>\r\n<export>{SHEET}</export>\n<!-- </end> --><?done?>\n'
     bodies = [whole[:length] for length in range(len(whole) + 1)]
-    bodies += [f"<a>{SHEET}</a>{tail}" for tail in ("x", "<a/>", "<a></a>", "</a>", "<!--a-->x<!--b-->")]
+    bodies += [
+        f"<a>{SHEET}</a>{tail}" for tail in ("x", "<a/>", "<a></a>", "</a>", "<!--a-->x<!--b-->")
+    ]
     bodies += [f"<a>{SHEET}</a><!-- a -- b -->", f"<a>{SHEET}</a><?xml version='1.0'?>"]
     bodies += ["<a/>", "<a b='>' /> ", "<a/>x/>", "<a/><a/>", "<!DOCTYPE a><a/>", "\N{BOM}<a/>"]
     bodies += [f"<a>{SHEET}</b>", f"<a>&nbsp;{SHEET}</a>", f"<a>& {SHEET}</a>", f" {whole}", "text"]
@@ -79,7 +81,9 @@ def test_each_payment_line_gets_its_first_fault_and_keeps_its_number(spark):
         f"{time}\t0001\t1\t": "field_count",
         "date\tcard\tamount\r\r": "bad_time",
         f"{time}\t \tx": "no_card",
-        **{f"{time}\t1\t{a}": "bad_amount" for a in ("1,5", "1.", "1.234", "+1", "١", "1" * 11, "")},
+        **{
+            f"{time}\t1\t{a}": "bad_amount" for a in ("1,5", "1.", "1.234", "+1", "١", "1" * 11, "")
+        },
     }
     parsed = parse_payments(files_of(spark, "\n".join(lines), "")).orderBy("line_num").collect()
     assert [(row.line_num, row.reason) for row in parsed] == [

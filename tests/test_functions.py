@@ -61,7 +61,9 @@ def test_durations_drop_fractions_and_the_minute_field_drops_hours(spark):
 
 def test_times_ignore_daylight_saving_in_the_session_zone(spark, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
-    rows = frame(spark, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", [(at("03-10 01:00"), at("03-10 02:30"))])
+    rows = frame(
+        spark, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", [(at("03-10 01:00"), at("03-10 02:30"))]
+    )
     result = rows.selectExpr(
         times.hour_start("b"), times.seconds_between("a", "b"), times.week_start("b")
     )
@@ -98,4 +100,6 @@ def test_net_fares_are_exact_and_halves_round_away_from_zero(spark):
 def test_a_day_includes_its_midnight_but_not_the_next(spark):
     moments = [at("03-03 23:59:59.9"), at("00:00"), at("23:59:59.9"), at("03-05 00:00"), None]
     holds = Days.only(date(2024, 3, 4)).holds("t")
-    assert evaluate(spark, "t TIMESTAMP_NTZ", zip(moments), holds) == [False, True, True, False, False]
+    assert evaluate(spark, "t TIMESTAMP_NTZ", zip(moments), holds) == [
+        False, True, True, False, False
+    ]

@@ -14,7 +14,9 @@ def plain_flow_rank(weights, iterations):
     outflow = {n: sum(w for (source, _), w in weights.items() if source == n) for n in nodes}
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(scores[n] for n in nodes if not outflow[n]) / len(nodes))
+        received = dict.fromkeys(
+            nodes, sum(scores[n] for n in nodes if not outflow[n]) / len(nodes)
+        )
         for (source, target), weight in weights.items():
             received[target] += scores[source] * weight / outflow[source]
         scores = {n: 0.15 / len(nodes) + 0.85 * received[n] for n in nodes}
@@ -40,7 +42,9 @@ def test_flow_rank_handles_dead_ends_sources_and_hubs_in_lanes(spark):
 
 
 def test_addresses_are_ranked_by_twenty_iterations(spark, odd_folder):
-    routes = [(row["point_from"], row["point_to"]) for row in sql_rows(odd_folder, "trimmed_orders")]
+    routes = [
+        (row["point_from"], row["point_to"]) for row in sql_rows(odd_folder, "trimmed_orders")
+    ]
     routes = [route for route in routes if all(route)]
     ranked = address_flow_rank(spark, odd_folder).collect()
     scores = {row.address: row.score for row in ranked}

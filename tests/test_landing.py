@@ -19,7 +19,9 @@ def test_files_survive_the_trip_through_a_landing_folder(spark, tmp_path):
 
 def test_a_day_takes_the_files_from_its_midnight_up_to_the_next(spark, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    landed = {"eve": "03-03 23:59:59", "midnight": "00:00", "late": "23:59:59", "next": "03-05 00:00"}
+    landed = {
+        "eve": "03-03 23:59:59", "midnight": "00:00", "late": "23:59:59", "next": "03-05 00:00"
+    }
     for name, time in landed.items():
         seconds = at(time).replace(tzinfo=UTC).timestamp()
         for path, body in ((tmp_path / name, "x"), (tmp_path / f"empty_{name}", "")):

@@ -51,11 +51,15 @@ def test_largest_within_reach_equals_trying_every_offer(spark):
 def test_taking_in_turn_is_exact_however_often_a_pool_is_split(spark, most_rows_per_block):
     rng = random.Random(2)
     pools = ["hot"] * 8 + ["cold"]
-    claims = [(rng.choice(pools), Decimal(rng.randrange(40)), n, rng.randrange(50)) for n in range(200)]
+    claims = [
+        (rng.choice(pools), Decimal(rng.randrange(40)), n, rng.randrange(50)) for n in range(200)
+    ]
     offers = [(rng.choice(pools), Decimal(rng.randrange(45)), n) for n in range(170)]
     claims += [("no offers", Decimal(5), 1000 + n, 0) for n in range(30)]
     offers += [("no claims", Decimal(5), 1000 + n) for n in range(30)]
-    result = take_in_turn(frame(spark, CLAIMS, claims), frame(spark, OFFERS, offers), most_rows_per_block)
+    result = take_in_turn(
+        frame(spark, CLAIMS, claims), frame(spark, OFFERS, offers), most_rows_per_block
+    )
     assert bag(result) == bag((claim, o[2]) for claim, o in choose_in_turn(claims, offers).items())
 
 

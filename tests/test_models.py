@@ -72,7 +72,9 @@ def test_predictions_need_one_training_row_and_ignore_later_labels(spark, tmp_pa
     held_out = [(at("00:00"), "+0", 999_999, 10**7, s, s > 1, s > 1) for s in (1, 9000)]
 
     def predictions(*rows):
-        scored = score_held_out(model, frame(spark, schema, rows), date(2024, 3, 4), f"{tmp_path}/m")
+        scored = score_held_out(
+            model, frame(spark, schema, rows), date(2024, 3, 4), f"{tmp_path}/m"
+        )
         return [row.prediction for row in scored.collect()]
 
     assert predictions(*held_out) == []
@@ -125,11 +127,15 @@ def test_equal_clients_share_a_segment(spark):
 
 def test_a_persistent_oddity_outranks_a_single_odd_ride(spark):
     rng = np.random.default_rng(1)
-    usual = [(n, 50, *rng.normal([0.1, 0.05, 300, 6], [0.04, 0.02, 20, 0.5]), 9) for n in range(200)]
+    usual = [
+        (n, 50, *rng.normal([0.1, 0.05, 300, 6], [0.04, 0.02, 20, 0.5]), 9) for n in range(200)
+    ]
     odd = [(900, 50, 0.6, 0.05, 300.0, 6.0, 9), (901, 1, 1.0, 0.0, None, None, None)]
-    schema = """personnel_num BIGINT, ride_cnt BIGINT, cancelled_share DOUBLE, speeding_share DOUBLE,
-        payout_per_ride DOUBLE, hours_per_day DOUBLE, work_days BIGINT"""
-    ranked = drivers.anomaly_scores(frame(spark, schema, usual + odd)).orderBy("anomaly_rank").collect()
+    schema = """personnel_num BIGINT, ride_cnt BIGINT, cancelled_share DOUBLE,
+        speeding_share DOUBLE, payout_per_ride DOUBLE, hours_per_day DOUBLE, work_days BIGINT"""
+    ranked = drivers.anomaly_scores(frame(spark, schema, usual + odd)).orderBy(
+        "anomaly_rank"
+    ).collect()
     assert (ranked[0].personnel_num, ranked[0].main_reason) == (900, "cancelled_share")
     assert [row.anomaly_rank for row in ranked] == list(range(1, 203))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)

@@ -13,7 +13,9 @@ STEP = timedelta(minutes=20)
 def random_periods(seed, lengths):
     rng = random.Random(seed)
     starts = [at("00:00") + STEP * rng.randrange(250) for _ in range(120)]
-    periods = [(rng.choice("aab"), rng.randrange(3), s, s + STEP * rng.choice(lengths)) for s in starts]
+    periods = [
+        (rng.choice("aab"), rng.randrange(3), s, s + STEP * rng.choice(lengths)) for s in starts
+    ]
     return periods + periods[:10]
 
 
@@ -46,18 +48,24 @@ def test_overlap_counts_equal_comparing_all_pairs(spark):
 @pytest.mark.parametrize("seed", range(2))
 def test_the_index_finds_the_first_covering_period_of_every_tier(spark, seed):
     periods = random_periods(seed, lengths=[-3, 0, 1, 5, 12, 12, 40])
-    periods += [("a", 1, at("03-06 00:00"), datetime(9999, 1, 1)), (None, 0, at("00:00"), at("23:00"))]
+    periods += [
+        ("a", 1, at("03-06 00:00"), datetime(9999, 1, 1)), (None, 0, at("00:00"), at("23:00"))
+    ]
     periods = [(*period, number % 5) for number, period in enumerate(periods)]
     moments = [at("00:00") + STEP * step for step in range(-2, 300)] + [None, datetime(5000, 1, 1)]
     probes = [(key, moment) for key in ("a", "b", "c", None) for moment in moments]
 
-    index = PeriodIndex.build(frame(spark, f"{SCHEMA}, n INT", periods), "k", "s", "e", ["n"], "tier")
+    index = PeriodIndex.build(
+        frame(spark, f"{SCHEMA}, n INT", periods), "k", "s", "e", ["n"], "tier"
+    )
     found = index.search(frame(spark, "k STRING, t TIMESTAMP_NTZ", probes), "t", "hits").collect()
 
     assert bag(row[:2] for row in found) == bag(probes)
     for key, moment, hits in found:
         covering = {
-            (s, n, e, tier) for k, tier, s, e, n in periods if k and k == key and moment and s <= moment <= e
+            (s, n, e, tier)
+            for k, tier, s, e, n in periods
+            if k and k == key and moment and s <= moment <= e
         }
         assert set(map(tuple, hits)) <= covering
         for tier in {period[3] for period in covering}:

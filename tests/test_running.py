@@ -77,7 +77,12 @@ def test_asof_join_equals_a_search_of_all_records(spark, join, record_cnt, until
     rng = random.Random(record_cnt)
     moments = [at("00:00") + timedelta(minutes=10 * step) for step in range(2 * record_cnt)]
     records = [
-        (key, since, rng.choice([None, since, since + timedelta(minutes=10)]), rng.choice([1, None]))
+        (
+            key,
+            since,
+            rng.choice([None, since, since + timedelta(minutes=10)]),
+            rng.choice([1, None]),
+        )
         for key in ("a", "b", None)
         for since in rng.sample(moments[3:], record_cnt)
     ]

@@ -52,7 +52,9 @@ def skewed(spark, many_partitions):
 
 
 OPERATORS = {
-    "by time": lambda rows: running(rows, ["k"], ["start_dt"], time_slices(rows, "start_dt"), n=total("1")),
+    "by time": lambda rows: running(
+        rows, ["k"], ["start_dt"], time_slices(rows, "start_dt"), n=total("1")
+    ),
     "by range": lambda rows: running(rows, ["k"], ["v"], n=total("1")),
     "versions": Versioning("k", ["id"], ["v"]).build,
     "islands": lambda rows: merge_overlaps(

@@ -74,12 +74,25 @@ def test_upserts_update_delete_and_are_compacted_in_time(spark, warehouse, write
         changes = {step % 5: f"v{step}", (step + 2) % 5: None}
         write("upsert", KEYED, changes.items(), keep="v IS NOT NULL")
         expected = {k: v for k, v in (expected | changes).items() if v}
+        assert bag(warehouse.read(KEYED)) == bag(expected.items())
     snapshot = warehouse.snapshot()
     assert bag(snapshot.read(KEYED)) == bag(expected.items())
-    assert bag(snapshot.read(KEYED, matching=frame(spark, "k INT", [(4,), (1,)]))) == bag([(4, "v19")])
+    assert bag(snapshot.read(KEYED, matching=frame(spark, "k INT", [(4,), (1,)]))) == bag(
+        [(4, "v19")]
+    )
     assert (snapshot.number, len(snapshot.folders["keyed"])) == (20, 5)
 
 
+def test_only_a_day_with_many_appends_is_compacted(warehouse, write):
+    write("append", DAILY, [(-1, MONDAY)])
+    monday_files = warehouse.read(DAILY).inputFiles()
+    for step in range(17):
+        write("append", DAILY, [(step, TUESDAY)])
+    stored = warehouse.read(DAILY)
+    assert sorted(row.k for row in stored.collect()) == list(range(-1, 17))
+    assert len(stored.inputFiles()) == 3 and set(monday_files) < set(stored.inputFiles())
+
+
 def test_the_second_of_two_writers_fails(spark, warehouse, write):
     with pytest.raises(FileExistsError), warehouse.run() as slow:
         slow.replace(PLAIN, frame(spark, PLAIN.schema, [(1, "slow")]))

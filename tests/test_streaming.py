@@ -49,7 +49,9 @@ class CrashingSink(WarehouseSink):
 def test_a_file_is_ingested_once_across_a_crash_and_an_idle_start(warehouse, sink, arrive):
     first, second = (dropped_file(name, at("09:00"), f"{at('08:00')}\t1\t5\nbad") for name in "ab")
     with pytest.raises(Exception, match="lost"):
-        files.ingest_payments(CrashingSink(warehouse), arrive(PAYMENT_FILES, first)).awaitTermination()
+        files.ingest_payments(
+            CrashingSink(warehouse), arrive(PAYMENT_FILES, first)
+        ).awaitTermination()
     for delivery in ([second], []):
         files.ingest_payments(sink, arrive(PAYMENT_FILES, *delivery)).awaitTermination()
     for table in (files.PAYMENT_LINES, files.LIVE_REJECTED_PAYMENTS):
@@ -93,7 +95,9 @@ def test_a_late_arrival_moves_earnings_to_another_driver(spark, warehouse, sink,
     ]
     shifts = index_shifts(frame(spark, FACT_WAYBILLS.schema, waybills))
     placed = frame(spark, ORDERS.schema, [order(1, "11:00")])
-    for event, time, drivers in (("END", "13:00", []), ("READY", "12:30", [2]), ("READY", "11:30", [1])):
+    for event, time, drivers in (
+        ("END", "13:00", []), ("READY", "12:30", [2]), ("READY", "11:30", [1])
+    ):
         stream = arrive(EVENTS, (1, event, "P1", at(time)))
         payouts.track_payouts(sink, stream, placed, shifts).awaitTermination()
         paid = warehouse.read(payouts.LIVE_PAYOUTS).select("personnel_num", "ride_cnt", "amount")
@@ -120,4 +124,4 @@ def test_many_deliveries_end_in_the_same_table(odd_sources, sink, job, source, t
     replay(odd_sources, [source], lambda stream: job(sink, stream), deliveries=5)
     expected = (row.values() for row in sql_rows(odd_sources.folder, definition))
     assert sink.warehouse.snapshot().number == 5
-    assert bag(sink.warehouse.read(table)) == bag(expected)
+    assert bag(sink.warehouse.read(table).drop("ride_id")) == bag(expected)

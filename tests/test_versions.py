@@ -53,7 +53,8 @@ def test_extending_the_open_versions_equals_building_at_once(spark, changes):
 @given(changes=CHANGES)
 def test_splicing_late_changes_equals_building_at_once(spark, changes):
     known, arrived = frame(spark, SCHEMA, changes[4:]), frame(spark, SCHEMA, changes[:4])
-    assert bag(BY_CARD.splice(BY_CARD.build(known), known, arrived)) == bag(one_by_one(changes))
+    spliced = BY_CARD.splice(BY_CARD.build(known), known, arrived)
+    assert bag(spliced.versions) == bag(one_by_one(changes))
 
 
 def test_a_version_lasts_through_slices_that_change_nothing(spark):
@@ -72,7 +73,7 @@ def test_a_version_lasts_through_slices_that_change_nothing(spark):
 def test_a_late_change_gives_effect_to_one_that_had_none(spark):
     known = frame(spark, SCHEMA, [("a", at("09:00"), 1, "A"), ("a", at("11:00"), 2, "A")])
     arrived = frame(spark, SCHEMA, [("a", at("10:00"), 3, "B")])
-    spliced = BY_CARD.splice(BY_CARD.build(known), known, arrived).orderBy("start_dt")
+    spliced = BY_CARD.splice(BY_CARD.build(known), known, arrived).versions.orderBy("start_dt")
     assert [row.card for row in spliced.collect()] == ["A", "B", "A"]
 
 
