@@ -10,7 +10,7 @@ from fareloom.functions.columns import exprs
 from fareloom.functions.money import STANDARD_TERMS, PayTerms, money
 from fareloom.functions.text import trim_text
 from fareloom.operators.joins import lookup
-from fareloom.operators.periods import PeriodIndex
+from fareloom.operators.period_index import PeriodIndex
 from fareloom.scratch import checkpointed
 from fareloom.sources.tables import EVENTS
 from fareloom.streaming.sink import WarehouseSink

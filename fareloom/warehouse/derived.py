@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fareloom.concurrency import together
 from fareloom.operators.layout import spread
-from fareloom.operators.periods import PeriodIndex
+from fareloom.operators.period_index import PeriodIndex
 from fareloom.scratch import checkpointed
 from fareloom.sources.payments import parse_payments
 from fareloom.sources.reader import Sources

@@ -11,7 +11,7 @@ from fareloom.functions.columns import exprs
 from fareloom.operators.asof import asof_join
 from fareloom.operators.joins import lookup
 from fareloom.operators.numbering import number_ranges
-from fareloom.operators.periods import PeriodIndex
+from fareloom.operators.period_index import PeriodIndex
 from fareloom.operators.running import in_ranges
 from fareloom.sources.payments import parse_payments
 from fareloom.warehouse.events import closing_events, event_times

@@ -3,13 +3,19 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from fareloom.operators.periods import PeriodIndex, count_overlaps, merge_overlaps
+from fareloom.operators.period_index import PeriodIndex
+from fareloom.operators.periods import count_overlaps, merge_overlaps
 from tests.support import at, bag, frame
 
 SCHEMA = "k STRING, tier INT, s TIMESTAMP_NTZ, e TIMESTAMP_NTZ"
 STEP = timedelta(minutes=20)
 
 
+def candidate_lists(periods):
+    cells = PeriodIndex.build(periods, "k", "s", "e", ["n"], "tier").cells.collect()
+    return [candidates for cell in cells for candidates in cell[-1]]
+
+
 def random_periods(seed, lengths):
     rng = random.Random(seed)
     starts = [at("00:00") + STEP * rng.randrange(250) for _ in range(120)]
@@ -80,5 +86,23 @@ def test_the_index_does_not_grow_with_periods_that_are_open_at_once(spark):
         "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 1 SECOND * id AS s",
         "TIMESTAMP_NTZ '2024-03-04 12:00' + INTERVAL 1 HOUR * (id % 3) AS e",
     )
-    cells = PeriodIndex.build(periods, "k", "s", "e", ["n"], "tier").cells.collect()
-    assert sum(len(cell[-1]) for cell in cells) == 6
+    assert sum(map(len, candidate_lists(periods))) == 6
+
+
+def test_staggered_periods_that_all_come_first_once_are_listed_by_minute(spark):
+    periods = spark.range(20_000).selectExpr(
+        "'pool' AS k",
+        "0 AS tier",
+        "id AS n",
+        "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 1 SECOND * id AS s",
+        "TIMESTAMP_NTZ '2024-03-04 01:00' + INTERVAL 1 SECOND * id AS e",
+    )
+    assert max(map(len, candidate_lists(periods))) <= 61
+    probes = spark.range(0, 25_000, 7).selectExpr(
+        "id", "'pool' AS k", "TIMESTAMP_NTZ '2024-03-04 00:00:00.5' + INTERVAL 1 SECOND * id AS t"
+    )
+    found = PeriodIndex.build(periods, "k", "s", "e", ["n"], "tier").search(probes, "t", "hits")
+    assert bag(found.selectExpr("id", "array_min(hits).n")) == bag(
+        (second, max(second - 3599, 0) if second < 23_599 else None)
+        for second in range(0, 25_000, 7)
+    )
