@@ -6,7 +6,14 @@ from fareloom.functions.columns import exprs
 from fareloom.functions.money import STANDARD_TERMS, PayTerms, money, money_sum
 from fareloom.functions.times import week_start
 from fareloom.operators.joins import lookup
-from fareloom.operators.running import amount_slices, before, running, total
+from fareloom.operators.running import (
+    BEFORE_ROW,
+    THROUGH_ROW,
+    amount_slices,
+    before,
+    running,
+    total,
+)
 from fareloom.scratch import checkpointed
 from fareloom.warehouse import reports
 from fareloom.warehouse.facts import KNOWN_DRIVER
@@ -38,6 +45,25 @@ def payout_corrections(
     )
 
 
+def bank_transfers(payouts: DataFrame) -> DataFrame:
+    """What to send to each driver on each report date, given that a payout can be negative.
+
+    A shortfall isn't collected but carried forward against later payouts. So the total sent by any
+    day is the highest that the driver's running earnings have been.
+    """
+    by_day = "PARTITION BY personnel_num ORDER BY report_dt"
+    sent = f"greatest(max(earned) OVER ({by_day} {THROUGH_ROW}), 0)"
+    sent_before = f"greatest(max(earned) OVER ({by_day} {BEFORE_ROW}), 0)"
+    return payouts.selectExpr("*", f"sum(nvl(amount, 0)) OVER ({by_day}) AS earned").selectExpr(
+        "personnel_num",
+        "card_num",
+        "report_dt",
+        "amount",
+        f"{money(f'{sent} - {sent_before}')} AS transfer_amt",
+        f"{money(f'{sent} - earned')} AS shortfall_amt",
+    )
+
+
 def elapsed_violations(rides: DataFrame) -> DataFrame:
     """Speeding by a ride's true duration; ``in_report`` marks those the daily report also finds."""
     speeding = (

@@ -114,6 +114,24 @@ def unmatched_keys(
     )
 
 
+def rejection_rates(judged: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, day and reason: the rejected rows, and their share of that day's rows.
+
+    Each input has a ``load_date`` and a ``reason``, which is null for an accepted row.
+    """
+    outcomes = (
+        rows.selectExpr(f"'{source}' AS source", "load_date", "reason")
+        for source, rows in judged.items()
+    )
+    return (
+        reduce(DataFrame.union, outcomes)
+        .groupBy("source", "load_date", "reason")
+        .agg(*exprs("count(*) AS row_cnt"))
+        .selectExpr("*", "row_cnt / sum(row_cnt) OVER (PARTITION BY source, load_date) AS share")
+        .where("reason IS NOT NULL")
+    )
+
+
 def _follows(path: str) -> str:
     """SQL over a ride's ``row_cnt`` and first event times: its rows are ``path``, each once."""
     times = [f"{event.lower()}_dt" for event in path.split(">")]

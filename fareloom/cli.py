@@ -8,12 +8,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.days import Days
 from fareloom.plans.catalog import all_queries
 from fareloom.session import build_session
 from fareloom.sources.database import Database
 from fareloom.sources.reader import FolderSources, LiveSources, Sources
+from fareloom.streaming.jobs import STREAM_JOBS
+from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse import recovery, tables
 from fareloom.warehouse.daily import DailyLoad
+from fareloom.warehouse.derived import Fleet
 from fareloom.warehouse.store import Warehouse
 
 _TABLES = {table.name: table for table in (*tables.PUBLISHED, *tables.BOOKKEEPING)}
@@ -30,11 +34,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.command(spark or build_session(), args)
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    return Database(spark, args.jdbc_url, login, args.connections)
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     if args.jdbc_url is None:
         return FolderSources(spark, args.sources)
-    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return LiveSources(Database(spark, args.jdbc_url, login, args.connections), args.sources)
+    return LiveSources(_database(spark, args), args.sources)
 
 
 def _daily_load(spark: SparkSession, args: argparse.Namespace) -> DailyLoad:
@@ -78,6 +86,21 @@ def _retry_rides(spark: SparkSession, args: argparse.Namespace) -> None:
     recovery.retry_rejected_rides(Warehouse(spark, args.warehouse))
 
 
+def _export_payments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a day's payment facts to a database table; a rerun adds nothing."""
+    payments = Warehouse(spark, args.warehouse).read(tables.FACT_PAYMENTS)
+    of_day = payments.where(Days.only(args.day).holds("load_date"))
+    _database(spark, args).deliver(of_day, args.into, key="transaction_id")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the sources with a streaming job."""
+    sources = FolderSources(spark, args.sources)
+    trigger = {"processingTime": args.every} if args.every else None
+    sink = WarehouseSink(Warehouse(spark, args.warehouse), trigger)
+    STREAM_JOBS[args.name].start(sink, sources, Fleet(sources)).awaitTermination()
+
+
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that the published tables no longer need."""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
@@ -98,12 +121,17 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    connected = argparse.ArgumentParser(add_help=False, parents=[stored])
+    connected.add_argument("--connections", type=int, default=8, help="per database table")
+
+    parquet = argparse.ArgumentParser(add_help=False)
+    parquet.add_argument("--sources", required=True, help="folder of Parquet sources")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[connected])
     loading.add_argument(
         "--sources", required=True, help="folder of Parquet sources, or of drops with --jdbc-url"
     )
     loading.add_argument("--jdbc-url", help="read the operational tables from this database")
-    loading.add_argument("--connections", type=int, default=8, help="parallel reads per table")
 
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="write all rows to this new Parquet folder")
@@ -128,7 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_retry_rides, stored)
     add(_unused_folders, stored)
     add(_table, stored, showing).add_argument("name", choices=_TABLES, metavar="TABLE")
-    query = add(_query, showing)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="JOB")
-    query.add_argument("--sources", required=True, help="folder of Parquet sources")
+    add(_query, parquet, showing).add_argument("name", choices=sorted(all_queries()), metavar="JOB")
+
+    export = add(_export_payments, connected, day="--day")
+    export.add_argument("--jdbc-url", required=True)
+    export.add_argument("--into", default="fact_payments", metavar="TABLE")
+
+    stream = add(_stream, parquet, stored)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--every", help='keep running, as in "1 minute"; else stop once caught up')
     return parser

@@ -5,7 +5,7 @@ into *slices*, consecutive stretches of its order. Slices are scanned independen
 row of each meets the others, to learn what came before its slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ class Measure(NamedTuple):
     value: str
     fold: str
     merge: str
-    frame: str = THROUGH_ROW
+    includes_row: bool = True
 
 
 def total(value: str) -> Measure:
@@ -52,7 +52,7 @@ def latest(value: str) -> Measure:
 
 def before(measure: Measure) -> Measure:
     """``measure`` over the rows before the row; null for the first of a group."""
-    return measure._replace(frame=BEFORE_ROW)
+    return measure._replace(includes_row=False)
 
 
 def previous(*columns: str) -> Measure:
@@ -95,30 +95,51 @@ def running(
     """
     if slices is None:
         rows, slices = in_ranges(rows, [*keys, *order]), "spark_partition_id()"
-    own_slice = f"PARTITION BY {listed([*keys, '_slice'])}"
-    along_slice = f"{own_slice} ORDER BY {ascending(order)}"
-    # The last rows of a key's slices share a partition. All others stay with their slice.
-    across_slices = (
-        f"PARTITION BY {listed([*keys, '_last', 'IF(_last, NULL, _slice)'])}"
-        " ORDER BY _slice NULLS LAST"
+    scanned = _scan_slices(rows.selectExpr("*", f"{slices} AS _slice"), keys, order, measures)
+    carried = _carry_across_slices(scanned, keys, measures)
+    return carried.selectExpr(
+        *rows.columns, *(f"{_with_carry(keys, name, m)} AS {name}" for name, m in measures.items())
     )
 
-    scan, carry, finish = [f"lead(false, 1, true) OVER ({along_slice}) AS _last"], [], []
-    for name, (value, fold, merge, frame) in measures.items():
-        local, whole, carried = f"_local_{name}", f"_whole_{name}", f"_carried_{name}"
-        scan.append(f"{fold.format(value)} OVER ({along_slice} {frame}) AS {local}")
-        if frame == THROUGH_ROW:
-            whole = local
-        else:
-            scan.append(f"{fold.format(value)} OVER ({along_slice} {THROUGH_ROW}) AS {whole}")
-        earlier_slices = fold.format(f"IF(_last, {whole}, NULL)")
-        carry.append(f"{earlier_slices} OVER ({across_slices} {BEFORE_ROW}) AS {carried}")
-        earlier = f"first(IF(_last, {carried}, NULL), true) OVER ({own_slice})"
-        finish.append(f"{merge.format(earlier=earlier, later=local)} AS {name}")
-
-    return (
-        rows.selectExpr("*", f"{slices} AS _slice")
-        .selectExpr("*", *scan)
-        .selectExpr("*", *carry)
-        .selectExpr(*rows.columns, *finish)
+
+def _own_slice(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {listed([*keys, '_slice'])}"
+
+
+def _scan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Compute the measures within each slice. Its ``_last`` row ends up with the slice's whole."""
+    window = f"{_own_slice(keys)} ORDER BY {ascending(order)}"
+    columns = [f"lead(false, 1, true) OVER ({window}) AS _last"]
+    for name, measure in measures.items():
+        folded = measure.fold.format(measure.value)
+        columns.append(f"{folded} OVER ({window} {THROUGH_ROW}) AS _through_{name}")
+        if not measure.includes_row:
+            columns.append(f"{folded} OVER ({window} {BEFORE_ROW}) AS _before_{name}")
+    return rows.selectExpr("*", *columns)
+
+
+def _carry_across_slices(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Tell each slice's last row what the earlier slices of its key amount to.
+
+    The last rows of a key share a window partition, and all other rows stay with their slice.
+    Keeping them in one plan, instead of joining summaries back, means the input is computed once.
+    """
+    meeting = listed([*keys, "_last", "IF(_last, NULL, _slice)"])
+    window = f"PARTITION BY {meeting} ORDER BY _slice NULLS LAST {BEFORE_ROW}"
+    carries = (
+        measure.fold.format(f"IF(_last, _through_{name}, NULL)") + f" OVER ({window}) _carry_{name}"
+        for name, measure in measures.items()
+    )
+    return rows.selectExpr("*", *carries)
+
+
+def _with_carry(keys: Sequence[str], name: str, measure: Measure) -> str:
+    """SQL for a row's result: its slice's carry, merged with its value within the slice."""
+    return measure.merge.format(
+        earlier=f"first(IF(_last, _carry_{name}, NULL), true) OVER ({_own_slice(keys)})",
+        later=f"_through_{name}" if measure.includes_row else f"_before_{name}",
     )

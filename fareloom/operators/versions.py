@@ -102,28 +102,33 @@ class Versioning:
         version ends. Only those two rows meet their neighbours from other slices, so a busy key
         never passes whole through one task.
         """
-        along_slice = (
-            f"PARTITION BY {self.key}, _slice ORDER BY {ascending(['start_dt', *self.ties])}"
-        )
-        sliced = (
+        return self._settle_seams(self._within_slices(changes)).select(*changes.columns, "end_dt")
+
+    def _within_slices(self, changes: DataFrame) -> DataFrame:
+        """Each slice's ``_first`` change and its real ones, with the start of its ``_next``."""
+        window = f"PARTITION BY {self.key}, _slice ORDER BY {ascending(['start_dt', *self.ties])}"
+        return (
             changes.selectExpr("*", f"{time_slices(changes, 'start_dt')} AS _slice")
             .selectExpr(
                 "*",
-                f"row_number() OVER ({along_slice}) = 1 AS _first",
-                f"{self._repeats(along_slice)} AS _repeats",
+                f"row_number() OVER ({window}) = 1 AS _first",
+                f"{self._repeats(window)} AS _repeats",
             )
             .where("NOT _repeats")
-            .selectExpr("* EXCEPT (_repeats)", f"lead(start_dt) OVER ({along_slice}) AS _next")
+            .selectExpr("* EXCEPT (_repeats)", f"lead(start_dt) OVER ({window}) AS _next")
         )
-        seam = f"PARTITION BY {self.key}, _inner_slice ORDER BY _slice, _first DESC"
-        next_start = f"coalesce(_next, lead(IF(_repeats, _next, start_dt)) OVER ({seam}))"
+
+    def _settle_seams(self, sliced: DataFrame) -> DataFrame:
+        """Drop first changes that repeat the slice before, and end every version."""
+        window = f"PARTITION BY {self.key}, _inner_slice ORDER BY _slice, _first DESC"
+        # A repeating first change stays just long enough to point to the real one after it.
+        next_start = f"coalesce(_next, lead(IF(_repeats, _next, start_dt)) OVER ({window}))"
         return (
             sliced.selectExpr("*", "IF(_first OR _next IS NULL, NULL, _slice) AS _inner_slice")
-            .selectExpr("*", f"_first AND {self._repeats(seam)} AS _repeats")
+            .selectExpr("*", f"_first AND {self._repeats(window)} AS _repeats")
             .where("NOT _repeats OR _next IS NOT NULL")
             .selectExpr("*", f"{second_before(next_start)} AS end_dt")
             .where("NOT _repeats")
-            .select(*changes.columns, "end_dt")
         )
 
     def _repeats(self, window: str) -> str:

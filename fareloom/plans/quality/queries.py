@@ -11,7 +11,7 @@ from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import OPERATIONAL, PAYMENT_FILES, WAYBILL_FILES
 from fareloom.sources.waybills import parse_waybills
 from fareloom.warehouse import facts, tables
-from fareloom.warehouse.facts import REJECTED
+from fareloom.warehouse.facts import ACCEPTED, REJECTED
 
 
 def reject_waybills(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,16 +29,21 @@ def reject_payments(spark: SparkSession, folder: str) -> DataFrame:
 def reject_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of finished rides that have no arrival or no waybill."""
     fleet = open_fleet(spark, folder)
-    # Only whether there is a waybill matters here, not whose it is.
-    anyone = checkpointed(fleet.waybills).selectExpr(
-        "*", f"{facts.UNKNOWN_DRIVER} AS driver_pers_num"
-    )
-    rides = facts.match_shifts(fleet.finished_rides, facts.index_shifts(anyone))
+    rides = facts.judge_rides(fleet.finished_rides, checkpointed(fleet.waybills))
     return published(tables.REJECTED_RIDES, rides.where(REJECTED)).select(
         "ride_id", "event", "car_plate_num", "ride_arrival_dt", "ride_end_dt", "reason", "load_date"
     )
 
 
+def quarantine_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each day's waybills, payments and rides is quarantined, and for what reasons."""
+    fleet = open_fleet(spark, folder)
+    sheets = checkpointed(parse_waybills(fleet.sources.raw(WAYBILL_FILES)))
+    lines = parse_payments(spread(fleet.sources.raw(PAYMENT_FILES)))
+    rides = facts.judge_rides(fleet.finished_rides, sheets.where(ACCEPTED))
+    return quality.rejection_rates({"waybills": sheets, "payments": lines, "rides": rides})
+
+
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, padding and length of every column of the operational tables."""
     sources = FolderSources(spark, folder)

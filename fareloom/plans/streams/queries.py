@@ -1,88 +1,68 @@
 """Each streaming job's table, once the sources have been replayed through it with a restart."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.plans.context import open_fleet, scratch_warehouse
+from fareloom.plans.context import scratch_warehouse
 from fareloom.sources.reader import FolderSources
-from fareloom.sources.tables import EVENTS, ORDERS, PAYMENT_FILES, WAYBILL_FILES, SourceTable
 from fareloom.streaming import files, orders, payouts, rides, sessions
+from fareloom.streaming.jobs import STREAM_JOBS
 from fareloom.streaming.replay import replay
-from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse.store import Snapshot
 
 
-def _replayed(
-    spark: SparkSession,
-    folder: str,
-    job: Callable[..., StreamingQuery],
-    streamed: Sequence[SourceTable],
-    **static,
-) -> Snapshot:
+def _replayed(spark: SparkSession, folder: str, job: str) -> Snapshot:
     warehouse = scratch_warehouse(spark)
-    replay(FolderSources(spark, folder), streamed, partial(job, WarehouseSink(warehouse), **static))
+    replay(STREAM_JOBS[job], FolderSources(spark, folder), warehouse)
     return warehouse.snapshot()
 
 
 def stream_payment_files(spark: SparkSession, folder: str) -> DataFrame:
     """The valid lines of the payment files, each file ingested exactly once as it lands."""
-    snapshot = _replayed(spark, folder, files.ingest_payments, [PAYMENT_FILES])
-    return snapshot.read(files.PAYMENT_LINES)
+    return _replayed(spark, folder, "payment_lines").read(files.PAYMENT_LINES)
 
 
 def stream_waybill_register(spark: SparkSession, folder: str) -> DataFrame:
     """The live register of waybills, in which a number's later delivery replaces the earlier."""
-    snapshot = _replayed(spark, folder, files.register_waybills, [WAYBILL_FILES])
-    return snapshot.read(files.WAYBILL_REGISTER).drop("modified_at", "position")
+    register = _replayed(spark, folder, "waybill_register").read(files.WAYBILL_REGISTER)
+    return register.drop("modified_at", "position")
 
 
 def stream_client_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The client dimension, maintained from the stream of orders."""
-    snapshot = _replayed(spark, folder, orders.version_clients, [ORDERS])
-    return snapshot.read(orders.LIVE_CLIENTS).drop("ride_id")
+    return _replayed(spark, folder, "client_versions").read(orders.LIVE_CLIENTS).drop("ride_id")
 
 
 def stream_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per pickup address in sliding one-hour windows."""
-    return _replayed(spark, folder, orders.watch_demand, [ORDERS]).read(orders.DEMAND_WINDOWS)
+    return _replayed(spark, folder, "demand_windows").read(orders.DEMAND_WINDOWS)
 
 
 def stream_ride_states(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every ride, despite repeated and disordered events."""
-    return _replayed(spark, folder, rides.track_states, [EVENTS]).read(rides.RIDE_STATES)
+    return _replayed(spark, folder, "ride_states").read(rides.RIDE_STATES)
 
 
 def stream_finished_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of orders joined to the stream of their closing events."""
-    snapshot = _replayed(spark, folder, rides.join_finished, [ORDERS, EVENTS])
-    return snapshot.read(rides.FINISHED_RIDES)
+    return _replayed(spark, folder, "finished_rides").read(rides.FINISHED_RIDES)
 
 
 def stream_overdue_rides(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each order that has no closing event within three hours."""
-    snapshot = _replayed(spark, folder, rides.watch_deadlines, [ORDERS, EVENTS])
-    return rides.due_alerts(snapshot, input_ended=True)
+    return rides.due_alerts(_replayed(spark, folder, "overdue_alerts"), input_ended=True)
 
 
 def stream_speeding_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each ride over 85 km/h by elapsed time."""
-    placed = FolderSources(spark, folder).raw(ORDERS)
-    snapshot = _replayed(spark, folder, rides.watch_speeds, [EVENTS], orders=placed)
-    return snapshot.read(rides.SPEEDING_ALERTS)
+    return _replayed(spark, folder, "speeding_alerts").read(rides.SPEEDING_ALERTS)
 
 
 def stream_driver_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's earnings per day, kept up to date from the stream of ride events."""
-    fleet = open_fleet(spark, folder)
-    snapshot = _replayed(
-        spark, folder, payouts.track_payouts, [EVENTS], orders=fleet.orders, shifts=fleet.shifts
-    )
-    return snapshot.read(payouts.LIVE_PAYOUTS).drop("priced_cnt", "exact_amt")
+    earnings = _replayed(spark, folder, "payouts").read(payouts.LIVE_PAYOUTS)
+    return earnings.drop("priced_cnt", "exact_amt")
 
 
 def stream_car_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each car's working sessions, inferred from the stream of its events."""
-    return _replayed(spark, folder, sessions.track_sessions, [EVENTS]).read(sessions.CAR_SESSIONS)
+    return _replayed(spark, folder, "car_sessions").read(sessions.CAR_SESSIONS)

@@ -12,7 +12,7 @@ def payouts_valid_card(spark: SparkSession, folder: str) -> DataFrame:
     """Daily payouts to the card that was valid when the shift began, not the driver's first."""
     fleet = open_fleet(spark, folder)
     waybills = facts.resolve_drivers(fleet.waybills, fleet.dim_drivers, version="valid")
-    rides = facts.match_shifts(fleet.finished_rides, facts.index_shifts(waybills))
+    rides = facts.match_shifts(fleet.finished_rides, facts.index_shifts(checkpointed(waybills)))
     return reports.payouts(rides, fleet.dim_drivers)
 
 
@@ -26,6 +26,12 @@ def payout_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.payout_corrections(facts.recovered_rides(rides), reports.driver_earnings(rides))
 
 
+def payout_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """The bank transfers that follow from the payouts, with negative ones carried forward."""
+    fleet = open_fleet(spark, folder)
+    return drivers.bank_transfers(reports.payouts(fleet.fact_rides, fleet.dim_drivers))
+
+
 def violations_elapsed(spark: SparkSession, folder: str) -> DataFrame:
     """Speeding by true elapsed time, marking the rides that the daily report also finds."""
     return drivers.elapsed_violations(open_fleet(spark, folder).fact_rides)

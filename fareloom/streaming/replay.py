@@ -1,33 +1,29 @@
 """Replaying stored sources through a stream, to rebuild its tables or to rehearse a restart."""
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql.streaming import StreamingQuery
-
 from fareloom.concurrency import together
 from fareloom.scratch import scratch_folder
 from fareloom.sources.reader import FolderSources, Sources
 from fareloom.sources.tables import SourceTable
+from fareloom.streaming.jobs import StreamJob
+from fareloom.streaming.sink import WarehouseSink
+from fareloom.warehouse.derived import Fleet
+from fareloom.warehouse.store import Warehouse
 
 
-def replay(
-    sources: Sources,
-    tables: Sequence[SourceTable],
-    start: Callable[..., StreamingQuery],
-    deliveries: int = 2,
-) -> None:
-    """Deliver all rows of ``tables`` in several parts, and start the job afresh for each part.
+def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: int = 2) -> None:
+    """Deliver every row of the job's sources, in several parts, and start it afresh for each part.
 
-    ``start`` gets one stream per table and must stop by itself once it has caught up. Rows are
-    dealt to the parts by their hash, so they arrive thoroughly out of order.
+    Rows are dealt to the parts by their hash, so they arrive thoroughly out of order.
     """
     inbox = FolderSources(sources.spark, scratch_folder(sources.spark, "inbox"))
+    fleet = Fleet(sources)
 
     def deliver(table: SourceTable, part: int) -> None:
         rows = sources.raw(table).where(f"pmod(xxhash64(*), {deliveries}) = {part}")
         rows.write.mode("append").parquet(inbox.path(table))
 
     for part in range(deliveries):
-        together(sources.spark, *(partial(deliver, table, part) for table in tables))
-        start(*map(inbox.stream, tables)).awaitTermination()
+        together(sources.spark, *(partial(deliver, table, part) for table in job.streamed))
+        job.start(WarehouseSink(warehouse), inbox, fleet).awaitTermination()

@@ -47,8 +47,9 @@ class DailyLoad:
     def run(self, run_date: date, days_back: int = 1) -> bool:
         """Load the day ``days_back`` days before ``run_date``; false if the ledger already has it.
 
-        A missed day can be loaded after later ones. Its facts are added, but dimension changes
-        older than a key's stored version are set aside, since that history is already in use.
+        A missed day can be loaded after later ones. Its facts and payouts are added, but what is
+        already in use stays: later days' payouts aren't restated, and dimension changes older than
+        a key's stored version are set aside.
         """
         day = run_date - ONE_DAY * days_back
         loaded = self._loaded_days()

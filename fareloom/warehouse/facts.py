@@ -102,7 +102,7 @@ def finished_rides(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def index_shifts(waybills: DataFrame) -> PeriodIndex:
-    """Waybill facts, arranged for finding who had a car at a given moment."""
+    """Waybill facts, arranged for finding who had a car at a given moment. They are read twice."""
     return PeriodIndex.build(
         waybills,
         key="car_plate_num",
@@ -138,6 +138,12 @@ def match_shifts(rides: DataFrame, shifts: PeriodIndex) -> DataFrame:
     )
 
 
+def judge_rides(rides: DataFrame, waybills: DataFrame) -> DataFrame:
+    """Add only the ``reason`` of ``match_shifts``, for which no licence needs resolving."""
+    anonymous = waybills.selectExpr("*", f"{UNKNOWN_DRIVER} AS driver_pers_num")
+    return match_shifts(rides, index_shifts(anonymous)).select(*rides.columns, "reason")
+
+
 def recovered_rides(matched: DataFrame) -> DataFrame:
     """The matched rides that only a late waybill covers, with that waybill's driver."""
     return matched.where("late_shift IS NOT NULL").selectExpr(

@@ -86,18 +86,22 @@ def _merge_dimension(load: Load, dimension: Dimension) -> None:
 
 
 def dim_drivers(load: Load) -> None:
+    """Merge the days' driver edits, giving each new version a personnel number."""
     _merge_dimension(load, DRIVER_DIMENSION)
 
 
 def dim_cars(load: Load) -> None:
+    """Merge the days' car edits."""
     _merge_dimension(load, CAR_DIMENSION)
 
 
 def dim_clients(load: Load) -> None:
+    """Merge the cards used in the days' orders."""
     _merge_dimension(load, CLIENT_DIMENSION)
 
 
 def fact_waybills(load: Load) -> None:
+    """Store the waybills that landed on the days, and quarantine the faulty ones."""
     sheets = checkpointed(parse_waybills(load.sources.raw(WAYBILL_FILES, load.days)))
     resolved = facts.resolve_drivers(sheets.where(ACCEPTED), load.run.read(tables.DIM_DRIVERS))
     load.replace_days(
@@ -125,6 +129,7 @@ def _last_id_before(load: Load, payments: DataFrame) -> int:
 
 
 def fact_payments(load: Load) -> None:
+    """Store the payments that landed on the days, and quarantine the invalid lines."""
     lines = facts.number_payments(load.sources.raw(PAYMENT_FILES, load.days))
     valid = lines.where(ACCEPTED)
     last_id = _last_id_before(load, valid)
@@ -135,7 +140,10 @@ def fact_payments(load: Load) -> None:
 
 
 def fact_rides(load: Load) -> None:
-    """Orders are taken by day, but events are not: a ride may close days after it was ordered."""
+    """Store the finished rides ordered on the days, and quarantine those without a driver.
+
+    Events aren't taken by day, because a ride may close days after it was ordered.
+    """
     orders, events = load.sources.read(ORDERS, load.days), load.sources.read(EVENTS)
     waybills = load.run.read(tables.FACT_WAYBILLS)
     if load.days.first:

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from fareloom.cli import main
 from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import EVENTS, ORDERS, PAYMENT_FILES
 from fareloom.streaming import files, orders, payouts, rides, sessions
+from fareloom.streaming.jobs import STREAM_JOBS
 from fareloom.streaming.replay import replay
 from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse.facts import index_shifts
@@ -114,14 +116,22 @@ def test_a_late_event_joins_two_sessions(warehouse, sink, arrive):
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "table", "definition"),
-    [
-        (orders.version_clients, ORDERS, orders.LIVE_CLIENTS, "dim_clients"),
-        (sessions.track_sessions, EVENTS, sessions.CAR_SESSIONS, "stream_car_sessions"),
-    ],
+    ("job", "table"),
+    [("client_versions", orders.LIVE_CLIENTS), ("car_sessions", sessions.CAR_SESSIONS)],
 )
-def test_many_deliveries_end_in_the_same_table(odd_sources, sink, job, source, table, definition):
-    replay(odd_sources, [source], lambda stream: job(sink, stream), deliveries=5)
-    expected = (row.values() for row in sql_rows(odd_sources.folder, definition))
-    assert sink.warehouse.snapshot().number == 5
-    assert bag(sink.warehouse.read(table).drop("ride_id")) == bag(expected)
+def test_many_deliveries_end_in_the_same_table(odd_sources, warehouse, job, table):
+    replay(STREAM_JOBS[job], odd_sources, warehouse, deliveries=5)
+    expected = (row.values() for row in sql_rows(odd_sources.folder, f"stream_{job}"))
+    assert warehouse.snapshot().number == 5
+    assert bag(warehouse.read(table).drop("ride_id")) == bag(expected)
+
+
+def test_an_event_that_precedes_its_order_and_comes_again_is_joined_once(
+    spark, warehouse, arrive, tmp_path
+):
+    places = ["--sources", str(tmp_path / "inbox"), "--warehouse", warehouse.root]
+    for ride_id in (2, 1):
+        arrive(EVENTS, (1, "END", f"P{ride_id}", at("03-07 09:00")))
+        arrive(ORDERS, order(ride_id, "09:00"))
+        main(["stream", "finished_rides", *places], spark)
+    assert bag(warehouse.read(rides.FINISHED_RIDES).select("ride_id")) == bag([(1,)])
