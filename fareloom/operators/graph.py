@@ -7,6 +7,8 @@ from fareloom.operators.joins import lookup
 from fareloom.operators.numbering import numbered
 from fareloom.scratch import checkpointed
 
+_LANE = ("id", "lane")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``edges`` in two columns: each ``node`` and its component's least, ``root``.
@@ -69,48 +71,61 @@ def flow_rank(
     without outgoing edges spreads its score over all nodes, so scores always add up to 1.
     """
     edges = checkpointed(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
-    nodes = numbered(
-        ends.groupBy("node").agg(
-            *exprs(
-                "sum(sent) AS outflow",
-                "sum(got) AS inflow",
-                f"1 + count_if(sent > 0) DIV {edges_per_lane} AS lanes",
-            )
-        ),
-        ["node"],
-        "id",
-    )
+    nodes = _numbered_nodes(edges, edges_per_lane)
     node_cnt = max(nodes.count(), 1)
 
-    # The links are numbered, partitioned and sorted once; iterations move only the scores. A hub's
-    # links are dealt out over several lanes, to each of which its score is sent.
-    sources = nodes.selectExpr("node AS source", "id", "outflow", "lanes")
-    targets = nodes.selectExpr(
-        "node AS target", "id AS next_id", "IF(outflow > 0, lanes, 0) AS next_lanes"
-    )
-    flows = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
-        "id", "pmod(next_id, lanes) AS lane", "next_id", "next_lanes", "weight / outflow AS share"
-    )
-    links = flows.repartition("id", "lane").sortWithinPartitions("id", "lane").persist()
+    # The links are partitioned and sorted once; iterations move only the scores.
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(1 + edges.count() // edges_per_lane, most_partitions)
+    links = _links(edges, nodes).repartition(partitions, *_LANE).sortWithinPartitions(*_LANE)
 
     # A score is the part that all nodes have in common, plus the damped sum that the node received.
     common = 1 / node_cnt
     received = nodes.selectExpr("id", "lanes", "0D AS received").limit(0)
+    links.persist()
     try:
         for _ in range(iterations):
-            scores = received.where("lanes > 0").selectExpr(
-                "id", "explode(sequence(0, lanes - 1)) AS lane", "received"
-            )
-            score = f"({common}D + nvl(received, 0))"
-            received = checkpointed(
-                links.join(scores, ["id", "lane"], "left")
-                .groupBy(*exprs("next_id AS id", "next_lanes AS lanes"))
-                .agg(*exprs(f"{damping}D * sum(share * {score}) AS received"))
-            )
+            received = checkpointed(_pass_on(links, received, common, damping))
             common = (1 - received.selectExpr("nvl(sum(received), 0)").first()[0]) / node_cnt
     finally:
         links.unpersist()
     return nodes.join(received.drop("lanes"), "id", "left").selectExpr(
         "node", "outflow", "inflow", f"{common}D + nvl(received, 0) AS score"
     )
+
+
+def _numbered_nodes(edges: DataFrame, edges_per_lane: int) -> DataFrame:
+    """Each node with a compact ``id``, and the number of ``lanes`` that its edges are dealt to.
+
+    Lanes keep a hub's edges from landing in one task; its score is sent to each of them.
+    """
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
+    nodes = ends.groupBy("node").agg(
+        *exprs(
+            "sum(sent) AS outflow",
+            "sum(got) AS inflow",
+            f"ceil(count_if(sent > 0) / {edges_per_lane}) AS lanes",
+        )
+    )
+    return numbered(nodes, ["node"], "id")
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between ids, each with its lane and its ``share`` of the source's outflow."""
+    sources = nodes.selectExpr("node AS source", "id", "outflow", "lanes")
+    targets = nodes.selectExpr("node AS target", "id AS next_id", "lanes AS next_lanes")
+    return lookup(lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
+        "id", "pmod(next_id, lanes) AS lane", "next_id", "next_lanes", "weight / outflow AS share"
+    )
+
+
+def _pass_on(links: DataFrame, received: DataFrame, common: float, damping: float) -> DataFrame:
+    """One iteration: what each node receives when all divide their scores among their links."""
+    sent = received.where("lanes > 0").selectExpr(
+        "id", "explode(sequence(0, lanes - 1)) AS lane", "received"
+    )
+    return (
+        links.join(sent, list(_LANE), "left")
+        .groupBy(*exprs("next_id AS id", "next_lanes AS lanes"))
+        .agg(*exprs(f"{damping}D * sum(share * ({common}D + nvl(received, 0))) AS received"))
+    )

@@ -46,7 +46,9 @@ class FolderSources(Sources):
 
     def stream(self, table: SourceTable) -> DataFrame:
         """The rows as stored, as a stream that follows the files added to the data set."""
-        return self.spark.readStream.schema(table.schema).parquet(self.path(table))
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+        # Only as a pattern may a stream's path also be a single file.
+        return reader.parquet(f"{self.folder}/{table.name}.{{parquet}}")
 
 
 class DatabaseSources(Sources):

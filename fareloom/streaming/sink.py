@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fareloom.scratch import is_local
 from fareloom.warehouse.store import Run, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,16 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, just while a stream copies its settings."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -61,7 +66,7 @@ class WarehouseSink:
             .foreachBatch(lambda batch, number: self.publish(name, number, batch, apply))
             .trigger(**self.trigger)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _state_settings(stream.sparkSession):
             return writer.start()
 
     def append(self, table: Table, stream: DataFrame) -> StreamingQuery:
