@@ -1,5 +1,6 @@
 """Working time and compliance, from waybills."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs
@@ -76,11 +77,8 @@ def duty_windows(islands: DataFrame, limit_s: int = WORK_LIMIT_S) -> DataFrame:
     A duty day starts with the first work after the last one ended, so each depends on the one
     before. The sorted islands are streamed through, holding only the open duty day in memory.
     """
-    day_s = DAY_S
 
     def cut(batches):
-        import pyarrow as pa
-
         def as_batch(rows):
             return pa.record_batch(list(zip(*rows)), ["licence", "number", "opens", "worked"])
 
@@ -89,12 +87,12 @@ def duty_windows(islands: DataFrame, limit_s: int = WORK_LIMIT_S) -> DataFrame:
             closed = []
             for owner, start, end in zip(*batch.to_pydict().values()):
                 while start < end:
-                    if owner != licence or start >= opens + day_s:
+                    if owner != licence or start >= opens + DAY_S:
                         if licence is not None:
                             closed.append((licence, number, opens, worked))
                         number = number + 1 if owner == licence else 1
                         licence, opens, worked = owner, start, 0
-                    stop = min(end, opens + day_s)
+                    stop = min(end, opens + DAY_S)
                     worked, start = worked + stop - start, stop
             if closed:
                 yield as_batch(closed)

@@ -10,21 +10,9 @@ from fareloom.scratch import checkpointed
 _HALF_LIFE_DAYS = 14
 
 
-def hourly_forecast(orders: DataFrame, days: Days) -> DataFrame:
-    """Every hour of ``days`` with its true number of orders, and a forecast from earlier ones.
-
-    A day's forecast is its weekday's level plus a trend that all weekdays share, fitted by weighted
-    least squares. The day is then divided by the usual profile of the hours. Only the first step
-    reads the orders; all the others work on hourly counts.
-    """
-    hours = checkpointed(
-        orders.where(Days(last=days.last).holds("dt"))
-        .groupBy(*exprs(f"datediff(to_date(dt), DATE '{days.first}') AS day", "hour(dt) AS hour"))
-        .agg(*exprs("count(*) AS actual_cnt"))
-    )
-    # Days count from the first one forecast, so the past is negative.
-    past = hours.where("day < 0").selectExpr("*", f"pow(2, day / {_HALF_LIFE_DAYS}) AS weight")
-    weekdays = (
+def _weekday_moments(past: DataFrame) -> DataFrame:
+    """Per weekday: the weighted mean day and ``level`` of orders, and the sums for a trend."""
+    return (
         past.where("weight > 0")
         .groupBy("day", "weight")
         .agg(*exprs("sum(actual_cnt) AS orders"))
@@ -40,10 +28,27 @@ def hourly_forecast(orders: DataFrame, days: Days) -> DataFrame:
             )
         )
     )
+
+
+def hourly_forecast(orders: DataFrame, days: Days) -> DataFrame:
+    """Every hour of ``days`` with its true number of orders, and a forecast from earlier ones.
+
+    A day's forecast is its weekday's level plus a trend that all weekdays share, fitted by weighted
+    least squares. The day is then divided by the usual profile of the hours. Only the first step
+    reads the orders; all the others work on hourly counts.
+    """
+    hours = checkpointed(
+        orders.where(Days(last=days.last).holds("dt"))
+        .groupBy(*exprs(f"datediff(to_date(dt), DATE '{days.first}') AS day", "hour(dt) AS hour"))
+        .agg(*exprs("count(*) AS actual_cnt"))
+    )
+    # Days count from the first one forecast, so the past is negative.
+    past = hours.where("day < 0").selectExpr("*", f"pow(2, day / {_HALF_LIFE_DAYS}) AS weight")
+    weekdays = _weekday_moments(past)
+    covariance = "sum(moment - weight * mean_day * level) FILTER (WHERE repeats)"
+    variance = "sum(square - weight * mean_day * mean_day) FILTER (WHERE repeats)"
     trend, volume = weekdays.selectExpr(
-        """nvl(try_divide(sum(moment - weight * mean_day * level) FILTER (WHERE repeats),
-                          sum(square - weight * mean_day * mean_day) FILTER (WHERE repeats)), 0)""",
-        "nvl(sum(weight * level), 1)",
+        f"nvl(try_divide({covariance}, {variance}), 0)", "nvl(sum(weight * level), 1)"
     ).first()
     profile = past.groupBy("hour").agg(*exprs(f"sum(weight * actual_cnt) / {volume}D AS share"))
     return (

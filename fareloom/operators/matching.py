@@ -1,5 +1,8 @@
 """Matching claims to amounts without trying every claim against every amount."""
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs
@@ -12,6 +15,9 @@ _FEW_AMOUNTS = 64
 _BLOCKS_PER_SPLIT = 8
 _MOST_ROWS_PER_BLOCK = 200_000
 
+# Amounts downwards. An offer comes after the claims of its own amount, since they can take it.
+_SWEEP = ("-amount", "is_offer", "id")
+
 
 def largest_within_reach(
     claims: DataFrame,
@@ -88,10 +94,6 @@ def take_in_turn(
         rows = checkpointed(small.unionByName(split))
 
 
-# Amounts downwards. An offer comes after the claims of its own amount, since they can take it.
-_SWEEP = ["-amount", "is_offer", "id"]
-
-
 def _split_blocks(rows: DataFrame) -> DataFrame:
     """Cut each block's claims into equal parts by turn, and hand each part the offers it takes.
 
@@ -124,10 +126,6 @@ def _take_within_blocks(rows: DataFrame) -> DataFrame:
     """Going down the amounts, give each offer to the waiting claim with the earliest turn."""
 
     def sweep(batches):
-        import heapq
-
-        import pyarrow as pa
-
         waiting = []
         for batch in batches:
             claim_ids, offer_ids = [], []

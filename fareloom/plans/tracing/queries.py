@@ -10,7 +10,7 @@ from fareloom.functions.money import STANDARD_TERMS
 from fareloom.operators.running import previous, running, time_slices
 from fareloom.plans.context import BUSINESS_DATE, open_fleet, run_stages, scratch_warehouse
 from fareloom.scratch import scratch_folder
-from fareloom.sources.landing import land_files, stream_drop
+from fareloom.sources.landing import land_files, stream_drop, write_drop
 from fareloom.sources.payments import parse_payments
 from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import CARS, DRIVERS, DROPS, ORDERS, PAYMENT_FILES, SourceTable
@@ -71,7 +71,7 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     sources, warehouse = FolderSources(spark, folder), scratch_warehouse(spark)
     landing = scratch_folder(spark, "payments")
     for days in (Days(first=BUSINESS_DATE), Days.before(BUSINESS_DATE)):
-        land_files(sources.raw(PAYMENT_FILES, days), landing)
+        write_drop(sources.raw(PAYMENT_FILES, days), landing)
         ingest_payments(WarehouseSink(warehouse), stream_drop(spark, landing)).awaitTermination()
     return warehouse.read(PAYMENT_LINES).drop("load_date")
 

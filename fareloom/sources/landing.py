@@ -1,7 +1,11 @@
 """Landing folders: plain files whose modification time, read as UTC, assigns them to a day."""
 
-from urllib.parse import urlsplit
+import os
+import re
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.days import ALL_DAYS, Days
@@ -12,6 +16,11 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
+def _arrow_uri(folder: Folder) -> str:
+    """The folder's address for PyArrow, which has another name than Hadoop for S3."""
+    return re.sub("^s3a:", "s3:", folder.uri)
+
+
 def _as_files(rows: DataFrame, name: str, millis: str, body: str) -> DataFrame:
     return rows.selectExpr(
         f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
@@ -55,12 +64,9 @@ def stream_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 def _list_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's scans pass over empty files, but an empty delivery has to be accounted for."""
-    uri = Folder(spark, folder).uri
+    uri = _arrow_uri(Folder(spark, folder))
 
     def list_folder(_):
-        import pyarrow as pa
-        from pyarrow import fs
-
         store, path = fs.FileSystem.from_uri(uri)
         empty = [
             info
@@ -74,32 +80,23 @@ def _list_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1, numPartitions=1).mapInArrow(list_folder, "name STRING, millis BIGINT")
 
 
-def land_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write archived ``files`` out to a landing folder, and return them as read from there.
+def write_drop(files: DataFrame, folder: str) -> None:
+    """Write one file per row, under its name and, where the store allows, with its time.
 
-    Each task writes its own files, and a retried task writes the same bytes again. Object stores
-    don't let a writer choose a modification time; there the times are joined back from ``files``.
+    Each task writes its own files, and a retried task writes the same bytes again.
     """
-    spark = files.sparkSession
-    target = Folder(spark, folder)
+    target = Folder(files.sparkSession, folder)
     target.create()
-    uri = target.uri
-    keeps_times = urlsplit(uri).scheme == "file"
+    uri, set_times = _arrow_uri(target), target.is_mounted
 
     def write(batches):
-        import os
-        import re
-        from urllib.parse import quote
-
-        from pyarrow import fs
-
         store, path = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, micros, body in zip(*batch.to_pydict().values()):
                 safe_name = re.sub(r"^[._]", lambda m: f"%{ord(m[0]):02X}", quote(name, safe=""))
                 with store.open_output_stream(f"{path}/{safe_name}", compression=None) as file:
                     file.write(body)
-                if keeps_times:
+                if set_times:
                     os.utime(f"{path}/{safe_name}", ns=(micros * 1000, micros * 1000))
             yield batch.select(["file_name"])
 
@@ -109,7 +106,38 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
     )
     spread(payloads).mapInArrow(write, "file_name STRING").count()
 
-    landed = read_drop(spark, folder)
-    if keeps_times:
+
+def land_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write archived ``files`` out to a landing folder, and return them as read from there.
+
+    Object stores don't let a writer choose a modification time; there the times are joined back
+    from ``files``.
+    """
+    target = Folder(files.sparkSession, folder)
+    target.create()
+    if _arrow_reaches(target):
+        write_drop(files, folder)
+        landed = read_drop(files.sparkSession, folder)
+    else:
+        landed = _land_as_partitions(files, folder)
+    if target.is_mounted:
         return landed
     return files.select("file_name", "modified_at").join(landed.drop("modified_at"), "file_name")
+
+
+def _arrow_reaches(folder: Folder) -> bool:
+    try:
+        store, path = fs.FileSystem.from_uri(_arrow_uri(folder))
+        return store.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _land_as_partitions(files: DataFrame, folder: str) -> DataFrame:
+    """For stores that only Spark has a connector to. It can name folders but not files."""
+    files.select("file_name", "body").write.mode("append").partitionBy("file_name").text(folder)
+    reader = files.sparkSession.read.schema("line STRING, file_name STRING")
+    # The writer ends every body with a line feed.
+    return reader.text(folder, wholetext=True).selectExpr(
+        "file_name", "left(line, length(line) - 1) AS body"
+    )

@@ -18,6 +18,11 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._store.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system sees it as an ordinary folder, local or on the network."""
+        return self.uri.startswith("file:")
+
     def create(self) -> None:
         self._store.mkdirs(self._path)
 

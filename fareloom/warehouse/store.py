@@ -104,7 +104,8 @@ class Snapshot:
         self, table: Table, folders: list[str], matching: DataFrame | None = None
     ) -> DataFrame:
         if not folders:
-            return self.spark.read.schema(table.schema).parquet().limit(0)
+            nulls = (f"NULL AS {name}" for name in table.columns)
+            return table.conform(self.spark.sql(f"SELECT {listed(nulls)}")).limit(0)
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, _deleted BOOLEAN, run STRING")
         rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
@@ -132,6 +133,7 @@ class Run(Snapshot):
         self._write(table, table.conform(rows), replaces=lambda folder: True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` to those already stored."""
         self._add(table, table.conform(rows))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days | set[date]) -> None:

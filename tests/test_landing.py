@@ -6,13 +6,19 @@ from fareloom.sources.landing import land_files, read_drop
 from tests.support import at, bag, frame
 
 SCHEMA = "file_name STRING, modified_at TIMESTAMP_NTZ, body STRING"
+NAMES = ["plain.xml", "_hidden", ".dot", "a b+c%41", "x:y[*]", "../up", "файл.gz", "empty"]
+FILES = [(name, at("10:00:00.25"), "" if name == "empty" else f"é\r\n{name}") for name in NAMES]
+
+
+def test_files_survive_the_trip_through_a_store_that_only_spark_knows(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.drops.link./shared", tmp_path.as_uri())
+    assert bag(land_files(frame(spark, SCHEMA, FILES), "viewfs://drops/shared/in")) == bag(FILES)
 
 
 def test_files_survive_the_trip_through_a_landing_folder(spark, tmp_path):
-    names = ["plain.xml", "_hidden", ".dot", "a b+c%41", "x:y[*]", "../up", "файл.gz", "empty"]
-    files = [(name, at("10:00:00.25"), "" if name == "empty" else f"é\r\n{name}") for name in names]
-    landed = land_files(frame(spark, SCHEMA, files), str(tmp_path / "the drop"))
-    assert bag(landed) == bag(files)
+    landed = land_files(frame(spark, SCHEMA, FILES), str(tmp_path / "the drop"))
+    assert bag(landed) == bag(FILES)
     assert os.listdir(tmp_path) == ["the drop"]
     assert (tmp_path / "the drop" / "plain.xml").read_bytes() == "é\r\nplain.xml".encode()
 
