@@ -84,30 +84,15 @@ def elapsed_violations(rides: DataFrame) -> DataFrame:
     )
 
 
-def weekly_scorecard(rides: DataFrame, waybills: DataFrame) -> DataFrame:
-    """Each driver's payout, violations and overtime per week, ranked by payout within the week."""
-    rides = checkpointed(
-        rides.where(KNOWN_DRIVER).select(
-            "driver_pers_num",
-            "ride_id",
-            "price_amt",
-            "distance_val",
-            "ride_start_dt",
-            "ride_end_dt",
-            "load_date",
-        )
-    )
+def _report_entries(rides: DataFrame, waybills: DataFrame) -> DataFrame:
+    """The three driver reports' rows by ``day``: an ``amount``, ``speed`` or ``excess_s``."""
     paid = reports.driver_earnings(rides).selectExpr(
         "personnel_num", "date_sub(report_dt, 1) AS day", "amount"
     )
+    speed = f"max({reports.ride_speed_over_limit('minute_field')})"
     speeding = (
         rides.groupBy(*exprs("driver_pers_num AS personnel_num", "ride_id"))
-        .agg(
-            *exprs(
-                "to_date(min(ride_end_dt)) AS day",
-                f"max({reports.ride_speed_over_limit('minute_field')}) AS speed",
-            )
-        )
+        .agg(*exprs("to_date(min(ride_end_dt)) AS day", f"{speed} AS speed"))
         .where("speed IS NOT NULL")
     )
     long_days = reports.overtime(waybills).selectExpr(
@@ -115,9 +100,28 @@ def weekly_scorecard(rides: DataFrame, waybills: DataFrame) -> DataFrame:
         "to_date(start_waybill) AS day",
         f"sum_work_time - {reports.WORK_LIMIT_S} AS excess_s",
     )
-    weeks = checkpointed(
-        paid.unionByName(speeding, allowMissingColumns=True)
-        .unionByName(long_days, allowMissingColumns=True)
+    conduct = speeding.unionByName(long_days, allowMissingColumns=True)
+    return paid.unionByName(conduct, allowMissingColumns=True)
+
+
+def _ranked_by_payout(weeks: DataFrame) -> DataFrame:
+    """Add ``payout_rank`` from a running count of each week's distinct payouts, highest first."""
+    level = ["week_start", "payout_amt"]
+    ranks = running(
+        weeks.groupBy(level).agg(*exprs("count(*) AS driver_cnt")),
+        ["week_start"],
+        ["-payout_amt"],
+        amount_slices(weeks, "-payout_amt"),
+        ahead=before(total("driver_cnt")),
+    ).selectExpr(*level, "1 + nvl(ahead, 0) AS payout_rank")
+    return lookup(weeks, ranks, level)
+
+
+def weekly_scorecard(rides: DataFrame, waybills: DataFrame) -> DataFrame:
+    """Each driver's payout, violations and overtime per week, ranked by payout within the week."""
+    texts = ("point_from_txt", "point_to_txt", "client_phone_num", "car_plate_num")
+    weeks = (
+        _report_entries(checkpointed(rides.where(KNOWN_DRIVER).drop(*texts)), waybills)
         .groupBy(*exprs("personnel_num", f"{week_start('day')} AS week_start"))
         .agg(
             *exprs(
@@ -128,17 +132,7 @@ def weekly_scorecard(rides: DataFrame, waybills: DataFrame) -> DataFrame:
             )
         )
     )
-    level = ["week_start", "payout_amt"]
-    ranks = running(
-        weeks.groupBy(level).agg(*exprs("count(*) AS driver_cnt")),
-        ["week_start"],
-        ["-payout_amt"],
-        amount_slices(weeks, "-payout_amt"),
-        ahead=before(total("driver_cnt")),
-    )
-    return lookup(weeks, ranks, level).selectExpr(
-        *weeks.columns, "1 + nvl(ahead, 0) AS payout_rank"
-    )
+    return _ranked_by_payout(checkpointed(weeks))
 
 
 def audit_sample(rides: DataFrame, percent: int = 5, seed: int = 0) -> DataFrame:

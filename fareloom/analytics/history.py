@@ -121,27 +121,29 @@ def _valid_version(rows: DataFrame, versions: DataFrame, key: str, at: str) -> D
 def rides_point_in_time(
     rides: DataFrame, cars: DataFrame, drivers: DataFrame, clients: DataFrame
 ) -> DataFrame:
-    """Each ride fact with the car, driver and client versions valid when the car arrived."""
-    licences = drivers.selectExpr("personnel_num AS driver_pers_num", "driver_license_num")
+    """Each ride fact with the car, driver and client versions valid when the car arrived.
+
+    Copies of a fact share their moment, which no time slice can divide, so they travel as one row.
+    """
     kept = ["ride_id", "car_plate_num", "ride_arrival_dt", "price_amt"]
-    rides = lookup(rides, licences, ["driver_pers_num"])
-    for key, versions in {
+    period = ["start_dt", "end_dt"]
+    dimensions = {
         "car_plate_num": cars.selectExpr(
-            "plate_num AS car_plate_num",
-            "model_name",
-            "deleted_flag AS car_deleted_flag",
-            "start_dt",
-            "end_dt",
+            "plate_num AS car_plate_num", "model_name", "deleted_flag AS car_deleted_flag", *period
         ),
         "driver_license_num": drivers.selectExpr(
-            "driver_license_num", "card_num AS driver_card", "start_dt", "end_dt"
+            "driver_license_num", "card_num AS driver_card", *period
         ),
         "client_phone_num": clients.selectExpr(
-            "phone_num AS client_phone_num", "card_num AS client_card", "start_dt", "end_dt"
+            "phone_num AS client_phone_num", "card_num AS client_card", *period
         ),
-    }.items():
-        rides = _valid_version(rides, versions, key, "ride_arrival_dt").drop("start_dt", "end_dt")
-    return rides.select(
+    }
+    licences = drivers.selectExpr("personnel_num AS driver_pers_num", "driver_license_num")
+    counted = rides.groupBy(*kept, "driver_pers_num", "client_phone_num").count()
+    dated = lookup(counted, licences, ["driver_pers_num"])
+    for key, versions in dimensions.items():
+        dated = _valid_version(dated, versions, key, "ride_arrival_dt").drop(*period)
+    return repeated(dated, "count").select(
         *kept, "model_name", "car_deleted_flag", "driver_license_num", "driver_card", "client_card"
     )
 

@@ -1,4 +1,4 @@
-"""Checks on the sources before they are trusted: columns, references and ride life cycles."""
+"""Checks on the sources before they are trusted: columns, links and ride life cycles."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -11,10 +11,24 @@ from fareloom.functions.text import trimmed, unspaced
 from fareloom.operators.joins import lookup
 from fareloom.operators.running import time_slices
 from fareloom.scratch import checkpointed
+from fareloom.warehouse.derived import Fleet
 from fareloom.warehouse.events import EVENT_NAMES, first_time
 
 REGULAR_PATHS = ("READY>BEGIN>END", "READY>CANCEL", "CANCEL")
 
+# The links between sources, by the name of their failure: where a key is used, and where defined.
+_LINKS = {
+    "event_without_order": (("events", "ride"), ("orders", "ride_id")),
+    "order_without_event": (("orders", "ride_id"), ("events", "ride")),
+    "event_plate_unknown": (("events", "car_plate_num"), ("cars", "plate_num")),
+    "waybill_plate_unknown": (("waybills", "car_plate_num"), ("cars", "plate_num")),
+    "waybill_licence_unknown": (
+        ("waybills", "driver_license_num"),
+        ("drivers", "driver_license_num"),
+    ),
+    "payment_card_unknown": (("payments", "card_num"), ("orders", unspaced("card_num"))),
+}
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column; for text also padding and length.
@@ -55,57 +69,33 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def unmatched_keys(
-    driver_edits: DataFrame,
-    car_edits: DataFrame,
-    orders: DataFrame,
-    events: DataFrame,
-    waybills: DataFrame,
-    payments: DataFrame,
-) -> DataFrame:
-    """Every key that is referred to but not defined, with the number of rows that bear it.
+def _mentions(source: str, rows: DataFrame) -> DataFrame:
+    """Each key that the rows of ``source`` use or define, once for every link it takes part in."""
+    entries = [
+        f"'{problem}', CAST({key} AS STRING), {defines}"
+        for problem, ends in _LINKS.items()
+        for (table, key), defines in zip(ends, (False, True))
+        if table == source
+    ]
+    stacked = f"stack({len(entries)}, {listed(entries)})"
+    return rows.selectExpr(f"{stacked} AS (problem, key_value, defines)")
 
-    All references are checked in one aggregation, with one scan of each source.
-    """
 
-    def mentions(rows: DataFrame, refers: Mapping[str, str], defines: Mapping[str, str]):
-        entries = [
-            f"'{problem}', CAST({key} AS STRING), {is_definition}"
-            for keys, is_definition in ((refers, False), (defines, True))
-            for problem, key in keys.items()
-        ]
-        stacked = f"stack({len(entries)}, {listed(entries)}) AS (problem, key_value, defines)"
-        return rows.selectExpr(stacked)
-
-    everything = [
-        mentions(driver_edits, {}, {"waybill_licence_unknown": "driver_license_num"}),
-        mentions(
-            car_edits,
-            {},
-            {"event_plate_unknown": "plate_num", "waybill_plate_unknown": "plate_num"},
-        ),
-        mentions(
-            orders,
-            {"order_without_event": "ride_id"},
-            {"event_without_order": "ride_id", "payment_card_unknown": unspaced("card_num")},
-        ),
-        mentions(
-            events,
-            {"event_without_order": "ride", "event_plate_unknown": "car_plate_num"},
-            {"order_without_event": "ride"},
-        ),
-        mentions(
-            waybills,
-            {
-                "waybill_plate_unknown": "car_plate_num",
-                "waybill_licence_unknown": "driver_license_num",
-            },
-            {},
-        ),
-        mentions(payments, {"payment_card_unknown": "card_num"}, {}),
-    ]
+def unmatched_keys(fleet: Fleet) -> DataFrame:
+    """Every key that is used but not defined, with the number of rows that bear it.
+
+    All links are checked in one aggregation, with one scan of each source.
+    """
+    sources = {
+        "drivers": fleet.driver_edits,
+        "cars": fleet.car_edits,
+        "orders": fleet.orders,
+        "events": fleet.events,
+        "waybills": fleet.waybills,
+        "payments": fleet.payments,
+    }
     return (
-        reduce(DataFrame.union, everything)
+        reduce(DataFrame.union, (_mentions(name, rows) for name, rows in sources.items()))
         .where("key_value IS NOT NULL")
         .groupBy("problem", "key_value")
         .agg(*exprs("count(*) AS row_cnt", "bool_or(defines) AS is_defined"))

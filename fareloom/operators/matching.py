@@ -71,8 +71,8 @@ def take_in_turn(
     """Let the claims of each pool take, in turn, the largest offer left that isn't above them.
 
     Both inputs have a ``pool``, an ``amount`` and a unique integer ``id``; claims also have a
-    ``turn``. Claims choose by turn, then id, and take the least id among equal offers. Returns the
-    pairs as ``claim_id`` and ``offer_id``.
+    ``turn``, an integer or a time. Claims choose by turn, then id, and take the least id among
+    equal offers. Returns the pairs as ``claim_id`` and ``offer_id``.
 
     The choice is sequential, but the *set* of offers that some claims take doesn't depend on their
     order. A large pool is therefore cut into blocks of consecutive claims, each with exactly the
@@ -126,29 +126,25 @@ def _take_within_blocks(rows: DataFrame) -> DataFrame:
     """Going down the amounts, give each offer to the waiting claim with the earliest turn."""
 
     def sweep(batches):
-        waiting = []
+        current, waiting = None, []
         for batch in batches:
             claim_ids, offer_ids = [], []
-            for opens_block, is_offer, place, row_id in zip(*batch.to_pydict().values()):
-                if opens_block:
-                    waiting = []
+            turns = batch["turn"].cast(pa.int64()).to_pylist()
+            others = batch.select(["pool", "block", "is_offer", "id"]).to_pydict().values()
+            for turn, pool, block, is_offer, row_id in zip(turns, *others):
+                if (pool, block) != current:
+                    current, waiting = (pool, block), []
                 if not is_offer:
-                    heapq.heappush(waiting, (place, row_id))
+                    heapq.heappush(waiting, (turn, row_id))
                 elif waiting:
                     claim_ids.append(heapq.heappop(waiting)[1])
                     offer_ids.append(row_id)
             pairs = [pa.array(claim_ids, pa.int64()), pa.array(offer_ids, pa.int64())]
             yield pa.record_batch(pairs, ["claim_id", "offer_id"])
 
-    in_block = "row_number() OVER (PARTITION BY pool, block ORDER BY {})"
     return (
         rows.repartition("pool", "block")
-        .selectExpr(
-            "*",
-            f"{in_block.format('turn, id')} AS place",
-            f"{in_block.format(', '.join(_SWEEP))} AS step",
-        )
-        .sortWithinPartitions("pool", "block", "step")
-        .selectExpr("step = 1 AS opens_block", "is_offer", "place", "id")
+        .sortWithinPartitions(*exprs("pool", "block", *_SWEEP))
+        .drop("amount")
         .mapInArrow(sweep, "claim_id BIGINT, offer_id BIGINT")
     )

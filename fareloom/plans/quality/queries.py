@@ -52,15 +52,7 @@ def source_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The events, orders, plates, licences and cards that have no counterpart in another source."""
-    fleet = open_fleet(spark, folder)
-    return quality.unmatched_keys(
-        fleet.driver_edits,
-        fleet.car_edits,
-        fleet.orders,
-        fleet.events,
-        fleet.waybills,
-        fleet.payments,
-    )
+    return quality.unmatched_keys(open_fleet(spark, folder))
 
 
 def ride_event_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,18 +162,22 @@ def store_payouts(load: Load, rides: DataFrame, drivers: DataFrame) -> None:
 
 
 def rep_drivers_payments(load: Load) -> None:
+    """Add the days' payouts, dated the day after."""
     store_payouts(load, load.run.read(tables.FACT_RIDES), load.run.read(tables.DIM_DRIVERS))
 
 
 def rep_drivers_violations(load: Load) -> None:
+    """Replace the speeding report, over all stored rides."""
     load.run.replace(tables.REP_VIOLATIONS, reports.violations(load.run.read(tables.FACT_RIDES)))
 
 
 def rep_drivers_overtime(load: Load) -> None:
+    """Replace the overtime report, over all stored waybills."""
     load.run.replace(tables.REP_OVERTIME, reports.overtime(load.run.read(tables.FACT_WAYBILLS)))
 
 
 def rep_clients_hist(load: Load) -> None:
+    """Replace the client report, over all stored rides and payments."""
     inputs = map(load.run.read, (tables.FACT_RIDES, tables.DIM_CLIENTS, tables.FACT_PAYMENTS))
     load.run.replace(tables.REP_CLIENTS, reports.client_history(*inputs))
 

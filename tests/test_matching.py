@@ -48,7 +48,8 @@ def test_largest_within_reach_equals_trying_every_offer(spark):
 
 
 @pytest.mark.parametrize("most_rows_per_block", [1000, 25])
-def test_taking_in_turn_is_exact_however_often_a_pool_is_split(spark, most_rows_per_block):
+def test_taking_in_turn_is_exact_however_a_pool_is_split(spark, configure, most_rows_per_block):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(2)
     pools = ["hot"] * 8 + ["cold"]
     claims = [
