@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from fareloom.concurrency import together
 from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.money import STANDARD_TERMS, PayTerms
+from fareloom.operators.joins import lookup
 from fareloom.scratch import checkpointed
 from fareloom.sources.reader import Sources
 from fareloom.sources.tables import EVENTS, ORDERS, PAYMENT_FILES, WAYBILL_FILES
@@ -162,8 +163,10 @@ def store_payouts(load: Load, rides: DataFrame, drivers: DataFrame) -> None:
 
 
 def rep_drivers_payments(load: Load) -> None:
-    """Add the days' payouts, dated the day after."""
-    store_payouts(load, load.run.read(tables.FACT_RIDES), load.run.read(tables.DIM_DRIVERS))
+    """Add the days' payouts, dated the day after. Recovered rides are left to back pay."""
+    recovered = load.run.read(tables.RECOVERED_RIDES).select("ride_id", "car_plate_num").distinct()
+    rides = lookup(load.run.read(tables.FACT_RIDES), recovered, recovered.columns, "left_anti")
+    store_payouts(load, rides, load.run.read(tables.DIM_DRIVERS))
 
 
 def rep_drivers_violations(load: Load) -> None:

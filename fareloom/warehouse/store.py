@@ -218,6 +218,7 @@ class Warehouse:
         """Run folders that the newest commit doesn't need: of failed runs, or since replaced.
 
         They are listed and not deleted, because a reader of an older snapshot may still use them.
+        Ask between runs: the folders of a run under way aren't committed yet either.
         """
         if not self.files.has("."):
             return []
