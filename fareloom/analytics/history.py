@@ -140,7 +140,7 @@ def rides_point_in_time(
     }
     licences = drivers.selectExpr("personnel_num AS driver_pers_num", "driver_license_num")
     counted = rides.groupBy(*kept, "driver_pers_num", "client_phone_num").count()
-    dated = lookup(counted, licences, ["driver_pers_num"])
+    dated = checkpointed(lookup(counted, licences, ["driver_pers_num"]))
     for key, versions in dimensions.items():
         dated = _valid_version(dated, versions, key, "ride_arrival_dt").drop(*period)
     return repeated(dated, "count").select(

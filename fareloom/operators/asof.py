@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import listed
-from fareloom.operators.joins import lookup
 from fareloom.operators.running import Slicer, latest, running, time_slices
-from fareloom.scratch import checkpointed
-
-_SHORT_HISTORY = 128
 
 
 def asof_join(
@@ -19,39 +15,16 @@ def asof_join(
     at: str,
     since: str,
     until: str | None = None,
+    slicer: Slicer | None = time_slices,
 ) -> DataFrame:
     """Left-join each row to its key's record with the greatest ``since`` not after its ``at``.
 
     ``records`` must be unique by keys and ``since``. If ``until`` names their last valid moment
     (null while open), a record that has lapsed doesn't match.
 
-    The records are counted first. While every key's history is short, a row is simply compared
-    with its key's records, in a single join. Otherwise the rows go ``along_timeline``.
-    """
-    records = checkpointed(records.dropna(subset=[*keys, since]))
-    longest = records.groupBy(*keys).count().selectExpr("nvl(max(count), 0)").first()[0]
-    if longest > _SHORT_HISTORY:
-        return along_timeline(rows, records, keys, at, since, until)
-    ranges = records.selectExpr(
-        "*", f"lead({since}) OVER (PARTITION BY {listed(keys)} ORDER BY {since}) AS _superseded"
-    )
-    in_force = f"{since} <= {at} AND ({at} >= _superseded OR {at} > {until or 'NULL'}) IS NOT TRUE"
-    return lookup(rows, ranges, keys, where=in_force).drop("_superseded")
-
-
-def along_timeline(
-    rows: DataFrame,
-    records: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    since: str,
-    until: str | None = None,
-    slicer: Slicer = time_slices,
-) -> DataFrame:
-    """An ``asof_join`` for keys that may have very many rows and very many records.
-
     Both sides are sorted into one timeline and each record is carried forward along it, so the work
-    grows with rows plus records and not with their product. Pass a ``slicer`` for another axis.
+    grows with rows plus records, however many of both a key has. Pass a ``slicer`` for another axis
+    than time, or none for sampled ranges, which even divide rows that share their ``at``.
     """
     fields = [name for name in records.columns if name not in keys]
     timeline = rows.selectExpr("*", f"{at} AS _at", "true AS _asks").unionByName(
@@ -60,9 +33,10 @@ def along_timeline(
         ),
         allowMissingColumns=True,
     )
+    order = ["_at", "_asks"] if slicer else ["_at", "_asks", f"hash({listed(rows.columns)})"]
     in_force = f"_at <= coalesce(_match.{until}, _at)" if until else "_at IS NOT NULL"
     return (
-        running(timeline, keys, ["_at", "_asks"], slicer(rows, "_at"), _match=latest("_record"))
+        running(timeline, keys, order, slicer and slicer(rows, "_at"), _match=latest("_record"))
         .where("_asks")
         .selectExpr(
             *rows.columns, *(f"IF({in_force}, _match.{name}, NULL) AS {name}" for name in fields)

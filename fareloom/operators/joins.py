@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.columns import listed
 
+_FILTER_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
@@ -27,3 +29,23 @@ def lookup(
     tests = [same_hash, *(f"{key} = {other}" for key, other in renamed.items()), f"({where})"]
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
     return joined.drop(*renamed.values())
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of a join, drop most ``rows`` whose ``keys`` aren't ``wanted``, and none that are.
+
+    The wanted keys set bits in a Bloom filter of at most ``_FILTER_WORDS`` rows, which is all that
+    is broadcast. Very many keys fill it, so that more rows pass on to the join.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``narrowed`` for an integer ``key``, whose wanted range also lets the scan skip files."""
+    low, high = wanted.selectExpr(f"nvl(min({key}), 1)", f"nvl(max({key}), 0)").first()
+    return narrowed(rows.where(f"{key} >= {low} AND {key} <= {high}"), wanted, key)

@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs
-from fareloom.operators.asof import along_timeline
+from fareloom.operators.asof import asof_join
 from fareloom.operators.joins import lookup
-from fareloom.operators.running import amount_slices, before, lowest, running, total
+from fareloom.operators.running import before, lowest, running, total
 from fareloom.scratch import checkpointed, checkpointed_together
 
 _FEW_AMOUNTS = 64
@@ -54,13 +54,13 @@ def largest_within_reach(
     visiting = lookup(claims, routes.where("_at_account"), [owner], "inner").selectExpr(
         *claims.columns, "_at_account", venue
     )
-    found = along_timeline(
+    found = asof_join(
         at_home.union(visiting),
         on_offer,
         ["_at_account", "_venue"],
         at=ceiling,
         since=amount,
-        slicer=amount_slices,
+        slicer=None,
     )
     return found.groupBy(claims.columns).agg(*exprs(f"max({amount}) AS {amount}"))
 

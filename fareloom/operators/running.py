@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
 A window partitioned by a key sends all of the key's rows to one task. Here each group is first cut
-into *slices*, consecutive stretches of its order. Slices are scanned independently; only the last
-row of each meets the others, to learn what came before its slice.
+into *slices*, consecutive stretches of its order. Rows are shuffled once, to their slice, and stay
+there. Only each slice's totals meet those of the others, and come back with what preceded them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.columns import ascending, listed
 from fareloom.functions.times import DAY_S, HOUR_S, time_bucket
+from fareloom.scratch import checkpointed
 
 THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 _SHORTEST_SLICE_S = 30
+# A slice is named by a struct of its key and number. The hash in front makes sorting by it cheap.
+_HOME = ["_home_hash", "_home"]
 
 Slicer = Callable[[DataFrame, str], str]
 
@@ -91,26 +94,48 @@ def running(
 
     ``order`` lists expressions, all ascending with nulls last. ``slices`` is an expression that
     never falls along the order, such as ``time_slices``. Without it the slices are sampled ranges:
-    that suits any distribution, and costs a sampling pass and one more shuffle.
+    that suits any distribution, and costs a sampling pass, one more shuffle and a checkpoint. All
+    columns of ``rows`` are shuffled, so select the needed ones first.
     """
     if slices is None:
-        rows, slices = in_ranges(rows, [*keys, *order]), "spark_partition_id()"
-    scanned = _scan_slices(rows.selectExpr("*", f"{slices} AS _slice"), keys, order, measures)
-    carried = _carry_across_slices(scanned, keys, measures)
-    return carried.selectExpr(
-        *rows.columns, *(f"{_with_carry(keys, name, m)} AS {name}" for name, m in measures.items())
+        ranged = in_ranges(rows, [*keys, *order]).selectExpr("*", "spark_partition_id() AS _slice")
+        sliced = checkpointed(ranged)
+    else:
+        sliced = rows.selectExpr("*", f"{slices} AS _slice")
+    scanned = _scan_slices(_at_home(sliced, keys), order, measures)
+    results = (
+        measure.merge.format(
+            earlier=f"_carry_{name}",
+            later=f"_through_{name}" if measure.includes_row else f"_before_{name}",
+        )
+        + f" AS {name}"
+        for name, measure in measures.items()
     )
+    carried = scanned.join(_carries(scanned, keys, measures), _HOME, "left")
+    return carried.selectExpr(*rows.columns, *results)
 
 
-def _own_slice(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {listed([*keys, '_slice'])}"
+def _at_home(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle the rows to their slice, in a form that all who read them share that one shuffle.
+
+    Spark would otherwise give each reader a shuffle of just its own columns, and compute the input
+    for each. It can't prune through a generator, so the rows are generated again after the shuffle.
+    """
+    others = [name for name in sliced.columns if name not in (*keys, "_slice")]
+    home = listed([*keys, "_slice"])
+    fields = listed([*(f"_home.{name}" for name in (*keys, "_slice")), *others])
+    return (
+        sliced.selectExpr(f"xxhash64({home}) AS _home_hash", f"struct({home}) AS _home", *others)
+        .repartition(*_HOME)
+        .selectExpr(*_HOME, f"inline(array(struct({fields})))")
+    )
 
 
 def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Compute the measures within each slice. Its ``_last`` row ends up with the slice's whole."""
-    window = f"{_own_slice(keys)} ORDER BY {ascending(order)}"
+    window = f"PARTITION BY {listed(_HOME)} ORDER BY {ascending(order)}"
     columns = [f"lead(false, 1, true) OVER ({window}) AS _last"]
     for name, measure in measures.items():
         folded = measure.fold.format(measure.value)
@@ -120,26 +145,16 @@ def _scan_slices(
     return rows.selectExpr("*", *columns)
 
 
-def _carry_across_slices(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Tell each slice's last row what the earlier slices of its key amount to.
-
-    The last rows of a key share a window partition, and all other rows stay with their slice.
-    Keeping them in one plan, instead of joining summaries back, means the input is computed once.
-    """
-    meeting = listed([*keys, "_last", "IF(_last, NULL, _slice)"])
-    window = f"PARTITION BY {meeting} ORDER BY _slice NULLS LAST {BEFORE_ROW}"
+def _carries(scanned: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """What the earlier slices of its key amount to, for each slice for which that is anything."""
+    partition = f"PARTITION BY {listed(keys)}" if keys else ""
+    window = f"{partition} ORDER BY _slice NULLS LAST {BEFORE_ROW}"
     carries = (
-        measure.fold.format(f"IF(_last, _through_{name}, NULL)") + f" OVER ({window}) _carry_{name}"
+        f"{measure.fold.format(f'_through_{name}')} OVER ({window}) AS _carry_{name}"
         for name, measure in measures.items()
     )
-    return rows.selectExpr("*", *carries)
-
-
-def _with_carry(keys: Sequence[str], name: str, measure: Measure) -> str:
-    """SQL for a row's result: its slice's carry, merged with its value within the slice."""
-    return measure.merge.format(
-        earlier=f"first(IF(_last, _carry_{name}, NULL), true) OVER ({_own_slice(keys)})",
-        later=f"_through_{name}" if measure.includes_row else f"_before_{name}",
+    return (
+        scanned.where("_last")
+        .selectExpr(*_HOME, *carries)
+        .dropna("all", subset=[f"_carry_{name}" for name in measures])
     )

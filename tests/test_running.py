@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fareloom.operators.asof import along_timeline, asof_join
+from fareloom.operators.asof import asof_join
 from fareloom.operators.numbering import greatest_key, numbered
-from fareloom.operators.running import before, latest, lowest, previous, running, total
+from fareloom.operators.running import before, latest, lowest, previous, running, time_slices, total
 from tests.support import at, bag, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -70,10 +70,9 @@ def test_nothing_is_numbered_in_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("until", [None, "until"])
-@pytest.mark.parametrize(
-    ("join", "record_cnt"), [(asof_join, 20), (asof_join, 300), (along_timeline, 20)]
-)
-def test_asof_join_equals_a_search_of_all_records(spark, join, record_cnt, until):
+@pytest.mark.parametrize("slicer", [time_slices, None])
+@pytest.mark.parametrize("record_cnt", [20, 300])
+def test_asof_join_equals_a_search_of_all_records(spark, slicer, record_cnt, until):
     rng = random.Random(record_cnt)
     moments = [at("00:00") + timedelta(minutes=10 * step) for step in range(2 * record_cnt)]
     records = [
@@ -95,12 +94,13 @@ def test_asof_join_equals_a_search_of_all_records(spark, join, record_cnt, until
         lapsed = until and record and record[2] and record[2] < moment
         return record[1:] if record and not lapsed else (None, None, None)
 
-    result = join(
+    result = asof_join(
         frame(spark, "k STRING, t TIMESTAMP_NTZ", rows),
         frame(spark, "k STRING, since TIMESTAMP_NTZ, until TIMESTAMP_NTZ, v INT", records),
         ["k"],
         "t",
         "since",
         until,
+        slicer,
     )
     assert bag(result) == bag((*row, *search(*row)) for row in rows)
