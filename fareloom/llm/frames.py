@@ -19,7 +19,6 @@ TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 NULL_ID_KEY = 2**63 - 1
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_FILTER_WORDS = 2**19
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 4 * 2**20
 
@@ -70,20 +69,6 @@ def stored_briefly(rows: DataFrame) -> DataFrame:
         return checkpointed(rows.select("*"))
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of a join, drop most ``rows`` whose ``keys`` aren't ``wanted``, and none that are.
-
-    The wanted keys set bits in a Bloom filter of at most ``_FILTER_WORDS`` rows, which is all that
-    is broadcast. Very many keys fill it, so that more rows pass on to the join.
-    """
-    code = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
-
-
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

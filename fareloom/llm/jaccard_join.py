@@ -27,7 +27,6 @@ from fareloom.llm.frames import (
     TEXT_BYTES,
     keyed,
     map_partitions,
-    narrowed,
     stored,
     stored_briefly,
     unpacked,
@@ -35,7 +34,7 @@ from fareloom.llm.frames import (
 from fareloom.llm.hashing import gram_hashes, mixed, run_starts, word_hashes
 from fareloom.llm.parity import SKETCH_BITS, SKETCH_WORDS, may_reach, sketch_struct
 from fareloom.llm.union_find import find
-from fareloom.operators.joins import lookup
+from fareloom.operators.joins import lookup, narrowed
 
 _NODE = f"struct({listed(DOC_KEY)}) AS node"
 # Segments beyond the slack, as a share of it. They give a document rare segments to choose from.

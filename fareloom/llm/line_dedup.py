@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
 from fareloom.llm import buckets, parity
-from fareloom.llm.frames import DOC_KEY, TEXT, keyed, narrowed, stored, unpacked
-from fareloom.operators.joins import lookup
+from fareloom.llm.frames import DOC_KEY, TEXT, keyed, stored, unpacked
+from fareloom.operators.joins import lookup, narrowed
 from fareloom.operators.layout import computed_once
 
 _LINES = f"split({TEXT}, '\\n')"

@@ -10,7 +10,6 @@ folders, HDFS and the common object stores.
 """
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -77,18 +76,14 @@ def write_archives(
         "record_id", "page_id", "url", "digest", "payload", "original"
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, target.uri, compressed, date)
+    write = partial(_write_partition, target.arrow_uri, compressed, date)
     return stored(map_partitions(to_write, write, "name string, n_records long"))
 
 
-def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _write_partition(uri: str, compressed: bool, date: str, rows: Iterator) -> Iterator[tuple]:
     if (first := next(rows, None)) is None:
         return
-    store, folder = _open_store(uri)
+    store, folder = fs.FileSystem.from_uri(uri)
     task = TaskContext.get()
     name = f"part-{task.partitionId():05}.warc{'.gz' if compressed else ''}"
     draft = f"{folder}/.{name}.{task.taskAttemptId()}.draft"
@@ -134,7 +129,9 @@ def read_archives(
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).where("length > 0")
-    archives = stored(listing.selectExpr("_metadata.file_path AS archive", "length AS size"))
+    # PyArrow has another name than Hadoop for S3.
+    uri = "regexp_replace(_metadata.file_path, '^s3a:', 's3:')"
+    archives = stored(listing.selectExpr(f"{uri} AS archive", "length AS size"))
     splits_in = f"ceil(size / {split_bytes})"
     split_cnt, longest = archives.selectExpr(
         f"nvl(sum({splits_in}), 1)", f"nvl(max({splits_in}), 1)"
@@ -163,7 +160,7 @@ def read_archives(
 
 def _stretches(limit: int, spans: Iterator[tuple]) -> Iterator[tuple]:
     for archive, start, stop in spans:
-        store, path = _open_store(archive)
+        store, path = fs.FileSystem.from_uri(archive)
         with store.open_input_file(path) as file:
             stretch = warc_format.Stretch(file, start, stop, path.endswith(".gz"), limit)
             yield archive, start, stop, stretch

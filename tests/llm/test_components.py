@@ -5,7 +5,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fareloom.llm import buckets, parity
-from fareloom.llm.frames import narrowed
 from fareloom.llm.hashing import gram_hashes, window_minima
 from fareloom.llm.union_find import union
 from tests.llm.support import least_of_components
@@ -47,11 +46,6 @@ def test_a_large_bucket_costs_linear_work_and_loses_no_link_between_its_strays(s
     assert verified == [2399, 200]
 
 
-def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
-    passed = narrowed(spark.range(100_000), spark.range(0, 100_000, 100), "id").collect()
-    assert {row.id for row in passed} >= set(range(0, 100_000, 100)) and len(passed) < 1100
-
-
 @settings(max_examples=200)
 @given(st.lists(st.integers(0, 2), min_size=12, max_size=60), st.integers(1, 6), st.integers(1, 7))
 def test_hashes_and_minima_depend_on_content_alone(values, length, width):
