@@ -4,7 +4,10 @@ Comparing each moment with each open period would be quadratic, and all that is
 of them. So periods are filed under the *cells* of four hours that they touch, and a cell keeps only
 its *contenders*: the periods that reach further than all those before them. A cell that is still
 crowded lists its contenders by minute. A search is then a join to one row and a look at one short
-list. Periods of over a month are filed once under the bare key, so a mistyped year costs nothing.
+list.
+
+Where a period covers a whole *era* of 256 cells, it is filed once under the era instead, so that a
+mistyped year costs little. Among such periods only the first matters, so an era keeps one per tier.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
-from fareloom.functions.times import DAY_S, seconds_between, time_bucket
+from fareloom.functions.times import time_bucket
 from fareloom.operators.joins import lookup
 from fareloom.operators.layout import computed_once
 from fareloom.operators.running import THROUGH_ROW
@@ -23,13 +26,17 @@ from fareloom.scratch import checkpointed_together
 
 _CELL_MINUTES = 240
 _CROWDED = 64
-_LONG_PERIOD_S = 31 * DAY_S
+_ERA_CELLS = 256
 
 
 def _cell_of(time: str) -> str:
     return time_bucket(time, 60 * _CELL_MINUTES)
 
 
+def _era_of(time: str) -> str:
+    return time_bucket(time, 60 * _CELL_MINUTES * _ERA_CELLS)
+
+
 def _minute_in_cell(time: str) -> str:
     return f"int({time_bucket(time, 60)} - _cell * {_CELL_MINUTES})"
 
@@ -53,7 +60,9 @@ def _contenders(periods: DataFrame, scope: Sequence[str], tier: str, reach: str)
 
 def _cells(periods: DataFrame, key: str, start: str, end: str, tier: str) -> DataFrame:
     """One row per key and cell, with ``_lists``: one list of contenders, or one for each minute."""
-    touched = f"explode(sequence({_cell_of(start)}, {_cell_of(end)})) AS _cell"
+    first = f"greatest({_cell_of(start)}, _era * {_ERA_CELLS})"
+    last = f"least({_cell_of(end)}, (_era + 1) * {_ERA_CELLS} - 1)"
+    touched = f"explode(sequence({first}, {last})) AS _cell"
     reach = f"IF(_cell = {_cell_of(end)}, {end}, NULL)"
     entry = (
         f"struct(_period, nvl({_minute_in_cell('_takes_over')}, 0) AS since,"
@@ -77,7 +86,7 @@ class PeriodIndex:
     """Finds, for a key and a moment, the first period of each tier that holds the moment."""
 
     cells: DataFrame
-    long_periods: DataFrame
+    eras: DataFrame
     key: str
     start: str
     end: str
@@ -88,21 +97,25 @@ class PeriodIndex:
     ) -> PeriodIndex:
         """Index ``periods``, which include both ends and are ordered by ``start`` and ``ties``."""
         periods = periods.where(f"{key} IS NOT NULL AND {end} >= {start}").selectExpr(
-            "*", f"struct({listed([start, *ties, end, tier])}) AS _period"
+            "*",
+            f"struct({listed([start, *ties, end, tier])}) AS _period",
+            f"explode(sequence({_era_of(start)}, {_era_of(end)})) AS _era",
         )
-        is_long = f"{seconds_between(start, end)} > {_LONG_PERIOD_S}"
-        cells = _cells(periods.where(f"NOT {is_long}"), key, start, end, tier)
-        long_periods = (
-            _contenders(periods.where(is_long), [key], tier, reach=end)
-            .groupBy(key)
+        covers_era = f"(_era > {_era_of(start)} AND _era < {_era_of(end)})"
+        cells = _cells(periods.where(f"NOT {covers_era}"), key, start, end, tier)
+        eras = (
+            periods.where(covers_era)
+            .groupBy(key, "_era", tier)
+            .agg(*exprs("min(_period) AS _period"))
+            .groupBy(key, "_era")
             .agg(*exprs("collect_list(_period) AS _long"))
         )
-        return cls(cells, long_periods, key, start, end)
+        return cls(cells, eras, key, start, end)
 
     def checkpointed(self) -> PeriodIndex:
         """The same index, computed once for many searches."""
-        cells, long_periods = checkpointed_together(self.cells, self.long_periods)
-        return replace(self, cells=cells, long_periods=long_periods)
+        cells, eras = checkpointed_together(self.cells, self.eras)
+        return replace(self, cells=cells, eras=eras)
 
     def search(self, rows: DataFrame, at: str, name: str) -> DataFrame:
         """Add the array ``name``: periods that hold ``at``, among them the first of every tier."""
@@ -114,6 +127,7 @@ class PeriodIndex:
         )
         candidates = "coalesce(_short, array()) || coalesce(_long, array())"
         holds = f"period.{self.start} <= {at} AND {at} <= period.{self.end}"
-        return lookup(found, self.long_periods, [self.key]).selectExpr(
+        in_era = found.selectExpr("*", f"{_era_of(at)} AS _era")
+        return lookup(in_era, self.eras, [self.key, "_era"]).selectExpr(
             *rows.columns, f"filter({candidates}, period -> {holds}) AS {name}"
         )

@@ -106,3 +106,25 @@ def test_staggered_periods_that_all_come_first_once_are_listed_by_minute(spark):
         (second, max(second - 3599, 0) if second < 23_599 else None)
         for second in range(0, 25_000, 7)
     )
+
+
+def test_staggered_periods_of_a_year_leave_every_moment_a_short_list(spark):
+    periods = spark.range(20_000).selectExpr(
+        "'pool' AS k",
+        "0 AS tier",
+        "id AS n",
+        "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 10 MINUTES * id AS s",
+        "s + INTERVAL 365 DAYS AS e",
+    )
+    index = PeriodIndex.build(periods, "k", "s", "e", ["n"], "tier").checkpointed()
+    assert max(len(candidates) for cell in index.cells.collect() for candidates in cell[-1]) <= 25
+    assert {len(era[-1]) for era in index.eras.collect()} == {1}
+
+    steps_a_year = 365 * 24 * 6
+    probes = spark.range(0, 75_000, 13).selectExpr(
+        "id", "'pool' AS k", "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 10 MINUTES * id AS t"
+    )
+    assert bag(index.search(probes, "t", "hits").selectExpr("id", "array_min(hits).n")) == bag(
+        (step, max(step - steps_a_year, 0) if step < 20_000 + steps_a_year else None)
+        for step in range(0, 75_000, 13)
+    )
