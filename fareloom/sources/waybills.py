@@ -1,14 +1,19 @@
 """The waybill drop: XML files of shift sheets, each for one driver, car and period."""
 
-from pyspark.sql import DataFrame
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from fareloom.functions.text import trimmed
 from fareloom.functions.times import strict_time
 from fareloom.operators.layout import computed_once, spread
 
-# Every child may repeat, and times stay text until they are validated, so that one odd waybill
-# can't make the parser give up on its file.
+# The children of a file's root. A name that begins with @ is an attribute. Every child may repeat,
+# and times stay text until they are validated, so that one odd waybill can't spoil its file.
 WAYBILL_FILE_SCHEMA = """
     waybill ARRAY<STRUCT<
         `@number`: STRING,
@@ -16,19 +21,8 @@ WAYBILL_FILE_SCHEMA = """
         car: ARRAY<STRING>,
         driver: ARRAY<STRUCT<name: ARRAY<STRING>, license: ARRAY<STRING>>>,
         period: ARRAY<STRUCT<start: ARRAY<STRING>, stop: ARRAY<STRING>>>
-    >>,
-    end_of_file STRING,
-    `#unparsed` STRING
+    >>
 """
-_XML_OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": "#unparsed"}
-
-# What XML allows around the root element: white space, comments and processing instructions.
-_AROUND_ROOT = r"(?>[ \t\r\n]+|<!--(?>.*?--)>|<\?(?!(?i)xml\s).*?\?>)*+"
-_LAST_TAG = rf"(?s)(</[^<>]+>{_AROUND_ROOT})\z"
-_PROLOG = rf"\A\x{{FEFF}}?(?><\?xml.*?\?>)?{_AROUND_ROOT}(<!DOCTYPE[^>]*>{_AROUND_ROOT})?"
-_QUOTED = r"\x22[^\x22]*\x22|\x27[^\x27]*\x27"
-_EMPTY_ROOT = rf"(?s){_PROLOG}<(?>{_QUOTED}|[^<>/])++/>{_AROUND_ROOT}\z"
-_WITHOUT_BOM = "trim(LEADING string(X'EFBBBF') FROM body)"
 
 WAYBILL_COLUMNS = (
     "file_name",
@@ -57,29 +51,54 @@ _TIMES = {
 }
 
 
+def _from_strict_xml(text: str, schema: str) -> Column:
+    """The root element of a document as a struct of ``schema``; null if it isn't well-formed.
+
+    ``from_xml`` won't do: it matches names in any case, takes markup inside a value for text, knows
+    no declared entities and overlooks what follows the root. Here names match exactly, undeclared
+    elements are ignored at any depth, and only entities declared in the document itself are expanded.
+    """
+    root_type = DataType.fromDDL(schema)
+    arrow_type = to_arrow_type(root_type)
+
+    def element_reader(kind: pa.DataType):
+        if not pa.types.is_struct(kind):
+            return lambda leaf: "".join([leaf.text or "", *(inner.tail or "" for inner in leaf)])
+        fields = [field_reader(field) for field in kind]
+        return lambda element: tuple([read(element) for read in fields])
+
+    def field_reader(field: pa.Field):
+        name = field.name
+        if name.startswith("@"):
+            return lambda element: element.get(name[1:])
+        read = element_reader(field.type.value_type)
+        return lambda element: [read(child) for child in element.findall(name)]
+
+    @F.arrow_udf(root_type)
+    def from_strict_xml(bodies: pa.Array) -> pa.Array:
+        read, roots = element_reader(arrow_type), []
+        for body in bodies.to_pylist():
+            try:
+                roots.append(read(ElementTree.fromstring(body)))
+            except ElementTree.ParseError:
+                roots.append(None)
+        return pa.array(roots, arrow_type)
+
+    return from_strict_xml(F.expr(f"make_valid_utf8(nvl({text}, ''))"))
+
+
 def parse_waybills(files: DataFrame) -> DataFrame:
     """One row per waybill, and one at position 0 for each file that isn't well-formed XML.
 
     The first ``car``, last ``driver`` and last ``period`` of a waybill count. ``reason`` is null if
     it is valid and otherwise names its first fault. A waybill belongs to the day its file landed.
     """
-    # Spark stops reading where the root element closes and would miss whatever follows. A marker
-    # put before the file's last tag is a child of the root only if that tag closes the root.
-    # It holds the file's hash, which no element of the file itself can.
-    marker = "concat('<end_of_file>', xxhash64(body), '</end_of_file>$1')"
-    marked = F.expr(f"regexp_replace({_WITHOUT_BOM}, r'{_LAST_TAG}', {marker})")
-    documents = spread(files.select("file_name", "modified_at", "body")).withColumn(
-        "document", F.from_xml(marked, WAYBILL_FILE_SCHEMA, _XML_OPTIONS)
-    )
-    well_formed = (
-        "document.`#unparsed` IS NULL"
-        f" AND (document.end_of_file <=> string(xxhash64(body)) OR body RLIKE r'{_EMPTY_ROOT}')"
+    documents = spread(files.select("file_name", "modified_at", "body")).select(
+        "file_name", "modified_at", _from_strict_xml("body", WAYBILL_FILE_SCHEMA).alias("document")
     )
     sheets = (
-        documents.selectExpr(
-            "file_name", "modified_at", "document.waybill", f"{well_formed} AS well_formed"
-        )
-        .selectExpr("*", "posexplode_outer(IF(well_formed, waybill, NULL)) AS (place, sheet)")
+        documents.selectExpr("*", "document IS NOT NULL AS well_formed")
+        .selectExpr("* EXCEPT (document)", "posexplode_outer(document.waybill) AS (place, sheet)")
         .where("place IS NOT NULL OR NOT well_formed")
         .selectExpr("*", *(f"{path} AS raw_{name}" for name, path in (_TEXTS | _TIMES).items()))
         .selectExpr("*", *(f"{trimmed(f'raw_{name}')} AS text_{name}" for name in _TEXTS | _TIMES))

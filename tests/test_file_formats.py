@@ -4,6 +4,8 @@ from datetime import date
 from decimal import Decimal
 from xml.etree import ElementTree
 
+import pytest
+
 from fareloom.sources.payments import parse_payments
 from fareloom.sources.tables import PAYMENT_FILES
 from fareloom.sources.waybills import parse_waybills, valid_waybills
@@ -57,6 +59,35 @@ def test_the_first_car_and_the_last_driver_and_period_count(spark):
     assert waybill[7:] == (at("08:00"), at("06:00"), date(2024, 3, 4))
 
 
+OTHER_DRIVER = "<Driver><name>X</name><license>L9</license></Driver>"
+SAME_AS_PLAIN = {
+    "element in a plate": SHEET.replace("P1", "P<note>n</note>1"),
+    "element in a name": SHEET.replace("</name>", "<note>n</note></name>"),
+    "car in capitals": SHEET.replace("<car>", "<CAR>Z</CAR><car>"),
+    "driver in capitals": SHEET.replace("</driver>", f"</driver>{OTHER_DRIVER}"),
+    "attribute in capitals": SHEET.replace("issuedt", "NUMBER='Z' issuedt"),
+    "waybill in capitals": SHEET.replace("waybill", "Waybill") + SHEET,
+    "declared entity": SHEET.replace("P1", "&plate;"),
+}
+
+
+@pytest.mark.parametrize("case", SAME_AS_PLAIN)
+def test_other_elements_are_ignored_and_declared_entities_decoded(spark, case):
+    body = f'<!DOCTYPE w [<!ENTITY plate "P1">]><w>{SAME_AS_PLAIN[case]}</w>'
+    (waybill,) = parse_waybills(files_of(spark, body)).collect()
+    assert waybill[1:9] == (1, "W1", at("08:00"), "P1", "N & N", "L1", at("08:00"), at("12:00"))
+
+
+def test_entities_neither_read_other_files_nor_explode(spark, tmp_path):
+    (tmp_path / "secret").write_text("made-up secret")
+    external = f'<!ENTITY e9 SYSTEM "{(tmp_path / "secret").as_uri()}">'
+    bomb = '<!ENTITY e0 "ha">' + "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 20}">' for n in range(9))
+    sheet = SHEET.replace("P1", "&e9;")
+    bodies = (f"<!DOCTYPE w [{entities}]><w>{sheet}</w>" for entities in (external, bomb))
+    parsed = parse_waybills(files_of(spark, *bodies)).select("car_plate_num", "reason")
+    assert parsed.collect() == [(None, "malformed_xml")] * 2
+
+
 def test_each_waybill_gets_its_first_fault_and_keeps_its_position(spark):
     sheets = {
         "<waybill/>": "no_number",
