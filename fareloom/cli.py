@@ -18,6 +18,7 @@ from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse import recovery, tables
 from fareloom.warehouse.daily import DailyLoad
 from fareloom.warehouse.derived import Fleet
+from fareloom.warehouse.staging import stage_day
 from fareloom.warehouse.store import Warehouse
 
 _TABLES = {table.name: table for table in (*tables.PUBLISHED, *tables.BOOKKEEPING)}
@@ -71,6 +72,11 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     _daily_load(spark, args).catch_up(args.through)
 
 
+def _stage_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one day's files from the landing folders into staging, with a receipt for each."""
+    stage_day(spark, args.run_date, args.landing, args.warehouse, args.days_back)
+
+
 def _reload_rides(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the newest day's rides again, and refresh the reports."""
     recovery.reload_rides(_sources(spark, args), Warehouse(spark, args.warehouse), args.day)
@@ -158,6 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_table, stored, showing).add_argument("name", choices=_TABLES, metavar="TABLE")
     add(_query, parquet, showing).add_argument("name", choices=sorted(all_queries()), metavar="JOB")
 
+    staging = add(_stage_files, stored, day="--run-date")
+    staging.add_argument("--landing", required=True, help="folder that holds the two drops")
+    staging.add_argument("--days-back", type=int, default=1)
+
     export = add(_export_payments, connected, day="--day")
     export.add_argument("--jdbc-url", required=True)
     export.add_argument("--into", default="fact_payments", metavar="TABLE")

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 ONE_DAY = timedelta(days=1)
 
 
 @dataclass(frozen=True)
 class Days:
-    """The calendar days from ``first`` through ``last``. A missing end is unbounded."""
+    """The calendar days from ``first`` through ``last``, or only some ``among`` them.
+
+    A missing end is unbounded.
+    """
 
     first: date | None = None
     last: date | None = None
+    among: frozenset[date] | None = None
+
+    @classmethod
+    def of(cls, days: Collection[date]) -> Days:
+        """Exactly the given days, which may be none."""
+        return cls(min(days, default=None), max(days, default=None), frozenset(days))
 
     @classmethod
     def only(cls, day: date) -> Days:
@@ -24,6 +36,8 @@ class Days:
         return cls(last=day - ONE_DAY)
 
     def __contains__(self, day: date) -> bool:
+        if self.among is not None:
+            return day in self.among
         return (self.first or date.min) <= day <= (self.last or date.max)
 
     def __str__(self) -> str:
@@ -33,12 +47,16 @@ class Days:
 
     def dates(self) -> list[date]:
         """Every day of a bounded range, oldest first."""
+        if self.among is not None:
+            return sorted(self.among)
         if self.first is None or self.last is None:
             raise ValueError(f"the range {self} is unbounded")
         return [self.first + ONE_DAY * step for step in range((self.last - self.first).days + 1)]
 
     def following(self) -> Days:
         """The same range, one day later."""
+        if self.among is not None:
+            return Days.of([day + ONE_DAY for day in self.among])
         return Days(self.first and self.first + ONE_DAY, self.last and self.last + ONE_DAY)
 
     def holds(self, time: str) -> str:
@@ -51,7 +69,16 @@ class Days:
             tests.append(f"{time} >= TIMESTAMP_NTZ '{self.first}'")
         if self.last:
             tests.append(f"{time} < TIMESTAMP_NTZ '{self.last}' + INTERVAL 1 DAY")
+        if self.among is not None:
+            chosen = ", ".join(f"DATE '{day}'" for day in self.dates())
+            tests.append(f"to_date({time}) IN ({chosen})" if chosen else "false")
         return " AND ".join(tests)
 
 
 ALL_DAYS = Days()
+
+
+def days_in(rows: DataFrame, time: str) -> Days:
+    """The days on which ``time`` falls in any of ``rows``. One row per day is collected."""
+    days = rows.selectExpr(f"to_date({time}) AS day").dropna().distinct().collect()
+    return Days.of([day for (day,) in days])

@@ -36,6 +36,11 @@ def time_bucket(time: str, seconds: int) -> str:
     return f"({seconds_between(_ORIGIN, time)} DIV {seconds})"
 
 
+def whole_second(time: str) -> str:
+    """``time`` without any fraction of a second."""
+    return f"({_ORIGIN} + INTERVAL 1 SECOND * {time_bucket(time, 1)})"
+
+
 def hour_start(time: str) -> str:
     """The start of the clock hour. ``date_trunc`` would take a detour through the session zone."""
     return f"(CAST(to_date({time}) AS TIMESTAMP_NTZ) + INTERVAL 1 HOUR * hour({time}))"

@@ -28,14 +28,14 @@ def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def repeated(rows: DataFrame, copies: str) -> DataFrame:
+def repeated(rows: DataFrame, copies: str, deal_out: bool = True) -> DataFrame:
     """Repeat each row ``copies`` times, at least once, and count the copies from 1 in ``_copy``.
 
-    This undoes counting equal rows together. The copies are made in lots that are dealt out to
-    different tasks, so a row may have any number of them.
+    This undoes counting equal rows together. The copies are made in lots, so a row may have any
+    number of them. With ``deal_out``, the lots are shuffled to different tasks.
     """
     lots = rows.selectExpr("*", f"explode(sequence(1L, {copies}, {_COPIES_PER_LOT})) AS _lot")
     last_of_lot = f"least(_lot + {_COPIES_PER_LOT - 1}, {copies})"
-    return lots.repartition(*lots.columns).selectExpr(
+    return (lots.repartition(*lots.columns) if deal_out else lots).selectExpr(
         *rows.columns, f"explode(sequence(_lot, {last_of_lot})) AS _copy"
     )

@@ -1,12 +1,16 @@
 """What the ready-made jobs share: their default dates, and a place to work."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.concurrency import together
 from fareloom.days import ALL_DAYS, ONE_DAY, Days
 from fareloom.scratch import scratch_folder
+from fareloom.sources.landing import write_drop
 from fareloom.sources.reader import FolderSources, Sources
+from fareloom.sources.tables import DROPS
 from fareloom.warehouse.derived import Fleet
 from fareloom.warehouse.stages import Chain, Load
 from fareloom.warehouse.store import Table, Warehouse
@@ -31,6 +35,14 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def scratch_landing(spark: SparkSession, folder: str) -> str:
+    """A new landing folder that holds all archived files of both drops."""
+    sources, landing = FolderSources(spark, folder), scratch_folder(spark, "landing")
+    drops = ((sources.raw(drop), f"{landing}/{name}") for drop, name in DROPS.items())
+    together(spark, *(partial(write_drop, *drop) for drop in drops))
+    return landing
+
+
 def run_stages(
     sources: Sources, warehouse: Warehouse, *chains: Chain, days: Days = ALL_DAYS
 ) -> None:

@@ -11,7 +11,13 @@ from fareloom.concurrency import together
 from fareloom.functions.columns import exprs
 from fareloom.functions.money import money_sum
 from fareloom.operators.layout import spread
-from fareloom.plans.context import CLOSING_DATE, open_fleet
+from fareloom.plans.context import (
+    CLOSING_DATE,
+    RUN_DATE,
+    open_fleet,
+    scratch_landing,
+    scratch_warehouse,
+)
 from fareloom.scratch import checkpointed, scratch_folder
 from fareloom.sources.database import Database
 from fareloom.sources.embedded import embedded_database
@@ -27,7 +33,8 @@ from fareloom.sources.tables import (
     SourceTable,
 )
 from fareloom.sources.waybills import valid_waybills
-from fareloom.warehouse.tables import FACT_PAYMENTS
+from fareloom.warehouse.staging import stage_day
+from fareloom.warehouse.tables import FACT_PAYMENTS, FILE_RECEIPTS
 
 PREVIEW_ROWS = 30
 
@@ -50,6 +57,13 @@ def payment_file_totals(spark: SparkSession, folder: str) -> DataFrame:
     return drops.payment_file_totals(_landed(spark, folder, PAYMENT_FILES))
 
 
+def stage_day_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the business date's files out of two full landing folders; each file's receipt."""
+    warehouse = scratch_warehouse(spark)
+    stage_day(spark, RUN_DATE, scratch_landing(spark, folder), warehouse.root)
+    return warehouse.read(FILE_RECEIPTS).drop("load_date")
+
+
 def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Both file drops by landing day, with the files that are empty or were sent again."""
     return drops.inventory(_drops(spark, folder))

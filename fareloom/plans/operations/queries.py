@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.days import ONE_DAY, Days
+from fareloom.days import ONE_DAY, Days, days_in
 from fareloom.functions.columns import exprs
 from fareloom.functions.money import money_sum
 from fareloom.plans.context import BUSINESS_DATE, RUN_DATE, run_stages, scratch_warehouse
@@ -13,7 +13,7 @@ from fareloom.sources.reader import EventsThrough, FolderSources
 from fareloom.sources.tables import INHERITED_LEDGER
 from fareloom.warehouse import clients, daily, ledger, recovery, stages, tables
 from fareloom.warehouse.daily import DailyLoad
-from fareloom.warehouse.totals import rows_added, table_totals
+from fareloom.warehouse.totals import first_keys, rows_added, rows_removed, table_totals
 
 _EVE = BUSINESS_DATE - ONE_DAY
 
@@ -67,6 +67,26 @@ def catch_up_days(spark: SparkSession, folder: str) -> DataFrame:
     return rows_added(warehouse.snapshot(), caught_up)
 
 
+def load_missed_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the inherited ledger's days, then each day that it skipped; the effect on each table."""
+    sources, warehouse = FolderSources(spark, folder), scratch_warehouse(spark)
+    entries = sources.raw(INHERITED_LEDGER)
+    DailyLoad(sources, warehouse).load_together(ledger.days_in_order(entries))
+    before = warehouse.snapshot()
+    gaps = days_in(ledger.pending_days(sources, entries).where("kind = 'gap'"), "date_load")
+    for day in gaps.dates():
+        daily.load_day(spark, day + ONE_DAY, folder, warehouse.root)
+    after = warehouse.snapshot()
+    return (
+        table_totals(before)
+        .selectExpr("table_name", "row_cnt AS rows_before")
+        .join(table_totals(after).toDF("table_name", "rows_after", "amount_after"), "table_name")
+        .join(rows_removed(before, after), "table_name")
+        .select("table_name", "rows_before", "rows_after", "rows_removed", "amount_after")
+        .join(first_keys(after, gaps), "table_name", "left")
+    )
+
+
 def pending_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days that have source data but no entry in the inherited ledger, with what is waiting."""
     sources = FolderSources(spark, folder)

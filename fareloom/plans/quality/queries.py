@@ -29,7 +29,7 @@ def reject_payments(spark: SparkSession, folder: str) -> DataFrame:
 def reject_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of finished rides that have no arrival or no waybill."""
     fleet = open_fleet(spark, folder)
-    rides = facts.judge_rides(fleet.finished_rides, checkpointed(fleet.waybills))
+    rides = facts.judge_rides(fleet.orders, fleet.events, checkpointed(fleet.waybills))
     return published(tables.REJECTED_RIDES, rides.where(REJECTED)).select(
         "ride_id", "event", "car_plate_num", "ride_arrival_dt", "ride_end_dt", "reason", "load_date"
     )
@@ -40,7 +40,7 @@ def quarantine_rates(spark: SparkSession, folder: str) -> DataFrame:
     fleet = open_fleet(spark, folder)
     sheets = checkpointed(parse_waybills(fleet.sources.raw(WAYBILL_FILES)))
     lines = parse_payments(spread(fleet.sources.raw(PAYMENT_FILES)))
-    rides = facts.judge_rides(fleet.finished_rides, sheets.where(ACCEPTED))
+    rides = facts.judge_rides(fleet.orders, fleet.events, sheets.where(ACCEPTED))
     return quality.rejection_rates({"waybills": sheets, "payments": lines, "rides": rides})
 
 

@@ -1,2 +1,2 @@
 -- Every valid payment line, once.
-SELECT * EXCLUDE (load_date) FROM stream_payment_files
+SELECT * FROM stream_payment_files

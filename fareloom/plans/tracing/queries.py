@@ -8,9 +8,15 @@ from fareloom.analytics.history import row_changes
 from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.money import STANDARD_TERMS
 from fareloom.operators.running import previous, running, time_slices
-from fareloom.plans.context import BUSINESS_DATE, open_fleet, run_stages, scratch_warehouse
+from fareloom.plans.context import (
+    BUSINESS_DATE,
+    open_fleet,
+    run_stages,
+    scratch_landing,
+    scratch_warehouse,
+)
 from fareloom.scratch import scratch_folder
-from fareloom.sources.landing import land_files, stream_drop, write_drop
+from fareloom.sources.landing import land_files, read_drop, stream_drop, write_drop
 from fareloom.sources.payments import parse_payments
 from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import CARS, DRIVERS, DROPS, ORDERS, PAYMENT_FILES, SourceTable
@@ -46,12 +52,13 @@ def scan_ride_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_files_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dropped file with the day whose load takes it, whatever its content says."""
+    """The files that the business date's load takes from two full landing folders, by their time."""
+    landing = scratch_landing(spark, folder)
     files = (
-        FolderSources(spark, folder)
-        .raw(drop)
-        .selectExpr(f"'{name}' AS folder", "file_name", "to_date(modified_at) AS load_date")
-        for drop, name in DROPS.items()
+        read_drop(spark, f"{landing}/{name}", Days.only(BUSINESS_DATE)).selectExpr(
+            f"'{name}' AS folder", "file_name", "to_date(modified_at) AS load_date", "body"
+        )
+        for name in DROPS.values()
     )
     return reduce(DataFrame.union, files)
 
@@ -73,7 +80,7 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     for days in (Days(first=BUSINESS_DATE), Days.before(BUSINESS_DATE)):
         write_drop(sources.raw(PAYMENT_FILES, days), landing)
         ingest_payments(WarehouseSink(warehouse), stream_drop(spark, landing)).awaitTermination()
-    return warehouse.read(PAYMENT_LINES).drop("load_date")
+    return warehouse.read(PAYMENT_LINES)
 
 
 def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ def payouts_valid_card(spark: SparkSession, folder: str) -> DataFrame:
     """Daily payouts to the card that was valid when the shift began, not the driver's first."""
     fleet = open_fleet(spark, folder)
     waybills = facts.resolve_drivers(fleet.waybills, fleet.dim_drivers, version="valid")
-    rides = facts.match_shifts(fleet.finished_rides, facts.index_shifts(checkpointed(waybills)))
+    shifts = facts.index_shifts(checkpointed(waybills))
+    rides = facts.matched_rides(fleet.orders, fleet.events, shifts)
     return reports.payouts(rides, fleet.dim_drivers)
 
 

@@ -1,12 +1,21 @@
-"""Landing folders: plain files whose modification time, read as UTC, assigns them to a day."""
+"""Landing folders: plain files whose modification time, read as UTC, assigns them to a day.
+
+Files should lie in a subfolder for their day, such as ``2024-01-15/``; reading a day then lists only
+that. Loose files are found too, at the price of listing them all.
+
+Object stores don't let a writer choose a modification time, and Spark can't name files. There a file
+is *wrapped*: it is the only part file of ``on=<day>/at=<time>/name=<name>/``, and reads the same.
+"""
 
 import os
 import re
+from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareloom.days import ALL_DAYS, Days
 from fareloom.operators.layout import spread
@@ -14,130 +23,129 @@ from fareloom.storage import Folder
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+_DAY_FOLDERS = "{,on=}[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
+# A wrapped file's time is in microseconds since the epoch.
+_WRAPPED = "/on=[^/]+/at=(-?[0-9]+)/name=([^/]+)/[^/]+$"
 
 
-def _arrow_uri(folder: Folder) -> str:
-    """The folder's address for PyArrow, which has another name than Hadoop for S3."""
-    return re.sub("^s3a:", "s3:", folder.uri)
-
-
-def _as_files(rows: DataFrame, name: str, millis: str, body: str) -> DataFrame:
+def _as_files(rows: DataFrame, name: str, micros: str, body: str) -> DataFrame:
     return rows.selectExpr(
         f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
-        f"{_EPOCH} + INTERVAL 1 MILLISECOND * {millis} AS modified_at",
+        f"{_EPOCH} + INTERVAL 1 MICROSECOND * {micros} AS modified_at",
         f"{body} AS body",
     )
 
 
 def _scanned_files(scan: DataFrame) -> DataFrame:
+    wrapped = f"path RLIKE '{_WRAPPED}'"
+    time, name = (f"regexp_extract(path, '{_WRAPPED}', {group})" for group in (1, 2))
+    # Spark's writer ends every wrapped body with a line feed.
+    content = f"substring(content, 1, length(content) - INT({wrapped}))"
     return _as_files(
         scan,
-        name="substring_index(path, '/', -1)",
-        millis="unix_millis(modificationTime)",
-        body="make_valid_utf8(CAST(content AS STRING))",
+        name=f"IF({wrapped}, {name}, substring_index(path, '/', -1))",
+        micros=f"IF({wrapped}, BIGINT({time}), unix_micros(modificationTime))",
+        body=f"make_valid_utf8(CAST({content} AS STRING))",
     )
 
 
 def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
     """One row per file that landed on ``days``: ``file_name``, ``modified_at`` and ``body``.
 
-    Files of other days are skipped by their status, without being opened. Percent escapes in names
-    are decoded, since that is how a name is stored which Spark would otherwise hide or misread.
+    Files of other days are skipped by their folder or their status, without being opened. Percent
+    escapes in names are decoded, since that is how a name is stored which Spark would otherwise hide
+    or misread.
     """
-    scan = spark.read.format("binaryFile").load(folder)
+    drop = Folder(spark, folder)
+    day_folders = drop.names_like(_DAY_FOLDERS)
+    wanted = [name for name in day_folders if date.fromisoformat(name.removeprefix("on=")) in days]
+    wrapped = [name for name in wanted if name.startswith("on=")]
+    plain = [name for name in wanted if name not in wrapped]
+    if drop.count_like("[!._]*") > len(day_folders):
+        plain = [""]
+
+    def scan(names: list[str]) -> DataFrame:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([f"{folder}/{name}" for name in names])
+
+    files = scan(plain).where(f"NOT _metadata.file_path RLIKE '{_WRAPPED}'")
     if days.first:
-        scan = scan.where(f"modificationTime >= TIMESTAMP_LTZ '{days.first} 00:00:00Z'")
+        files = files.where(f"modificationTime >= TIMESTAMP_LTZ '{days.first} 00:00:00Z'")
     if days.last:
-        scan = scan.where(f"modificationTime <= TIMESTAMP_LTZ '{days.last} 23:59:59.999999Z'")
-    empty = _as_files(_list_empty_files(spark, folder), "name", "millis", "''")
-    return _scanned_files(scan).union(empty.where(days.holds("modified_at")))
+        files = files.where(f"modificationTime <= TIMESTAMP_LTZ '{days.last} 23:59:59.999999Z'")
+    files = _scanned_files(files.union(scan(wrapped)))
+    if plain:
+        files = files.union(_empty_files(spark, drop, plain))
+    return files.where(days.holds("modified_at"))
 
 
 def stream_drop(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder as a stream, with the columns of ``read_drop``.
 
-    A file is taken however old its modification time is. Empty files aren't seen.
+    A file is taken however old its modification time is. Empty files aren't seen unless wrapped.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _scanned_files(reader.option("maxFileAge", "36500d").load(folder))
+    return _scanned_files(reader.options(maxFileAge="36500d", recursiveFileLookup=True).load(folder))
 
 
-def _list_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's scans pass over empty files, but an empty delivery has to be accounted for."""
-    uri = _arrow_uri(Folder(spark, folder))
+def _empty_files(spark: SparkSession, drop: Folder, subfolders: list[str]) -> DataFrame:
+    """Spark's scans pass over empty files, but they must be accounted for: a task lists each day."""
+    uri = drop.arrow_uri
 
-    def list_folder(_):
+    def list_folders(batches):
         store, path = fs.FileSystem.from_uri(uri)
-        empty = [
-            info
-            for info in store.get_file_info(fs.FileSelector(path))
-            if info.size == 0 and not info.base_name.startswith(("_", "."))
-        ]
-        names = pa.array([info.base_name for info in empty], pa.string())
-        times = pa.array([info.mtime_ns // 1_000_000 for info in empty], pa.int64())
-        yield pa.record_batch([names, times], ["name", "millis"])
-
-    return spark.range(1, numPartitions=1).mapInArrow(list_folder, "name STRING, millis BIGINT")
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            selector = fs.FileSelector(f"{path}/{subfolders[number]}", recursive=True)
+            empty = [
+                info
+                for info in store.get_file_info(selector)
+                if info.size == 0 and not re.search("/[._]", info.path.removeprefix(path))
+            ]
+            names = pa.array([info.base_name for info in empty], pa.string())
+            times = pa.array([info.mtime_ns // 1_000_000 for info in empty], pa.int64())
+            yield pa.record_batch([names, times], ["name", "millis"])
+
+    tasks = min(len(subfolders), spark.sparkContext.defaultParallelism)
+    numbers = spark.range(len(subfolders), numPartitions=tasks)
+    listed = numbers.mapInArrow(list_folders, "name STRING, millis BIGINT")
+    return _as_files(listed, "name", "(millis * 1000)", "''")
 
 
 def write_drop(files: DataFrame, folder: str) -> None:
-    """Write one file per row, under its name and, where the store allows, with its time.
-
-    Each task writes its own files, and a retried task writes the same bytes again.
-    """
+    """Write one file per row into the folder of its day, keeping its name and its time."""
     target = Folder(files.sparkSession, folder)
     target.create()
-    uri, set_times = _arrow_uri(target), target.is_mounted
+    seconds = f"CAST(modified_at - {_EPOCH} AS DECIMAL(18, 6))"
+    placed = files.selectExpr(
+        "file_name AS name",
+        "to_date(modified_at) AS `on`",
+        f"CAST({seconds} * 1000000 AS BIGINT) AS at",
+        "body",
+    )
+    if target.is_mounted:
+        _write_plainly(spread(placed).withColumn("body", F.col("body").cast("binary")), target)
+    else:
+        spread(placed).write.mode("append").partitionBy("on", "at", "name").text(folder)
+
+
+def _write_plainly(files: DataFrame, target: Folder) -> None:
+    """Each task writes its own files, and a retried task writes the same bytes again."""
+    _, root = fs.FileSystem.from_uri(target.uri)
 
     def write(batches):
-        store, path = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for name, micros, body in zip(*batch.to_pydict().values()):
+            for name, day, micros, body in zip(*batch.to_pydict().values()):
                 safe_name = re.sub(r"^[._]", lambda m: f"%{ord(m[0]):02X}", quote(name, safe=""))
-                with store.open_output_stream(f"{path}/{safe_name}", compression=None) as file:
+                os.makedirs(f"{root}/{day}", exist_ok=True)
+                with open(f"{root}/{day}/{safe_name}", "wb") as file:
                     file.write(body)
-                if set_times:
-                    os.utime(f"{path}/{safe_name}", ns=(micros * 1000, micros * 1000))
-            yield batch.select(["file_name"])
+                os.utime(file.name, ns=(micros * 1000, micros * 1000))
+            yield batch.select(["name"])
 
-    seconds = f"CAST(modified_at - {_EPOCH} AS DECIMAL(18, 6))"
-    payloads = files.selectExpr(
-        "file_name", f"CAST({seconds} * 1000000 AS BIGINT) AS micros", "CAST(body AS BINARY)"
-    )
-    spread(payloads).mapInArrow(write, "file_name STRING").count()
+    files.mapInArrow(write, "name STRING").count()
 
 
 def land_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write archived ``files`` out to a landing folder, and return them as read from there.
-
-    Object stores don't let a writer choose a modification time; there the times are joined back
-    from ``files``.
-    """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    if _arrow_reaches(target):
-        write_drop(files, folder)
-        landed = read_drop(files.sparkSession, folder)
-    else:
-        landed = _land_as_partitions(files, folder)
-    if target.is_mounted:
-        return landed
-    return files.select("file_name", "modified_at").join(landed.drop("modified_at"), "file_name")
-
-
-def _arrow_reaches(folder: Folder) -> bool:
-    try:
-        store, path = fs.FileSystem.from_uri(_arrow_uri(folder))
-        return store.get_file_info(path).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
-def _land_as_partitions(files: DataFrame, folder: str) -> DataFrame:
-    """For stores that only Spark has a connector to. It can name folders but not files."""
-    files.select("file_name", "body").write.mode("append").partitionBy("file_name").text(folder)
-    reader = files.sparkSession.read.schema("line STRING, file_name STRING")
-    # The writer ends every body with a line feed.
-    return reader.text(folder, wholetext=True).selectExpr(
-        "file_name", "left(line, length(line) - 1) AS body"
-    )
+    """Write archived ``files`` out to a landing folder, and return them as read from there."""
+    write_drop(files, folder)
+    return read_drop(files.sparkSession, folder)

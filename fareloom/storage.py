@@ -1,5 +1,6 @@
 """Small files and listings on whichever file system Spark uses: local, HDFS or an object store."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._glob_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._path = self._path_class(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,6 +20,11 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._store.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The folder's address for PyArrow, which has another name than Hadoop for S3."""
+        return re.sub("^s3a:", "s3:", self.uri)
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system sees it as an ordinary folder, local or on the network."""
@@ -34,6 +41,18 @@ class Folder:
         entries = self._store.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob ``pattern``."""
+        entries = self._store.listStatus(self._path, self._glob_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def count_like(self, pattern: str) -> int:
+        return len(self._store.listStatus(self._path, self._glob_filter(pattern)))
+
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._store.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._child(name))
         try:

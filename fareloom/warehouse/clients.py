@@ -8,7 +8,7 @@ from fareloom.concurrency import together
 from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.columns import exprs, listed
 from fareloom.functions.text import trim_text
-from fareloom.operators.joins import lookup
+from fareloom.operators.joins import lookup, narrowed
 from fareloom.operators.versions import Versioning
 from fareloom.scratch import checkpointed
 from fareloom.sources.reader import Sources
@@ -57,10 +57,16 @@ def merge_into_inherited(sources: Sources, warehouse: Warehouse, days: Days = AL
             "* EXCEPT (end_dt, closed_dt)", "coalesce(end_dt, closed_dt) AS end_dt"
         )
         merged = closed.unionByName(continued.where("ride_id IS NOT NULL").drop("ride_id"))
+        set_aside = late.selectExpr(
+            "phone_num AS natural_key",
+            "start_dt",
+            "to_json(struct(*)) AS change",
+            "to_date(start_dt) AS load_date",
+        )
         together(
             run.spark,
             partial(run.replace, DIM_CLIENTS, merged),
-            partial(run.replace_days, LATE_CLIENT_CHANGES, CLIENT_DIMENSION.late_rows(late), days),
+            partial(run.replace_days, LATE_CLIENT_CHANGES, set_aside, days),
         )
 
 
@@ -129,9 +135,11 @@ def refresh_report(warehouse: Warehouse, days: Days) -> None:
             .union(rides.where(days.holds("load_date")).select("client_phone_num"))
             .distinct()
         )
+        versions = checkpointed(lookup(clients, affected, _PHONE, "left_semi"))
+        cards = reports.client_cards(versions).select("card_num").distinct()
         current = reports.client_history(
             lookup(rides, affected.toDF("client_phone_num"), ["client_phone_num"], "left_semi"),
-            lookup(clients, affected, _PHONE, "left_semi"),
-            payments,
+            versions,
+            lookup(narrowed(payments, cards, "card_num"), cards, ["card_num"], "left_semi"),
         )
         run.upsert(REP_CLIENTS, report_changes(run.read(REP_CLIENTS), current))

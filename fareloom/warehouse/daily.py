@@ -1,7 +1,7 @@
 """The daily load: one day of sources becomes three dimensions, three facts and four reports."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -10,7 +10,15 @@ from fareloom.days import ONE_DAY, Days
 from fareloom.functions.money import STANDARD_TERMS, PayTerms
 from fareloom.sources.reader import FolderSources, Sources
 from fareloom.warehouse import ledger
-from fareloom.warehouse.stages import ALL_REPORTS, DAILY_REPORTS, DIMENSIONS_AND_FACTS, Chain, Load
+from fareloom.warehouse.corrections import CORRECTIONS
+from fareloom.warehouse.stages import (
+    ALL_REPORTS,
+    DAILY_REPORTS,
+    DIMENSIONS_AND_FACTS,
+    HISTORY_REPORTS,
+    Chain,
+    Load,
+)
 from fareloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,50 +55,67 @@ class DailyLoad:
     def run(self, run_date: date, days_back: int = 1) -> bool:
         """Load the day ``days_back`` days before ``run_date``; false if the ledger already has it.
 
-        A missed day can be loaded after later ones. Its facts and payouts are added, but what is
-        already in use stays: later days' payouts aren't restated, and dimension changes older than
-        a key's stored version are set aside.
+        A missed day can be loaded after later ones. The same run then corrects the later versions,
+        facts and reports that it affects, and keeps the numbers already given.
         """
         day = run_date - ONE_DAY * days_back
         loaded = self._loaded_days()
         if day in loaded:
             log.info("%s is already loaded", day)
             return False
-        self._load(Days.only(day), [day], ALL_REPORTS, behind=max(loaded, default=day) > day)
+        later = [other for other in loaded if other > day]
+        self._load(Days.only(day), [day], ALL_REPORTS, Days.of(later) if later else None)
         return True
 
     def load_history(self, through: date) -> None:
         """Fill an empty warehouse with all days up to ``through`` in a single run."""
-        if self._loaded_days():
-            raise ValueError("history can only be loaded into an empty warehouse")
         days = Days(last=through)
         # One row per calendar day.
         volumes = ledger.source_volumes(self.sources, days).select("date_load").collect()
-        self._load(days, sorted({through, *(row.date_load for row in volumes)}), ALL_REPORTS)
+        self._fill(days, {through, *(row.date_load for row in volumes)})
+
+    def load_together(self, days: Collection[date]) -> None:
+        """Fill an empty warehouse with exactly the given days in a single run."""
+        if days:
+            self._fill(Days.of(days), days)
 
     def catch_up(self, through: date) -> list[date]:
         """Load each day after the ledger's newest, oldest first, and return those days.
 
         Every day is published by itself, so a failure stops there and the next start continues
-        with the failed day. The reports over all history are computed once, with the last day.
+        with the failed day. The reports over all history are computed once: with the last day, or
+        after a failure for the days that were finished.
         """
         loaded = self._loaded_days()
         if not loaded:
             raise ValueError("the ledger is empty; load the history first")
         missed = Days(max(loaded) + ONE_DAY, through).dates()
         for day in missed:
-            self._load(Days.only(day), [day], ALL_REPORTS if day == through else DAILY_REPORTS)
+            try:
+                self._load(Days.only(day), [day], ALL_REPORTS if day == through else DAILY_REPORTS)
+            except Exception:
+                if day != missed[0]:
+                    with self.warehouse.run() as run:
+                        Load(run, self.sources, Days.before(day)).perform(*HISTORY_REPORTS)
+                raise
         return missed
 
     def _loaded_days(self) -> set[date]:
         return ledger.loaded_days(self.warehouse.snapshot())
 
+    def _fill(self, days: Days, entries: Collection[date]) -> None:
+        if self._loaded_days():
+            raise ValueError("history can only be loaded into an empty warehouse")
+        self._load(days, sorted(entries), ALL_REPORTS)
+
     def _load(
-        self, days: Days, entries: list[date], reports: Sequence[Chain], behind: bool = False
+        self, days: Days, entries: list[date], reports: Sequence[Chain], later: Days | None = None
     ) -> None:
         with self.warehouse.run() as run:
-            load = Load(run, self.sources, days, behind, self.terms, self.watch)
+            load = Load(run, self.sources, days, later, self.terms, self.watch)
             load.perform(*DIMENSIONS_AND_FACTS)
+            if later:
+                load.perform(CORRECTIONS)
             load.perform(*reports)
             ledger.record_days(run, entries)
         log.info("published %s", days)

@@ -94,7 +94,7 @@ class Fleet:
     @cached_property
     def matched_rides(self) -> DataFrame:
         """Finished rides with their shifts, the rejected ones included."""
-        return facts.match_shifts(self.finished_rides, self.shifts)
+        return facts.matched_rides(self.orders, self.events, self.shifts)
 
     @cached_property
     def fact_rides(self) -> DataFrame:

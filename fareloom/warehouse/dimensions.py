@@ -4,10 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.columns import listed
-from fareloom.operators.numbering import greatest_key, numbered
+from fareloom.operators.numbering import numbered
 from fareloom.operators.versions import Versioning
 from fareloom.sources import tables as source_tables
 from fareloom.sources.reader import Sources
@@ -20,11 +21,10 @@ class Dimension:
     """A dimension: where its changes come from, and how they become versions.
 
     ``conform`` gives source rows their warehouse names. ``surrogate`` names a generated key that is
-    new with every version. ``late_table`` takes changes older than the stored history.
+    new with every version.
     """
 
     table: Table
-    late_table: Table
     source: source_tables.SourceTable
     conform: Callable[[DataFrame], DataFrame]
     versioning: Versioning
@@ -34,38 +34,42 @@ class Dimension:
         """The source's changes on ``days``."""
         return self.conform(sources.read(self.source, days))
 
-    def versions(self, changes: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    def versions(
+        self, changes: DataFrame, current: DataFrame | None = None, last_key: int = 0
+    ) -> DataFrame:
         """The versions that ``changes`` give, continuing any ``current`` open ones.
 
-        Surrogate keys already given are kept. New versions are numbered after the greatest, which
-        is always an open version's, so loading day by day equals loading at once.
+        Surrogate keys already given are kept, and new versions are numbered after ``last_key``.
         """
         if current is None:
-            versions = self.versioning.build(changes)
-        else:
-            versions = self.versioning.extend(current, changes)
+            return self._keyed(self.versioning.build(changes), last_key)
+        return self._keyed(self.versioning.extend(current, changes), last_key)
+
+    def spliced(
+        self, versions: DataFrame, known: DataFrame, missed: DataFrame, last_key: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``versions`` that ``missed`` changes leave alone, and those that replace the others.
+
+        ``known`` are the changes that came after them and are already in. A version whose key, start
+        and tracked values remain keeps its surrogate key; new ones are numbered after ``last_key``.
+        """
+        kept, outdated, rebuilt = self.versioning.splice(versions, known, missed)
         if self.surrogate:
-            versions = self._with_surrogates(versions, current)
+            identity = f"({listed([self.versioning.key, 'start_dt', *self.versioning.tracked])})"
+            given = outdated.selectExpr(f"{identity} AS _identity", self.surrogate)
+            rebuilt = rebuilt.drop(self.surrogate).selectExpr("*", f"{identity} AS _identity")
+            rebuilt = rebuilt.join(given, "_identity", "left")
+        return kept, self._keyed(rebuilt, last_key)
+
+    def _keyed(self, versions: DataFrame, last_key: int) -> DataFrame:
+        """``versions`` as rows of the table, with a surrogate key for those that lack one."""
+        if key := self.surrogate:
+            given = key if key in versions.columns else "NULL"
+            order = ["start_dt", self.versioning.key, *self.versioning.ties]
+            versions = numbered(versions, order, "_new_key", last_key, where=f"{given} IS NULL")
+            versions = versions.withColumn(key, F.expr(f"coalesce({given}, _new_key)"))
         return self.table.conform(versions)
 
-    def late_rows(self, changes: DataFrame) -> DataFrame:
-        """``changes`` as rows of the dimension's table of late changes."""
-        return changes.selectExpr(
-            f"{self.versioning.key} AS natural_key",
-            "start_dt",
-            f"to_json(struct({listed(changes.columns)})) AS change",
-            "to_date(start_dt) AS load_date",
-        )
-
-    def _with_surrogates(self, versions: DataFrame, current: DataFrame | None) -> DataFrame:
-        key = self.surrogate
-        order = ["start_dt", self.versioning.key, *self.versioning.ties]
-        if current is None:
-            return numbered(versions, order, key)
-        return numbered(
-            versions, order, "_new_key", after=greatest_key(current, key), where=f"{key} IS NULL"
-        ).selectExpr(f"* EXCEPT ({key})", f"coalesce({key}, _new_key) AS {key}")
-
 
 def _driver_changes(edits: DataFrame) -> DataFrame:
     return edits.selectExpr(
@@ -99,7 +103,6 @@ def _client_changes(orders: DataFrame) -> DataFrame:
 # Only a new payout card opens a version; other edits wait for the next card change.
 DRIVER_DIMENSION = Dimension(
     tables.DIM_DRIVERS,
-    tables.LATE_DRIVER_CHANGES,
     source_tables.DRIVERS,
     _driver_changes,
     Versioning(
@@ -115,7 +118,6 @@ DRIVER_DIMENSION = Dimension(
 # Every update of a plate opens a version, whether or not it changes anything.
 CAR_DIMENSION = Dimension(
     tables.DIM_CARS,
-    tables.LATE_CAR_CHANGES,
     source_tables.CARS,
     _car_changes,
     Versioning("plate_num", ties=("model_name", "revision_dt", "deleted_flag")),
@@ -124,7 +126,6 @@ CAR_DIMENSION = Dimension(
 # Clients have no table of their own: a phone gets a version whenever it orders with another card.
 CLIENT_DIMENSION = Dimension(
     tables.DIM_CLIENTS,
-    tables.LATE_CLIENT_CHANGES,
     source_tables.ORDERS,
     _client_changes,
     Versioning("phone_num", ties=("ride_id",), tracked=("card_num",)),

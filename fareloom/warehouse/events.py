@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed, nulls_last
+from fareloom.operators.layout import repeated
 
 # A ride's events in the order of its life: the car is at the pickup, sets off, and the ride closes.
 EVENT_NAMES = ("READY", "BEGIN", "END", "CANCEL")
@@ -35,6 +36,28 @@ def closing_events(events: DataFrame) -> DataFrame:
     )
 
 
+def timed_closings(events: DataFrame) -> DataFrame:
+    """``closing_events`` with their ride's earliest arrival and start, from one pass over the log.
+
+    Each task first folds a ride's READY and BEGIN rows, and the copies of each closing, into one.
+    """
+    closing = f"IF({IS_CLOSING}, (event, car_plate_num, dt AS ride_end_dt), NULL) AS closing"
+    timed = (
+        only_events(events, *EVENT_NAMES)
+        .groupBy(*exprs("ride AS ride_id", closing))
+        .agg(*exprs(first_time("READY"), first_time("BEGIN"), "count(*) AS copies"))
+        .selectExpr(
+            "ride_id",
+            "closing.*",
+            "min(ready_dt) OVER (PARTITION BY ride_id) AS ride_arrival_dt",
+            "min(begin_dt) OVER (PARTITION BY ride_id) AS ride_start_dt",
+            "copies",
+        )
+        .where("event IS NOT NULL")
+    )
+    return repeated(timed, "copies", deal_out=False).drop("copies", "_copy")
+
+
 def completed_rides(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Each order that has an END event, with the ``ride_end_dt`` and plate of the earliest."""
     ends = (

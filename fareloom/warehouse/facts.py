@@ -7,14 +7,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from fareloom.days import Days
-from fareloom.functions.columns import exprs
+from fareloom.functions.columns import exprs, nulls_last
 from fareloom.operators.asof import asof_join
-from fareloom.operators.joins import lookup
+from fareloom.operators.joins import lookup, narrowed, near_keys
 from fareloom.operators.numbering import number_ranges
 from fareloom.operators.period_index import PeriodIndex
 from fareloom.operators.running import in_ranges
+from fareloom.scratch import checkpointed
 from fareloom.sources.payments import parse_payments
-from fareloom.warehouse.events import closing_events, event_times
+from fareloom.warehouse.events import timed_closings
 
 # The personnel number that stands for a driver who isn't in the dimension.
 UNKNOWN_DRIVER = 2147483647
@@ -36,14 +37,16 @@ def resolve_drivers(
     end_of_load_day = "CAST(load_date AS TIMESTAMP_NTZ) + INTERVAL '23:59:59.999999' HOUR TO SECOND"
     known_by = f"least(work_start_dt, {end_of_load_day})"
     licence = ["driver_license_num"]
+    # A missed day's versions are numbered late, so numbers don't tell the order of versions.
+    age = nulls_last("start_dt", "card_num")
     if version == "first":
         firsts = drivers.groupBy(licence).agg(
-            *exprs("min(personnel_num) AS personnel_num", "min(start_dt) AS start_dt")
+            *exprs(f"min_by(personnel_num, {age}) AS personnel_num", "min(start_dt) AS start_dt")
         )
         found = lookup(waybills, firsts, licence)
     elif version == "valid":
         latest = drivers.groupBy(*licence, "start_dt").agg(
-            *exprs("max(personnel_num) AS personnel_num")
+            *exprs(f"max_by(personnel_num, {age}) AS personnel_num")
         )
         found = asof_join(waybills, latest, licence, at=known_by, since="start_dt")
     else:
@@ -69,36 +72,49 @@ def number_payments(files: DataFrame, after: int = 0, first_by: Sequence[str] =
 def within_reach(
     orders: DataFrame, events: DataFrame, waybills: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Leave out the events and waybills that can't concern a batch of ``orders``.
+    """The events of a batch of ``orders``, and the waybills that can cover their arrivals.
 
-    Those are the events outside its range of ride ids, and the waybills that ended before the
-    first remaining event. Both tests reach the scans, so a day's load needn't read all history.
+    The log is scanned once, all of it unless ride ids happen to rise with time. Nearly all of the
+    other rides' events are dropped right at that scan, and none of them is aggregated.
     """
-    low, high = orders.selectExpr("nvl(min(ride_id), 1)", "nvl(max(ride_id), 0)").first()
-    events = events.where(f"ride >= {low} AND ride <= {high}")
-    first_day = events.selectExpr("to_date(min(dt))").first()[0]
-    return events, waybills.where(Days(first=first_day or date.max).holds("work_end_dt"))
+    ids = orders.selectExpr("ride_id AS ride")
+    events = checkpointed(near_keys(events, ids, "ride").join(ids, "ride", "left_semi"))
+    arrivals = events.selectExpr("car_plate_num", "IF(event = 'READY', dt, NULL) ride_arrival_dt")
+    return events, waybills_for(arrivals, waybills)
+
+
+def waybills_for(rides: DataFrame, waybills: DataFrame) -> DataFrame:
+    """The waybills, less those of other plates than ``rides`` have and those ended before them."""
+    first_day = rides.selectExpr("to_date(min(ride_arrival_dt))").first()[0]
+    recent = waybills.where(Days(first=first_day or date.max).holds("work_end_dt"))
+    return narrowed(recent, rides, "car_plate_num")
 
 
 def finished_rides(orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per closing event of an order, with the ride's arrival and start times."""
-    timed_orders = (
-        orders.where("dt IS NOT NULL")
-        .join(event_times(events, "READY", "BEGIN"), "ride_id", "left")
-        .selectExpr(
-            "ride_id",
-            "point_from AS point_from_txt",
-            "point_to AS point_to_txt",
-            "distance AS distance_val",
-            "price AS price_amt",
-            "client_phone AS client_phone_num",
-            "ready_dt AS ride_arrival_dt",
-            "begin_dt AS ride_start_dt",
-            "dt AS order_dt",
-            "to_date(dt) AS load_date",
-        )
+    return _with_orders(timed_closings(events), orders)
+
+
+def matched_rides(orders: DataFrame, events: DataFrame, shifts: PeriodIndex) -> DataFrame:
+    """``finished_rides`` with the columns of ``match_shifts``.
+
+    Times and waybills are found on the narrow event rows, so the orders' text is shuffled once.
+    """
+    return _choose_shift(_with_orders(_with_covering(timed_closings(events), shifts), orders))
+
+
+def _with_orders(closings: DataFrame, orders: DataFrame) -> DataFrame:
+    placed = orders.where("dt IS NOT NULL").selectExpr(
+        "ride_id",
+        "point_from AS point_from_txt",
+        "point_to AS point_to_txt",
+        "distance AS distance_val",
+        "price AS price_amt",
+        "client_phone AS client_phone_num",
+        "dt AS order_dt",
+        "to_date(dt) AS load_date",
     )
-    return lookup(closing_events(events), timed_orders, ["ride_id"], "inner")
+    return closings.join(placed, "ride_id")
 
 
 def index_shifts(waybills: DataFrame) -> PeriodIndex:
@@ -120,28 +136,31 @@ def match_shifts(rides: DataFrame, shifts: PeriodIndex) -> DataFrame:
     ``driver_pers_num``. Without one the ride gets a ``reason``, and ``late_shift`` is the first
     covering waybill to land afterwards, if any.
     """
+    return _choose_shift(_with_covering(rides, shifts))
+
+
+def _with_covering(rides: DataFrame, shifts: PeriodIndex) -> DataFrame:
+    return shifts.search(rides, at="ride_arrival_dt", name="covering")
+
+
+def _choose_shift(rides: DataFrame) -> DataFrame:
+    in_time = "array_min(filter(covering, found -> found.load_date <= load_date))"
     first_to_land = "array_min(transform(covering, found -> struct(found.load_date, found))).found"
-    return (
-        shifts.search(rides, at="ride_arrival_dt", name="covering")
-        .selectExpr(
-            "*", "array_min(filter(covering, found -> found.load_date <= load_date)) AS shift"
-        )
-        .selectExpr(
-            *rides.columns,
-            "shift",
-            "shift.driver_pers_num",
-            f"IF(shift IS NULL, {first_to_land}, NULL) AS late_shift",
-            """CASE WHEN ride_arrival_dt IS NULL THEN 'no_arrival'
-                    WHEN shift IS NULL THEN 'no_waybill'
-               END AS reason""",
-        )
+    return rides.selectExpr("*", f"{in_time} AS shift").selectExpr(
+        "* EXCEPT (covering)",
+        "shift.driver_pers_num",
+        f"IF(shift IS NULL, {first_to_land}, NULL) AS late_shift",
+        """CASE WHEN ride_arrival_dt IS NULL THEN 'no_arrival'
+                WHEN shift IS NULL THEN 'no_waybill'
+           END AS reason""",
     )
 
 
-def judge_rides(rides: DataFrame, waybills: DataFrame) -> DataFrame:
-    """Add only the ``reason`` of ``match_shifts``, for which no licence needs resolving."""
+def judge_rides(orders: DataFrame, events: DataFrame, waybills: DataFrame) -> DataFrame:
+    """``finished_rides`` with only their ``reason``, for which no licence needs resolving."""
     anonymous = waybills.selectExpr("*", f"{UNKNOWN_DRIVER} AS driver_pers_num")
-    return match_shifts(rides, index_shifts(anonymous)).select(*rides.columns, "reason")
+    matched = matched_rides(orders, events, index_shifts(anonymous))
+    return matched.drop("shift", "driver_pers_num", "late_shift")
 
 
 def recovered_rides(matched: DataFrame) -> DataFrame:

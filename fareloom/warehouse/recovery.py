@@ -8,7 +8,6 @@ from functools import partial
 from fareloom.concurrency import together
 from fareloom.days import Days
 from fareloom.functions.columns import listed
-from fareloom.operators.numbering import greatest_key
 from fareloom.scratch import checkpointed
 from fareloom.sources.reader import Sources
 from fareloom.sources.tables import PAYMENT_FILES
@@ -47,7 +46,7 @@ def retry_rejected_rides(warehouse: Warehouse) -> int:
     with warehouse.run() as run:
         rejected = run.read(tables.REJECTED_RIDES).drop("reason")
         shifts = facts.index_shifts(run.read(tables.FACT_WAYBILLS))
-        # A missed day that was loaded afterwards can also bring a waybill that wasn't late.
+        # A day whose waybills were loaded again can also bring one that wasn't late.
         retried = checkpointed(
             facts.match_shifts(rejected, shifts).selectExpr(
                 "* EXCEPT (late_shift)", "coalesce(shift, late_shift) AS late_shift"
@@ -77,10 +76,11 @@ def load_payment_days(run: Run, sources: Sources, days: Sequence[date]) -> None:
         .selectExpr("*", f"array_position(array({_dates(days)}), to_date(modified_at)) AS turn")
         .where("turn > 0")
     )
-    last_id = greatest_key(run.read(tables.FACT_PAYMENTS), "transaction_id")
+    last_id = run.last_key(tables.FACT_PAYMENTS, "transaction_id")
     lines = facts.number_payments(files, after=last_id, first_by=["turn"])
     together(
         run.spark,
+        partial(run.note_keys, tables.FACT_PAYMENTS, lines, "transaction_id", after=last_id),
         partial(run.append, tables.FACT_PAYMENTS, lines.where(ACCEPTED)),
         partial(run.append, tables.REJECTED_PAYMENTS, lines.where(REJECTED)),
     )

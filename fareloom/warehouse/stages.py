@@ -35,14 +35,14 @@ log = logging.getLogger(__name__)
 class Load:
     """What the stages work on.
 
-    ``behind`` says that later days are already stored. ``watch`` is told each stage's name before
-    the stage starts, and stops the run by raising.
+    ``later`` are the days after ``days`` that are already stored, if any. ``watch`` is told each
+    stage's name before the stage starts, and stops the run by raising.
     """
 
     run: Run
     sources: Sources
     days: Days = ALL_DAYS
-    behind: bool = False
+    later: Days | None = None
     terms: PayTerms = STANDARD_TERMS
     watch: Callable[[str], None] | None = None
 
@@ -76,14 +76,27 @@ Chain = Sequence[Stage]
 
 
 def _merge_dimension(load: Load, dimension: Dimension) -> None:
-    """Close the open versions that the days' changes succeed, and insert the successors."""
-    run, table = load.run, dimension.table
+    """Work the days' changes into the history of their keys. Other keys aren't versioned again.
+
+    Changes normally succeed the open versions. If later days are stored, they may fall anywhere.
+    """
+    run, table, surrogate = load.run, dimension.table, dimension.surrogate
     changes = dimension.changes(load.sources, load.days)
-    current = run.read_open(table) if run.has(table) else None
-    if load.behind and current is not None:
-        changes, late = dimension.versioning.split_late(current, changes)
-        run.replace_days(dimension.late_table, dimension.late_rows(late), load.days)
-    run.replace_open(table, dimension.versions(changes, current))
+    last_key = run.last_key(table, surrogate) if surrogate else 0
+    if not run.has(table):
+        merged = dimension.versions(changes, last_key=last_key)
+        run.replace(table, merged)
+    elif load.later:
+        known = dimension.changes(load.sources, load.later)
+        untouched, merged = dimension.spliced(run.read(table), known, changes, last_key)
+        run.replace(table, untouched.unionByName(merged))
+    else:
+        key, current = dimension.versioning.key, run.read_open(table)
+        changed = changes.select(key).distinct()
+        merged = dimension.versions(changes, current.join(changed, key, "left_semi"), last_key)
+        run.replace_open(table, current.join(changed, key, "left_anti").unionByName(merged))
+    if surrogate:
+        run.note_keys(table, merged, surrogate, after=last_key)
 
 
 def dim_drivers(load: Load) -> None:
@@ -106,35 +119,34 @@ def fact_waybills(load: Load) -> None:
     sheets = checkpointed(parse_waybills(load.sources.raw(WAYBILL_FILES, load.days)))
     resolved = facts.resolve_drivers(sheets.where(ACCEPTED), load.run.read(tables.DIM_DRIVERS))
     load.replace_days(
-        {tables.FACT_WAYBILLS: resolved, tables.REJECTED_WAYBILLS: sheets.where(REJECTED)}
+        {tables.LICENSED_WAYBILLS: resolved, tables.REJECTED_WAYBILLS: sheets.where(REJECTED)}
     )
 
 
-def _last_id_before(load: Load, payments: DataFrame) -> int:
+def _last_id_before(load: Load, payments: DataFrame, last_given: int) -> int:
     """The transaction id that the load's ``payments`` continue from.
 
-    That is the greatest stored one. Days that are loaded again get their old ids back instead, as
-    long as no other day's payments are in the way.
+    That is the last one given. Days that are loaded again get their old ids back instead, as long
+    as no other day's payments are in the way.
     """
-    if not load.run.has(tables.FACT_PAYMENTS):
-        return 0
-    stored, replaced = load.run.read(tables.FACT_PAYMENTS), load.days.holds("load_date")
-    last_id, old_start = stored.selectExpr(
-        f"nvl(max(transaction_id) FILTER (WHERE NOT ({replaced})), 0)",
-        f"min(transaction_id - 1) FILTER (WHERE {replaced})",
+    if not any(day in load.days for day in load.run.days_of(tables.FACT_PAYMENTS)):
+        return last_given
+    replaced = load.run.read(tables.FACT_PAYMENTS, load.days)
+    start, end, count = replaced.selectExpr(
+        "min(transaction_id) - 1", "max(transaction_id)", "count(*)"
     ).first()
-    if old_start is None:
-        return last_id
-    wanted = f"transaction_id > {old_start} AND transaction_id <= {old_start + payments.count()}"
-    return old_start if stored.where(f"{wanted} AND NOT ({replaced})").isEmpty() else last_id
+    has_room = end - start == count and (end == last_given or payments.count() <= count)
+    return start if has_room else last_given
 
 
 def fact_payments(load: Load) -> None:
     """Store the payments that landed on the days, and quarantine the invalid lines."""
     lines = facts.number_payments(load.sources.raw(PAYMENT_FILES, load.days))
     valid = lines.where(ACCEPTED)
-    last_id = _last_id_before(load, valid)
+    last_given = load.run.last_key(tables.FACT_PAYMENTS, "transaction_id")
+    last_id = _last_id_before(load, valid, last_given)
     payments = valid.withColumn("transaction_id", valid.transaction_id + last_id)
+    load.run.note_keys(tables.FACT_PAYMENTS, payments, "transaction_id", after=last_given)
     load.replace_days(
         {tables.FACT_PAYMENTS: payments, tables.REJECTED_PAYMENTS: lines.where(REJECTED)}
     )
@@ -149,8 +161,8 @@ def fact_rides(load: Load) -> None:
     waybills = load.run.read(tables.FACT_WAYBILLS)
     if load.days.first:
         events, waybills = facts.within_reach(orders, events, waybills)
-    finished, shifts = facts.finished_rides(orders, events), facts.index_shifts(waybills)
-    rides = checkpointed(facts.match_shifts(finished, shifts).drop("shift", "late_shift"))
+    matched = facts.matched_rides(orders, events, facts.index_shifts(waybills))
+    rides = checkpointed(matched.drop("shift", "late_shift"))
     load.replace_days(
         {tables.FACT_RIDES: rides.where(ACCEPTED), tables.REJECTED_RIDES: rides.where(REJECTED)}
     )
@@ -189,9 +201,9 @@ def rep_clients_hist(load: Load) -> None:
 RIDE_CHAIN: Chain = (dim_drivers, fact_waybills, fact_rides)
 DIMENSIONS_AND_FACTS: Sequence[Chain] = (RIDE_CHAIN, (dim_cars,), (dim_clients,), (fact_payments,))
 DAILY_REPORTS: Sequence[Chain] = ((rep_drivers_payments,),)
-ALL_REPORTS: Sequence[Chain] = (
-    *DAILY_REPORTS,
+HISTORY_REPORTS: Sequence[Chain] = (
     (rep_drivers_violations,),
     (rep_drivers_overtime,),
     (rep_clients_hist,),
 )
+ALL_REPORTS: Sequence[Chain] = (*DAILY_REPORTS, *HISTORY_REPORTS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,22 +22,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.days import Days
+from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.columns import listed
-from fareloom.operators.joins import lookup
+from fareloom.operators.joins import lookup, narrowed
+from fareloom.operators.numbering import greatest_key
 from fareloom.storage import Folder
 
-# A table, or a partition of one, is rewritten as one folder once this many have been added to it.
-_MOST_FOLDERS = 16
+# So many small folders of one generation become one of the next. A row is thus rewritten only a
+# logarithmic number of times, and never again once it lies in a large folder.
+_FOLDERS_PER_MERGE = 8
+_SMALL_FOLDER_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Table:
     """A warehouse table.
 
-    ``day`` is the date column that it is partitioned by. A ``versioned`` table is partitioned into
-    open and closed versions instead. A table with a ``key`` takes upserts. ``order`` is how a
-    report is presented.
+    ``day`` is the date or time column by whose day it is partitioned. A ``versioned`` table is
+    partitioned into open and closed versions instead. A table with a ``key`` takes upserts.
+    ``order`` is how a report is presented.
     """
 
     name: str
@@ -66,6 +69,15 @@ def _partition_value(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(_partition_value(folder))
+
+
+def _generation(folder: str) -> int:
+    """The number of merges that the rows of ``run=<id>[-g<generation>]`` have been through."""
+    return int(folder.partition("/")[0].partition("-g")[2] or 0)
+
+
 def _is_open(folder: str) -> bool:
     return _partition_value(folder) == "true"
 
@@ -79,17 +91,37 @@ class Snapshot:
         self.number = number
         self.folders: dict[str, list[str]] = commit.get("folders", {})
         self.stream_batches: dict[str, int] = commit.get("stream_batches", {})
+        self.last_keys: dict[str, int] = commit.get("last_keys", {})
 
     def has(self, table: Table) -> bool:
         """Whether anything has been written to ``table``."""
         return bool(self.folders.get(table.name))
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, days: Days = ALL_DAYS, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The table's rows. A table that was never written is empty, with its schema.
 
+        Of a table partitioned by day, only the folders of ``days`` are listed and read. An upsert
+        may move a row to a later day, so of such a table read all days from some day on.
         ``matching`` holds distinct values of some key columns, and keeps only the rows with those.
         """
-        return self._rows(table, self.folders.get(table.name, []), matching)
+        folders = self.folders.get(table.name, [])
+        wanted = [folder for folder in folders if not table.day or _day_of(folder) in days]
+        return self._rows(table, wanted, matching)
+
+    def days_of(self, table: Table) -> set[date]:
+        """The days for which a table partitioned by day has folders."""
+        return set(map(_day_of, self.folders.get(table.name, [])))
+
+    def last_key(self, table: Table, column: str) -> int:
+        """The greatest value ever given to the table's generated key, or 0.
+
+        It is kept with the commit. Only a table that was stored without it has to be searched.
+        """
+        if table.name in self.last_keys or not self.has(table):
+            return self.last_keys.get(table.name, 0)
+        return greatest_key(self.read(table), column)
 
     def read_open(self, table: Table) -> DataFrame:
         """The open versions of a versioned table, without reading its closed history."""
@@ -106,16 +138,29 @@ class Snapshot:
         if not folders:
             nulls = (f"NULL AS {name}" for name in table.columns)
             return table.conform(self.spark.sql(f"SELECT {listed(nulls)}")).limit(0)
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(f"{table.schema}, _deleted BOOLEAN, run STRING")
-        rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+        rows = self._scan(table, folders)
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if table.key and len(folders) > 1:
-            age = f"row_number() OVER (PARTITION BY {listed(table.key)} ORDER BY run DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1 AND _deleted IS NOT TRUE")
+            keys = matching.columns
+            rows = lookup(narrowed(rows, matching, *keys), matching, keys, "left_semi")
+        if table.key:
+            is_one_write = len({folder.partition("/")[0] for folder in folders}) == 1
+            rows = (rows if is_one_write else _newest(table, rows)).where("_deleted IS NOT TRUE")
         return rows.selectExpr(*table.columns)
 
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The stored rows, delete markers included, and the run that each was first ``_written`` by."""
+        base = f"{self.root}/{table.name}"
+        schema = f"{table.schema}, _deleted BOOLEAN, _written STRING, run STRING"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{name}" for name in folders))
+        history = ["_deleted", "nvl(_written, run) AS _written"] if table.key else []
+        return rows.selectExpr(*table.columns, *history)
+
+
+def _newest(table: Table, rows: DataFrame) -> DataFrame:
+    age = f"row_number() OVER (PARTITION BY {listed(table.key)} ORDER BY _written DESC)"
+    return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
 
 class Run(Snapshot):
     """Changes on top of a snapshot. The run reads its own writes; others see them on commit.
@@ -138,11 +183,7 @@ class Run(Snapshot):
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days | set[date]) -> None:
         """Make ``rows`` the content of ``days``, even of those they don't mention."""
-        self._write(
-            table,
-            table.conform(rows),
-            replaces=lambda folder: date.fromisoformat(_partition_value(folder)) in days,
-        )
+        self._write(table, table.conform(rows), replaces=lambda folder: _day_of(folder) in days)
 
     def replace_open(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the open versions. Closed history isn't rewritten."""
@@ -162,20 +203,42 @@ class Run(Snapshot):
         """Remove all rows. The table stays readable, with its schema."""
         self.folders[table.name] = []
 
+    def note_keys(self, table: Table, rows: DataFrame, column: str, after: int) -> None:
+        """Remember the keys given to ``rows``, counting on from ``after``, so that none is reused."""
+        self.last_keys[table.name] = max(after, greatest_key(rows, column))
+
     def _add(self, table: Table, rows: DataFrame) -> None:
-        stored = self.folders.get(table.name, [])
-        counts = Counter(map(_partition_value, stored))
-        crowded = [folder for folder in stored if counts[_partition_value(folder)] >= _MOST_FOLDERS]
-        if crowded:
-            self._write(table, self._rows(table, crowded), replaces=lambda name: name in crowded)
         self._write(table, rows, replaces=lambda folder: False)
-
-    def _write(self, table: Table, rows: DataFrame, replaces: Callable[[str], bool]) -> None:
+        while crowded := self._crowded(table):
+            merged = self._scan(table, crowded)
+            merged = _newest(table, merged) if table.key else merged
+            generation = _generation(crowded[0]) + 1
+            self._write(table, merged.hint("rebalance"), crowded.__contains__, generation)
+
+    def _crowded(self, table: Table) -> list[str]:
+        """Folders of one generation that are due to be merged. A partition's first never is."""
+        partitions, due = defaultdict(list), defaultdict(list)
+        for folder in self.folders[table.name]:
+            partitions[_partition_value(folder)].append(folder)
+        for folders in partitions.values():
+            newest = folders[1:][-_FOLDERS_PER_MERGE:]
+            if len(newest) == _FOLDERS_PER_MERGE and len(set(map(_generation, newest))) == 1:
+                sizes = (self._files.size_of(f"{table.name}/{folder}") for folder in newest)
+                if max(sizes) < _SMALL_FOLDER_BYTES:
+                    due[_generation(newest[0])] += newest
+        return due[min(due, default=0)]
+
+    def _write(
+        self, table: Table, rows: DataFrame, replaces: Callable[[str], bool], generation: int = 0
+    ) -> None:
         stored = self.folders.get(table.name, [])
         # Names sort in the order of writing, and a retry never meets the files of a failed attempt.
         name = f"run={self.number + 1:010}-{next(self._writes):04}-{uuid.uuid4().hex[:12]}"
+        name += f"-g{generation}" if generation else ""
         if table.day:
-            writer = rows.hint("rebalance", table.day).write.partitionBy(table.day)
+            column = table.day if table.types[table.day] == "date" else "day"
+            dated = rows.withColumn(column, F.to_date(table.day))
+            writer = dated.hint("rebalance", column).write.partitionBy(column)
         elif table.versioned:
             writer = rows.selectExpr("*", "end_dt IS NULL AS is_open").write.partitionBy("is_open")
         else:
@@ -240,7 +303,8 @@ class Warehouse:
 
     @staticmethod
     def _commit_text(run: Run) -> str:
-        return json.dumps({"folders": run.folders, "stream_batches": run.stream_batches}, indent=1)
+        recorded = ("folders", "stream_batches", "last_keys")
+        return json.dumps({name: getattr(run, name) for name in recorded}, indent=1)
 
     def _newest_commit(self) -> tuple[int, dict]:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""

@@ -1,5 +1,7 @@
 """The tables of the warehouse."""
 
+from dataclasses import replace
+
 from fareloom.warehouse.store import Table
 
 DIM_DRIVERS = Table(
@@ -29,6 +31,10 @@ FACT_WAYBILLS = Table(
     load_date DATE""",
     day="load_date",
 )
+# The same table as it is stored: with the licence, by which a missed day resolves drivers again.
+LICENSED_WAYBILLS = replace(
+    FACT_WAYBILLS, schema=f"{FACT_WAYBILLS.schema}, driver_license_num STRING"
+)
 FACT_PAYMENTS = Table(
     "fact_payments",
     """transaction_id BIGINT, card_num STRING, transaction_amt DECIMAL(12, 2),
@@ -107,11 +113,32 @@ RECOVERED_RIDES = Table(
     recovered_on DATE""",
 )
 
-# Changes that came too late for their dimension. ``change`` is the whole row, as JSON.
-_LATE_SCHEMA = "natural_key STRING, start_dt TIMESTAMP_NTZ, change STRING, load_date DATE"
-LATE_DRIVER_CHANGES = Table("late_driver_changes", _LATE_SCHEMA, day="load_date")
-LATE_CAR_CHANGES = Table("late_car_changes", _LATE_SCHEMA, day="load_date")
-LATE_CLIENT_CHANGES = Table("late_client_changes", _LATE_SCHEMA, day="load_date")
+# Orders older than an inherited client history, which can't be rebuilt. ``change`` is the row as JSON.
+LATE_CLIENT_CHANGES = Table(
+    "late_client_changes",
+    "natural_key STRING, start_dt TIMESTAMP_NTZ, change STRING, load_date DATE",
+    day="load_date",
+)
+
+STAGED_WAYBILLS = Table(
+    "staged_waybills",
+    """file_name STRING, position BIGINT, waybill_num STRING, issue_dt TIMESTAMP_NTZ,
+    car_plate_num STRING, driver_name STRING, driver_license_num STRING,
+    work_start_dt TIMESTAMP_NTZ, work_end_dt TIMESTAMP_NTZ, load_date DATE""",
+    day="load_date",
+)
+STAGED_PAYMENTS = Table(
+    "staged_payments",
+    """file_name STRING, line_num BIGINT, transaction_dt TIMESTAMP_NTZ, card_num STRING,
+    transaction_amt DECIMAL(12, 2), load_date DATE""",
+    day="load_date",
+)
+FILE_RECEIPTS = Table(
+    "file_receipts",
+    """folder STRING, file_name STRING, modified_at TIMESTAMP_NTZ, byte_cnt BIGINT,
+    valid_cnt BIGINT, rejected_cnt BIGINT, load_date DATE""",
+    day="load_date",
+)
 
 _LEDGER_SCHEMA = "id_load BIGINT, date_load DATE"
 LEDGER = Table("work_load_check", _LEDGER_SCHEMA)
@@ -123,9 +150,10 @@ BOOKKEEPING = (
     REJECTED_PAYMENTS,
     REJECTED_RIDES,
     RECOVERED_RIDES,
-    LATE_DRIVER_CHANGES,
-    LATE_CAR_CHANGES,
     LATE_CLIENT_CHANGES,
+    STAGED_WAYBILLS,
+    STAGED_PAYMENTS,
+    FILE_RECEIPTS,
     LEDGER,
     PAYMENT_LEDGER,
 )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from fareloom.days import Days
 from fareloom.functions.columns import exprs, listed
 from fareloom.functions.money import money
+from fareloom.operators.joins import lookup
 from fareloom.warehouse import tables
-from fareloom.warehouse.store import Snapshot
+from fareloom.warehouse.store import Snapshot, Table
 
 _AMOUNTS = {
     tables.FACT_PAYMENTS: "transaction_amt",
@@ -59,3 +60,36 @@ def rows_added(snapshot: Snapshot, days: Sequence[date]) -> DataFrame:
     )
     counts = (f"count_if(table_name = '{table.name}') AS {table.name}" for table in _ADDED_ON)
     return reduce(DataFrame.union, added, calendar).groupBy("date_load").agg(*exprs(*counts))
+
+
+def rows_removed(before: Snapshot, after: Snapshot) -> DataFrame:
+    """For each published table, how many of its rows ``before`` have changed or gone ``after``."""
+    counts = (
+        by_licence(before, table)
+        .exceptAll(by_licence(after, table))
+        .selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_removed")
+        for table in tables.PUBLISHED
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def by_licence(snapshot: Snapshot, table: Table) -> DataFrame:
+    """The table with licences in the place of personnel numbers, which depend on the load order."""
+    rows = snapshot.read(table)
+    for number in {"personnel_num", "driver_pers_num"} & set(table.columns):
+        drivers = snapshot.read(tables.DIM_DRIVERS)
+        licences = drivers.selectExpr(f"personnel_num AS {number}", "driver_license_num AS licence")
+        rows = lookup(rows, licences, [number]).drop(number)
+    return rows
+
+
+def first_keys(snapshot: Snapshot, days: Days) -> DataFrame:
+    """For each table with a generated key, the least one among the rows that ``days`` added."""
+    keys = {tables.DIM_DRIVERS: "personnel_num", tables.FACT_PAYMENTS: "transaction_id"}
+    firsts = (
+        snapshot.read(table)
+        .where(days.holds(_ADDED_ON[table]))
+        .selectExpr(f"'{table.name}' AS table_name", f"min({key}) AS first_new_id")
+        for table, key in keys.items()
+    )
+    return reduce(DataFrame.union, firsts)

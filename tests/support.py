@@ -26,12 +26,14 @@ SOURCE_TABLES = (
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def at(text: str) -> datetime:
-    """A time in 2024, such as ``03-05 09:30``. A bare time of day is on 4 March."""
-    return datetime.fromisoformat(f"2024-{text}" if "-" in text else f"2024-03-04 {text}")
+    """A time such as ``03-05 09:30``, in 2024 unless it has a year. A bare time is on 4 March."""
+    return datetime.fromisoformat(("2024-03-04 ", "2024-", "")[text.count("-")] + text)
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:

@@ -1,26 +1,75 @@
 import os
 from datetime import UTC, date
 
+import pytest
+
+from fareloom.cli import main
 from fareloom.days import Days
-from fareloom.sources.landing import land_files, read_drop
+from fareloom.sources.landing import land_files, read_drop, stream_drop, write_drop
+from fareloom.sources.tables import DROPS
+from fareloom.streaming.files import PAYMENT_LINES, ingest_payments
+from fareloom.streaming.sink import WarehouseSink
+from fareloom.warehouse.tables import (
+    FILE_RECEIPTS,
+    REJECTED_PAYMENTS,
+    REJECTED_WAYBILLS,
+    STAGED_PAYMENTS,
+)
 from tests.support import at, bag, frame
 
+MONDAY = date(2024, 3, 4)
 SCHEMA = "file_name STRING, modified_at TIMESTAMP_NTZ, body STRING"
 NAMES = ["plain.xml", "_hidden", ".dot", "a b+c%41", "x:y[*]", "../up", "файл.gz", "empty"]
 FILES = [(name, at("10:00:00.25"), "" if name == "empty" else f"é\r\n{name}") for name in NAMES]
 
 
-def test_files_survive_the_trip_through_a_store_that_only_spark_knows(spark, tmp_path):
+@pytest.fixture
+def remote(spark, tmp_path):
+    """A folder on a store that only Spark knows."""
+    table = f"drops{abs(hash(tmp_path))}"
     mounts = spark._jsc.hadoopConfiguration()
-    mounts.set("fs.viewfs.mounttable.drops.link./shared", tmp_path.as_uri())
-    assert bag(land_files(frame(spark, SCHEMA, FILES), "viewfs://drops/shared/in")) == bag(FILES)
+    mounts.set(f"fs.viewfs.mounttable.{table}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{table}/shared/in"
+
+
+def test_files_survive_the_trip_through_a_store_that_only_spark_knows(spark, remote):
+    assert bag(land_files(frame(spark, SCHEMA, FILES), remote)) == bag(FILES)
+
+
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_every_store_keeps_landing_days(spark, tmp_path, remote, warehouse, is_remote):
+    folder, line = remote if is_remote else str(tmp_path / "in"), f"{at('01:00')}\t1\t5"
+    files = [("eve", at("03-03 23:59:59"), line), ("midnight", at("00:00"), line)]
+    files += [("empty", at("00:00"), ""), ("next", at("03-05 00:00"), "")]
+    write_drop(frame(spark, SCHEMA, files), folder)
+
+    taken = read_drop(spark, folder, Days.only(MONDAY))
+    assert bag(taken) == bag(files[1:3])
+    assert all(str(MONDAY) in name for name in taken.inputFiles())
+    assert read_drop(spark, folder, Days.only(date(2024, 3, 9))).isEmpty()
+
+    ingest_payments(WarehouseSink(warehouse), stream_drop(spark, folder)).awaitTermination()
+    ingested = warehouse.read(PAYMENT_LINES).select("file_name", "load_date")
+    assert bag(ingested) == bag([("eve", date(2024, 3, 3)), ("midnight", MONDAY)])
+
+
+def test_staging_a_day_again_replaces_only_that_day_even_with_nothing(spark, tmp_path, warehouse):
+    files = [(time, at(time), f"{at('01:00')}\t1\t5\nbad") for time in ("09:00", "03-05 09:00")]
+    for landing, landed in (("full", files), ("emptied", [])):
+        for drop in DROPS.values():
+            write_drop(frame(spark, SCHEMA, landed), str(tmp_path / landing / drop))
+    for landing, days_back in (("full", "1"), ("full", "2"), ("emptied", "1")):
+        places = ["--landing", str(tmp_path / landing), "--warehouse", warehouse.root]
+        main(["stage-files", *places, "--run-date", "2024-03-06", "--days-back", days_back], spark)
+    for table in (STAGED_PAYMENTS, REJECTED_PAYMENTS, REJECTED_WAYBILLS, FILE_RECEIPTS):
+        assert set(bag(warehouse.read(table).select("file_name", "load_date"))) == {("09:00", MONDAY)}
 
 
 def test_files_survive_the_trip_through_a_landing_folder(spark, tmp_path):
     landed = land_files(frame(spark, SCHEMA, FILES), str(tmp_path / "the drop"))
     assert bag(landed) == bag(FILES)
     assert os.listdir(tmp_path) == ["the drop"]
-    assert (tmp_path / "the drop" / "plain.xml").read_bytes() == "é\r\nplain.xml".encode()
+    assert (tmp_path / "the drop/2024-03-04/plain.xml").read_bytes() == "é\r\nplain.xml".encode()
 
 
 def test_a_day_takes_the_files_from_its_midnight_up_to_the_next(spark, tmp_path, configure):
@@ -33,5 +82,5 @@ def test_a_day_takes_the_files_from_its_midnight_up_to_the_next(spark, tmp_path,
         for path, body in ((tmp_path / name, "x"), (tmp_path / f"empty_{name}", "")):
             path.write_text(body)
             os.utime(path, (seconds, seconds))
-    files = read_drop(spark, str(tmp_path), Days.only(date(2024, 3, 4))).collect()
+    files = read_drop(spark, str(tmp_path), Days.only(MONDAY)).collect()
     assert {row.file_name for row in files} == {"midnight", "late", "empty_midnight", "empty_late"}

@@ -8,15 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.days import Days
-from fareloom.operators.joins import lookup
+from fareloom.operators.joins import lookup, narrowed
 from fareloom.operators.layout import repeated
 from fareloom.operators.periods import merge_overlaps
 from fareloom.operators.running import running, time_slices, total
 from fareloom.operators.versions import Versioning
 from fareloom.scratch import scratch_folder, shared_folder
+from fareloom.sources.reader import FolderSources
+from fareloom.sources.tables import EVENTS, ORDERS
 from fareloom.warehouse import reports
 from fareloom.warehouse.derived import Fleet
 from fareloom.warehouse.dimensions import CLIENT_DIMENSION
+from fareloom.warehouse.facts import within_reach
+from tests.support import bag, sample_folder
 
 ROW_CNT = 60_000
 
@@ -25,19 +29,28 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan()
 
 
-def shuffle_sizes(rows):
-    """Run ``rows``, and return the bytes per partition of each of its shuffles."""
+def shuffles(rows):
+    """Run ``rows``, and return each of its shuffles once, however often it is read."""
 
     def stages(node):
         kind = node.getClass().getSimpleName()
-        if kind == "ShuffleQueryStageExec":
-            yield list(node.mapStats().get().bytesByPartitionId())
+        if kind == "ShuffleQueryStageExec" and node.mapStats().isDefined():
+            yield node.mapStats().get().shuffleId(), node
         if kind.endswith("QueryStageExec"):
             yield from stages(node.plan())
         for place in range(node.children().size()):
             yield from stages(node.children().apply(place))
 
-    return list(stages(plan_of(rows).finalPhysicalPlan()))
+    return list(dict(stages(plan_of(rows).finalPhysicalPlan())).values())
+
+
+def shuffle_sizes(rows):
+    """The bytes per partition of each shuffle."""
+    return [list(stage.mapStats().get().bytesByPartitionId()) for stage in shuffles(rows)]
+
+
+def carrying(stages, column):
+    return [stage for stage in stages if column in list(stage.schema().fieldNames())]
 
 
 @pytest.fixture
@@ -68,9 +81,36 @@ def test_a_key_with_half_the_rows_is_spread_over_the_tasks(skewed, configure, op
     configure("spark.sql.shuffle.partitions", "32")
     (unsliced,) = shuffle_sizes(skewed.repartition("k"))
     assert max(unsliced) > 0.3 * sum(unsliced)
-    shuffles = shuffle_sizes(OPERATORS[operator](skewed))
-    assert len(shuffles) >= 2
-    assert all(max(sizes) < 0.15 * sum(sizes) for sizes in shuffles)
+    all_sizes = shuffle_sizes(OPERATORS[operator](skewed))
+    assert len(all_sizes) >= 2
+    assert all(max(sizes) < 0.15 * sum(sizes) for sizes in all_sizes)
+
+
+def test_running_totals_shuffle_whole_rows_once(skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stages = shuffles(OPERATORS["by time"](skewed))
+    assert (len(stages), len(carrying(stages, "v")), len(carrying(stages, "start_dt"))) == (3, 1, 1)
+
+
+def test_ride_facts_scan_events_once_and_shuffle_the_orders_text_once(odd_sources, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rides = Fleet(odd_sources).fact_rides
+    plan = plan_of(rides).toString()
+    assert plan.count("FileScan parquet [ride#") == 1
+    plate_joins = re.findall(r"Join \[(.*?car_plate_num.*?)\]", plan)
+    assert plate_joins and all(re.search("_cell|_era", keys) for keys in plate_joins)
+    assert len(carrying(shuffles(rides), "point_from_txt")) == 1
+
+
+def test_a_day_aggregates_only_its_own_events_however_ride_ids_are_scattered(spark):
+    sources, day = FolderSources(spark, sample_folder("sf0.01")), Days.only(date(2024, 1, 15))
+    orders = sources.read(ORDERS, day).withColumn("ride_id", F.xxhash64("ride_id"))
+    events = sources.read(EVENTS).withColumn("ride", F.xxhash64("ride"))
+    waybills = Fleet(sources).fact_waybills
+    own_events, near_waybills = within_reach(orders, events, waybills)
+    ride_ids = {row.ride_id for row in orders.collect()}
+    assert bag(own_events) == bag(row for row in events.collect() if row.ride in ride_ids)
+    assert 0 < near_waybills.count() < waybills.count() / 5
 
 
 def test_a_lookup_between_aggregates_has_its_hot_key_split(skewed, configure):
@@ -88,6 +128,11 @@ def test_a_lookup_between_aggregates_has_its_hot_key_split(skewed, configure):
     assert is_split(lookup(skewed, firsts, ["k"]))
 
 
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    passed = narrowed(spark.range(100_000), spark.range(0, 100_000, 100), "id").collect()
+    assert {row.id for row in passed} >= set(range(0, 100_000, 100)) and len(passed) < 1100
+
+
 def test_the_copies_of_one_row_are_made_by_several_tasks(spark, many_partitions):
     copies = repeated(spark.range(1).selectExpr("id + 95000 AS n"), "n")
     figures = copies.selectExpr("*", "spark_partition_id() AS task").selectExpr(
@@ -110,7 +155,7 @@ def test_the_payout_plan_stays_in_the_jvm_with_equi_joins_only(odd_sources):
 
 
 def test_a_waybill_file_is_parsed_once(odd_sources):
-    assert plan_of(Fleet(odd_sources).waybills).toString().count("from_xml(") == 1
+    assert plan_of(Fleet(odd_sources).waybills).toString().count("from_strict_xml(") == 1
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

@@ -80,7 +80,7 @@ def test_upserts_update_delete_and_are_compacted_in_time(spark, warehouse, write
     assert bag(snapshot.read(KEYED, matching=frame(spark, "k INT", [(4,), (1,)]))) == bag(
         [(4, "v19")]
     )
-    assert (snapshot.number, len(snapshot.folders["keyed"])) == (20, 5)
+    assert (snapshot.number, len(snapshot.folders["keyed"])) == (20, 6)
 
 
 def test_only_a_day_with_many_appends_is_compacted(warehouse, write):
@@ -90,7 +90,28 @@ def test_only_a_day_with_many_appends_is_compacted(warehouse, write):
         write("append", DAILY, [(step, TUESDAY)])
     stored = warehouse.read(DAILY)
     assert sorted(row.k for row in stored.collect()) == list(range(-1, 17))
-    assert len(stored.inputFiles()) == 3 and set(monday_files) < set(stored.inputFiles())
+    # Monday's file, Tuesday's first, and two merges of eight.
+    assert len(stored.inputFiles()) == 4 and set(monday_files) < set(stored.inputFiles())
+
+
+def test_many_appends_never_rewrite_the_whole_table(spark, warehouse, write):
+    write("append", PLAIN, [(0, "v")])
+    first_files = set(warehouse.read(PLAIN).inputFiles())
+    for step in range(1, 50):
+        write("append", PLAIN, [(step, "v")])
+    stored = warehouse.read(PLAIN)
+    assert sorted(row.k for row in stored.collect()) == list(range(50))
+    assert first_files < set(stored.inputFiles()) and len(warehouse.snapshot().folders["plain"]) < 10
+    assert spark.read.parquet(f"{warehouse.root}/plain").count() < 2 * 50
+
+
+def test_a_row_that_moves_to_a_later_day_outranks_its_merged_past(warehouse, write):
+    moving = Table("moving", "k INT, seen TIMESTAMP_NTZ", day="seen", key=("k",))
+    for key, seen in [(0, "01:00"), (1, "02:00"), (1, "03-05 01:00"), *[(0, "03:00")] * 8]:
+        write("upsert", moving, [(key, at(seen))])
+    assert bag(warehouse.read(moving)) == bag([(0, at("03:00")), (1, at("03-05 01:00"))])
+    recent = warehouse.snapshot().read(moving, Days(first=TUESDAY))
+    assert recent.count() == len(recent.inputFiles()) == 1
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse, write):
