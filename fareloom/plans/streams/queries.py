@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.plans.context import scratch_warehouse
 from fareloom.sources.reader import FolderSources
-from fareloom.streaming import files, orders, payouts, rides, sessions
+from fareloom.streaming import files, orders, payouts, rides, sessions, takings
 from fareloom.streaming.jobs import STREAM_JOBS
 from fareloom.streaming.replay import replay
 from fareloom.warehouse.store import Snapshot
@@ -66,3 +66,8 @@ def stream_driver_payouts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_car_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each car's working sessions, inferred from the stream of its events."""
     return _replayed(spark, folder, "car_sessions").read(sessions.CAR_SESSIONS)
+
+
+def stream_hourly_takings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's card takings, closed by a daily watermark, with late payments booked apart."""
+    return takings.hourly_takings(_replayed(spark, folder, "hourly_takings"), input_ended=True)

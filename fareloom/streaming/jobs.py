@@ -7,18 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import EVENTS, ORDERS, PAYMENT_FILES, WAYBILL_FILES, SourceTable
-from fareloom.streaming import files, orders, payouts, rides, sessions
+from fareloom.streaming import files, orders, payouts, rides, sessions, takings
 from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse.derived import Fleet
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``function`` takes a sink, a stream per ``streamed`` table, then the ``static`` inputs."""
+    """``function`` takes a sink, a stream per ``streamed`` table, then the ``static`` inputs.
+
+    A job that is ``ordered`` needs its rows to arrive in the order of their time.
+    """
 
     function: Callable[..., StreamingQuery]
     streamed: tuple[SourceTable, ...]
     static: Callable[[Fleet], tuple] = lambda fleet: ()
+    ordered: bool = False
 
     def start(self, sink: WarehouseSink, inbox: FolderSources, fleet: Fleet) -> StreamingQuery:
         return self.function(sink, *map(inbox.stream, self.streamed), *self.static(fleet))
@@ -37,4 +41,5 @@ STREAM_JOBS = {
         payouts.track_payouts, (EVENTS,), lambda fleet: (fleet.orders, fleet.shifts)
     ),
     "car_sessions": StreamJob(sessions.track_sessions, (EVENTS,)),
+    "hourly_takings": StreamJob(takings.close_hours, (PAYMENT_FILES,), ordered=True),
 }

@@ -1,5 +1,6 @@
 """What the stream of orders keeps up to date: client versions and demand."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,21 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.concurrency import together
+from fareloom.days import Days
 from fareloom.functions.columns import exprs
 from fareloom.functions.money import money_sum
 from fareloom.functions.text import trim_text
+from fareloom.scratch import checkpointed
 from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse.dimensions import CLIENT_DIMENSION
 from fareloom.warehouse.store import Run, Table
 from fareloom.warehouse.tables import DIM_CLIENTS
 
 # A version is known by the order that opened it.
-LIVE_CLIENTS = Table("live_dim_clients", f"{DIM_CLIENTS.schema}, ride_id BIGINT", key=("ride_id",))
+LIVE_CLIENTS = Table(
+    "live_dim_clients", f"{DIM_CLIENTS.schema}, ride_id BIGINT", key=("phone_num", "ride_id")
+)
 # Even an order that changed nothing is kept: a late one before it can make it open a version.
 CARD_USES = Table(
     "live_card_uses",
     """phone_num STRING, start_dt TIMESTAMP_NTZ, card_num STRING, deleted_flag STRING,
     ride_id BIGINT""",
+    day="start_dt",
 )
 DEMAND_WINDOWS = Table(
     "live_demand_windows",
@@ -33,13 +39,16 @@ DEMAND_WINDOWS = Table(
 def version_clients(sink: WarehouseSink, orders: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_CLIENTS`` equal to the client dimension over all orders that have arrived.
 
-    A batch writes only the versions that it affects, and deletes those that it makes needless.
+    A batch works on its own phones' versions, and on the orders since its earliest. It writes only
+    the versions that it affects, and deletes those that it makes needless.
     """
 
     def merge(run: Run, uses: DataFrame) -> None:
-        stored, known = run.read(LIVE_CLIENTS), run.read(CARD_USES)
+        first_day = uses.selectExpr("to_date(min(start_dt))").first()[0]
+        known = run.read(CARD_USES, Days(first=first_day or date.max))
+        stored = checkpointed(run.read(LIVE_CLIENTS, matching=uses.select("phone_num").distinct()))
         _, outdated, rebuilt = CLIENT_DIMENSION.versioning.splice(stored, known, uses)
-        changes = rebuilt.join(outdated.select("ride_id"), "ride_id", "full")
+        changes = rebuilt.join(outdated.select(*LIVE_CLIENTS.key), list(LIVE_CLIENTS.key), "full")
         together(
             run.spark,
             partial(run.upsert, LIVE_CLIENTS, changes, keep="start_dt IS NOT NULL"),

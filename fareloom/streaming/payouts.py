@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.concurrency import together
+from fareloom.days import days_in
 from fareloom.functions.columns import exprs
 from fareloom.functions.money import STANDARD_TERMS, PayTerms, money
 from fareloom.functions.text import trim_text
-from fareloom.operators.joins import lookup
+from fareloom.operators.joins import lookup, near_keys
 from fareloom.operators.period_index import PeriodIndex
 from fareloom.scratch import checkpointed
 from fareloom.sources.tables import EVENTS
@@ -19,12 +20,18 @@ from fareloom.warehouse.facts import match_shifts
 from fareloom.warehouse.reports import PAYABLE, PAYOUT_DATE
 from fareloom.warehouse.store import Run, Table
 
-PAYOUT_EVENTS = Table("live_payout_events", EVENTS.schema)
+# Events are kept under their order's day and with its fare, so that a batch knows where to look.
+PAYOUT_EVENTS = Table(
+    "live_payout_events",
+    f"{EVENTS.schema}, net_fare DECIMAL(28, 10), load_date DATE",
+    day="load_date",
+)
 # ``exact_amt`` is what the batches add to, so that ``amount`` is only ever rounded once.
 LIVE_PAYOUTS = Table(
     "live_payouts",
     """personnel_num BIGINT, report_dt DATE, ride_cnt BIGINT, amount DECIMAL(18, 2),
     priced_cnt BIGINT, exact_amt DECIMAL(28, 10)""",
+    day="report_dt",
     key=("personnel_num", "report_dt"),
 )
 
@@ -46,13 +53,16 @@ def track_payouts(
     shifts = shifts.checkpointed()
 
     def upsert(run: Run, batch: DataFrame) -> None:
+        batch = checkpointed(_with_fares(batch, orders, terms))
         known = batch.selectExpr("*", "false AS is_old")
         if run.has(PAYOUT_EVENTS):
-            earlier = run.read(PAYOUT_EVENTS, matching=batch.select("ride").distinct())
+            rides = batch.select("ride").distinct()
+            earlier = run.read(PAYOUT_EVENTS, days_in(batch, "load_date"), matching=rides)
             known = checkpointed(earlier.selectExpr("*", "true AS is_old").unionByName(known))
-        changes = checkpointed(_earning_changes(known, orders, shifts, terms))
+        changes = checkpointed(_earning_changes(known, shifts))
+        touched = changes.select(*LIVE_PAYOUTS.key)
         totals = (
-            run.read(LIVE_PAYOUTS, matching=changes.select(*LIVE_PAYOUTS.key))
+            run.read(LIVE_PAYOUTS, days_in(changes, "report_dt"), matching=touched)
             .drop("amount")
             .unionByName(changes)
             .groupBy(*LIVE_PAYOUTS.key)
@@ -68,22 +78,22 @@ def track_payouts(
     return sink.start("payouts", only_events(trim_text(events), "READY", "END", "CANCEL"), upsert)
 
 
-def _earning_changes(
-    events: DataFrame, orders: DataFrame, shifts: PeriodIndex, terms: PayTerms
-) -> DataFrame:
+def _with_fares(events: DataFrame, orders: DataFrame, terms: PayTerms) -> DataFrame:
+    """The events that have an order, as rows of ``PAYOUT_EVENTS``."""
+    fares = orders.where("dt IS NOT NULL").selectExpr(
+        "ride_id AS ride",
+        "to_date(dt) AS load_date",
+        f"{terms.net_fare('price', 'distance')} AS net_fare",
+    )
+    return PAYOUT_EVENTS.conform(lookup(events, near_keys(fares, events, "ride"), ["ride"], "inner"))
+
+
+def _earning_changes(events: DataFrame, shifts: PeriodIndex) -> DataFrame:
     """Per driver and report date: what all ``events`` earn, less what the old ones did alone."""
     arrivals = (
         events.where("event = 'READY'")
         .groupBy("ride")
         .agg(*exprs("min(dt) AS arrival", "min(IF(is_old, dt, NULL)) AS old_arrival"))
-        .join(
-            orders.selectExpr(
-                "ride_id AS ride",
-                "to_date(dt) AS load_date",
-                f"{terms.net_fare('price', 'distance')} AS net_fare",
-            ),
-            "ride",
-        )
     )
     bookings = (
         lookup(events.where(IS_CLOSING), arrivals, ["ride"], "inner")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareloom.functions.columns import exprs, nulls_last
 from fareloom.functions.text import trim_text
 from fareloom.functions.times import seconds_between
+from fareloom.operators.joins import near_keys
 from fareloom.scratch import checkpointed
 from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse.events import (
@@ -130,7 +131,7 @@ def watch_deadlines(
 
     def upsert(run: Run, batch: DataFrame) -> None:
         batch = checkpointed(batch)
-        run.upsert(OVERDUE_ALERTS, batch.where("deadline_dt IS NOT NULL"), keep="NOT closed")
+        _update_alerts(run, OVERDUE_ALERTS, batch.where("deadline_dt IS NOT NULL"), "NOT closed")
         seen = run.read(OVERDUE_CLOCK).union(batch.select("seen_dt"))
         run.replace(OVERDUE_CLOCK, seen.selectExpr("max(seen_dt) AS seen_dt"))
 
@@ -163,8 +164,16 @@ def watch_speeds(sink: WarehouseSink, events: DataFrame, orders: DataFrame) -> S
 
     def upsert(run: Run, batch: DataFrame) -> None:
         # A join may skip or repeat one of its sides, but the state needs the batch exactly once.
-        rides = orders.select("ride_id", "distance").join(checkpointed(batch), "ride_id")
-        judged = rides.selectExpr("*", f"{speed} AS speed")
-        run.upsert(SPEEDING_ALERTS, judged, keep="speed IS NOT NULL")
+        batch = checkpointed(batch)
+        distances = near_keys(orders.select("ride_id", "distance"), batch, "ride_id")
+        judged = batch.join(distances, "ride_id").selectExpr("*", f"{speed} AS speed")
+        _update_alerts(run, SPEEDING_ALERTS, judged, "speed IS NOT NULL")
 
     return sink.start("speeding_alerts", timed, upsert, "update")
+
+
+def _update_alerts(run: Run, table: Table, rides: DataFrame, alarming: str) -> None:
+    """Raise the alerts of the ``alarming`` rides, and withdraw those that any other one has."""
+    raised = run.read(table, matching=rides.select("ride_id")).selectExpr("ride_id", "true AS raised")
+    changes = rides.join(raised, "ride_id", "left").where(f"raised OR {alarming}")
+    run.upsert(table, changes, keep=alarming)

@@ -1,12 +1,16 @@
 """Each car's actual working sessions, inferred from its events and not from waybills."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fareloom.days import Days
 from fareloom.functions.columns import exprs
 from fareloom.functions.text import trim_text
 from fareloom.functions.times import HOUR_S, time_bucket
 from fareloom.operators.running import BEFORE_ROW, THROUGH_ROW
+from fareloom.scratch import checkpointed
 from fareloom.streaming.sink import WarehouseSink
 from fareloom.warehouse.store import Run, Table
 
@@ -14,6 +18,7 @@ CAR_SESSIONS = Table(
     "live_car_sessions",
     """car_plate_num STRING, first_dt TIMESTAMP_NTZ, last_dt TIMESTAMP_NTZ, event_cnt BIGINT,
     end_cnt BIGINT""",
+    day="last_dt",
     key=("car_plate_num", "first_dt"),
 )
 
@@ -24,7 +29,7 @@ def track_sessions(sink: WarehouseSink, events: DataFrame, gap_s: int = HOUR_S)
     Spark's session windows would have to drop late events or repeat all sessions in every batch,
     so sessions are merged in the table instead. A batch is first reduced to one piece per plate and
     stretch of ``gap_s``, within which no gap can fall. That leaves even the busiest plate with a
-    number of rows bounded by the calendar.
+    number of rows bounded by the calendar. Sessions that ended on earlier days aren't read.
     """
 
     def upsert(run: Run, batch: DataFrame) -> None:
@@ -36,9 +41,11 @@ def track_sessions(sink: WarehouseSink, events: DataFrame, gap_s: int = HOUR_S)
                 "count_if(event = 'END') AS end_cnt",
             )
         )
-        stored = run.read(CAR_SESSIONS, matching=batch.select("car_plate_num").distinct())
-        changes = _merge(stored, CAR_SESSIONS.conform(pieces), gap_s)
-        run.upsert(CAR_SESSIONS, changes, keep="leads")
+        pieces = checkpointed(CAR_SESSIONS.conform(pieces))
+        reach = pieces.selectExpr(f"to_date(min(first_dt) - INTERVAL {gap_s} SECONDS)").first()[0]
+        plates = pieces.select("car_plate_num").distinct()
+        stored = run.read(CAR_SESSIONS, Days(first=reach or date.max), matching=plates)
+        run.upsert(CAR_SESSIONS, _merge(stored, pieces, gap_s), keep="leads")
 
     usable = trim_text(events).where("dt IS NOT NULL AND car_plate_num != ''").drop("ride")
     return sink.start("car_sessions", usable, upsert)

@@ -2,13 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from fareloom.cli import main
 from fareloom.sources.reader import FolderSources
 from fareloom.sources.tables import EVENTS, ORDERS, PAYMENT_FILES
-from fareloom.streaming import files, orders, payouts, rides, sessions
+from fareloom.streaming import files, orders, payouts, rides, sessions, takings
 from fareloom.streaming.jobs import STREAM_JOBS
 from fareloom.streaming.replay import replay
 from fareloom.streaming.sink import WarehouseSink
@@ -115,6 +116,56 @@ def test_a_late_event_joins_two_sessions(warehouse, sink, arrive):
     )
 
 
+def spoil(warehouse, table, day):
+    """Overwrite a day's stored files on purpose, so that reading any of them would fail."""
+    stored = list(Path(warehouse.root, table.name).glob(f"*/*={day}/*.parquet"))
+    assert stored
+    for file in stored:
+        file.write_bytes(b"spoilt")
+
+
+def test_batches_leave_the_state_of_earlier_days_unread(spark, warehouse, sink, arrive):
+    waybill = ("W1", 1, "P1", at("00:00"), at("03-31 00:00"), None, date(2024, 3, 1))
+    shifts = index_shifts(frame(spark, FACT_WAYBILLS.schema, [waybill]))
+    placed = frame(spark, ORDERS.schema, [order(day, f"03-{day} 09:00") for day in (10, 20)])
+    for day in (10, 20):
+        logged = [(day, event, "P1", at(f"03-{day} 09:30")) for event in ("READY", "END")]
+        events, ordered = arrive(EVENTS, *logged), arrive(ORDERS, order(day, f"03-{day} 09:00"))
+        payouts.track_payouts(sink, events, placed, shifts).awaitTermination()
+        sessions.track_sessions(sink, events).awaitTermination()
+        orders.version_clients(sink, ordered).awaitTermination()
+        for table in (payouts.PAYOUT_EVENTS, sessions.CAR_SESSIONS, orders.CARD_USES):
+            spoil(warehouse, table, date(2024, 3, day))
+        spoil(warehouse, payouts.LIVE_PAYOUTS, date(2024, 3, day + 1))
+
+
+def test_rides_that_never_had_an_alert_write_nothing(spark, warehouse, sink, arrive):
+    placed = frame(spark, ORDERS.schema, [order(ride_id, "09:00") for ride_id in range(40)])
+    for ride_ids in (range(20), range(20, 40)):
+        begins = [(n, "BEGIN", "P1", at("09:50" if n % 20 == 0 else "09:00")) for n in ride_ids]
+        ends = [(n, "END", "P1", at("10:00")) for n in ride_ids]
+        rides.watch_speeds(sink, arrive(EVENTS, *begins, *ends), placed).awaitTermination()
+    written = spark.read.parquet(f"{warehouse.root}/{rides.SPEEDING_ALERTS.name}")
+    assert bag(written.select("ride_id")) == bag([(0,), (20,)])
+
+
+def test_an_hour_closes_only_when_its_day_is_over_and_then_never_changes(warehouse, sink, arrive):
+    monday = date(2024, 3, 4)
+    deliveries = [
+        ("13:00", ["09:10", "12:00"], (None, 1, 0)),
+        ("23:00", ["09:20"], (None, 2, 0)),
+        ("03-05 01:00", ["09:30"], (monday, 2, 1)),
+        ("22:00", ["09:40"], (monday, 2, 2)),
+    ]
+    for landed, times, expected in deliveries:
+        file = dropped_file(landed, at(landed), "\n".join(f"{at(time)}\t1\t5" for time in times))
+        takings.close_hours(sink, arrive(PAYMENT_FILES, file)).awaitTermination()
+        hour = takings.hourly_takings(warehouse.snapshot()).where("hour(hour_start) = 9").first()
+        assert (hour.closed_on, hour.on_time_cnt, hour.late_cnt) == expected
+    late = warehouse.read(takings.LATE_PAYMENTS).select("transaction_dt")
+    assert bag(late) == bag([(at("09:30"),), (at("09:40"),)])
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [("client_versions", orders.LIVE_CLIENTS), ("car_sessions", sessions.CAR_SESSIONS)],
