@@ -13,7 +13,8 @@ WITH texts AS (
     FROM worded
 ), stretches AS (
     SELECT *, list(word) OVER (
-        PARTITION BY is_item, id ORDER BY position ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        PARTITION BY is_item, id ORDER BY position ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
     FROM words
 ), windows AS (
     SELECT DISTINCT id AS item_id, ahead AS content, len(ahead) AS width

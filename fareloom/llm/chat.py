@@ -38,10 +38,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
         count=total("1"),
     )
     state, role = F.col("state"), F.col("role")
-    allowed = reduce(
-        operator.or_,
-        (state.eqNullSafe(F.lit(at)) & role.isin(*roles) for at, roles in template.transitions.items()),
-    )
+    moves = template.transitions.items()
+    allowed = reduce(operator.or_, (state.eqNullSafe(at) & role.isin(*to) for at, to in moves))
     fault = F.when(~role.isin(*template.marks), "unknown_role").when(~allowed, "out_of_order")
     return turns.select(
         "conv_id",
@@ -57,12 +55,11 @@ def _emission(template: ChatTemplate, state: Column, role: Column, text: Column)
     lead = F.when(state.isNull(), template.beginning).otherwise(template.separator)
 
     def segments(marks: Marks, opening: Column) -> Column:
-        pieces = (
-            (F.concat(lead, opening), False),
-            (escaped(text, template), marks.loss),
-            (F.lit(marks.closing), marks.loss_on_closing),
+        return F.array(
+            _segment(F.concat(lead, opening), False),
+            _segment(escaped(text, template), marks.loss),
+            _segment(F.lit(marks.closing), marks.loss_on_closing),
         )
-        return F.array(*(F.struct(piece.alias("text"), F.lit(loss).alias("loss")) for piece, loss in pieces))
 
     before_role, _, after_role = template.other.opening.partition("{role}")
     named = F.concat(F.lit(before_role), escaped(role, template), F.lit(after_role))
@@ -73,6 +70,10 @@ def _emission(template: ChatTemplate, state: Column, role: Column, text: Column)
     return F.coalesce(*known, segments(template.other, named))
 
 
+def _segment(text: Column, loss: bool) -> Column:
+    return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
+
+
 def validate(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each conversation of ``format_turns``: ``n_turns``, and its first ``fault``, if any.
 
@@ -91,9 +92,8 @@ def render(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     ``loss_spans`` are the learned stretches of the text, in code points from ``start`` to ``stop``.
     """
     in_order = "flatten(sort_array(collect_list((turn_no, segments))).segments)"
-    stops = """aggregate(
-        segments, array(0), (ends, segment) -> array_append(ends, element_at(ends, -1) + length(segment.text))
-    )"""
+    next_end = "element_at(ends, -1) + length(segment.text)"
+    stops = f"aggregate(segments, array(0), (ends, segment) -> array_append(ends, {next_end}))"
     span = "IF(segment.loss AND segment.text != '', (ends[n] AS start, ends[n + 1] AS stop), NULL)"
     return (
         turns.groupBy(*exprs("conv_id", f"turn_no DIV {turns_per_part} AS part"))
@@ -128,8 +128,8 @@ def read_back(rendered: DataFrame, template: ChatTemplate) -> DataFrame:
             )
             for role, pattern in patterns.items()
         )
-        named = F.struct(group(marked, other, 1).alias("role"), group(marked, other, 2).alias("text"))
-        return F.coalesce(*known, named)
+        role, text = group(marked, other, 1), group(marked, other, 2)
+        return F.coalesce(*known, F.struct(role.alias("role"), text.alias("text")))
 
     def learned(span: Column) -> Column:
         return unescaped(F.substring("text", span.start + 1, span.stop - span.start), template)

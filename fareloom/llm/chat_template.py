@@ -1,4 +1,4 @@
-"""Declarative chat templates: how turns are marked, which are learned, and what order is allowed."""
+"""Declarative chat templates: how turns are marked, which are learned, and their order."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -23,8 +23,9 @@ class ChatTemplate:
     """A format for conversations, and the finite-state machine of their turns.
 
     ``transitions`` names the roles that may follow each state, and ``final`` those that may end a
-    conversation. A role without ``marks`` is written with ``other``, whose opening holds ``{role}``.
-    Every marker holds one of the ``controls``, which are escaped wherever a text or role has them.
+    conversation. A role without ``marks`` is written with ``other``, whose opening holds
+    ``{role}``. Every marker holds one of the ``controls``, which are escaped wherever a text or
+    role has them.
     """
 
     marks: Mapping[str, Marks]
@@ -91,7 +92,9 @@ CHAT_MARKUP = ChatTemplate(
     marks={
         "system": Marks("<|im_start|>system\n", "<|im_end|>"),
         "user": Marks("<|im_start|>user\n", "<|im_end|>"),
-        "assistant": Marks("<|im_start|>assistant\n", "<|im_end|>", loss=True, loss_on_closing=True),
+        "assistant": Marks(
+            "<|im_start|>assistant\n", "<|im_end|>", loss=True, loss_on_closing=True
+        ),
         "tool": Marks("<|im_start|>tool\n", "<|im_end|>"),
     },
     other=Marks("<|im_start|>name={role}<|im_sep|>", "<|im_end|>"),

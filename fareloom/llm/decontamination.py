@@ -43,8 +43,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     sorted ``item_ids`` that occur.
 
     Null and empty texts have no words, on either side. Items without an id hit words but aren't
-    listed; rows that share an item id are one item with several texts. Repeated rows, null or shared
-    document ids, other columns and empty tables follow the package's rules.
+    listed; rows that share an item id are one item with several texts. Repeated rows, null or
+    shared document ids, other columns and empty tables follow the package's rules.
     """
     docs = keyed(docs)
     lengths, hits = _search(docs, benchmark, window)
@@ -159,9 +159,8 @@ def _extended_hits(found: DataFrame, tests: DataFrame) -> DataFrame:
         start=f"position - {_agreeing('before')}",
         stop=f"position + size(split(STRING(gram), ' ')) + {_agreeing('after')}",
     ).where("stop - start >= width")
-    hits = (
-        lookup(extended.select(*DOC_KEY, *passage, "start", "stop"), tests, passage, "inner")
-        .groupBy(*DOC_KEY)
-        .agg(*exprs("collect_set((start, stop)) spans", "sort_array(collect_set(item_id)) item_ids"))
+    hits = lookup(extended.select(*DOC_KEY, *passage, "start", "stop"), tests, passage, "inner")
+    by_document = hits.groupBy(*DOC_KEY).agg(
+        *exprs("collect_set((start, stop)) AS spans", "sort_array(collect_set(item_id)) item_ids")
     )
-    return maximal_spans(hits, "spans")
+    return maximal_spans(by_document, "spans")

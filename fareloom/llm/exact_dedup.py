@@ -1,7 +1,7 @@
 """Exact deduplication by 128-bit content hash, in DataFrame operations only.
 
-Rows are grouped by the hash of their text and, within it, by the text's bytes, so texts whose hashes
-collide are never taken for copies. Each task folds its copies before the shuffle.
+Rows are grouped by the hash of their text and, within it, by the text's bytes, so texts whose
+hashes collide are never taken for copies. Each task folds its copies before the shuffle.
 """
 
 from collections.abc import Callable
@@ -62,7 +62,7 @@ def drop_exact_copies(
         .withColumn("rest", F.col("doc").withField("text", F.expr("left(doc.text, 0)")))
         .groupBy("digest", "content")
         .agg(F.min_by("rest", F.struct("precedence", others)).alias("rest"))
-        .select(F.col("rest").withField("text", F.expr("rest.text || STRING(content)")).alias("doc"))
+        .withColumn("doc", F.col("rest").withField("text", F.expr("rest.text || STRING(content)")))
         .select("doc.*")
     )
 
@@ -74,6 +74,6 @@ def _hashed(docs: DataFrame, keep: Keep, content_hash: ContentHash) -> DataFrame
     rank = "doc.doc_id" if keep == "smallest" else "~doc.doc_id"
     return (
         docs.selectExpr("struct(*) AS doc")
-        .selectExpr("doc", f"{TEXT_BYTES} AS content", f"(doc.doc_id IS NULL, {rank}) AS precedence")
+        .selectExpr("doc", f"{TEXT_BYTES} AS content", f"(doc.doc_id IS NULL, {rank}) precedence")
         .withColumn("digest", content_hash(F.col("content")))
     )

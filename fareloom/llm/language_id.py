@@ -2,8 +2,9 @@
 
 A document is cut into short *pieces*, each taken to be in one language, under which its likelihood
 is that of its character n-grams. Expectation-maximisation estimates the languages' proportions, and
-a language joins the document's set only if it raises the likelihood by more than a penalty. See Lui,
-Lau and Baldwin, "Automatic Detection and Language Identification of Multilingual Documents" (2014).
+a language joins the document's set only if it raises the likelihood by more than a penalty. See
+Lui, Lau and Baldwin, "Automatic Detection and Language Identification of Multilingual Documents"
+(2014).
 """
 
 import math
@@ -100,7 +101,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 6.0) -> Dat
     columns and empty tables follow the package's rules.
     """
     judged = _with_verdict(docs, model, penalty)
-    return unpacked(judged, **{name: f"verdict.{name}" for name in judged.select("verdict.*").columns})
+    results = judged.select("verdict.*").columns
+    return unpacked(judged, **{name: f"verdict.{name}" for name in results})
 
 
 def keep_identified(
@@ -130,7 +132,8 @@ def _with_verdict(docs: DataFrame, model: LanguageModel, penalty: float) -> Data
 
 def _alphabet() -> np.ndarray:
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else _SPACE for c in characters), np.uint32)
+    symbols = (ord(letter.lower()[0]) if letter.isalpha() else _SPACE for letter in characters)
+    return np.fromiter(symbols, np.uint32)
 
 
 def _symbols(alphabet: np.ndarray, text: bytes) -> np.ndarray:

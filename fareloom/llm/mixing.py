@@ -56,8 +56,10 @@ class Recipe:
     max_sources: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.scale, self.max_repeats, self.seed) < 0 or min(self.shards, self.block_words) < 1:
-            raise ValueError("shards and block_words must be positive, and nothing negative")
+        if min(self.scale, self.max_repeats, self.seed) < 0:
+            raise ValueError("scale, max_repeats and seed can't be negative")
+        if min(self.shards, self.block_words) < 1:
+            raise ValueError("shards and block_words must be positive")
 
 
 @dataclass(frozen=True)
@@ -68,13 +70,13 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each input row: its ``size``, its source's size and target, and the words ``taken``."""
+        """Each input row's ``size``, its source's size and target, and the words ``taken``."""
         columns = ["doc_id", "source", "size", "source_size", "target"]
         uses = self.draws.groupBy(*columns, "ordinal")
         return uses.agg(*exprs("sum(taken) AS taken", "count(shard) AS n_draws")).drop("ordinal")
 
     def shards(self) -> DataFrame:
-        """A row for each use of a document: its ``shard``, ``position`` there, ``epoch`` and ``taken``.
+        """Each use of a document, with its ``shard``, ``position``, ``epoch`` and ``taken``.
 
         Rows come partitioned by shard and in order. Where a source's target ends inside a document,
         that one use has only the first ``taken`` words as its text.
@@ -82,12 +84,13 @@ class Mix:
         draws = self.draws.where("shard IS NOT NULL").drop("doc_id", "source")
         words = f"split({TEXT}, r'(?<=\\S)(?=\\s)')"
         text = F.expr(f"IF(taken < size, array_join(slice({words}, 1, INT(taken)), ''), doc.text)")
+        order = "lot, source_no, ordinal, epoch"
         return unpacked(
             lookup(draws, self.docs.dropDuplicates(_ROW_KEY), _ROW_KEY, "inner").withColumn(
                 "doc", F.col("doc").withField("text", text)
             ),
             shard="shard",
-            position="row_number() OVER (PARTITION BY shard ORDER BY lot, source_no, ordinal, epoch)",
+            position=f"row_number() OVER (PARTITION BY shard ORDER BY {order})",
             epoch="epoch",
             taken="taken",
         )
@@ -97,12 +100,12 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     """Plan a mix in which every ``source`` has its target of words, to the nearest word.
 
     ``weights`` maps sources to weights, others getting none, or is a function of all the sources in
-    code point order, null last. Sizes count words between ASCII white space. The plan depends on the
-    rows and the recipe only, not on their partitioning.
+    code point order, null last. Sizes count words between ASCII white space. The plan depends on
+    the rows and the recipe only, not on their partitioning.
 
-    A null source is a source of its own. Null and empty texts have size 0 and are never drawn. Unlike
-    elsewhere, repeated rows are separate documents, and so are rows with null or shared ids. Other
-    columns and empty tables follow the package's rules.
+    A null source is a source of its own. Null and empty texts have size 0 and are never drawn.
+    Unlike elsewhere, repeated rows are separate documents, and so are rows with null or shared ids.
+    Other columns and empty tables follow the package's rules.
     """
     spark = docs.sparkSession
     others = F.to_json(F.col("doc").withField("text", F.col("doc.text").isNull()))
@@ -188,7 +191,7 @@ def _uses(measured: DataFrame, sources: DataFrame, block_words: int) -> DataFram
 
 
 def _deal_blocks(spark: SparkSession, quotas: list[int], recipe: Recipe) -> DataFrame:
-    """The ``shard`` of every ``block`` of every source. Each task grows its own part of the tree."""
+    """The ``shard`` of every ``block`` of every source. Each task grows a part of the tree."""
     tasks = min(recipe.shards, shuffle_partitions(spark))
     stretches = spark.range(tasks, numPartitions=tasks).selectExpr(
         f"id * {recipe.shards} DIV {tasks}", f"(id + 1) * {recipe.shards} DIV {tasks}"

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Iterator
 from itertools import cycle, groupby, islice
 from operator import itemgetter
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def plain_sql(job: str) -> str:
+    """The DuckDB statement beside this module that states a job's result, where SQL can."""
+    return Path(__file__).with_name(f"{job}.sql").read_text(encoding="utf-8")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
@@ -51,7 +57,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "n_draws")
 
 
-def chat_round_trip(conversations: DataFrame, template: ChatTemplate = INSTRUCTION_TAGS) -> DataFrame:
+def chat_round_trip(
+    conversations: DataFrame, template: ChatTemplate = INSTRUCTION_TAGS
+) -> DataFrame:
     """Format all conversations, and digest the turns and the learned text read back from that."""
     parts = chat.read_back(chat.render(chat.format_turns(conversations, template)), template)
     listing = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
@@ -125,7 +133,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = language_id.train(docs.where(f"NOT ({_HELD_OUT})"))
     return language_id.identify(docs, model).selectExpr(
-        "doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score", "size(lang_shares) AS n_languages"
+        "doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score", "size(lang_shares) AS n_langs"
     )
 
 

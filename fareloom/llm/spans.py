@@ -9,8 +9,9 @@ def maximal_spans(rows: DataFrame, column: str) -> DataFrame:
     With starts and stops sorted apart, a gap lies wherever a start exceeds the stop before it.
     """
     others = [name for name in rows.columns if name != column]
+    ends = (f"sort_array({column}.start) AS starts", f"sort_array({column}.stop) AS stops")
     return (
-        rows.selectExpr(*others, f"sort_array({column}.start) starts", f"sort_array({column}.stop) stops")
+        rows.selectExpr(*others, *ends)
         .selectExpr(
             *others,
             "filter(starts, (start, n) -> nvl(start > get(stops, n - 1), true)) AS start",

@@ -22,8 +22,8 @@ def find(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataFrame:
 def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     """The ``forest`` after uniting the sets of each link's ``one`` and ``other``.
 
-    Each round hooks every root under the least root that it is linked to. A set is merged with
-    another at least every second round, so the rounds are logarithmic in a component's size.
+    Each pass hooks every root under the least root that it is linked to. A set is merged with
+    another at least every second pass, so the passes are logarithmic in a component's size.
     """
     if forest is None:
         links = stored(_between_sets(links))

@@ -1,9 +1,10 @@
 """Writing web archives, and reading them in parallel splits by boundary-chain verification.
 
 A split can't know where its first record begins, since a payload may hold the magic bytes, or whole
-records. So each task takes every well-formed unit in its split as a *candidate*, and notes where its
-successor would begin. The true records are the chain from offset 0. Pointer jumping finds it in a
-logarithmic number of steps, first within each split and then across them. Only offsets are shuffled.
+records. So each task takes every well-formed unit in its split as a *candidate*, and notes where
+its successor would begin. The true records are the chain from offset 0. Pointer jumping finds it in
+a logarithmic number of steps, first within each split and then across them. Only offsets are
+shuffled.
 
 Tasks open archives through PyArrow, so they must lie in a store that it reaches, as it does mounted
 folders, HDFS and the common object stores.
@@ -33,7 +34,9 @@ UNREADABLE = "unreadable"
 
 # The profile that the WARC standard defines for revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _PRINTABLE = "".join(map(chr, range(33, 127)))
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _SPLITS_PER_TASK = 16
@@ -49,12 +52,13 @@ def write_archives(
     """Write a record for every row of ``page_id``, ``url`` and ``html`` into the new ``folder``.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the least id is a response and
-    the others are revisits that refer to it. Each partition becomes one archive, which appears whole
-    or not at all; a retried task replaces it. Returns each archive's ``name`` and ``n_records``.
+    the others are revisits that refer to it. Each partition becomes one archive, which appears
+    whole or not at all; a retried task replaces it. Returns each archive's ``name`` and
+    ``n_records``.
 
-    A null html is an empty payload, and a null url or id leaves its field out. A null id sorts last.
-    Repeated rows are each written, with the same record id; rows that share an id are ordered by
-    record id. Urls are percent-encoded. Other columns are ignored, and no rows give no archives.
+    A null html is an empty payload, and a null url or id leaves its field out. A null id sorts
+    last. Repeated rows are each written, with the same record id; rows that share an id are ordered
+    by record id. Urls are percent-encoded. Other columns are ignored, and no rows give no archives.
     """
     target = Folder(pages.sparkSession, folder)
     if target.has(".") and target.names_in("."):
@@ -122,10 +126,11 @@ def read_archives(
 ) -> DataFrame:
     """Every record of the ``.warc`` and ``.warc.gz`` files in and below ``folder``.
 
-    Returns its ``archive``, the ``offset`` and ``length`` of its unit there, its ``record_type``, all
-    header ``fields`` by lower-case name, and its ``payload``, which is empty for a revisit. Where an
-    archive is cut short or damaged, or a unit exceeds ``max_record_bytes``, the rest of the archive
-    is one ``unreadable`` row without fields or payload. Empty files and folders give no rows.
+    Returns its ``archive``, the ``offset`` and ``length`` of its unit there, its ``record_type``,
+    all header ``fields`` by lower-case name, and its ``payload``, which is empty for a revisit.
+    Where an archive is cut short or damaged, or a unit exceeds ``max_record_bytes``, the rest of
+    the archive is one ``unreadable`` row without fields or payload. Empty files and folders give no
+    rows.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).where("length > 0")
@@ -153,7 +158,10 @@ def read_archives(
     )
     ends = verified.groupBy("archive").agg(*exprs("max(stop) AS stop"))
     remains = archives.join(ends, "archive", "left").selectExpr(
-        "archive", "nvl(stop, 0) offset", "size - nvl(stop, 0) length", f"'{UNREADABLE}' record_type"
+        "archive",
+        "nvl(stop, 0) AS offset",
+        "size - nvl(stop, 0) AS length",
+        f"'{UNREADABLE}' AS record_type",
     )
     return records.unionByName(remains.where("length > 0"), allowMissingColumns=True)
 
@@ -184,7 +192,7 @@ def _find_candidates(split_bytes: int, limit: int, splits: Iterator[tuple]) -> I
 def _reachable(candidates: DataFrame, most_splits: int) -> DataFrame:
     """The candidates by which the chain from offset 0 enters each split.
 
-    After n rounds, those fewer than 2**n steps along are reached, and pointers span 2**n steps.
+    After n jumps, those fewer than 2**n steps along are reached, and pointers span 2**n steps.
     """
     node = ["archive", "start"]
     targets = candidates.selectExpr("archive", "explode(array(0, stop)) AS start").distinct()

@@ -49,7 +49,8 @@ def decode(unit: bytes) -> Iterator[Record]:
         lines, start, stop = header
         unfolded = re.sub(r"\r\n[ \t]+", " ", lines.decode(errors="replace"))
         pairs = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
-        yield Record({name.lower(): value.strip(" \t") for name, _, value in pairs}, unit[start:stop])
+        fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
+        yield Record(fields, unit[start:stop])
         offset = stop + len(_RECORD_END)
 
 
@@ -92,8 +93,8 @@ class Stretch:
         header = _header(self._read(offset, _MOST_HEADER_BYTES))
         if header is None or header[2] > self._limit:
             return None
-        stop = offset + header[2]
-        return stop + len(_RECORD_END) if self._read(stop, len(_RECORD_END)) == _RECORD_END else None
+        stop, trailer = offset + header[2], len(_RECORD_END)
+        return stop + trailer if self._read(stop, trailer) == _RECORD_END else None
 
     def _inflate(self, offset: int) -> tuple[bytes, int | None]:
         inflater, unit, step = zlib.decompressobj(_GZIP_WINDOW), b"", 2**13

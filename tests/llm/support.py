@@ -59,7 +59,11 @@ def least_of_components(items: Sequence, linked: Callable) -> list[int]:
 
 
 def similar(percent: int) -> Callable[[set, set], bool]:
-    return lambda one, other: bool(one) and 100 * len(one & other) >= percent * len(one | other)
+    def reaches(one: set, other: set) -> bool:
+        shared = len(one & other)
+        return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    return reaches
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

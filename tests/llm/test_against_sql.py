@@ -1,7 +1,5 @@
 """The jobs whose results SQL can state, against the ``.sql`` files beside them."""
 
-from importlib.resources import files
-
 import pytest
 
 from fareloom.llm import queries
@@ -12,5 +10,5 @@ from tests.support import assert_same_table, sample_folder
 @pytest.mark.parametrize("name", ["archive_round_trip", "benchmark_contamination", "exact_copies"])
 def test_on_the_sample(spark, name):
     folder = sample_folder("sf0.01")
-    sql = files("fareloom.llm").joinpath(f"{name}.sql").read_text()
+    sql = queries.plain_sql(name)
     assert_same_table(getattr(queries, name)(spark, folder).toArrow(), run_sql(folder, sql))

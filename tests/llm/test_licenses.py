@@ -38,8 +38,8 @@ def test_headers_win_and_the_nearest_licence_file_is_inherited(spark):
         ("a/v/LICENCE.md", "Ask first.", "NOASSERTION", "license_file", "a/v/LICENCE.md"),
         ("a/v/e.c", "int x;", "NOASSERTION", "inherited", "a/v/LICENCE.md"),
         ("ab/f.c", "int x;", None, None, None),
-        ("essay.txt", "We argued all night whether the MIT license suits hardware.", None, None, None),
-        ("poem.txt", "Roses.\n© 2020. All rights reserved.", ALL_RIGHTS_RESERVED, "header", "poem.txt"),
+        ("essay", "We argued for hours whether the MIT license suits hardware.", None, None, None),
+        ("poem", "Roses.\n© 2020. All rights reserved.", ALL_RIGHTS_RESERVED, "header", "poem"),
     ]
     result = scan_licenses(frame(spark, FILES, [case[:2] for case in cases])).collect()
     assert bag(verdicts(result)) == bag((case[0], *case[2:]) for case in cases)
@@ -84,9 +84,9 @@ def test_scores_equal_a_dense_cosine(spark):
 
 def test_odd_rows(spark):
     long_text = f"{prose(random.Random(16), 300_000)}\nISC License"
-    rows = [(None, "MIT License"), (None, "x"), ("", "x"), ("n", None), ("e", ""), ("long", long_text)]
+    rows = [(None, "MIT License"), (None, "x"), ("", "x"), ("n", None), ("e", "")]
     rows += [("COPYING", "MIT License"), *[("LICENSE", "MIT License")] * 2, ("d/LICENSE", None)]
-    rows += [("twice", "ISC License"), ("twice", "x")]
+    rows += [("twice", "ISC License"), ("twice", "x"), ("long", long_text)]
     result = scan_licenses(with_clashing_columns(frame(spark, FILES, rows))).collect()
     assert bag(verdicts(result)) == bag(
         [

@@ -30,7 +30,8 @@ def reshared(sizes: list[int], weights: list[int]) -> list[float]:
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), min_size=1, max_size=8))
 def test_targets_equal_repeated_resharing(sources):
     sizes, weights = map(list, zip(*sources))
-    assert list(map(float, share_out(sizes, weights, 1.5, 2))) == pytest.approx(reshared(sizes, weights))
+    targets = list(map(float, share_out(sizes, weights, 1.5, 2)))
+    assert targets == pytest.approx(reshared(sizes, weights))
 
 
 def test_every_source_of_the_sample_meets_its_target(spark):
@@ -47,7 +48,8 @@ def test_every_source_of_the_sample_meets_its_target(spark):
     result = source_mix(spark, folder).collect()
     assert sorted((row.doc_id, row.size) for row in result) == sorted(words.items())
     for row in result:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         passes = row.target / row.source_size
         assert int(passes) * row.size <= row.taken <= np.ceil(passes) * row.size <= 2 * row.size
         taken[row.source] += row.taken

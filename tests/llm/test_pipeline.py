@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 @pytest.fixture
 def item(spark, tmp_path):
     text = prose(random.Random(19), 30)
-    frame(spark, "item_id long, text string", [(1, text)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(1, text)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return text
 
 

@@ -30,7 +30,8 @@ def brute_force(rows: list[tuple[int, str]], length: int) -> dict[int, tuple[lis
 
 
 def outcome(result) -> dict[int, tuple[list, bytes]]:
-    return {row.doc_id: (list(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect()}
+    rows = result.collect()
+    return {row.doc_id: (list(map(tuple, row.removed)), bytes(row.kept)) for row in rows}
 
 
 def test_the_sample_equals_brute_force(spark):
@@ -54,7 +55,7 @@ def test_awkward_texts_equal_brute_force(spark, monkeypatch, length, cramped):
     base, passage = prose(chance, 300), prose(chance, 90)
     texts = [
         *(edited(chance, base, edits) for edits in (0, 0, 1, 3, 10, 30)),
-        *(f"{prose(chance, 3)}{passage[: length + extra]}{prose(chance, 3)}" for extra in range(-8, 8)),
+        *(f"{prose(chance, 3)}{passage[: length + n]}{prose(chance, 3)}" for n in range(-8, 8)),
         *("".join(chance.choices("ab", k=900)) for _ in range(3)),
         *("a" * 700, "\0" * 300 + "x" + "\0" * 500, "abc" * 200, "é" * 250, passage * 3),
         *(base[:150], base[150:300], ""),

@@ -26,7 +26,7 @@ def stored_member(content: bytes) -> bytes:
 
 @pytest.mark.parametrize(("name", "pack"), [("a b.warc", bytes), ("a%b.warc.gz", stored_member)])
 @pytest.mark.parametrize("split_bytes", [37, 1000, 2**20])
-def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, name, pack, split_bytes):
+def test_records_inside_payloads_stay_payloads(spark, tmp_path, name, pack, split_bytes):
     inner = pack(record(b"inner"))
     blocks = [b"", inner * 30, b"WARC/1.0\r\n" * 50, pack(record(inner)), b"\x1f\x8b\x08" * 20]
     # This false record ends exactly where its host does, so its chain merges into the true one.
@@ -34,7 +34,7 @@ def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, name
     units = [pack(record(block)) for block in blocks]
     (tmp_path / name).write_bytes(b"".join(units))
 
-    found = sorted(read_archives(spark, str(tmp_path), split_bytes).collect(), key=lambda r: r.offset)
+    found = read_archives(spark, str(tmp_path), split_bytes).orderBy("offset").collect()
     assert [bytes(row.payload) for row in found] == blocks
     assert [row.length for row in found] == list(map(len, units))
     assert {(row.record_type, row.fields["note"]) for row in found} == {("resource", "one two")}
@@ -47,7 +47,7 @@ def test_damage_is_reported_from_where_the_chain_breaks(spark, tmp_path):
     (tmp_path / "empty.warc").write_bytes(b"")
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(good * 2) + gzip.compress(good)[:-3])
     found = read_archives(spark, str(tmp_path), split_bytes=50).collect()
-    assert bag((row.archive.rpartition("/")[2], row.offset, row.record_type) for row in found) == bag(
+    assert bag((r.archive.rpartition("/")[2], r.offset, r.record_type) for r in found) == bag(
         [
             ("cut.warc", 0, "resource"),
             ("cut.warc", len(good), "unreadable"),
@@ -61,11 +61,12 @@ def test_damage_is_reported_from_where_the_chain_breaks(spark, tmp_path):
 @pytest.mark.parametrize("compressed", [False, True])
 def test_pages_come_back_exactly(spark, tmp_path, compressed):
     chance = random.Random(17)
-    pages = [(n, f"http://example.org/{n}", prose(chance, n) + record(b"x").decode()) for n in range(60)]
+    embedded = record(b"x").decode()
+    pages = [(n, f"http://example.org/{n}", prose(chance, n) + embedded) for n in range(60)]
     folder = tmp_path / "new archives"
     written = write_archives(frame(spark, PAGES, pages).repartition(2), str(folder), compressed)
     assert sum(row.n_records for row in written.collect()) == len(pages)
-    assert sorted(path.name for path in folder.iterdir()) == sorted(r.name for r in written.collect())
+    assert {path.name for path in folder.iterdir()} == {row.name for row in written.collect()}
 
     found = read_archives(spark, str(folder), split_bytes=3000).collect()
     assert bag(
