@@ -1,13 +1,13 @@
 """Removal of repeated passages by a distributed, common-prefix-aware merge sort of suffixes.
 
-Tasks sort their suffixes into runs, cut the runs at shared splitters and send the front-coded pieces
-to the task of each range, which merges them with a loser tree. Repeats are then neighbours.
+Tasks sort their suffixes into runs, cut the runs at shared splitters and send the front-coded
+pieces to the task of each range, which merges them with a loser tree. Repeats are then neighbours.
 
 Sorting every suffix would move about a hundred times the corpus, so the first sort is sparse. Each
-*window* of ``min_bytes`` has an *anchor*: the start of its *seed*, the short substring with the least
-hash. Equal windows have the same anchor, so only suffixes at anchors are sorted. Each is cut where
-its last window ends and followed by the bytes back to where its first begins. Suffixes that share a
-seed come out together, and their windows are compared exactly.
+*window* of ``min_bytes`` has an *anchor*: the start of its *seed*, the short substring with the
+least hash. Equal windows have the same anchor, so only suffixes at anchors are sorted. Each is cut
+where its last window ends and followed by the bytes back to where its first begins. Suffixes that
+share a seed come out together, and their windows are compared exactly.
 
 A seed that is very frequent, or lies at the edge of a range, is left to a second sort of all the
 suffixes of its windows, which spreads them over all ranges. The result is exact either way.
@@ -121,7 +121,9 @@ def _findings(passages: DataFrame, sampling: _Sampling) -> DataFrame:
     """Merge-sort the sampled suffixes of ``passages``, and read the findings off their order."""
     splitters = _splitters(passages, sampling)
     shared = passages.sparkSession.sparkContext.broadcast(splitters)
-    runs = map_partitions(passages, partial(_make_runs, sampling, shared), _RUNS)
+    # A task that is run again must form the same runs, since some ranges may have its first ones.
+    in_order = passages.sortWithinPartitions("doc_key", "start")
+    runs = map_partitions(in_order, partial(_make_runs, sampling, shared), _RUNS)
     ranges = runs.repartitionById(len(splitters) + 1, "part")
     findings = stored(map_partitions(ranges, partial(_merge_range, sampling), _FINDINGS))
     shared.destroy()
@@ -268,7 +270,8 @@ def _repeats(group: list[sorted_runs.Entry], window: int) -> Iterator[list[int]]
 def _cut(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Join each document's repeated spans into maximal ones, and keep the bytes between them."""
     offset = f"CAST({{0}} & {2**_OFFSET_BITS - 1} AS INT) AS {{0}}".format
-    spans = repeats.groupBy(*exprs("doc_key", f"shiftright(start, {_OFFSET_BITS}) AS checksum")).agg(
+    document = exprs("doc_key", f"shiftright(start, {_OFFSET_BITS}) AS checksum")
+    spans = repeats.groupBy(*document).agg(
         *exprs(f"collect_set(({offset('start')}, {offset('stop')})) AS removed")
     )
     joined = lookup(docs, maximal_spans(spans, "removed"), DOC_KEY).selectExpr(
