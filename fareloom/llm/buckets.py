@@ -5,7 +5,7 @@ The components are exactly those that verifying every pair of every bucket would
 1. Each member is verified against its bucket's leader only. That unites a group of near copies,
    however large, with linear work.
 2. Only pairs that are still in different components can change anything. They meet in tiles of
-   bounded size, where a parity sketch rules most out without making a row, and the rest is verified.
+   bounded size, where a parity sketch rules most out without making a row. The rest is verified.
 """
 
 from collections.abc import Callable
@@ -29,9 +29,9 @@ def components(
 
     ``members`` has distinct pairs of ``bucket`` and ``node``, and a ``weight``; the heaviest node
     leads. ``verify`` keeps the pairs of ``one`` and ``other`` that are truly similar. ``sketch``
-    gives each of some nodes its parity ``sketch``.
+    returns a stored table with the parity ``sketch`` of at least the given nodes.
     """
-    leaders = members.groupBy("bucket").agg(*exprs("max(struct(weight, node)).node AS leader"))
+    leaders = members.groupBy("bucket").agg(*exprs(f"{_heaviest('node', 'weight')} AS leader"))
     followers = stored(
         lookup(members.drop("weight"), leaders, ["bucket"], "inner", where="node != leader")
     )
@@ -40,10 +40,15 @@ def components(
     unsettled = stored(_in_mixed_buckets(find(followers.drop("leader"), forest, "node", "root")))
     if unsettled.isEmpty():
         return forest
-    sketched = lookup(unsettled, stored(sketch(unsettled.select("node").distinct())), ["node"])
+    sketched = lookup(unsettled, sketch(unsettled.select("node").distinct()), ["node"])
     return union(verify(_pairs_across_components(sketched, percent, tile_side)), forest)
 
 
+def _heaviest(node: str, weight: str) -> str:
+    """An aggregate for the node of greatest weight. A fraction from its hash settles ties."""
+    return f"max_by({node}, {weight} + xxhash64({node}) / {2.0**65})"
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with *strays*: nodes outside the bucket's ``main`` component."""
     mixed = (
@@ -52,7 +57,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             *exprs(
-                "max(struct(count, root)).root AS main",
+                f"{_heaviest('root', 'count')} AS main",
                 "sum(count) AS member_cnt",
                 "sum(count) - max(count) AS stray_cnt",
             )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fareloom.scratch import checkpointed, scratch_folder
+from fareloom.scratch import scratch_folder
 
 # The columns by which ``keyed`` identifies and orders documents, and SQL for such a row's text.
 DOC_KEY = ("doc_key", "checksum")
@@ -63,16 +63,10 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stored_briefly(rows: DataFrame) -> DataFrame:
-    """As ``stored``, for bulky rows: a checkpoint, which Spark's cleaner can reclaim after use."""
-    with _releasing_shuffles(rows.sparkSession):
-        return checkpointed(rows.select("*"))
-
-
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition through ``function`` as tuples, moved in Arrow batches of modest size."""
+    """Stream each partition through ``function`` as tuples, moved in small Arrow batches."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

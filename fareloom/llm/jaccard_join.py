@@ -3,8 +3,8 @@
 Each shingle flips the bit at its 64-bit hash in a very wide, sparse sketch, so two sketches differ
 in no more bits than the sets differ in shingles. Similar sets differ in at most ``slack`` shingles.
 Cut both sketches into the same segments, and by the pigeonhole principle they agree on one of any
-``slack + 1`` segments. A segment is joined by the XOR of its set positions. All documents of a *size
-band* are cut alike; one that could match a document of the band below is cut that way too.
+``slack + 1`` segments. A segment is joined by the XOR of its set positions. All documents of a
+*size band* are cut alike; one that could match a document of the band below is cut that way too.
 
 Each document offers only its rarest ``slack + 1`` segments, so boilerplate makes no candidates, and
 a document with that many segments of its own, as most have, is cleared without meeting any other.
@@ -28,15 +28,14 @@ from fareloom.llm.frames import (
     keyed,
     map_partitions,
     stored,
-    stored_briefly,
     unpacked,
 )
 from fareloom.llm.hashing import gram_hashes, mixed, run_starts, word_hashes
-from fareloom.llm.parity import SKETCH_BITS, SKETCH_WORDS, may_reach, sketch_struct
+from fareloom.llm.parity import as_sketch, folded, may_reach
 from fareloom.llm.union_find import find
 from fareloom.operators.joins import lookup, narrowed
 
-_NODE = f"struct({listed(DOC_KEY)}) AS node"
+_NODE = f"struct({listed(DOC_KEY)})"
 # Segments beyond the slack, as a share of it. They give a document rare segments to choose from.
 _SPARE_SEGMENTS = 0.25
 
@@ -71,7 +70,7 @@ class ShingleSimilarity:
         return hashes[run_starts(hashes)]
 
     def slack(self, size: int) -> int:
-        """The greatest symmetric difference between a set of ``size`` and one that it links with."""
+        """The greatest symmetric difference between a set of ``size`` and a linked one."""
         return size * (100 - self.percent) // self.percent
 
     def bands(self, size: int) -> set[int]:
@@ -98,10 +97,8 @@ def similarity_components(
     columns and empty tables follow the package's rules.
     """
     docs = keyed(docs)
-    sizes, forest = _join(docs, similarity)
-    labels = find(sizes.selectExpr("*", _NODE), forest, "node", "root").drop("node")
     return unpacked(
-        lookup(docs, labels, DOC_KEY),
+        lookup(docs, _join(docs, similarity), DOC_KEY),
         n_shingles="nvl(size, 0)",
         component_id=f"IF(root.doc_key < {NULL_ID_KEY}, root.doc_key, doc.doc_id)",
     )
@@ -112,88 +109,118 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows of the first document of each of the ``similarity_components``."""
     docs = keyed(docs)
-    _, forest = _join(docs, similarity)
-    return unpacked(lookup(docs, forest.select("node.*"), DOC_KEY, "left_anti"))
+    later = _join(docs, similarity).where(f"root != {_NODE}").select(*DOC_KEY)
+    return unpacked(lookup(docs, stored(later), DOC_KEY, "left_anti"))
 
 
-def _join(docs: DataFrame, similarity: ShingleSimilarity) -> tuple[DataFrame, DataFrame]:
-    """The ``size`` of each document that has words, and the union-find forest of the links."""
+def _join(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """The ``size`` of each document that has words, and the ``root`` of its component."""
     texts = docs.selectExpr(*DOC_KEY, f"{TEXT_BYTES} AS text")
-    sizes = stored(_screened(texts, similarity))
-    wanted = sizes.where("suspect").select(*DOC_KEY)
-    suspects = stored(
-        _sketched(lookup(narrowed(texts, wanted, *DOC_KEY), wanted, DOC_KEY, "left_semi"), similarity)
-    )
-
-    # Documents of the same words are joined as one.
-    originals = stored(suspects.groupBy("digest").agg(*exprs("min(node) AS original")))
-    copies = lookup(suspects, originals, ["digest"], "inner")
-    distinct = stored(copies.where("node = original").dropDuplicates(["node"]))
-
+    screened = stored(_screened(stored(_tallies(texts, similarity))))
+    wanted = screened.where("suspect").select(*DOC_KEY)
+    fetched = narrowed(texts, wanted, *DOC_KEY).dropDuplicates(list(DOC_KEY))
+    suspects = stored(_sketched(fetched.join(wanted, list(DOC_KEY), "left_semi"), similarity))
     forest = buckets.components(
-        stored(_rarest_segments(distinct.select("node.*", "text"), similarity)),
-        verify=lambda pairs: _verified(pairs, distinct, similarity),
-        sketch=lambda nodes: distinct.select("node", "sketch").join(nodes, "node", "left_semi"),
+        stored(_rarest_segments(suspects)),
+        verify=lambda pairs: _verified(pairs, suspects, similarity),
+        sketch=lambda nodes: suspects.select("node", "sketch"),
         percent=similarity.percent,
     )
-    rooted = find(copies.select("node", "original").distinct(), forest, "original", "root")
-    return sizes.drop("suspect"), stored(rooted.where("node != root").select("node", "root"))
+    rooted = find(screened.where("is_own_band"), forest, "original", "root")
+    return rooted.select(*DOC_KEY, "size", "root")
+
 
+def _segment_keys(tokens: np.ndarray, band: int, similarity: ShingleSimilarity) -> np.ndarray:
+    count = int(similarity.slack(band) * (1 + _SPARE_SEGMENTS)) + 3
+    # Every segment starts from a value of its own, so that only like ones can meet.
+    keys = mixed(mixed(np.arange(band << 32, (band << 32) + count, dtype=np.uint64)))
+    np.bitwise_xor.at(keys, ((tokens >> 32) * count >> 32).view(np.int64), tokens)
+    return keys.astype(np.int64)
 
-def _segmented(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """For each document and each of its bands: its ``size``, ``slack`` and segments' ``keys``."""
-    schema = "doc_key long, checksum long, band long, size long, slack long, keys array<long>"
-    return stored_briefly(map_partitions(texts, partial(_cut_sketches, similarity), schema))
+
+def _tallies(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """Per id and band, the ``count`` of segments with so many ``holders`` whose least id it is.
+
+    Each sketch's ``header`` goes along as a segment of its own, so the texts are read only once and
+    no sketch is stored. To keep this shuffle narrow, other segments name their owner by id alone.
+    """
+    header = "checksum: long, digest: binary, size: long, slack: long, is_own_band: boolean"
+    schema = f"doc_key long, band long, header struct<{header}>, keys array<long>"
+    return (
+        map_partitions(texts, partial(_cut_sketches, similarity), schema)
+        .selectExpr("doc_key", "band", "header", "explode(keys) AS key")
+        .groupBy("band", "key", "header")
+        .agg(*exprs("count(*) AS holders", "min(doc_key) AS doc_key"))
+        .groupBy("doc_key", "band", "holders", "header")
+        .count()
+    )
 
 
 def _cut_sketches(similarity: ShingleSimilarity, texts: Iterator[tuple]) -> Iterator[tuple]:
     for doc_key, checksum, text in texts:
         if words := text.lower().split():
-            tokens = similarity.tokens(words)
+            tokens, digest = similarity.tokens(words), xxhash.xxh3_128_digest(b" ".join(words))
             size = len(tokens)
             for band in similarity.bands(size):
-                count = int(similarity.slack(band) * (1 + _SPARE_SEGMENTS)) + 3
-                # Every segment starts from a value of its own, so that only like ones can meet.
-                keys = mixed(mixed(np.arange(band << 32, (band << 32) + count, dtype=np.uint64)))
-                np.bitwise_xor.at(keys, ((tokens >> 32) * count >> 32).view(np.int64), tokens)
-                yield doc_key, checksum, band, size, similarity.slack(size), keys.astype(np.int64)
+                header = checksum, digest, size, similarity.slack(size), size <= band
+                yield doc_key, band, header, np.array([doc_key])
+                yield doc_key, band, None, _segment_keys(tokens, band, similarity)
 
 
-def _screened(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """Each document's ``size``, and whether it shares enough segments to be a ``suspect``.
+def _screened(tallies: DataFrame) -> DataFrame:
+    """Each sketch with its ``original``, the first document of the same words, which stands for it.
 
-    To keep the corpus's largest shuffle narrow, a segment names its owner by id alone. Documents
-    that share an id can't be told apart there, and remain suspects.
+    An original is a ``suspect`` unless over ``slack`` segments belong to it and its copies alone.
+    Documents that share an id can't be told apart in the tallies, and remain suspects.
     """
-    sketches = _segmented(texts, similarity)
-    own = (
-        sketches.selectExpr("band", "explode(keys) AS key", "doc_key")
-        .groupBy("band", "key")
-        .agg(*exprs("count(*) AS holders", "min(doc_key) AS doc_key"))
-        .where("holders = 1")
-        .selectExpr("doc_key", "band", "1 AS own_cnt", "0 AS doc_cnt")
+    sketches = tallies.where("header IS NOT NULL").select("doc_key", "band", "holders", "header.*")
+    copies = sketches.groupBy("digest", "band").agg(
+        *exprs(f"min({_NODE}) AS original", "sum(holders) AS copy_cnt")
     )
-    tallies = (
-        own.union(sketches.selectExpr("doc_key", "band", "0", "1"))
-        .groupBy("doc_key", "band")
-        .agg(*exprs("sum(own_cnt) AS own_cnt", "sum(doc_cnt) AS doc_cnt"))
+    # No segment has fewer holders than its owner has copies, so only the fewest can be its own.
+    fewest = tallies.groupBy("doc_key", "band").agg(
+        *exprs(
+            "min((holders, count)) FILTER (WHERE header IS NULL) AS rarest",
+            "count(header) AS doc_cnt",
+        )
     )
-    return (
-        lookup(sketches.drop("keys"), tallies, ["doc_key", "band"])
-        .groupBy(*DOC_KEY)
-        .agg(*exprs("max(size) AS size", "bool_or(own_cnt <= slack OR doc_cnt > 1) AS suspect"))
+    cleared = "doc_cnt = 1 AND rarest.holders = copy_cnt AND rarest.count > slack"
+    judged = lookup(lookup(sketches, copies, ["digest", "band"]), fewest, ["doc_key", "band"])
+    return judged.selectExpr(
+        *DOC_KEY,
+        "size",
+        "is_own_band",
+        "original",
+        f"original = {_NODE} AND ({cleared}) IS NOT TRUE AS suspect",
     )
 
 
-def _rarest_segments(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+def _sketched(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """Each ``node`` with its ``text``, its folded ``sketch``, and its segments in each band."""
+    schema = """doc_key long, checksum long, text binary, slack long, numbers array<long>,
+        bands array<array<long>>"""
+    return map_partitions(texts, partial(_whole_sketches, similarity), schema).selectExpr(
+        f"{_NODE} AS node", "text", "slack", f"{as_sketch('numbers')} AS sketch", "bands"
+    )
+
+
+def _whole_sketches(similarity: ShingleSimilarity, texts: Iterator[tuple]) -> Iterator[tuple]:
+    for doc_key, checksum, text in texts:
+        tokens = similarity.tokens(text.lower().split())
+        size = len(tokens)
+        bands = [_segment_keys(tokens, band, similarity) for band in similarity.bands(size)]
+        numbers = np.append(size, folded(tokens))
+        yield doc_key, checksum, text, similarity.slack(size), numbers, bands
+
+
+def _rarest_segments(suspects: DataFrame) -> DataFrame:
     """As bucket members, the shared ones among each sketch's ``slack + 1`` rarest segments.
 
     All sketches rank segments in one order, so linked ones offer the first that they agree on. The
     document whose segments are the most common is the likeliest original, and weighs most.
     """
-    segments = _segmented(texts, similarity).selectExpr(
-        *DOC_KEY, "band", "slack", "explode(keys) AS bucket"
-    )
+    sketches = suspects.selectExpr("node", "slack", "posexplode(bands) AS (band, keys)")
+    segments = sketches.selectExpr("node.*", "slack", "band", "explode(keys) AS bucket")
     sketch = f"PARTITION BY {listed(DOC_KEY)}, band"
     return (
         lookup(segments, segments.groupBy("bucket").count(), ["bucket"], "inner")
@@ -203,38 +230,19 @@ def _rarest_segments(texts: DataFrame, similarity: ShingleSimilarity) -> DataFra
             f"sum(count) OVER ({sketch}) AS weight",
         )
         .where("rarity <= slack + 1 AND count > 1")
-        .selectExpr("bucket", _NODE, "weight")
-    )
-
-
-def _sketched(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """Each ``node`` with its ``text``, a ``digest`` of its words and its folded ``sketch``."""
-    schema = "doc_key long, checksum long, text binary, digest binary, size long, bits array<long>"
-    sketch = sketch_struct("size", (f"bits[{n}]" for n in range(SKETCH_WORDS)))
-    return map_partitions(texts, partial(_fold_sketches, similarity), schema).selectExpr(
-        _NODE, "text", "digest", f"{sketch} AS sketch"
+        .selectExpr("bucket", f"{_NODE} AS node", "weight")
     )
 
 
-def _fold_sketches(similarity: ShingleSimilarity, texts: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_key, checksum, text in texts:
-        if words := text.lower().split():
-            tokens = similarity.tokens(words)
-            positions = (tokens >> 32).view(np.int64) % SKETCH_BITS
-            bits = np.packbits(np.bincount(positions, minlength=SKETCH_BITS) & 1)
-            digest = xxhash.xxh3_128_digest(b" ".join(words))
-            yield doc_key, checksum, text, digest, len(tokens), bits.view(np.int64)
-
-
-def _verified(pairs: DataFrame, distinct: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+def _verified(pairs: DataFrame, suspects: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     plausible = (
-        buckets.with_both_ends(pairs, distinct, "sketch")
+        buckets.with_both_ends(pairs, suspects, "sketch")
         .where(may_reach("one_sketch", "other_sketch", similarity.percent))
         .select("one", "other")
     )
     node = "struct<doc_key: long, checksum: long>"
     return map_partitions(
-        buckets.with_both_ends(plausible, distinct, "text"),
+        buckets.with_both_ends(plausible, suspects, "text"),
         lambda rows: ((one, other) for one, other, *both in rows if similarity.links(*both)),
         f"one {node}, other {node}",
     )

@@ -6,6 +6,7 @@ sketches' Hamming distance is at most the size of the sets' symmetric difference
 
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
@@ -30,6 +31,19 @@ def sketches_of(tokens: DataFrame) -> DataFrame:
     return bits.groupBy("node").agg(*exprs(f"{sketch_struct('count(*)', words)} AS sketch"))
 
 
+def folded(hashes: np.ndarray, owners: np.ndarray | int = 0, sets: int = 1) -> np.ndarray:
+    """A row of 64-bit words for each set, from its tokens' ``hashes`` and their sets' numbers."""
+    positions = owners * SKETCH_BITS + (hashes >> 32).view(np.int64) % SKETCH_BITS
+    flips = np.bincount(positions, minlength=sets * SKETCH_BITS).astype(np.uint8)
+    return np.packbits(flips & 1).view(np.int64).reshape(sets, SKETCH_WORDS)
+
+
+def as_sketch(numbers: str) -> str:
+    """SQL for a sketch, from an array of the set's size followed by its ``folded`` words."""
+    words = listed(f"{numbers}[{n + 1}] AS w{n}" for n in range(SKETCH_WORDS))
+    return f"struct({numbers}[0] AS size, {words})"
+
+
 def may_reach(one: str, other: str, percent: int) -> str:
     """SQL that is false only if the sets behind two sketches have a lower Jaccard similarity."""
     hamming = " + ".join(f"bit_count({one}.w{n} ^ {other}.w{n})" for n in range(SKETCH_WORDS))
