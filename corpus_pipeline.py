@@ -34,7 +34,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
