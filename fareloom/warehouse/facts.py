@@ -69,18 +69,14 @@ def number_payments(files: DataFrame, after: int = 0, first_by: Sequence[str] =
     return number_ranges(lines, [*file_order, "line_num"], "transaction_id", after, ACCEPTED)
 
 
-def within_reach(
-    orders: DataFrame, events: DataFrame, waybills: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The events of a batch of ``orders``, and the waybills that can cover their arrivals.
+def events_of(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """The events of a batch of ``orders``.
 
     The log is scanned once, all of it unless ride ids happen to rise with time. Nearly all of the
     other rides' events are dropped right at that scan, and none of them is aggregated.
     """
     ids = orders.selectExpr("ride_id AS ride")
-    events = checkpointed(near_keys(events, ids, "ride").join(ids, "ride", "left_semi"))
-    arrivals = events.selectExpr("car_plate_num", "IF(event = 'READY', dt, NULL) ride_arrival_dt")
-    return events, waybills_for(arrivals, waybills)
+    return checkpointed(near_keys(events, ids, "ride").join(ids, "ride", "left_semi"))
 
 
 def waybills_for(rides: DataFrame, waybills: DataFrame) -> DataFrame:
@@ -92,7 +88,9 @@ def waybills_for(rides: DataFrame, waybills: DataFrame) -> DataFrame:
 
 def finished_rides(orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per closing event of an order, with the ride's arrival and start times."""
-    return _with_orders(timed_closings(events), orders)
+    rides = _with_orders(timed_closings(events), orders)
+    times = ["ride_arrival_dt", "ride_start_dt", "order_dt", "load_date"]
+    return rides.select(*rides.drop(*times).columns, *times)
 
 
 def matched_rides(orders: DataFrame, events: DataFrame, shifts: PeriodIndex) -> DataFrame:

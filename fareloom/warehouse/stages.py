@@ -5,9 +5,14 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import zip_longest
+from operator import attrgetter
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from fareloom.concurrency import together
@@ -46,6 +51,17 @@ class Load:
     terms: PayTerms = STANDARD_TERMS
     watch: Callable[[str], None] | None = None
 
+    @cached_property
+    def waybill_sheets(self) -> DataFrame:
+        """The parsed waybills that landed on the days, valid or not."""
+        return checkpointed(parse_waybills(self.sources.raw(WAYBILL_FILES, self.days)))
+
+    @cached_property
+    def ride_events(self) -> DataFrame:
+        """The events of the days' orders, or all events if the load has no first day."""
+        orders, events = self.sources.read(ORDERS, self.days), self.sources.read(EVENTS)
+        return facts.events_of(orders, events) if self.days.first else events
+
     def perform(self, *chains: Chain) -> None:
         """Run the stages of each chain in order, and the chains side by side."""
         together(self.run.spark, *(partial(self._perform_chain, chain) for chain in chains))
@@ -58,18 +74,24 @@ class Load:
         together(self.run.spark, *writes)
 
     def _perform_chain(self, chain: Chain) -> None:
-        for stage in chain:
+        for stage, following in zip_longest(chain, chain[1:]):
             started = time.monotonic()
             try:
                 if self.watch:
                     self.watch(stage.__name__)
-                stage(self)
+                together(self.run.spark, partial(stage, self), partial(self._read_ahead, following))
             except Exception as error:
                 log.error("%s failed for %s: %r", stage.__name__, self.days, error)
                 raise
             seconds = time.monotonic() - started
             log.info("%s written for %s in %.1f s", stage.__name__, self.days, seconds)
 
+    def _read_ahead(self, stage: Stage | None) -> None:
+        """Extract what ``stage`` needs from the sources. A failure recurs in its own turn."""
+        if stage in _EXTRACTS:
+            with suppress(Py4JError, PySparkException):
+                _EXTRACTS[stage](self)
+
 
 Stage = Callable[[Load], None]
 Chain = Sequence[Stage]
@@ -116,7 +138,7 @@ def dim_clients(load: Load) -> None:
 
 def fact_waybills(load: Load) -> None:
     """Store the waybills that landed on the days, and quarantine the faulty ones."""
-    sheets = checkpointed(parse_waybills(load.sources.raw(WAYBILL_FILES, load.days)))
+    sheets = load.waybill_sheets
     resolved = facts.resolve_drivers(sheets.where(ACCEPTED), load.run.read(tables.DIM_DRIVERS))
     load.replace_days(
         {tables.LICENSED_WAYBILLS: resolved, tables.REJECTED_WAYBILLS: sheets.where(REJECTED)}
@@ -157,10 +179,11 @@ def fact_rides(load: Load) -> None:
 
     Events aren't taken by day, because a ride may close days after it was ordered.
     """
-    orders, events = load.sources.read(ORDERS, load.days), load.sources.read(EVENTS)
+    orders, events = load.sources.read(ORDERS, load.days), load.ride_events
     waybills = load.run.read(tables.FACT_WAYBILLS)
     if load.days.first:
-        events, waybills = facts.within_reach(orders, events, waybills)
+        arrival = "IF(event = 'READY', dt, NULL) AS ride_arrival_dt"
+        waybills = facts.waybills_for(events.selectExpr("car_plate_num", arrival), waybills)
     matched = facts.matched_rides(orders, events, facts.index_shifts(waybills))
     rides = checkpointed(matched.drop("shift", "late_shift"))
     load.replace_days(
@@ -197,6 +220,8 @@ def rep_clients_hist(load: Load) -> None:
     load.run.replace(tables.REP_CLIENTS, reports.client_history(*inputs))
 
 
+_EXTRACTS = {fact_waybills: attrgetter("waybill_sheets"), fact_rides: attrgetter("ride_events")}
+
 # A ride needs its waybill, and a waybill its driver. Nothing else depends on another stage.
 RIDE_CHAIN: Chain = (dim_drivers, fact_waybills, fact_rides)
 DIMENSIONS_AND_FACTS: Sequence[Chain] = (RIDE_CHAIN, (dim_cars,), (dim_clients,), (fact_payments,))

@@ -19,7 +19,8 @@ from fareloom.sources.tables import EVENTS, ORDERS
 from fareloom.warehouse import reports
 from fareloom.warehouse.derived import Fleet
 from fareloom.warehouse.dimensions import CLIENT_DIMENSION
-from fareloom.warehouse.facts import within_reach
+from fareloom.warehouse.events import timed_closings
+from fareloom.warehouse.facts import events_of, waybills_for
 from tests.support import bag, sample_folder
 
 ROW_CNT = 60_000
@@ -107,7 +108,8 @@ def test_a_day_aggregates_only_its_own_events_however_ride_ids_are_scattered(spa
     orders = sources.read(ORDERS, day).withColumn("ride_id", F.xxhash64("ride_id"))
     events = sources.read(EVENTS).withColumn("ride", F.xxhash64("ride"))
     waybills = Fleet(sources).fact_waybills
-    own_events, near_waybills = within_reach(orders, events, waybills)
+    own_events = events_of(orders, events)
+    near_waybills = waybills_for(timed_closings(own_events), waybills)
     ride_ids = {row.ride_id for row in orders.collect()}
     assert bag(own_events) == bag(row for row in events.collect() if row.ride in ride_ids)
     assert 0 < near_waybills.count() < waybills.count() / 5
