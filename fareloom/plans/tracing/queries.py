@@ -52,7 +52,7 @@ def scan_ride_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_files_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that the business date's load takes from two full landing folders, by their time."""
+    """The files that the business date's load picks out of two full landing folders."""
     landing = scratch_landing(spark, folder)
     files = (
         read_drop(spark, f"{landing}/{name}", Days.only(BUSINESS_DATE)).selectExpr(

@@ -1,10 +1,11 @@
 """Landing folders: plain files whose modification time, read as UTC, assigns them to a day.
 
-Files should lie in a subfolder for their day, such as ``2024-01-15/``; reading a day then lists only
-that. Loose files are found too, at the price of listing them all.
+Files should lie in a subfolder for their day, such as ``2024-01-15/``; reading a day then lists
+only that. Loose files are found too, at the price of listing them all.
 
-Object stores don't let a writer choose a modification time, and Spark can't name files. There a file
-is *wrapped*: it is the only part file of ``on=<day>/at=<time>/name=<name>/``, and reads the same.
+Object stores don't let a writer choose a modification time, and Spark can't name files. There a
+file is *wrapped*: it is the only part file of ``on=<day>/at=<time>/name=<name>/``, and reads the
+same.
 """
 
 import os
@@ -53,8 +54,8 @@ def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFr
     """One row per file that landed on ``days``: ``file_name``, ``modified_at`` and ``body``.
 
     Files of other days are skipped by their folder or their status, without being opened. Percent
-    escapes in names are decoded, since that is how a name is stored which Spark would otherwise hide
-    or misread.
+    escapes in names are decoded, since that is how a name is stored which Spark would otherwise
+    hide or misread.
     """
     drop = Folder(spark, folder)
     day_folders = drop.names_like(_DAY_FOLDERS)
@@ -85,11 +86,12 @@ def stream_drop(spark: SparkSession, folder: str) -> DataFrame:
     A file is taken however old its modification time is. Empty files aren't seen unless wrapped.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _scanned_files(reader.options(maxFileAge="36500d", recursiveFileLookup=True).load(folder))
+    reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return _scanned_files(reader.load(folder))
 
 
 def _empty_files(spark: SparkSession, drop: Folder, subfolders: list[str]) -> DataFrame:
-    """Spark's scans pass over empty files, but they must be accounted for: a task lists each day."""
+    """Spark's scans skip empty files, which must be accounted for, so tasks list the days."""
     uri = drop.arrow_uri
 
     def list_folders(batches):

@@ -56,7 +56,8 @@ def _from_strict_xml(text: str, schema: str) -> Column:
 
     ``from_xml`` won't do: it matches names in any case, takes markup inside a value for text, knows
     no declared entities and overlooks what follows the root. Here names match exactly, undeclared
-    elements are ignored at any depth, and only entities declared in the document itself are expanded.
+    elements are ignored at any depth, and only entities declared in the document itself are
+    expanded.
     """
     root_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(root_type)

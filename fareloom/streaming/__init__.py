@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current between daily loads.
 
 Events reach the log days late and every one of them counts, so no job drops a row as late. No
-result depends on batch boundaries or restarts, and only the hourly takings' on the order of arrival.
+result depends on batch boundaries or restarts, and only the hourly takings' on the order of
+arrival.
 """

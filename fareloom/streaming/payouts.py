@@ -85,7 +85,8 @@ def _with_fares(events: DataFrame, orders: DataFrame, terms: PayTerms) -> DataFr
         "to_date(dt) AS load_date",
         f"{terms.net_fare('price', 'distance')} AS net_fare",
     )
-    return PAYOUT_EVENTS.conform(lookup(events, near_keys(fares, events, "ride"), ["ride"], "inner"))
+    fares = near_keys(fares, events, "ride")
+    return PAYOUT_EVENTS.conform(lookup(events, fares, ["ride"], "inner"))
 
 
 def _earning_changes(events: DataFrame, shifts: PeriodIndex) -> DataFrame:

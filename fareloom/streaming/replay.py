@@ -18,8 +18,9 @@ from fareloom.warehouse.store import Warehouse
 def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: int = 2) -> None:
     """Deliver every row of the job's sources, in several parts, and start it afresh for each part.
 
-    Rows are dealt to the parts by their hash, so they arrive thoroughly out of order. An ``ordered``
-    job gets equally long stretches of time instead, which may end in the middle of a day.
+    Rows are dealt to the parts by their hash, so they arrive thoroughly out of order. An
+    ``ordered`` job gets equally long stretches of time instead, which may end in the middle of a
+    day.
     """
     inbox = FolderSources(sources.spark, scratch_folder(sources.spark, "inbox"))
     fleet = Fleet(sources)
@@ -27,7 +28,8 @@ def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: i
     def deliver(table: SourceTable, part: int) -> None:
         rows = sources.raw(table)
         turn = _stretch(rows, table.time, deliveries) if job.ordered else "xxhash64(*)"
-        rows.where(f"pmod({turn}, {deliveries}) = {part}").write.parquet(inbox.path(table), "append")
+        due = rows.where(f"pmod({turn}, {deliveries}) = {part}")
+        due.write.mode("append").parquet(inbox.path(table))
 
     for part in range(deliveries):
         together(sources.spark, *(partial(deliver, table, part) for table in job.streamed))
@@ -35,7 +37,7 @@ def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: i
 
 
 def _stretch(rows: DataFrame, time: str, stretches: int) -> str:
-    """SQL for the number of a row's stretch, when the rows' span of ``time`` is cut into so many."""
+    """SQL for the number of a row's stretch, when the span of ``time`` is cut into so many."""
     second = time_bucket(time, 1)
     first, last = rows.selectExpr(f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
     return f"nvl(({second} - {first}) * {stretches} DIV {last - first + 1}, 0)"

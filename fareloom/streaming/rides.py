@@ -174,6 +174,7 @@ def watch_speeds(sink: WarehouseSink, events: DataFrame, orders: DataFrame) -> S
 
 def _update_alerts(run: Run, table: Table, rides: DataFrame, alarming: str) -> None:
     """Raise the alerts of the ``alarming`` rides, and withdraw those that any other one has."""
-    raised = run.read(table, matching=rides.select("ride_id")).selectExpr("ride_id", "true AS raised")
+    stored = run.read(table, matching=rides.select("ride_id"))
+    raised = stored.selectExpr("ride_id", "true AS raised")
     changes = rides.join(raised, "ride_id", "left").where(f"raised OR {alarming}")
     run.upsert(table, changes, keep=alarming)

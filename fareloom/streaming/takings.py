@@ -41,9 +41,9 @@ _HOUR_END = "hour_start + INTERVAL 1 HOUR"
 def close_hours(sink: WarehouseSink, files: DataFrame, delay_hours: int = 2) -> StreamingQuery:
     """Keep each hour's takings, from payment files that come in the order of their landing.
 
-    A day's watermark is the latest payment landed by then, less ``delay_hours``. A payment is late if
-    the watermark of a day before its own had reached the end of its hour. A file that turns up after
-    a later day's counts as of that day, since a day that is over never changes.
+    A day's watermark is the latest payment landed by then, less ``delay_hours``. A payment is late
+    if the watermark of a day before its own had reached the end of its hour. A file that turns up
+    after a later day's counts as of that day, since a day that is over never changes.
     """
 
     def book(run: Run, batch: DataFrame) -> None:

@@ -34,7 +34,8 @@ def later_facts(load: Load) -> None:
     """Book later waybills and rides to the right drivers, and accept rides that now have one."""
     rebooked = _rebook_waybills(load)
     added = load.run.read(FACT_WAYBILLS, load.days)
-    _rematch_rides(load, checkpointed(rebooked.select(_PLATE).union(added.select(_PLATE)).distinct()))
+    plates = rebooked.select(_PLATE).union(added.select(_PLATE)).distinct()
+    _rematch_rides(load, checkpointed(plates))
 
 
 def later_payouts(load: Load) -> None:
@@ -54,7 +55,8 @@ def _rebook_waybills(load: Load) -> DataFrame:
     changed = resolved.where("driver_pers_num != booked_to")
     days = days_in(changed, "load_date")
     if days.dates():
-        rows = lookup(stored, licences, _LICENCE, "left_anti").unionByName(resolved.drop("booked_to"))
+        others = lookup(stored, licences, _LICENCE, "left_anti")
+        rows = others.unionByName(resolved.drop("booked_to"))
         run.replace_days(LICENSED_WAYBILLS, rows.where(days.holds("load_date")), days)
     return changed
 

@@ -50,8 +50,9 @@ class Dimension:
     ) -> tuple[DataFrame, DataFrame]:
         """The ``versions`` that ``missed`` changes leave alone, and those that replace the others.
 
-        ``known`` are the changes that came after them and are already in. A version whose key, start
-        and tracked values remain keeps its surrogate key; new ones are numbered after ``last_key``.
+        ``known`` are the changes that came after them and are already in. A version whose key,
+        start and tracked values remain keeps its surrogate key; new ones are numbered after
+        ``last_key``.
         """
         kept, outdated, rebuilt = self.versioning.splice(versions, known, missed)
         if self.surrogate:

@@ -148,7 +148,7 @@ class Snapshot:
         return rows.selectExpr(*table.columns)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        """The stored rows, delete markers included, and the run that each was first ``_written`` by."""
+        """The stored rows and delete markers, with the run that first wrote each."""
         base = f"{self.root}/{table.name}"
         schema = f"{table.schema}, _deleted BOOLEAN, _written STRING, run STRING"
         reader = self.spark.read.schema(schema).option("basePath", base)
@@ -204,7 +204,7 @@ class Run(Snapshot):
         self.folders[table.name] = []
 
     def note_keys(self, table: Table, rows: DataFrame, column: str, after: int) -> None:
-        """Remember the keys given to ``rows``, counting on from ``after``, so that none is reused."""
+        """Remember the keys given to ``rows`` since ``after``, so that none is reused."""
         self.last_keys[table.name] = max(after, greatest_key(rows, column))
 
     def _add(self, table: Table, rows: DataFrame) -> None:

@@ -113,7 +113,7 @@ RECOVERED_RIDES = Table(
     recovered_on DATE""",
 )
 
-# Orders older than an inherited client history, which can't be rebuilt. ``change`` is the row as JSON.
+# Orders older than an inherited client history, which can't be rebuilt; each as JSON in ``change``.
 LATE_CLIENT_CHANGES = Table(
     "late_client_changes",
     "natural_key STRING, start_dt TIMESTAMP_NTZ, change STRING, load_date DATE",

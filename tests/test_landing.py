@@ -62,7 +62,8 @@ def test_staging_a_day_again_replaces_only_that_day_even_with_nothing(spark, tmp
         places = ["--landing", str(tmp_path / landing), "--warehouse", warehouse.root]
         main(["stage-files", *places, "--run-date", "2024-03-06", "--days-back", days_back], spark)
     for table in (STAGED_PAYMENTS, REJECTED_PAYMENTS, REJECTED_WAYBILLS, FILE_RECEIPTS):
-        assert set(bag(warehouse.read(table).select("file_name", "load_date"))) == {("09:00", MONDAY)}
+        staged = warehouse.read(table).select("file_name", "load_date")
+        assert set(bag(staged)) == {("09:00", MONDAY)}
 
 
 def test_files_survive_the_trip_through_a_landing_folder(spark, tmp_path):

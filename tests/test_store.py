@@ -101,7 +101,8 @@ def test_many_appends_never_rewrite_the_whole_table(spark, warehouse, write):
         write("append", PLAIN, [(step, "v")])
     stored = warehouse.read(PLAIN)
     assert sorted(row.k for row in stored.collect()) == list(range(50))
-    assert first_files < set(stored.inputFiles()) and len(warehouse.snapshot().folders["plain"]) < 10
+    assert first_files < set(stored.inputFiles())
+    assert len(warehouse.snapshot().folders["plain"]) < 10
     assert spark.read.parquet(f"{warehouse.root}/plain").count() < 2 * 50
 
 

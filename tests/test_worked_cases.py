@@ -65,7 +65,8 @@ def card_daily_balance(fleet):
 
 @case
 def debt_aging(fleet):
-    ends = [at(f"{day} 23:00") for day in ("2023-12-27", "2023-12-28", "2023-12-29", "01-11", "01-12")]
+    days = ("2023-12-27", "2023-12-28", "2023-12-29", "01-11", "01-12")
+    ends = [at(f"{day} 23:00") for day in days]
     for ride_id, end in enumerate(ends):
         fleet.ride(ride_id, END=str(end))
     fleet.payments(("09:00", "0001", 200), ("09:00", "0001", -70))
@@ -279,7 +280,8 @@ def client_hist_by_version(fleet):
 def violations_elapsed(fleet):
     fleet.driver("L1")
     fleet.waybill("W")
-    trips = [(17, "09:12"), (17.01, "09:12"), (20, "10:10"), (90, "10:00"), (1, "09:00:30"), (1, "09:00")]
+    trips = [(17, "09:12"), (17.01, "09:12"), (20, "10:10"), (90, "10:00")]
+    trips += [(1, "09:00:30"), (1, "09:00")]
     for ride_id, (km, end) in enumerate(trips):
         fleet.ride(ride_id, READY="09:00", BEGIN="09:00", END=end, km=km)
     return [(1, 1, 85.05, 0, True), (1, 3, 90, 1, False), (1, 4, 120, 2, False)]
@@ -290,7 +292,8 @@ def unfit_shifts(fleet):
     fleet.driver("L1", valid_to=MONDAY)
     fleet.driver("L1", "03-05 09:00", valid_to=FRIDAY)
     fleet.driver("L1", "03-05 09:00", valid_to=SUNDAY)
-    for number, start in (("last day", "23:59:59"), ("expired", "03-05 00:00"), ("new", "03-05 09:00")):
+    starts = {"last day": "23:59:59", "expired": "03-05 00:00", "renewed": "03-05 09:00"}
+    for number, start in starts.items():
         fleet.waybill(number, start=start)
     fleet.car("P2", "09:00", flag="Y")
     fleet.car("P2", "09:00", flag="N")
@@ -389,8 +392,9 @@ def top_destinations(fleet):
 
 @case
 def client_retention(fleet):
-    orders = [("+1", "00:00"), ("+1", "03-10 23:59:59"), ("+1", "03-18 00:00"), ("+2", "03-09 12:00")]
-    for ride_id, (phone, placed) in enumerate([*orders, ("+3", "03-11 00:00"), (None, "09:00")]):
+    orders = [("+1", "00:00"), ("+1", "03-10 23:59:59"), ("+1", "03-18 00:00")]
+    orders += [("+2", "03-09 12:00"), ("+3", "03-11 00:00"), (None, "09:00")]
+    for ride_id, (phone, placed) in enumerate(orders):
         fleet.order(ride_id, placed, phone)
     return [(MONDAY, 0, 2, 3, 1), (MONDAY, 2, 1, 1, 0.5), (NEXT_MONDAY, 0, 1, 1, 1)]
 
@@ -398,7 +402,7 @@ def client_retention(fleet):
 @case
 def pending_days(fleet):
     fleet.ledger(WEDNESDAY, MONDAY, MONDAY)
-    for ride_id, placed in enumerate(["23:59:59", "03-05 00:00", "03-05 00:00", "03-07 00:00", None]):
+    for ride_id, placed in enumerate(["23:59:59", *["03-05 00:00"] * 2, "03-07 00:00", None]):
         fleet.order(ride_id, placed)
     fleet.driver("L1", "03-03 12:00")
     fleet.car("P1", "03-06 23:59:59")
@@ -412,7 +416,8 @@ def pending_days(fleet):
 
 @case
 def landing_file_inventory(fleet):
-    for landed, body in (("00:00", "é"), ("03-03 23:59:59", "é"), ("09:00", "é "), *[("09:00", "")] * 2):
+    files = [("00:00", "é"), ("03-03 23:59:59", "é"), ("09:00", "é "), ("09:00", ""), ("09:00", "")]
+    for landed, body in files:
         fleet.file(PAYMENT_FILES, landed, body)
     fleet.file(WAYBILL_FILES, "09:00", "é")
     return [
@@ -460,7 +465,7 @@ def source_profile(fleet):
         ("movement", "car_plate_num", 6, 1, 4, 2, 2, 3),
         ("movement", "dt", 6, 6, 0, None, None, None),
         *((table, name, 0, 0, 0, 0, 0, None) for table in texts for name in texts[table].split()),
-        *((table, name, 0, 0, 0, *[None] * 3) for table in others for name in others[table].split()),
+        *((of, name, 0, 0, 0, None, None, None) for of in others for name in others[of].split()),
     ]
 
 
@@ -504,7 +509,7 @@ def ride_event_audit(fleet):
 
 @case
 def stream_waybill_register(fleet):
-    sheets = "".join(waybill_xml("W", plate, "", at("08:00"), at("12:00")) for plate in ("P9", "P3"))
+    sheets = "".join(waybill_xml("W", car, "", at("08:00"), at("12:00")) for car in ("P9", "P3"))
     fleet.waybill("W", "P1", landed="09:00")
     fleet.file(WAYBILL_FILES, "09:00", f"<waybills>{sheets}</waybills>")
     fleet.waybill("W", "P4", landed="08:59:59")
@@ -576,8 +581,8 @@ def load_missed_day(fleet):
     shift = {"start": "03-06 08:00", "stop": "03-06 12:00"}
     fleet.waybill("landed on Tuesday", "P1", landed="03-05 20:00", **shift)
     fleet.waybill("landed on Wednesday", "P2", landed="03-06 07:00", **shift)
-    for ride_id in (1, 2):
-        fleet.ride(ride_id, f"P{ride_id}", placed="03-06 09:00", READY="03-06 09:00", END="03-06 10:00")
+    for n in (1, 2):
+        fleet.ride(n, f"P{n}", placed="03-06 09:00", READY="03-06 09:00", END="03-06 10:00")
     fleet.order(3, "03-05 09:00")
     return [
         ("dim_drivers", 1, 1, 1, None, 2),
