@@ -36,8 +36,7 @@ def largest_within_reach(
     the owner, unless the account is the busier one, and then the owner's claims are copied to the
     account. So neither a much-shared account nor an owner of many accounts multiplies its rows.
     """
-    inputs = (claims, links, offers.select(account, amount).distinct())
-    claims, links, amounts = checkpointed_together(*inputs)
+    claims, amounts = checkpointed_together(claims, offers.select(account, amount).distinct())
     amount_counts = amounts.groupBy(account).agg(*exprs("count(*) AS _amount_cnt"))
     claim_counts = claims.groupBy(owner).agg(*exprs("count(*) AS _claim_cnt"))
     sized = lookup(lookup(links, amount_counts, [account], "inner"), claim_counts, [owner], "inner")
