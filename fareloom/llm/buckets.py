@@ -44,6 +44,16 @@ def components(
     return union(verify(_pairs_across_components(sketched, percent, tile_side)), forest)
 
 
+def plausible_pairs(
+    members: DataFrame, sketches: DataFrame, percent: int, tile_side: int = 128
+) -> DataFrame:
+    """For callers who want the links themselves: the buckets' pairs that their sketches allow."""
+    sizes = members.groupBy("bucket").agg(*exprs("count(*) AS member_cnt", "count(*) AS stray_cnt"))
+    alone = members.selectExpr("bucket", "node", "node AS root", "NULL AS main")
+    crowded = lookup(alone, sizes.where("member_cnt > 1"), ["bucket"], "inner")
+    return _pairs_across_components(lookup(crowded, sketches, ["node"]), percent, tile_side)
+
+
 def _heaviest(node: str, weight: str) -> str:
     """An aggregate for the node of greatest weight. A fraction from its hash settles ties."""
     return f"max_by({node}, {weight} + xxhash64({node}) / {2.0**65})"
@@ -70,7 +80,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _pairs_across_components(members: DataFrame, percent: int, tile_side: int) -> DataFrame:
     """Distinct pairs of a stray and a member of another component that their sketches allow."""
     rows, columns = f"ceil(stray_cnt / {tile_side})", f"ceil(member_cnt / {tile_side})"
-    strays = members.where("root != main").selectExpr(
+    strays = members.where("NOT root <=> main").selectExpr(
         "bucket",
         f"pmod(xxhash64(node), {rows}) AS tile_row",
         f"explode(sequence(0, {columns} - 1)) AS tile_column",
@@ -84,7 +94,7 @@ def _pairs_across_components(members: DataFrame, percent: int, tile_side: int) -
         f"pmod(xxhash64(node), {columns}) AS tile_column",
         "node AS other",
         "root",
-        "root = main AS in_main",
+        "root <=> main AS in_main",
         "sketch",
     )
     return (

@@ -113,13 +113,42 @@ def drop_near_copies(
     return unpacked(lookup(docs, stored(later), DOC_KEY, "left_anti"))
 
 
-def _join(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """The ``size`` of each document that has words, and the ``root`` of its component."""
+def similar_pairs(
+    docs: DataFrame, similarity: ShingleSimilarity = ShingleSimilarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and which documents each of those texts stands for.
+
+    The first table has ``doc_id`` and a smaller ``other_id``, both *originals*: the first document
+    with their words. The second gives each ``doc_id`` that has words its ``original_id``. The links
+    of a group of near copies can number its size squared; components never need them all.
+    """
+    screened, suspects = _screened_and_suspects(keyed(docs), similarity)
+    members, sketches = stored(_rarest_segments(suspects)), suspects.select("node", "sketch")
+    plausible = buckets.plausible_pairs(members, sketches, similarity.percent)
+    as_id = f"nullif({{}}, {NULL_ID_KEY}) AS {{}}".format
+    return (
+        _linked(plausible, suspects, similarity).selectExpr(
+            as_id("one.doc_key", "doc_id"), as_id("other.doc_key", "other_id")
+        ),
+        screened.where("is_own_band").selectExpr(
+            as_id("doc_key", "doc_id"), as_id("original.doc_key", "original_id")
+        ),
+    )
+
+
+def _screened_and_suspects(
+    docs: DataFrame, similarity: ShingleSimilarity
+) -> tuple[DataFrame, DataFrame]:
     texts = docs.selectExpr(*DOC_KEY, f"{TEXT_BYTES} AS text")
     screened = stored(_screened(stored(_tallies(texts, similarity))))
     wanted = screened.where("suspect").select(*DOC_KEY)
     fetched = narrowed(texts, wanted, *DOC_KEY).dropDuplicates(list(DOC_KEY))
-    suspects = stored(_sketched(fetched.join(wanted, list(DOC_KEY), "left_semi"), similarity))
+    return screened, stored(_sketched(fetched.join(wanted, list(DOC_KEY), "left_semi"), similarity))
+
+
+def _join(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """The ``size`` of each document that has words, and the ``root`` of its component."""
+    screened, suspects = _screened_and_suspects(docs, similarity)
     forest = buckets.components(
         stored(_rarest_segments(suspects)),
         verify=lambda pairs: _verified(pairs, suspects, similarity),
@@ -235,14 +264,15 @@ def _rarest_segments(suspects: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    plausible = (
-        buckets.with_both_ends(pairs, suspects, "sketch")
-        .where(may_reach("one_sketch", "other_sketch", similarity.percent))
-        .select("one", "other")
-    )
+    sketched = buckets.with_both_ends(pairs, suspects, "sketch")
+    plausible = sketched.where(may_reach("one_sketch", "other_sketch", similarity.percent))
+    return _linked(plausible.select("one", "other"), suspects, similarity)
+
+
+def _linked(pairs: DataFrame, suspects: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     node = "struct<doc_key: long, checksum: long>"
     return map_partitions(
-        buckets.with_both_ends(plausible, suspects, "text"),
+        buckets.with_both_ends(pairs, suspects, "text"),
         lambda rows: ((one, other) for one, other, *both in rows if similarity.links(*both)),
         f"one {node}, other {node}",
     )

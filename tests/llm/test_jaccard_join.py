@@ -1,9 +1,15 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 
-from fareloom.llm.jaccard_join import ShingleSimilarity, drop_near_copies, similarity_components
+from fareloom.llm.jaccard_join import (
+    ShingleSimilarity,
+    drop_near_copies,
+    similar_pairs,
+    similarity_components,
+)
 from fareloom.llm.queries import near_copy_components, read_table
 from tests.llm.support import (
     assert_carried,
@@ -54,6 +60,13 @@ def test_families_around_the_threshold_equal_brute_force(spark, many_partitions,
     result = similarity_components(documents(spark, rows), similarity).drop("text")
     assert sorted(result.collect()) == brute_force(rows, similarity)
 
+    pairs, originals = similar_pairs(documents(spark, rows), similarity)
+    sets = {doc_id: shingles(text, similarity.shingle_words) for doc_id, text in rows}
+    original_of, linked = dict(originals.collect()), similar(similarity.percent)
+    assert all(own == sets[original_of[doc_id]] for doc_id, own in sets.items() if own)
+    candidates = combinations(sorted(set(original_of.values()), reverse=True), 2)
+    assert bag(pairs) == bag(pair for pair in candidates if linked(*map(sets.get, pair)))
+
 
 def test_exactly_the_threshold_links_at_every_size(spark):
     rows = []
