@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import json
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fareloom.scratch import scratch_folder
 
@@ -76,9 +77,18 @@ def map_partitions(
 
 
 def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows from the calling process, sent through Arrow so that no task runs Python."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(_batch(rows, to_arrow_schema(struct))), struct)
+    """A few rows from the calling process, as a literal, so that no task has to run Python."""
+    kind = ArrayType(StructType.fromDDL(schema))
+    records = F.from_json(F.lit(json.dumps(_named(rows, kind))), kind)
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
+def _named(value, kind: DataType):
+    if isinstance(kind, StructType):
+        return {field.name: _named(part, field.dataType) for part, field in zip(value, kind)}
+    if isinstance(kind, ArrayType):
+        return [_named(part, kind.elementType) for part in value]
+    return value
 
 
 def _batch(rows: list[tuple], fields: pa.Schema) -> pa.RecordBatch:
