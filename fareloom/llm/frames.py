@@ -20,6 +20,8 @@ TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 NULL_ID_KEY = 2**63 - 1
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_INPUT_BYTES_PER_FILE = 16 * 2**20
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 4 * 2**20
 
@@ -60,10 +62,24 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")
     with _releasing_shuffles(spark):
-        rows.write.parquet(folder)
+        _in_few_files(rows).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark doesn't coalesce partitions itself, keep small tables from many tiny files.
+
+    Only the writing is gathered; the rows are still computed in all partitions.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _COALESCING):
+        return rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(files) if files < shuffle_partitions(spark) else rows
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
