@@ -1,43 +1,18 @@
-"""Fuzzy line deduplication by MinHash, in DataFrame operations only."""
-
-import math
-from dataclasses import dataclass
+"""Fuzzy line deduplication: MinHash bands propose, exact Jaccard decides, union-find groups."""
 
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
 from fareloom.llm import buckets, parity
 from fareloom.llm.frames import DOC_KEY, TEXT, keyed, stored, unpacked
+from fareloom.llm.line_shingles import LineSimilarity, are_similar, band_buckets, size_and_parity
+from fareloom.llm.union_find import find
 from fareloom.operators.joins import lookup, narrowed
-from fareloom.operators.layout import computed_once
 
 _LINES = f"split({TEXT}, '\\n')"
-_NODE = f"struct({listed(DOC_KEY)}, line_no) AS node"
-_HAS_CONTENT = r"RLIKE '\\S'"
-# Lines are shingled in UTF-32, where finding a character doesn't take a scan from the start.
-_CHAR_BYTES = 4
-# A line's sketch has about this many shingles for each row of its signature.
-_SHINGLES_PER_ROW = 1.25
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are near copies if their sets of character shingles are ``percent`` Jaccard-similar.
-
-    A line shorter than a shingle is its own only shingle. With the default banding, a pair is found
-    with a chance of about 99% at the threshold, and all but surely from a similarity of 0.9.
-    """
-
-    shingle_chars: int = 8
-    percent: int = 80
-    bands: int = 12
-    rows_per_band: int = 4
-
-    def __post_init__(self) -> None:
-        if min(self.shingle_chars, self.bands, self.rows_per_band) < 1:
-            raise ValueError("shingles, bands and their rows must number at least one")
-        if not 0 < self.percent <= 100:
-            raise ValueError("percent must be from 1 to 100")
+_PLACE = [*DOC_KEY, "line_no"]
+# The comparison settles most lines without a search.
+_HAS_CONTENT = r"(line >= '!' OR line RLIKE '\\S')"
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -48,157 +23,81 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Blank lines always stay. Every link is verified exactly; only finding it is probabilistic.
 
     A null text stays null and an empty one empty; both have no lines. Repeated rows get the same
-    result. Null or shared ids, other columns and empty tables follow the package's rules.
+    result. Long lines, null or shared ids, other columns and empty tables follow the package's
+    rules.
     """
     docs = keyed(docs)
-    signed = _signed_lines(docs, similarity)
+    signed = stored(_signed_lines(docs, similarity))
     members = stored(_in_shared_buckets(signed))
-    suspects = stored(_fetch(docs, members))
-
+    suspects = stored(_lines_of(members.select("node").distinct(), signed, docs))
     forest = buckets.components(
         members,
         verify=lambda pairs: _verified(pairs, suspects, similarity),
         sketch=lambda nodes: _sketches(suspects.join(nodes, "node", "left_semi"), similarity),
         percent=similarity.percent,
     )
-    return _rebuilt(docs, signed.select("node"), forest.select("node"))
+    return _rebuilt(docs, signed.select(*_PLACE), _absorbed(suspects.drop("line"), forest))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every ``line`` that isn't blank, and its place in the corpus, which is its ``node``."""
-    return (
-        docs.selectExpr(*DOC_KEY, f"posexplode({_LINES}) AS (line_no, line)")
-        .where(f"line {_HAS_CONTENT}")
-        .selectExpr(_NODE, "line")
-    )
-
-
-def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``line`` at each wanted ``node``."""
-    lines = _lines(narrowed(docs, wanted.select("node.*"), "doc_key"))
-    found = narrowed(lines, wanted, "node").distinct()
-    return found.join(wanted.select("node").distinct(), "node", "left_semi")
+    """Every ``line`` that isn't blank, and its place in the corpus."""
+    return docs.selectExpr(*DOC_KEY, f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_CONTENT)
 
 
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's first ``node``, its occurrences as ``weight``, and its ``buckets``.
-
-    A line that repeats itself has fewer distinct shingles than its length suggests. If too few of
-    them fall below its ceiling, it is signed from all of them instead.
-    """
-    distinct = (
-        _lines(docs)
-        .groupBy(*exprs("xxhash64(line) AS digest_high", "xxhash64(1, line) AS digest_low"))
-        .agg(*exprs("min(struct(node, line)) AS first", "count(*) AS weight"))
-        .select("digest_high", "digest_low", "first.node.*", "weight", "first.line")
-    )
-    expected = math.ceil(_SHINGLES_PER_ROW * similarity.bands * similarity.rows_per_band)
-    sketched = _least_hashes(distinct, expected, similarity).selectExpr(
-        _NODE, "weight", f"ceiling < {2**32} AND size(hashes) * 2 < {expected} AS starved", "hashes"
-    )
-    signed = stored(_banded(sketched, similarity))
-
-    starved = signed.where("starved").select("node", "weight")
-    every_hash = f"transform({_shingles('line', similarity)}, hash -> shiftrightunsigned(hash, 32))"
-    whole = _fetch(docs, starved).selectExpr("node", f"{every_hash} AS hashes")
-    signed_again = stored(_banded(whole, similarity).join(starved, "node"))
-    return signed.where("NOT starved").drop("starved").unionByName(signed_again)
-
-
-def _least_hashes(lines: DataFrame, expected: int, similarity: LineSimilarity) -> DataFrame:
-    """A bottom-k MinHash sketch: each line's distinct shingle ``hashes`` below its ``ceiling``.
+    """Each distinct line as a ``node``: its first place, its copies as ``weight``, its ``buckets``.
 
-    Only about ``expected`` hashes of a line leave the generated loop, however long the line is.
+    Lines are signed where they are read, so copies meet by a 128-bit digest and no text is
+    shuffled.
     """
-    keys = [name for name in lines.columns if name != "line"]
-    width = similarity.shingle_chars * _CHAR_BYTES
-    shingle_cnt = f"greatest((length(wide) - {width}) DIV {_CHAR_BYTES} + 1, 1)"
-    shingle_hash = f"shiftrightunsigned(xxhash64(substring(wide, start, {width})), 32)"
     return (
-        lines.selectExpr(*keys, "encode(line, 'UTF-32') AS wide")
-        .selectExpr("*", f"{expected * 2**32} DIV {shingle_cnt} AS ceiling")
-        .selectExpr("*", f"explode({_shingle_starts('wide', width)}) AS start")
-        .selectExpr(*keys, "ceiling", f"{shingle_hash} AS hash")
-        .where("hash < ceiling OR start = 1")
-        .groupBy(*keys, "ceiling")
-        .agg(*exprs("array_distinct(collect_list(IF(hash < ceiling, hash, NULL))) AS hashes"))
-    )
-
-
-def _banded(sketched: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace each line's ``hashes`` by its ``buckets``, one for each band.
-
-    This is one-permutation MinHash (Li, Owen and Zhang, 2012). Every hash falls into one band, whose
-    rows are its r least hashes, borrowed from the following bands if it has too few. Two lines agree
-    on a band if they share the r least of their union: with their similarity to the r as chance.
-    """
-    bands, rows = similarity.bands, similarity.rows_per_band
-    others = [name for name in sketched.columns if name != "hashes"]
-    by_band = f"sort_array(transform(hashes, hash -> shiftleft(hash % {bands}, 33) + hash + 1))"
-    markers = [f"{band << 33}L" for band in range(bands)]
-    band_buckets = (
-        f"xxhash64({band}, slice(ring, INT(array_position(marked, {marker})) - {band}, {rows}))"
-        for band, marker in enumerate(markers)
-    )
-    return (
-        sketched.selectExpr(*others, f"{by_band} AS by_band")
-        .selectExpr(
-            *others,
-            f"sort_array(concat(by_band, array({listed(markers)}))) AS marked",
-            "concat(by_band, by_band) AS ring",
-        )
-        .selectExpr(*others, f"array({listed(band_buckets)}) AS buckets")
+        _lines(docs)
+        .withColumn("buckets", band_buckets("line", similarity))
+        .groupBy(*exprs("xxhash64(line)", "xxhash64(1, line)"))
+        .agg(*exprs(f"min(struct({listed(_PLACE)}, buckets)) AS first", "count(*) AS weight"))
+        .selectExpr("monotonically_increasing_id() AS node", "first.*", "weight")
     )
 
 
-def _shingle_starts(wide: str, width: int) -> str:
-    return f"sequence(1, greatest(length({wide}) - {width - 1}, 1), {_CHAR_BYTES})"
-
-
-def _shingles(line: str, similarity: LineSimilarity) -> str:
-    """SQL for the set of a line's shingles, as 64-bit hashes.
-
-    The outer lambda keeps the line from being copied for each shingle.
-    """
-    width = similarity.shingle_chars * _CHAR_BYTES
-    shingle = f"xxhash64(substring(chars, start, {width}))"
-    each = f"transform({_shingle_starts('chars', width)}, start -> {shingle})"
-    return f"array_distinct(transform(array(encode({line}, 'UTF-32')), chars -> {each})[0])"
-
-
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
     members = signed.selectExpr("explode(buckets) AS bucket", "node", "weight")
     shared = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     return lookup(narrowed(members, shared, "bucket"), shared, ["bucket"], "left_semi")
 
 
+def _lines_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The place and ``line`` of some ``nodes``."""
+    places = stored(narrowed(signed, nodes, "node").join(nodes, "node").select("node", *_PLACE))
+    lines = narrowed(_lines(narrowed(docs, places, "doc_key")), places, *_PLACE)
+    return places.join(lines.dropDuplicates(_PLACE), _PLACE)
+
+
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    shingled = buckets.with_both_ends(pairs, suspects, "line").selectExpr(
-        "one",
-        "other",
-        f"{_shingles('one_line', similarity)} AS ours",
-        f"{_shingles('other_line', similarity)} AS theirs",
-    )
-    sized = computed_once(
-        shingled, shared="size(array_intersect(ours, theirs))", sizes="size(ours) + size(theirs)"
-    )
-    similar = f"100L * shared >= {similarity.percent}L * (sizes - shared)"
-    return sized.where(similar).select("one", "other")
+    lines = buckets.with_both_ends(pairs, suspects, "line")
+    return lines.where(are_similar("one_line", "other_line", similarity)).select("one", "other")
 
 
 def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    shingles = _shingles("line", similarity)
-    return parity.sketches_of(lines.selectExpr("node", f"explode({shingles}) AS hash"))
+    numbers = lines.select("node", size_and_parity("line", similarity).alias("numbers"))
+    return stored(numbers.selectExpr("node", f"{parity.as_sketch('numbers')} AS sketch"))
+
+
+def _absorbed(places: DataFrame, forest: DataFrame) -> DataFrame:
+    """The places of all but the first line of each component."""
+    place = f"struct({listed(_PLACE)})"
+    rooted = find(places, forest, "node", "root")
+    firsts = rooted.groupBy("root").agg(*exprs(f"min({place}) AS first"))
+    return lookup(rooted, firsts, ["root"], "inner", where=f"{place} != first").select(*_PLACE)
 
 
 def _rebuilt(docs: DataFrame, firsts: DataFrame, absorbed: DataFrame) -> DataFrame:
     """The documents with their blank lines and those ``firsts`` that no earlier line absorbed."""
-    marks = firsts.selectExpr("node.*", "true AS stays").union(absorbed.selectExpr("node.*", "false"))
+    marks = firsts.selectExpr("*", "true AS stays").union(absorbed.selectExpr("*", "false"))
     numbers = "collect_list(line_no) FILTER (WHERE {})".format
     kept = marks.groupBy(*DOC_KEY).agg(
         *exprs(f"array_except({numbers('stays')}, {numbers('NOT stays')}) AS kept")
     )
-    blanks = f"array_compact(transform(lines, (line, n) -> IF(line {_HAS_CONTENT}, NULL, n)))"
+    blanks = f"array_compact(transform(lines, (line, n) -> IF({_HAS_CONTENT}, NULL, n)))"
     chosen = (
         lookup(docs, kept, DOC_KEY)
         .selectExpr("doc", "kept", f"IF({TEXT} = '', array(), {_LINES}) AS lines")

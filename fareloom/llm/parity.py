@@ -4,48 +4,29 @@ Each token of a set flips one bit. Tokens that two sets share flip the same bits
 sketches' Hamming distance is at most the size of the sets' symmetric difference.
 """
 
-from collections.abc import Iterable
-
 import numpy as np
-from pyspark.sql import DataFrame
-
-from fareloom.functions.columns import exprs, listed
-
-SKETCH_WORDS = 32
-SKETCH_BITS = 64 * SKETCH_WORDS
-
-
-def sketch_struct(size: str, words: Iterable[str]) -> str:
-    """SQL for a sketch, from SQL for the set's size and for each of its 64-bit words."""
-    return f"struct({size} AS size, {listed(f'{word} AS w{n}' for n, word in enumerate(words))})"
 
+from fareloom.functions.columns import listed
 
-def sketches_of(tokens: DataFrame) -> DataFrame:
-    """The ``sketch`` of each ``node``, from one row for the ``hash`` of each distinct token."""
-    bits = tokens.selectExpr(
-        "node",
-        f"pmod(shiftright(hash, 6), {SKETCH_WORDS}) AS word",
-        "shiftleft(1L, CAST(hash & 63 AS INT)) AS bit",
-    )
-    words = (f"bit_xor(IF(word = {n}, bit, 0))" for n in range(SKETCH_WORDS))
-    return bits.groupBy("node").agg(*exprs(f"{sketch_struct('count(*)', words)} AS sketch"))
+_WORDS = 32
+_BITS = 64 * _WORDS
 
 
 def folded(hashes: np.ndarray, owners: np.ndarray | int = 0, sets: int = 1) -> np.ndarray:
     """A row of 64-bit words for each set, from its tokens' ``hashes`` and their sets' numbers."""
-    positions = owners * SKETCH_BITS + (hashes >> 32).view(np.int64) % SKETCH_BITS
-    flips = np.bincount(positions, minlength=sets * SKETCH_BITS).astype(np.uint8)
-    return np.packbits(flips & 1).view(np.int64).reshape(sets, SKETCH_WORDS)
+    positions = owners * _BITS + (hashes >> 32).view(np.int64) % _BITS
+    flips = np.bincount(positions, minlength=sets * _BITS).astype(np.uint8)
+    return np.packbits(flips & 1).view(np.int64).reshape(sets, _WORDS)
 
 
 def as_sketch(numbers: str) -> str:
     """SQL for a sketch, from an array of the set's size followed by its ``folded`` words."""
-    words = listed(f"{numbers}[{n + 1}] AS w{n}" for n in range(SKETCH_WORDS))
+    words = listed(f"{numbers}[{n + 1}] AS w{n}" for n in range(_WORDS))
     return f"struct({numbers}[0] AS size, {words})"
 
 
 def may_reach(one: str, other: str, percent: int) -> str:
     """SQL that is false only if the sets behind two sketches have a lower Jaccard similarity."""
-    hamming = " + ".join(f"bit_count({one}.w{n} ^ {other}.w{n})" for n in range(SKETCH_WORDS))
+    hamming = " + ".join(f"bit_count({one}.w{n} ^ {other}.w{n})" for n in range(_WORDS))
     allowed = f"{100 - percent} * ({one}.size + {other}.size) DIV {100 + percent}"
     return f"abs({one}.size - {other}.size) <= {allowed} AND {hamming} <= {allowed}"

@@ -16,7 +16,8 @@ LINKS = "one long, other long"
 def test_union_finds_the_least_node_also_when_links_come_in_two_lots(spark):
     chance = random.Random(1)
     chain = chance.sample(range(60), 40)
-    links = [*zip(chain, chain[1:]), *((chance.randrange(60, 99), 60 + n) for n in range(25)), (7, 7)]
+    links = [*zip(chain, chain[1:]), (7, 7)]
+    links += [(chance.randrange(60, 99), 60 + n) for n in range(25)]
     chance.shuffle(links)
     forest = union(frame(spark, LINKS, links[30:]), union(frame(spark, LINKS, links[:30])))
 
@@ -35,8 +36,10 @@ def test_a_large_bucket_costs_linear_work_and_loses_no_link_between_its_strays(s
         return pairs.where(f"{kind('one')} = {kind('other')}")
 
     def sketch(nodes):
-        tokens = nodes.selectExpr("node", "explode(sequence(1, 40)) AS token")
-        return parity.sketches_of(tokens.selectExpr("node", f"xxhash64({kind('node')}, token) hash"))
+        tokens = np.random.default_rng(0).integers(2**63, size=(1200, 40))
+        rows = [(n, [40, *parity.folded(tokens[n // 2 * (n >= 2000)])[0]]) for n in range(2400)]
+        sketches = frame(spark, "node long, numbers array<long>", rows).join(nodes, "node")
+        return sketches.selectExpr("node", f"{parity.as_sketch('numbers')} AS sketch")
 
     forest = buckets.components(members, verify, sketch, percent=80)
     assert dict(forest.collect()) == {

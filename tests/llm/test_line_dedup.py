@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from fareloom.llm.line_dedup import LineSimilarity, dedup_lines
+from fareloom.llm.line_dedup import dedup_lines
+from fareloom.llm.line_shingles import LineSimilarity
 from fareloom.llm.queries import line_dedup, read_table
 from tests.llm.support import (
     assert_carried,
