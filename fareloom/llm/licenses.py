@@ -25,7 +25,8 @@ UNRECOGNISED = "NOASSERTION"
 
 # English function words and years, which say nothing about a licence.
 _IGNORED = (
-    *"a an and any are as at be by for from in is it not of on or that the this to was with".split(),
+    *"a an and any are as at be by for from in is it".split(),
+    *"not of on or that the this to was with".split(),
     *map(str, range(1970, 2070)),
 )
 # A word or a version number, between ASCII, Latin-1 or general punctuation.
@@ -41,15 +42,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row of ``path`` and ``text``, with its ``license`` and where that comes from.
 
-    ``license_origin`` is ``license_file`` or ``header`` for a match in the file itself. Otherwise it
-    is ``inherited``, from the nearest directory above that has a licence file, or null like the other
-    results. ``license_path`` is the file that matched, and ``license_score`` the cosine. Of several
-    matches, the one with the most matching weight wins, then the least identifier and path. A licence
-    file that matches nothing gives ``NOASSERTION``, so that no licence is inherited past it.
+    ``license_origin`` is ``license_file`` or ``header`` for a match in the file itself. Otherwise
+    it is ``inherited``, from the nearest directory above that has a licence file, or null like the
+    other results. ``license_path`` is the file that matched, and ``license_score`` the cosine. Of
+    several matches, the one with the most matching weight wins, then the least identifier and path.
+    A licence file that matches nothing gives ``NOASSERTION``, so that no licence is inherited past
+    it.
 
-    Paths are split at slashes, ignoring empty and ``.`` steps. A file with a null path can only have
-    a header, and one with a null or empty text only inherit. Rows are judged one by one, even if they
-    repeat a path. Long texts, other columns and empty tables follow the package's rules.
+    Paths are split at slashes, ignoring empty and ``.`` steps. A file with a null path can only
+    have a header, and one with a null or empty text only inherit. Rows are judged one by one, even
+    if they repeat a path. Long texts, other columns and empty tables follow the package's rules.
     """
     steps = "filter(split(doc.path, '/'), step -> step NOT IN ('', '.'))"
     files = (
@@ -67,18 +69,16 @@ def scan_licenses(
     inherited = stored(_inherited(files, matches))
 
     unrecognised = _verdict(f"'{UNRECOGNISED}'", "0D", "0D", "doc.path")
-    judged = lookup(lookup(files, matches, _FILE_KEY), inherited, ["directory"]).selectExpr(
-        "doc",
-        f"coalesce(own, IF(is_license_file, {unrecognised}, above)) AS verdict",
-        """CASE WHEN is_license_file THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
-                WHEN above IS NOT NULL THEN 'inherited' END AS origin""",
-    )
+    verdict = f"coalesce(own, IF(is_license_file, {unrecognised}, above))"
+    # With a single projection above the joins, columns that the caller drops aren't shuffled.
     return unpacked(
-        judged,
-        license="verdict.license",
-        license_origin="origin",
-        license_path="verdict.path",
-        license_score="verdict.score",
+        lookup(lookup(files, matches, _FILE_KEY), inherited, ["directory"]),
+        license=f"{verdict}.license",
+        license_origin="""CASE WHEN is_license_file THEN 'license_file'
+                               WHEN own IS NOT NULL THEN 'header'
+                               WHEN above IS NOT NULL THEN 'inherited' END""",
+        license_path=f"{verdict}.path",
+        license_score=f"{verdict}.score",
     )
 
 
@@ -96,7 +96,8 @@ def _passages(files: DataFrame) -> DataFrame:
     blocks = files.selectExpr(
         *_FILE_KEY, "doc.path", f"explode(concat({paragraphs}, {whole})) AS block"
     )
-    lines = F.transform(F.split("block", "\n"), lambda line: F.regexp_extract_all(line, F.lit(_TERM), 0))
+    term = F.lit(_TERM)
+    lines = F.transform(F.split("block", "\n"), lambda line: F.regexp_extract_all(line, term, 0))
     return blocks.withColumn("lines", lines).selectExpr(
         *_FILE_KEY,
         "path",
@@ -109,7 +110,7 @@ def _terms(text: str) -> Counter[str]:
 
 
 def _template_weights(templates: Mapping[str, Sequence[str]]) -> tuple[list[tuple], float]:
-    """For each term its inverse frequency and its weight in every template; and an unknown term's."""
+    """Each term's inverse frequency and weights in the templates; and an unknown term's."""
     vectors = [
         (license_id, _terms(text))
         for license_id, texts in templates.items()
@@ -148,8 +149,9 @@ def _best_matches(
     candidates = stored(candidates)
 
     # A notice that stands in many files is scored once.
-    bags = candidates.dropDuplicates(["bag"]).selectExpr("bag", "unknown_cnt", "explode(known) term")
-    weighted = bags.groupBy("bag", "unknown_cnt", "term").count().join(F.broadcast(index), "term")
+    bags = candidates.dropDuplicates(["bag"]).selectExpr("bag", "unknown_cnt", "explode(known)")
+    counts = bags.groupBy(*exprs("bag", "unknown_cnt", "col AS term")).count()
+    weighted = counts.join(F.broadcast(index), "term")
     norm = f"sqrt(sum(count * idf * idf) OVER (PARTITION BY bag) + unknown_cnt * {unknown_idf**2}D)"
     closest = (
         weighted.selectExpr("*", f"{norm} AS norm")
