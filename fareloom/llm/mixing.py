@@ -202,7 +202,8 @@ def _deal_blocks(spark: SparkSession, quotas: list[int], recipe: Recipe) -> Data
         partial(_draw_blocks, shared, recipe.shards, recipe.seed),
         "shard int, source_no int, blocks array<long>",
     )
-    return dealt.selectExpr("shard", "source_no", "explode(blocks) AS block")
+    # Unless it is stored, Spark takes this table for as small as its input, and broadcasts it.
+    return stored(dealt.selectExpr("shard", "source_no", "explode(blocks) AS block"))
 
 
 def split_quotas(
