@@ -85,10 +85,10 @@ class Mix:
         words = f"split({TEXT}, r'(?<=\\S)(?=\\s)')"
         text = F.expr(f"IF(taken < size, array_join(slice({words}, 1, INT(taken)), ''), doc.text)")
         order = "lot, source_no, ordinal, epoch"
+        # The join reuses the shuffle that folds repeated rows, so texts move twice in all.
+        drawn = draws.join(self.docs.dropDuplicates(_ROW_KEY), _ROW_KEY)
         return unpacked(
-            lookup(draws, self.docs.dropDuplicates(_ROW_KEY), _ROW_KEY, "inner").withColumn(
-                "doc", F.col("doc").withField("text", text)
-            ),
+            drawn.withColumn("doc", F.col("doc").withField("text", text)),
             shard="shard",
             position=f"row_number() OVER (PARTITION BY shard ORDER BY {order})",
             epoch="epoch",
