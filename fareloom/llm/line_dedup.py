@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
 from fareloom.llm import buckets, parity
+from fareloom.llm.collisions import repeated_hashes
 from fareloom.llm.frames import DOC_KEY, TEXT, keyed, stored, unpacked
 from fareloom.llm.line_shingles import LineSimilarity, are_similar, band_buckets, size_and_parity
 from fareloom.llm.union_find import find
@@ -28,7 +29,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     docs = keyed(docs)
     signed = stored(_signed_lines(docs, similarity))
-    members = stored(_in_shared_buckets(signed))
+    members = stored(_in_shared_buckets(signed, similarity))
     suspects = stored(_lines_of(members.select("node").distinct(), signed, docs))
     forest = buckets.components(
         members,
@@ -59,9 +60,11 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _in_shared_buckets(signed: DataFrame) -> DataFrame:
+def _in_shared_buckets(signed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A row for each ``node`` in each ``bucket`` that it isn't alone in."""
+    repeated = repeated_hashes(signed.select("buckets"), signed.count() * similarity.bands)
+    shared = stored(repeated.toDF("bucket"))
     members = signed.selectExpr("explode(buckets) AS bucket", "node", "weight")
-    shared = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     return lookup(narrowed(members, shared, "bucket"), shared, ["bucket"], "left_semi")
 
 
