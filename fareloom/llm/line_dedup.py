@@ -97,7 +97,9 @@ def _rebuilt(docs: DataFrame, firsts: DataFrame, absorbed: DataFrame) -> DataFra
     """The documents with their blank lines and those ``firsts`` that no earlier line absorbed."""
     marks = firsts.selectExpr("*", "true AS stays").union(absorbed.selectExpr("*", "false"))
     numbers = "collect_list(line_no) FILTER (WHERE {})".format
-    kept = marks.groupBy(*DOC_KEY).agg(
+    # A document's lines are scattered over tasks, so lists made before the shuffle save nothing.
+    by_document = marks.repartition(*DOC_KEY).groupBy(*DOC_KEY)
+    kept = by_document.agg(
         *exprs(f"array_except({numbers('stays')}, {numbers('NOT stays')}) AS kept")
     )
     blanks = f"array_compact(transform(lines, (line, n) -> IF({_HAS_CONTENT}, NULL, n)))"
