@@ -1,7 +1,8 @@
 """The standard wording of common licences, by SPDX identifier.
 
-Short licences are given in their operative sentences. Long ones are known by their title and by the
-notice that they ask a file to carry. Pass other templates to ``scan_licenses`` to know more.
+Short licences are given whole, and by their grant alone, which files often quote without the
+disclaimer. Long ones are known by their title and by the notice that they ask a file to carry. Pass
+other templates to ``scan_licenses`` to know more.
 """
 
 # A bare reservation of rights. Licences often include one, so it counts only where none is found.
@@ -17,6 +18,57 @@ _NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of i
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:"""
+
+_MIT_CONDITION = """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
+_UNLICENSE_TERMS = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute
+this software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public
+domain. We make this dedication for the benefit of the public at large and to the detriment of our
+heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS
+IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+IN THE SOFTWARE."""
+
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     return (
@@ -43,8 +95,12 @@ TEMPLATES = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
-    "BSD-2-Clause": ("BSD 2-Clause License", _BSD),
-    "BSD-3-Clause": ("BSD 3-Clause License", f"{_BSD} {_NO_ENDORSEMENT}"),
+    "BSD-2-Clause": ("BSD 2-Clause License", _BSD, f"{_BSD} {_BSD_DISCLAIMER}"),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License",
+        f"{_BSD} {_NO_ENDORSEMENT}",
+        f"{_BSD} {_NO_ENDORSEMENT} {_BSD_DISCLAIMER}",
+    ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -54,28 +110,20 @@ TEMPLATES = {
     "CC0-1.0": ("Creative Commons CC0 1.0 Universal Public Domain Dedication",),
     "GPL-2.0": _gnu("General Public", "2"),
     "GPL-3.0": _gnu("General Public", "3"),
-    "ISC": (
-        "ISC License",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
-    ),
+    "ISC": ("ISC License", _ISC, f"{_ISC} {_ISC_DISCLAIMER}"),
     "LGPL-2.1": _gnu("Lesser General Public", "2.1"),
     "LGPL-3.0": _gnu("Lesser General Public", "3"),
     "MIT": (
         "MIT License",
         "Released under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions:""",
+        _MIT,
+        f"{_MIT} {_MIT_CONDITION} {_MIT_DISCLAIMER}",
     ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at""",
     ),
-    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Unlicense": (_UNLICENSE, f"{_UNLICENSE} {_UNLICENSE_TERMS}"),
     ALL_RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }

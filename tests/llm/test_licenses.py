@@ -12,13 +12,36 @@ from tests.llm.support import assert_carried, prose, with_clashing_columns
 from tests.support import bag, frame
 
 FILES = "path string, text string"
-MIT = f"Copyright (c) 2021 Example Ltd\n\n{TEMPLATES['MIT'][-1]}\n\nNo warranty is given."
-BSD = f"Copyright 2019 Example Ltd\nAll rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][-1]}"
+MIT = f"Copyright (c) 2021 Example Ltd\n\n{TEMPLATES['MIT'][-2]}\n\nNo warranty is given."
+BSD = f"Copyright 2019 Example Ltd\nAll rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][-2]}"
 APACHE_HEADER = """# Copyright 2020 Example Ltd
 #
 # Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License.
 import os"""
+BSD_PARAGRAPHS = (
+    "Copyright (c) 2016, Example Widgets and its partners\nAll rights reserved.",
+    """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:""",
+    """1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer.""",
+    """2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation
+and/or other materials provided with the distribution.""",
+    """3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission.""",
+    """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+)
 
 
 def verdicts(files) -> list[tuple]:
@@ -45,6 +68,18 @@ def test_headers_win_and_the_nearest_licence_file_is_inherited(spark):
     assert bag(verdicts(result)) == bag((case[0], *case[2:]) for case in cases)
 
 
+def test_a_whole_bsd_file_is_judged_by_all_its_clauses(spark):
+    texts = {
+        "BSD-3-Clause": "\n\n".join(BSD_PARAGRAPHS),
+        "BSD-2-Clause": "\n\n".join(text for text in BSD_PARAGRAPHS if not text.startswith("3.")),
+    }
+    rows = [(f"{name}/LICENSE", text) for name, text in texts.items()]
+    rows += [(f"{name}/src/main.c", "int x;") for name in texts]
+    result = scan_licenses(frame(spark, FILES, rows)).collect()
+    assert {r.path: r.license for r in result} == {path: path.split("/")[0] for path, _ in rows}
+    assert min(row.license_score for row in result) > 0.9
+
+
 def test_every_template_is_recognised_as_itself(spark):
     rows = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
     for row in scan_licenses(frame(spark, FILES, rows)).collect():
