@@ -95,9 +95,15 @@ TEMPLATES = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
-    "BSD-2-Clause": ("BSD 2-Clause License", _BSD, f"{_BSD} {_BSD_DISCLAIMER}"),
+    "BSD-2-Clause": (
+        "BSD 2-Clause License",
+        "Under the BSD 2-Clause License.",
+        _BSD,
+        f"{_BSD} {_BSD_DISCLAIMER}",
+    ),
     "BSD-3-Clause": (
         "BSD 3-Clause License",
+        "Under the BSD 3-Clause License.",
         f"{_BSD} {_NO_ENDORSEMENT}",
         f"{_BSD} {_NO_ENDORSEMENT} {_BSD_DISCLAIMER}",
     ),
@@ -107,14 +113,15 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("Creative Commons CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": ("CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal Public Domain Dedication",),
     "GPL-2.0": _gnu("General Public", "2"),
     "GPL-3.0": _gnu("General Public", "3"),
-    "ISC": ("ISC License", _ISC, f"{_ISC} {_ISC_DISCLAIMER}"),
+    "ISC": ("ISC License", "Under the ISC License.", _ISC, f"{_ISC} {_ISC_DISCLAIMER}"),
     "LGPL-2.1": _gnu("Lesser General Public", "2.1"),
     "LGPL-3.0": _gnu("Lesser General Public", "3"),
     "MIT": (
         "MIT License",
+        "Under the MIT License.",
         "Released under the MIT License.",
         _MIT,
         f"{_MIT} {_MIT_CONDITION} {_MIT_DISCLAIMER}",

@@ -1,17 +1,21 @@
 """Licence scanning by sparse TF-IDF cosine and directory inheritance, in DataFrame operations only.
 
-A notice can stand anywhere, so every line and every paragraph of every file is a *passage* to be
-matched, and so is the whole of a licence file. A term weighs the square root of its count times its
-inverse frequency among the templates. Terms that no template has weigh most, and only lengthen a
-passage's vector, so a licence's name in ordinary prose doesn't match.
+A notice can stand anywhere, so every line, sentence and paragraph of every file is a *passage* to
+be matched, and so is the whole of a licence file. So too is a *window* of a notice's length,
+wherever the text has two consecutive terms of that notice: what stands around it then doesn't
+count. A term weighs the square root of its count times its inverse frequency among the templates.
+Terms that no template has weigh most, and only lengthen a passage's vector, so a licence's name in
+ordinary prose doesn't match.
 """
 
+import json
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.columns import exprs
@@ -34,6 +38,10 @@ _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F]+(?:\.[0-9]+)?"
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[^.]*)?(\\.(txt|md|rst|lesser|lib))?$"
 # A line that holds nothing but comment marks ends a paragraph.
 _PARAGRAPH_END = r"\\n[ \\t\\r#*/;%!-]*\\n"
+# Bars divide a one-line banner as full stops divide prose.
+_SENTENCE_END = r"[.!?|]\s"
+# A template that is punctuated as a statement is a notice. Any other is a licence's bare title.
+_NOTICE = r"[.:;](\s|$)"
 _FILE_KEY = ["path_hash", "text_hash"]
 
 
@@ -65,7 +73,8 @@ def scan_licenses(
             f"nvl(try_element_at(steps, -1) RLIKE '{_LICENSE_FILE}', false) AS is_license_file",
         )
     )
-    matches = stored(_best_matches(_passages(files), templates, min_cosine))
+    passages = _passages(files, templates).union(_windows(files, templates))
+    matches = stored(_best_matches(passages, templates, min_cosine))
     inherited = stored(_inherited(files, matches))
 
     unrecognised = _verdict(f"'{UNRECOGNISED}'", "0D", "0D", "doc.path")
@@ -86,36 +95,105 @@ def _verdict(license_id: str, evidence: str, score: str, path: str) -> str:
     """SQL for a match, as a struct that sorts the better one first."""
     tier = f"array_position(array('{ALL_RIGHTS_RESERVED}', '{UNRECOGNISED}'), {license_id})"
     return f"""struct({tier} AS tier, -{evidence} AS doubt, {license_id} AS license,
-        {path} AS path, {score} AS score)"""
+        {path} AS path, -{score} AS distance, {score} AS score)"""
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """The words of every line, every paragraph of several lines, and every licence file."""
+def _passages(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The words of every line, sentence, paragraph and licence file that could match."""
     paragraphs = f"split(lower({TEXT}), '{_PARAGRAPH_END}')"
     whole = f"IF(is_license_file, array(replace(lower({TEXT}), '\\n', ' ')), array())"
     blocks = files.selectExpr(
         *_FILE_KEY, "doc.path", f"explode(concat({paragraphs}, {whole})) AS block"
+    ).withColumn("by_line", F.transform(F.split("block", "\n"), _words))
+    known = sorted({term for _, text in _wordings(templates) for term in _terms(text)})
+    # A lone word between full stops is an abbreviation or part of a citation.
+    sentences = "IF(size(by_sentence) > 1, filter(by_sentence, words -> size(words) > 1), array())"
+    lines = "IF(size(lines) > 1, array_append(lines, flatten(lines)), lines)"
+    return (
+        computed_once(blocks, lines="by_line")
+        .where(F.exists(F.flatten("lines"), lambda word: word.isin(known)))
+        .withColumn("by_sentence", F.transform(F.split("block", _SENTENCE_END), _words))
+        .selectExpr(*_FILE_KEY, "path", f"explode(concat({lines}, {sentences})) AS words")
     )
-    term = F.lit(_TERM)
-    lines = F.transform(F.split("block", "\n"), lambda line: F.regexp_extract_all(line, term, 0))
-    return blocks.withColumn("lines", lines).selectExpr(
-        *_FILE_KEY,
-        "path",
-        "explode(IF(size(lines) > 1, array_append(lines, flatten(lines)), lines)) AS words",
-    )
 
 
-def _terms(text: str) -> Counter[str]:
-    return Counter(word for word in re.findall(_TERM, text.lower()) if word not in _IGNORED)
+def _windows(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The terms that a notice covers when it is laid over a text so that a pair of terms agrees.
+
+    Windows run across lines and paragraphs. Many notices differ in little but the licence's name,
+    so a window must have as much of that name as its notice has. Prose names licences too, so it
+    must also have one of the notice's other terms, if there are any.
+    """
+    notices = _notices(templates)
+    # A span is one number, start * len(notices) + notice, as only numbers are made distinct fast.
+    shifts = defaultdict(list)
+    for number, (terms, _) in enumerate(notices):
+        for offset, pair in enumerate(pairwise(terms)):
+            shifts[" ".join(pair)].append(number - offset * len(notices))
+    openers = sorted({term for terms, _ in notices for term in terms[:-1]})
+    shifts_of = _constant(shifts, "map<string, array<long>>")
+    lengths = _constant([len(terms) for terms, _ in notices], "array<int>")
+    term_lists = "array<array<string>>"
+    names = _constant([sorted(name) for _, name in notices], term_lists)
+    others = _constant([sorted(set(terms) - name or name) for terms, name in notices], term_lists)
 
+    def spans_at(term: Column, at: Column) -> Column:
+        pair = F.when(term.isin(openers), F.concat_ws(" ", term, F.get("terms", at + 1)))
+        # A map is searched entry by entry, so hashed sets rule out most pairs first.
+        own_shifts = F.when(pair.isin(*shifts), shifts_of[pair])
+        return F.transform(own_shifts, lambda shift: at.cast("long") * len(notices) + shift)
 
-def _template_weights(templates: Mapping[str, Sequence[str]]) -> tuple[list[tuple], float]:
-    """Each term's inverse frequency and weights in the templates; and an unknown term's."""
-    vectors = [
-        (license_id, _terms(text))
+    def window(span: Column) -> Column:
+        notice = F.pmod(span, len(notices)).cast("int")
+        start = F.greatest(F.floor(span / len(notices)), F.lit(0)).cast("int")
+        covered = F.slice("terms", start + 1, lengths[notice])
+        has_name = F.size(F.array_except(names[notice], covered)) == 0
+        return F.when(has_name & F.arrays_overlap(others[notice], covered), covered)
+
+    found = F.filter(_words(F.expr(f"lower({TEXT})")), lambda word: ~word.isin(*_IGNORED))
+    texts = computed_once(files.select(*_FILE_KEY, "doc.path", found.alias("found")), terms="found")
+    spans = F.array_distinct(F.flatten(F.array_compact(F.transform("terms", spans_at))))
+    windows = F.array_compact(F.transform(spans, window))
+    return texts.select(*_FILE_KEY, "path", F.explode(windows).alias("words"))
+
+
+def _notices(templates: Mapping[str, Sequence[str]]) -> list[tuple[list[str], set[str]]]:
+    """Each notice's terms, and those of them in its licence's identifier or shortest template."""
+    names = {
+        license_id: set(_terms(f"{license_id} {min(texts, key=len, default='')}"))
+        for license_id, texts in templates.items()
+    }
+    return [
+        (_terms(text), names[license_id].intersection(_terms(text)))
+        for license_id, text in _wordings(templates)
+        if re.search(_NOTICE, text)
+    ]
+
+
+def _constant(value: list | dict, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
+
+
+def _terms(text: str) -> list[str]:
+    return [word for word in re.findall(_TERM, text.lower()) if word not in _IGNORED]
+
+
+def _wordings(templates: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
+    """Every licence's identifier with each of its templates, and with its SPDX tag."""
+    return [
+        (license_id, text)
         for license_id, texts in templates.items()
         for text in (*texts, f"SPDX-License-Identifier: {license_id}")
     ]
+
+
+def _template_weights(templates: Mapping[str, Sequence[str]]) -> tuple[list[tuple], float]:
+    """Each term's inverse frequency and weights in the templates; and an unknown term's."""
+    vectors = [(license_id, Counter(_terms(text))) for license_id, text in _wordings(templates)]
     frequency = Counter(term for _, terms in vectors for term in terms)
     idf = {term: 1 + math.log((1 + len(vectors)) / (1 + n)) for term, n in frequency.items()}
     postings = {term: [] for term in idf}

@@ -80,6 +80,29 @@ def test_a_whole_bsd_file_is_judged_by_all_its_clauses(spark):
     assert min(row.license_score for row in result) > 0.9
 
 
+def test_a_notice_is_found_whatever_stands_around_it(spark):
+    filler = prose(random.Random(17), 300)
+    commented = "\n".join(f"# {line}" for line in "\n\n".join(BSD_PARAGRAPHS).split("\n"))
+    expected = {
+        "Frobnicator toolkit Released under the MIT License.": "MIT",
+        f"{filler} Released under the MIT License {filler}": "MIT",
+        f"{filler} licensed under CC\nBY-NC-SA 4.0 {filler}": "CC-BY-NC-SA-4.0",
+        f"{filler} /* SPDX-License-Identifier: GPL-2.0 */ {filler}": "GPL-2.0",
+        " * This source code is licensed under the MIT license found in the\n"
+        " * LICENSE file in the root directory of this source tree.": "MIT",
+        "Copyright 2020 Acme Widgets Inc. All rights reserved.": ALL_RIGHTS_RESERVED,
+        "# Copyright (c) Example Corporation. All rights reserved.\n"
+        "# Licensed under the MIT License. See License.txt in the project root.": "MIT",
+        "/*! frobnicate.css v8.0.1 | MIT License | example.org/frobnicate */": "MIT",
+        f"{commented}\nimport os\n{filler}": "BSD-3-Clause",
+        f"{filler} released under the license of {filler}": None,
+        "MIT license debates bore most hardware people.": None,
+        "Roe, J. Sorting on tape. MIT. 1968.": None,
+    }
+    files = frame(spark, FILES, [(str(n), text) for n, text in enumerate(expected)])
+    assert dict(scan_licenses(files).select("text", "license").collect()) == expected
+
+
 def test_every_template_is_recognised_as_itself(spark):
     rows = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
     for row in scan_licenses(frame(spark, FILES, rows)).collect():
