@@ -16,6 +16,8 @@ from fareloom.llm.chat_template import ChatTemplate, Marks
 from fareloom.operators.running import before, latest, running, total
 
 _TURNS_PER_SLICE = 256
+_FIRST_FAULT = "min_by(fault, turn_no) FILTER (WHERE fault IS NOT NULL)"
+_LAST_ROLE = "max_by(role, turn_no)"
 
 
 def format_turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -79,8 +81,8 @@ def validate(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
     One whose turns are all in order but which ends in a state that isn't final is ``unfinished``.
     """
-    unfinished = F.when(~F.max_by("role", "turn_no").isin(*template.final), "unfinished")
-    first_fault = F.expr("min_by(fault, turn_no) FILTER (WHERE fault IS NOT NULL)")
+    unfinished = F.when(~F.expr(_LAST_ROLE).isin(*template.final), "unfinished")
+    first_fault = F.expr(_FIRST_FAULT)
     return turns.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"), F.coalesce(first_fault, unfinished).alias("fault")
     )
@@ -90,6 +92,7 @@ def render(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Join ``format_turns`` into a ``text`` for each ``part`` of a conversation, with its mask.
 
     ``loss_spans`` are the learned stretches of the text, in code points from ``start`` to ``stop``.
+    ``fault`` is the part's first, and ``last_role`` the state in which it leaves the machine.
     """
     in_order = "flatten(sort_array(collect_list((turn_no, segments))).segments)"
     next_end = "element_at(ends, -1) + length(segment.text)"
@@ -97,13 +100,15 @@ def render(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     span = "IF(segment.loss AND segment.text != '', (ends[n] AS start, ends[n + 1] AS stop), NULL)"
     return (
         turns.groupBy(*exprs("conv_id", f"turn_no DIV {turns_per_part} AS part"))
-        .agg(*exprs(f"{in_order} AS segments"))
+        .agg(*exprs(f"{in_order} segments", f"{_FIRST_FAULT} fault", f"{_LAST_ROLE} last_role"))
         .selectExpr("*", f"{stops} AS ends")
         .selectExpr(
             "conv_id",
             "part",
             "array_join(segments.text, '') AS text",
             f"array_compact(transform(segments, (segment, n) -> {span})) AS loss_spans",
+            "fault",
+            "last_role",
         )
     )
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import cycle, groupby, islice
 from operator import itemgetter
 from pathlib import Path
@@ -60,34 +61,43 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def chat_round_trip(
     conversations: DataFrame, template: ChatTemplate = INSTRUCTION_TAGS
 ) -> DataFrame:
-    """Format all conversations, and digest the turns and the learned text read back from that."""
+    """Format all conversations, and digest the turns and the learned text read back from that.
+
+    ``fault`` is a conversation's first, as ``chat.validate`` gives it, or null for a valid one.
+    """
     parts = chat.read_back(chat.render(chat.format_turns(conversations, template)), template)
     listing = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
+    contents = ("size(turns)", "length(text)", listing, "learned", "fault", "last_role")
     in_order = (
-        parts.selectExpr("conv_id", "part", "size(turns)", "length(text)", listing, "learned")
+        parts.selectExpr("conv_id", "part", *contents)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
     )
     return map_partitions(
         in_order,
-        _digest_conversations,
+        partial(_digest_conversations, final=template.final),
         f"""conv_id {in_order.dtypes[0][1]}, n_turns long, turns_sha256 string, loss_chars long,
-        loss_sha256 string, formatted_chars long""",
+        loss_sha256 string, formatted_chars long, fault string""",
     )
 
 
-def _digest_conversations(parts: Iterator[tuple]) -> Iterator[tuple]:
+def _digest_conversations(parts: Iterator[tuple], final: tuple[str, ...]) -> Iterator[tuple]:
     """A digest is sequential, so a conversation's parts stream through it one at a time."""
     for conv_id, own_parts in groupby(parts, itemgetter(0)):
         turns, loss = hashlib.sha256(), hashlib.sha256()
         turn_cnt = loss_chars = formatted_chars = 0
-        for _, _, part_turns, part_chars, listing, learned in own_parts:
+        fault = None
+        for _, _, part_turns, part_chars, listing, learned, part_fault, last_role in own_parts:
             turns.update(listing.encode())
             loss.update(learned.encode())
             turn_cnt += part_turns
             loss_chars += len(learned)
             formatted_chars += part_chars
-        yield conv_id, turn_cnt, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+            fault = fault or part_fault
+        if not fault and last_role not in final:
+            fault = "unfinished"
+        digests = (turn_cnt, turns.hexdigest(), loss_chars, loss.hexdigest())
+        yield conv_id, *digests, formatted_chars, fault
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

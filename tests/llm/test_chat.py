@@ -53,6 +53,23 @@ def test_the_machine_finds_each_conversations_first_fault(spark):
     ]
 
 
+def test_the_round_trip_reports_each_conversations_first_fault(spark):
+    expected = {
+        "s" + "ua" * 200: None,
+        "ua" * 200 + "u": "unfinished",
+        "ua" * 128 + "a": "out_of_order",
+        "x" + "ua" * 200 + "uu": "unknown_role",
+        "aux": "out_of_order",
+    }
+    rows = [
+        (conv_id, turn, ROLES[letter], "text")
+        for conv_id, letters in enumerate(expected)
+        for turn, letter in enumerate(letters)
+    ]
+    result = sorted(chat_round_trip(frame(spark, TURNS, rows)).collect())
+    assert [row.fault for row in result] == list(expected.values())
+
+
 @pytest.mark.parametrize("template", [INSTRUCTION_TAGS, CHAT_MARKUP])
 def test_hostile_texts_and_roles_come_back_exactly(spark, template):
     chance = random.Random(14)
