@@ -42,26 +42,53 @@ class LineSimilarity:
 def band_buckets(line: str, similarity: LineSimilarity) -> Column:
     """An array with a line's bucket in each band of its signature.
 
-    This is one-permutation MinHash (Li, Owen and Zhang, 2012). The range of hashes is divided among
-    the bands, and a band's rows are the line's r least hashes from its start on, in a circle. Two
-    lines agree on a band if they share the r least of their union: with similarity to the r as
-    chance.
+    A *short* line has no more shingles than a signature has rows. Bands that are read off one
+    ordering would reuse its shingles and fail together, so it gets an ordering for each row. A
+    longer line that could be similar to a short one gets both kinds of signature.
     """
-    band_starts = np.arange(similarity.bands) * (2**_HASH_BITS // similarity.bands)
+    short = similarity.bands * similarity.rows_per_band
 
-    def buckets(lines: Sequence[bytes]) -> np.ndarray:
+    def buckets(lines: Sequence[bytes]) -> pa.Array:
         codes = _shingle_codes(lines, similarity.shingle_chars)
-        sizes = np.bincount(codes >> _HASH_BITS)[:, None]
-        starts = codes.searchsorted((np.arange(len(lines)) << _HASH_BITS)[:, None] + band_starts)
-        hashes, first = (codes % 2**_HASH_BITS).view(np.uint64), starts[:, :1]
-        keys = band_starts.view(np.uint64)
-        for row in range(similarity.rows_per_band):
-            keys = mixed(keys + hashes[first + (starts - first + row) % sizes])
-        return keys.view(np.int64)
+        sizes = np.bincount(codes >> _HASH_BITS)
+        near_short = similarity.percent * sizes <= 100 * short
+        keys = np.empty((len(lines), 2, similarity.bands), np.int64)
+        keys[:, 0] = _circular_bands(codes, sizes, similarity)
+        keys[near_short, 1] = _independent_bands(codes[near_short.repeat(sizes)], similarity)
+        wanted = np.column_stack([sizes > short, near_short])
+        offsets = np.append(0, wanted.sum(axis=1).cumsum()) * similarity.bands
+        return pa.ListArray.from_arrays(offsets, keys[wanted].ravel())
 
     return _slab_by_slab(buckets, "array<long>", line)
 
 
+def _circular_bands(codes: np.ndarray, sizes: np.ndarray, similarity: LineSimilarity) -> np.ndarray:
+    """Each line's buckets by one-permutation MinHash (Li, Owen and Zhang, 2012).
+
+    The range of hashes is divided among the bands, and a band's rows are the line's r least hashes
+    from its start on, in a circle. Two lines agree on a band if they share the r least of their
+    union: with about similarity to the r as chance.
+    """
+    band_starts = np.arange(similarity.bands) * (2**_HASH_BITS // similarity.bands)
+    starts = codes.searchsorted((np.arange(len(sizes)) << _HASH_BITS)[:, None] + band_starts)
+    hashes, first = (codes % 2**_HASH_BITS).view(np.uint64), starts[:, :1]
+    keys = band_starts.view(np.uint64)
+    for row in range(similarity.rows_per_band):
+        keys = mixed(keys + hashes[first + (starts - first + row) % sizes[:, None]])
+    return keys.view(np.int64)
+
+
+def _independent_bands(codes: np.ndarray, similarity: LineSimilarity) -> np.ndarray:
+    """Each line's buckets by classic MinHash: every row is the least of its own hash function."""
+    hashes, starts = (codes % 2**_HASH_BITS).view(np.uint64), run_starts(codes >> _HASH_BITS)
+    numbers = np.arange(1, similarity.bands * similarity.rows_per_band + 1, dtype=np.uint64)
+    keys = np.zeros((similarity.bands, len(starts)), np.uint64)
+    for salts in mixed(mixed(numbers)).reshape(-1, similarity.bands, 1):
+        least = np.minimum.reduceat(mixed(hashes + salts), starts, axis=1)
+        keys = mixed(keys + least)
+    return keys.T.view(np.int64)
+
+
 def size_and_parity(line: str, similarity: LineSimilarity) -> Column:
     """An array of a line's number of distinct shingles, then the words of its parity sketch."""
 
@@ -97,7 +124,7 @@ def _shingle_codes(lines: Sequence[bytes], length: int) -> np.ndarray:
     return codes[run_starts(codes)]
 
 
-def _slab_by_slab(function: Callable[..., np.ndarray], result_type: str, *lines: str) -> Column:
+def _slab_by_slab(function: Callable, result_type: str, *lines: str) -> Column:
     """Apply ``function`` to columns of ``lines``, in slabs that fit the processor's cache."""
 
     @F.arrow_udf(result_type)
@@ -105,9 +132,15 @@ def _slab_by_slab(function: Callable[..., np.ndarray], result_type: str, *lines:
         offsets = sum(pc.binary_length(column).to_numpy() for column in columns).cumsum()
         slabs = offsets // _SLAB_BYTES + np.arange(len(offsets)) // _SLAB_LINES
         cuts = pairwise([*run_starts(slabs), len(slabs)])
-        rows = np.concatenate([function(*(c[a:b].to_pylist() for c in columns)) for a, b in cuts])
-        if rows.ndim == 1:
-            return pa.array(rows)
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+        results = (function(*(c[a:b].to_pylist() for c in columns)) for a, b in cuts)
+        return pa.concat_arrays(list(map(_as_arrow, results)))
 
     return apply(*(F.col(line).cast("binary") for line in lines))
+
+
+def _as_arrow(rows: np.ndarray | pa.Array) -> pa.Array:
+    if isinstance(rows, pa.Array):
+        return rows
+    if rows.ndim == 1:
+        return pa.array(rows)
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

@@ -71,6 +71,20 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert not any(removed[n] for n in range(len(above), len(removed)))
 
 
+def test_short_pairs_at_the_threshold_are_found_as_often_as_long_ones(spark):
+    chance = random.Random(5)
+    shingle_counts, pair_cnt = (5, 10, 15, 50, 60, 65), 600
+    rows = []
+    for count in shingle_counts:
+        for _ in range(pair_cnt):
+            line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=count + 7))
+            rows.append((len(rows), f"{line}\n{line[: -count // 5]}"))
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "n_lines_removed")
+    removed = [row.n_lines_removed for row in sorted(result.collect())]
+    for start in range(0, len(rows), pair_cnt):
+        assert removed[start : start + pair_cnt].count(1) >= 0.99 * pair_cnt
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(4), 100_000)
     rows = [
