@@ -113,7 +113,10 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": (
+        "CC0 1.0 Universal",
+        "Creative Commons CC0 1.0 Universal Public Domain Dedication",
+    ),
     "GPL-2.0": _gnu("General Public", "2"),
     "GPL-3.0": _gnu("General Public", "3"),
     "ISC": ("ISC License", "Under the ISC License.", _ISC, f"{_ISC} {_ISC_DISCLAIMER}"),
