@@ -251,8 +251,10 @@ def _rarest_segments(suspects: DataFrame) -> DataFrame:
     sketches = suspects.selectExpr("node", "slack", "posexplode(bands) AS (band, keys)")
     segments = sketches.selectExpr("node.*", "slack", "band", "explode(keys) AS bucket")
     sketch = f"PARTITION BY {listed(DOC_KEY)}, band"
+    # Spark estimates a row for each sketch, but both sides have hundreds.
+    counts = segments.groupBy("bucket").count().hint("merge")
     return (
-        lookup(segments, segments.groupBy("bucket").count(), ["bucket"], "inner")
+        lookup(segments, counts, ["bucket"], "inner")
         .selectExpr(
             "*",
             f"row_number() OVER ({sketch} ORDER BY count, bucket) AS rarity",

@@ -7,6 +7,8 @@ import pytest
 from fareloom.llm.chat import format_turns
 from fareloom.llm.chat_template import INSTRUCTION_TAGS
 from fareloom.llm.exact_dedup import drop_exact_copies, mark_exact_copies
+from fareloom.llm.frames import stored
+from fareloom.llm.jaccard_join import _rarest_segments
 from fareloom.llm.licenses import scan_licenses
 from tests.test_scale import plan_of, shuffle_sizes
 
@@ -42,3 +44,22 @@ def test_copies_are_folded_before_the_shuffle(corpus):
 def test_a_conversation_with_half_the_turns_is_spread_over_the_tasks(corpus):
     turns = format_turns(corpus, INSTRUCTION_TAGS).selectExpr("*", "spark_partition_id() AS task")
     assert max(row["count"] for row in turns.groupBy("task").count().collect()) < 0.3 * ROW_CNT
+
+
+def test_a_table_that_only_looks_small_on_disk_is_not_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    configure("spark.sql.maxBroadcastTableSize", "10m")
+    padded = stored(spark.range(300_000).selectExpr("id", "repeat('x', 200) AS text"))
+    joined = stored(spark.range(2_000_000).join(padded, "id"))
+    assert joined.count() == 300_000
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "10m"
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
+def test_the_counts_of_all_segments_are_never_broadcast(spark):
+    suspects = spark.range(100).selectExpr(
+        "struct(id AS doc_key, id AS checksum) AS node",
+        "5L AS slack",
+        "array(sequence(id, id + 500)) AS bands",
+    )
+    assert "Broadcast" not in plan_of(_rarest_segments(stored(suspects))).toString()
