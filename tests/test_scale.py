@@ -93,6 +93,13 @@ def test_running_totals_shuffle_whole_rows_once(skewed, configure):
     assert (len(stages), len(carrying(stages, "v")), len(carrying(stages, "start_dt"))) == (3, 1, 1)
 
 
+def test_running_totals_over_rows_made_from_a_small_table_broadcast_nothing(spark):
+    rows = spark.range(10).selectExpr("id AS k", "explode(sequence(1, 1000)) AS step")
+    counted = running(rows, ["k"], ["step"], "step", n=total("1"))
+    assert "Broadcast" not in plan_of(counted).finalPhysicalPlan().toString()
+    assert counted.where("n = step").count() == 10_000
+
+
 def test_ride_facts_scan_events_once_and_shuffle_the_orders_text_once(odd_sources, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rides = Fleet(odd_sources).fact_rides
