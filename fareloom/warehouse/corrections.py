@@ -9,6 +9,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareloom.concurrency import together
 from fareloom.days import days_in
@@ -28,14 +29,18 @@ from fareloom.warehouse.tables import (
 
 _LICENCE = ["driver_license_num"]
 _PLATE = ["car_plate_num"]
+_SHIFT = [*_PLATE, "work_start_dt", "work_end_dt"]
+# Plates are hashed into a fixed number of slots, so that their spans can always be broadcast.
+_SLOT = f"pmod(xxhash64(car_plate_num), {2**19})"
 
 
 def later_facts(load: Load) -> None:
     """Book later waybills and rides to the right drivers, and accept rides that now have one."""
     rebooked = _rebook_waybills(load)
     added = load.run.read(FACT_WAYBILLS, load.days)
-    plates = rebooked.select(_PLATE).union(added.select(_PLATE)).distinct()
-    _rematch_rides(load, checkpointed(plates))
+    bounds = exprs("min(work_start_dt) AS span_start", "max(work_end_dt) AS span_end")
+    shifts = rebooked.select(_SHIFT).union(added.select(_SHIFT))
+    _rematch_rides(load, checkpointed(shifts.groupBy(*exprs(f"{_SLOT} AS slot")).agg(*bounds)))
 
 
 def later_payouts(load: Load) -> None:
@@ -61,18 +66,19 @@ def _rebook_waybills(load: Load) -> DataFrame:
     return changed
 
 
-def _rematch_rides(load: Load, plates: DataFrame) -> None:
-    """Find the shifts of the later rides of ``plates`` again, quarantined rides included.
+def _rematch_rides(load: Load, spans: DataFrame) -> None:
+    """Find the shifts of the later rides within ``spans`` again, quarantined rides included.
 
-    Waybills were only added, so no accepted ride loses its shift. One that a late waybill recovered
-    stays a fact too.
+    A plate's span holds all its new and rebooked waybills; a ride outside it has the same waybills
+    as before. Waybills were only added, so no accepted ride loses its shift. One that a late
+    waybill recovered stays a fact too.
     """
     run = load.run
     accepted, rejected = (run.read(table, load.later) for table in (FACT_RIDES, REJECTED_RIDES))
     stored = accepted.withColumnRenamed("driver_pers_num", "booked_to").unionByName(
         rejected.drop("reason"), allowMissingColumns=True
     )
-    affected = checkpointed(lookup(stored, plates, _PLATE, "left_semi"))
+    affected = checkpointed(_join_spans(stored, spans, "left_semi"))
     shifts = facts.index_shifts(facts.waybills_for(affected, run.read(FACT_WAYBILLS)))
     driver = "coalesce(driver_pers_num, nvl2(booked_to, late_shift.driver_pers_num, NULL))"
     matched = checkpointed(
@@ -84,7 +90,7 @@ def _rematch_rides(load: Load, plates: DataFrame) -> None:
 
     writes = []
     for table, belongs in ((FACT_RIDES, "IS NOT NULL"), (REJECTED_RIDES, "IS NULL")):
-        others = lookup(run.read(table, days), plates, _PLATE, "left_anti")
+        others = _join_spans(run.read(table, days), spans, "left_anti")
         own = matched.where(f"driver_pers_num {belongs} AND {days.holds('load_date')}")
         writes.append(partial(run.replace_days, table, others.union(table.conform(own)), days))
     if run.has(RECOVERED_RIDES):
@@ -93,6 +99,11 @@ def _rematch_rides(load: Load, plates: DataFrame) -> None:
     together(run.spark, *writes)
 
 
+def _join_spans(rides: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    within = f"slot = {_SLOT} AND ride_arrival_dt >= span_start AND ride_arrival_dt <= span_end"
+    return rides.join(F.broadcast(spans), F.expr(within), how)
+
+
 def _with_drivers_of(matched: DataFrame, recovered: DataFrame) -> DataFrame:
     """The log of recovered rides, from which back pay is worked out, with their present drivers."""
     ride = ["ride_id", *_PLATE]

@@ -58,9 +58,10 @@ class Load:
 
     @cached_property
     def ride_events(self) -> DataFrame:
-        """The events of the days' orders, or all events if the load has no first day."""
+        """The events of the days' orders, or all events if the load fills in a history."""
         orders, events = self.sources.read(ORDERS, self.days), self.sources.read(EVENTS)
-        return facts.events_of(orders, events) if self.days.first else events
+        is_history = not self.days.first or len(self.days.among or ()) > 1
+        return events if is_history else facts.events_of(orders, events)
 
     def perform(self, *chains: Chain) -> None:
         """Run the stages of each chain in order, and the chains side by side."""
