@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fareloom.days import ALL_DAYS, Days
 from fareloom.operators.layout import spread
+from fareloom.scratch import checkpointed
 from fareloom.storage import Folder
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
@@ -27,6 +28,13 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGIN
 _DAY_FOLDERS = "{,on=}[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
 # A wrapped file's time is in microseconds since the epoch.
 _WRAPPED = "/on=[^/]+/at=(-?[0-9]+)/name=([^/]+)/[^/]+$"
+# The files and folders that Spark's readers pass over.
+_HIDDEN = r"/[.]|/_[^/=]*(/|$)|[.]_COPYING_(/|$)"
+_LISTING_SCHEMA = "path STRING, millis BIGINT, length BIGINT"
+# Opening a file costs about as much as reading and parsing so many bytes.
+_OPEN_BYTES = 4 * 2**10
+_TASK_BYTES = 64 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 def _as_files(rows: DataFrame, name: str, micros: str, body: str) -> DataFrame:
@@ -56,6 +64,9 @@ def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFr
     Files of other days are skipped by their folder or their status, without being opened. Percent
     escapes in names are decoded, since that is how a name is stored which Spark would otherwise
     hide or misread.
+
+    Tasks list and open the plain files. Spark's own scan would gather the status of every file in
+    one process, and skip the empty ones, which must be accounted for.
     """
     drop = Folder(spark, folder)
     day_folders = drop.names_like(_DAY_FOLDERS)
@@ -63,20 +74,14 @@ def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFr
     wrapped = [name for name in wanted if name.startswith("on=")]
     plain = [name for name in wanted if name not in wrapped]
     if drop.count_like("[!._]*") > len(day_folders):
-        plain = [""]
-
-    def scan(names: list[str]) -> DataFrame:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([f"{folder}/{name}" for name in names])
-
-    files = scan(plain).where(f"NOT _metadata.file_path RLIKE '{_WRAPPED}'")
-    if days.first:
-        files = files.where(f"modificationTime >= TIMESTAMP_LTZ '{days.first} 00:00:00Z'")
-    if days.last:
-        files = files.where(f"modificationTime <= TIMESTAMP_LTZ '{days.last} 23:59:59.999999Z'")
-    files = _scanned_files(files.union(scan(wrapped)))
+        plain = ["", *day_folders]
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = _scanned_files(reader.load([f"{folder}/{name}" for name in wrapped]))
     if plain:
-        files = files.union(_empty_files(spark, drop, plain))
+        on_days = days.holds(f"({_EPOCH} + INTERVAL 1 MILLISECOND * millis)")
+        listing = _listing(spark, drop, plain).where(f"{on_days} AND path NOT RLIKE '{_WRAPPED}'")
+        files = files.union(_opened(_dealt_out(checkpointed(listing)), drop))
     return files.where(days.holds("modified_at"))
 
 
@@ -90,27 +95,61 @@ def stream_drop(spark: SparkSession, folder: str) -> DataFrame:
     return _scanned_files(reader.load(folder))
 
 
-def _empty_files(spark: SparkSession, drop: Folder, subfolders: list[str]) -> DataFrame:
-    """Spark's scans skip empty files, which must be accounted for, so tasks list the days."""
+def _listing(spark: SparkSession, drop: Folder, subfolders: list[str]) -> DataFrame:
+    """The status of each file in ``subfolders``, of which the empty name stands for all the rest.
+
+    A ``path`` starts with a slash and is relative to ``drop``.
+    """
     uri = drop.arrow_uri
 
     def list_folders(batches):
-        store, path = fs.FileSystem.from_uri(uri)
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            selector = fs.FileSelector(f"{path}/{subfolders[number]}", recursive=True)
-            empty = [
-                info
-                for info in store.get_file_info(selector)
-                if info.size == 0 and not re.search("/[._]", info.path.removeprefix(path))
-            ]
-            names = pa.array([info.base_name for info in empty], pa.string())
-            times = pa.array([info.mtime_ns // 1_000_000 for info in empty], pa.int64())
-            yield pa.record_batch([names, times], ["name", "millis"])
+        store, root = fs.FileSystem.from_uri(uri)
+        numbers = (number for batch in batches for number in batch["id"].to_pylist())
+        waiting = [f"{root}/{subfolders[number]}".rstrip("/") for number in numbers]
+        while waiting:
+            found = []
+            for info in store.get_file_info(fs.FileSelector(waiting.pop())):
+                path = info.path.removeprefix(root)
+                if re.search(_HIDDEN, path):
+                    continue
+                if info.is_file:
+                    found.append((path, info.mtime_ns // 1_000_000, info.size))
+                elif info.type == fs.FileType.Directory and path[1:] not in subfolders:
+                    waiting.append(info.path)
+            if found:
+                yield pa.record_batch(list(zip(*found)), ["path", "millis", "length"])
 
     tasks = min(len(subfolders), spark.sparkContext.defaultParallelism)
     numbers = spark.range(len(subfolders), numPartitions=tasks)
-    listed = numbers.mapInArrow(list_folders, "name STRING, millis BIGINT")
-    return _as_files(listed, "name", "(millis * 1000)", "''")
+    return numbers.mapInArrow(list_folders, _LISTING_SCHEMA)
+
+
+def _dealt_out(listing: DataFrame) -> DataFrame:
+    """A checkpointed ``listing`` in one partition for each task that is to open its files."""
+    cost = listing.selectExpr(f"nvl(sum(length + {_OPEN_BYTES}), 0)").first()[0]
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(2 * cores, cost // _TASK_BYTES), "path")
+
+
+def _opened(listing: DataFrame, drop: Folder) -> DataFrame:
+    """The files of a ``listing``, with their bodies."""
+    uri = drop.arrow_uri
+
+    def read(batches):
+        store, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            start, contents, size = 0, [], 0
+            for stop, path in enumerate(batch["path"].to_pylist(), start=1):
+                with store.open_input_file(root + path) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or stop == batch.num_rows:
+                    content = pa.array(contents, pa.binary())
+                    yield batch[start:stop].append_column("content", content)
+                    start, contents, size = stop, [], 0
+
+    scan = listing.mapInArrow(read, f"{_LISTING_SCHEMA}, content BINARY")
+    return _scanned_files(scan.withColumn("modificationTime", F.timestamp_millis("millis")))
 
 
 def write_drop(files: DataFrame, folder: str) -> None:

@@ -85,3 +85,20 @@ def test_a_day_takes_the_files_from_its_midnight_up_to_the_next(spark, tmp_path,
             os.utime(path, (seconds, seconds))
     files = read_drop(spark, str(tmp_path), Days.only(MONDAY)).collect()
     assert {row.file_name for row in files} == {"midnight", "late", "empty_midnight", "empty_late"}
+
+
+def test_plain_files_are_listed_by_tasks_wherever_they_lie(spark, tmp_path):
+    write_drop(frame(spark, SCHEMA, FILES), str(tmp_path))
+    for name in ("loose", "inbox/deep/nested", "_work/skipped", ".skipped", "part._COPYING_"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x")
+    files = read_drop(spark, str(tmp_path))
+    assert files.inputFiles() == []
+    assert sorted(row.file_name for row in files.collect()) == sorted([*NAMES, "loose", "nested"])
+
+
+def test_a_day_does_not_look_into_the_folders_of_other_days(spark, tmp_path):
+    write_drop(frame(spark, SCHEMA, [*FILES, ("stray", at("03-05 09:00"), "x")]), str(tmp_path))
+    seconds = at("09:00").replace(tzinfo=UTC).timestamp()
+    os.utime(tmp_path / "2024-03-05/stray", (seconds, seconds))
+    assert bag(read_drop(spark, str(tmp_path), Days.only(MONDAY))) == bag(FILES)
