@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from fareloom.operators import matching
 from fareloom.operators.matching import largest_within_reach, take_in_turn
 from fareloom.plans.billing.queries import settle_leftover_rides
 from tests.support import bag, frame, sample_folder, sql_rows
@@ -47,6 +48,37 @@ def test_largest_within_reach_equals_trying_every_offer(spark):
     )
 
 
+def test_only_owners_with_many_offers_or_accounts_have_their_claims_sorted(spark, monkeypatch):
+    asof_join, sorted_owners = matching.asof_join, set()
+
+    def watched(rows, *arguments, **options):
+        sorted_owners.update(row.who for row in rows.collect())
+        return asof_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(matching, "asof_join", watched)
+    offers = [("full", 2 * n) for n in range(256)] + [("busy", 3 * n) for n in range(257)]
+    offers += [(f"c{n}", 100 * n) for n in range(9)] + [("c1", None), (None, 1)]
+    links = {("full", "full"), ("mixed", "busy"), ("mixed", "c1"), ("unpaid", "unused")}
+    links |= {(who, f"c{n}") for who, count in (("eight", 8), ("nine", 9)) for n in range(count)}
+    owners = {who for who, _ in links} | {"unlinked", None}
+    claims = [(who, most) for who in owners for most in (-1, 0, 101, 510, 9000)]
+    result = largest_within_reach(
+        frame(spark, "who STRING, most INT", claims),
+        frame(spark, "who STRING, card STRING", links),
+        frame(spark, "card STRING, paid INT", offers),
+        owner="who",
+        account="card",
+        ceiling="most",
+        amount="paid",
+    )
+    paid = [offer for offer in offers if None not in offer]
+    assert bag(result) == bag(
+        (who, most, max((p for c, p in paid if (who, c) in links and p <= most), default=None))
+        for who, most in claims
+    )
+    assert sorted_owners == {"mixed", "nine"}
+
+
 @pytest.mark.parametrize("most_rows_per_block", [1000, 25])
 def test_taking_in_turn_is_exact_however_a_pool_is_split(spark, configure, most_rows_per_block):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
