@@ -185,8 +185,9 @@ def fact_rides(load: Load) -> None:
     if load.days.first:
         arrival = "IF(event = 'READY', dt, NULL) AS ride_arrival_dt"
         waybills = facts.waybills_for(events.selectExpr("car_plate_num", arrival), waybills)
-    matched = facts.matched_rides(orders, events, facts.index_shifts(waybills))
-    rides = checkpointed(matched.drop("shift", "late_shift"))
+    matched = facts.matched_rides(orders, events, facts.index_shifts(waybills), with_shifts=False)
+    written = {*tables.FACT_RIDES.columns, *tables.REJECTED_RIDES.columns}
+    rides = checkpointed(matched.select(*sorted(written)))
     load.replace_days(
         {tables.FACT_RIDES: rides.where(ACCEPTED), tables.REJECTED_RIDES: rides.where(REJECTED)}
     )
