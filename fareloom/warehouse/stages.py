@@ -67,10 +67,13 @@ class Load:
         """Run the stages of each chain in order, and the chains side by side."""
         together(self.run.spark, *(partial(self._perform_chain, chain) for chain in chains))
 
-    def replace_days(self, contents: dict[Table, DataFrame]) -> None:
-        """Replace the load's days in several tables."""
+    def replace_days(
+        self, contents: dict[Table, DataFrame], in_day_order: Sequence[Table] = ()
+    ) -> None:
+        """Replace the load's days in several tables; see ``Run.replace_days``."""
         writes = (
-            partial(self.run.replace_days, *content, self.days) for content in contents.items()
+            partial(self.run.replace_days, table, rows, self.days, table in in_day_order)
+            for table, rows in contents.items()
         )
         together(self.run.spark, *writes)
 
@@ -170,9 +173,8 @@ def fact_payments(load: Load) -> None:
     last_id = _last_id_before(load, valid, last_given)
     payments = valid.withColumn("transaction_id", valid.transaction_id + last_id)
     load.run.note_keys(tables.FACT_PAYMENTS, payments, "transaction_id", after=last_given)
-    load.replace_days(
-        {tables.FACT_PAYMENTS: payments, tables.REJECTED_PAYMENTS: lines.where(REJECTED)}
-    )
+    contents = {tables.FACT_PAYMENTS: payments, tables.REJECTED_PAYMENTS: lines.where(REJECTED)}
+    load.replace_days(contents, in_day_order=[tables.FACT_PAYMENTS])
 
 
 def fact_rides(load: Load) -> None:
