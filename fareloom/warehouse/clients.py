@@ -136,10 +136,11 @@ def refresh_report(warehouse: Warehouse, days: Days) -> None:
             .distinct()
         )
         versions = checkpointed(lookup(clients, affected, _PHONE, "left_semi"))
-        cards = reports.client_cards(versions).select("card_num").distinct()
-        current = reports.client_history(
-            lookup(rides, affected.toDF("client_phone_num"), ["client_phone_num"], "left_semi"),
+        # Narrowing needs no shuffle. The other phones that pass it are dropped from the result.
+        computed = reports.client_history(
+            narrowed(rides, affected.toDF("client_phone_num"), "client_phone_num"),
             versions,
-            lookup(narrowed(payments, cards, "card_num"), cards, ["card_num"], "left_semi"),
+            narrowed(payments, reports.client_cards(versions), "card_num"),
         )
+        current = computed.join(affected, _PHONE, "left_semi")
         run.upsert(REP_CLIENTS, report_changes(run.read(REP_CLIENTS), current))
