@@ -76,10 +76,11 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     The newer files land first, so the second start has to find files older than those it has seen.
     """
     sources, warehouse = FolderSources(spark, folder), scratch_warehouse(spark)
-    landing = scratch_folder(spark, "payments")
+    landing, journal = scratch_folder(spark, "payments"), scratch_folder(spark, "journal")
     for days in (Days(first=BUSINESS_DATE), Days.before(BUSINESS_DATE)):
         write_drop(sources.raw(PAYMENT_FILES, days), landing)
-        ingest_payments(WarehouseSink(warehouse), stream_drop(spark, landing)).awaitTermination()
+        files = stream_drop(spark, landing, journal)
+        ingest_payments(WarehouseSink(warehouse), files).awaitTermination()
     return warehouse.read(PAYMENT_LINES)
 
 

@@ -85,16 +85,35 @@ def read_drop(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFr
     return files.where(days.holds("modified_at"))
 
 
-def stream_drop(spark: SparkSession, folder: str) -> DataFrame:
+def stream_drop(spark: SparkSession, folder: str, journal: str | None = None) -> DataFrame:
     """The files of a landing folder as a stream, with the columns of ``read_drop``.
 
     A file is taken however old its modification time is. Empty files aren't seen unless wrapped.
+
+    Spark's file source keeps every file's status in one process. For a mounted folder of very many
+    files, name a shared ``journal`` folder, the same at every start of the stream. Each call then
+    has tasks enter the new files in it, and the stream follows the journal. A stream that keeps
+    running sees more files whenever this is called again.
     """
+    drop = Folder(spark, folder)
+    if journal and drop.is_mounted:
+        _enter_new_files(spark, drop, journal)
+        return _opened(spark.readStream.schema(_LISTING_SCHEMA).parquet(journal), drop)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
     return _scanned_files(reader.load(folder))
 
 
+def _enter_new_files(spark: SparkSession, drop: Folder, journal: str) -> None:
+    """Add the files that ``journal`` lacks. If that stops midway, the next call adds the rest."""
+    Folder(spark, journal).create()
+    entered = spark.read.schema(_LISTING_SCHEMA).parquet(journal)
+    listing = _listing(spark, drop, ["", *drop.names_like(_DAY_FOLDERS)]).where("length > 0")
+    new = checkpointed(listing.join(entered.hint("merge"), "path", "left_anti"))
+    if not new.isEmpty():
+        _dealt_out(new).write.mode("append").parquet(journal)
+
+
 def _listing(spark: SparkSession, drop: Folder, subfolders: list[str]) -> DataFrame:
     """The status of each file in ``subfolders``, of which the empty name stands for all the rest.
 

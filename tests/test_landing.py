@@ -102,3 +102,17 @@ def test_a_day_does_not_look_into_the_folders_of_other_days(spark, tmp_path):
     seconds = at("09:00").replace(tzinfo=UTC).timestamp()
     os.utime(tmp_path / "2024-03-05/stray", (seconds, seconds))
     assert bag(read_drop(spark, str(tmp_path), Days.only(MONDAY))) == bag(FILES)
+
+
+def test_a_stream_with_a_journal_takes_each_file_once_without_listing_it(
+    spark, tmp_path, warehouse
+):
+    folder, journal = str(tmp_path / "in"), str(tmp_path / "journal")
+    for landed in ([("new", "09:00")], [("old", "2020-03-04 09:00"), ("_x", "10:00")], []):
+        files = [(name, at(time), f"{at('01:00')}\t1\t5") for name, time in landed]
+        write_drop(frame(spark, SCHEMA, files), folder)
+        query = ingest_payments(WarehouseSink(warehouse), stream_drop(spark, folder, journal))
+        query.awaitTermination()
+        assert journal in query.lastProgress["sources"][0]["description"]
+    names = [row.file_name for row in warehouse.read(PAYMENT_LINES).collect()]
+    assert sorted(names) == ["_x", "new", "old"]
