@@ -11,8 +11,9 @@ ordinary prose doesn't match.
 import json
 import math
 import re
+import string
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,11 @@ _IGNORED = (
     *"not of on or that the this to was with".split(),
     *map(str, range(1970, 2070)),
 )
-# A word or a version number, between ASCII, Latin-1 or general punctuation.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F]+(?:\.[0-9]+)?"
+# A word or a version number, between ASCII, Latin-1 or general punctuation. Java looks up Latin-1
+# characters in a table if they are listed one by one, which is much faster than testing ranges.
+_LATIN_1 = string.ascii_lowercase + string.digits + "".join(map(chr, range(0xC0, 0x100)))
+_BEYOND_LATIN_1 = "\u0100-\u1fff\u2070-\U0010ffff"
+_TERM = rf"(?:[{_LATIN_1}]+|[{_BEYOND_LATIN_1}]+)++(?:\.[0-9]+)?"
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[^.]*)?(\\.(txt|md|rst|lesser|lib))?$"
 # A line that holds nothing but comment marks ends a paragraph.
 _PARAGRAPH_END = r"\\n[ \\t\\r#*/;%!-]*\\n"
@@ -43,6 +47,9 @@ _SENTENCE_END = r"[.!?|]\s"
 # A template that is punctuated as a statement is a notice. Any other is a licence's bare title.
 _NOTICE = r"[.:;](\s|$)"
 _FILE_KEY = ["path_hash", "text_hash"]
+_ROUNDING_MARGIN = 1e-6
+
+Screen = Callable[[Column], Column]
 
 
 def scan_licenses(
@@ -73,7 +80,8 @@ def scan_licenses(
             f"nvl(try_element_at(steps, -1) RLIKE '{_LICENSE_FILE}', false) AS is_license_file",
         )
     )
-    passages = _passages(files, templates).union(_windows(files, templates))
+    could_match = _screen(templates, min_cosine)
+    passages = _passages(files, could_match).union(_windows(files, templates, could_match))
     matches = stored(_best_matches(passages, templates, min_cosine))
     inherited = stored(_inherited(files, matches))
 
@@ -98,26 +106,45 @@ def _verdict(license_id: str, evidence: str, score: str, path: str) -> str:
         {path} AS path, -{score} AS distance, {score} AS score)"""
 
 
-def _passages(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+def _screen(templates: Mapping[str, Sequence[str]], min_cosine: float) -> Screen:
+    """A test of an array of words that is false only if no passage among them can match.
+
+    The squared cosine is at most the share of the template's squared weights that the passage's
+    terms have. So their greatest shares in any template must add up to the squared threshold.
+    """
+    vocabulary, _ = _template_weights(templates)
+    shares = {term: max(weight**2 for *_, weight in postings) for term, _, postings in vocabulary}
+    share_of = _constant(shares, "map<string, double>")
+
+    def could_match(words: Column) -> Column:
+        known = F.array_distinct(F.filter(words, lambda word: word.isin(*shares)))
+        reach = F.aggregate(known, F.lit(0.0), lambda so_far, term: so_far + share_of[term])
+        return reach > max(min_cosine - _ROUNDING_MARGIN, 0) ** 2
+
+    return could_match
+
+
+def _passages(files: DataFrame, could_match: Screen) -> DataFrame:
     """The words of every line, sentence, paragraph and licence file that could match."""
     paragraphs = f"split(lower({TEXT}), '{_PARAGRAPH_END}')"
     whole = f"IF(is_license_file, array(replace(lower({TEXT}), '\\n', ' ')), array())"
     blocks = files.selectExpr(
         *_FILE_KEY, "doc.path", f"explode(concat({paragraphs}, {whole})) AS block"
     ).withColumn("by_line", F.transform(F.split("block", "\n"), _words))
-    known = sorted({term for _, text in _wordings(templates) for term in _terms(text)})
     # A lone word between full stops is an abbreviation or part of a citation.
     sentences = "IF(size(by_sentence) > 1, filter(by_sentence, words -> size(words) > 1), array())"
     lines = "IF(size(lines) > 1, array_append(lines, flatten(lines)), lines)"
     return (
         computed_once(blocks, lines="by_line")
-        .where(F.exists(F.flatten("lines"), lambda word: word.isin(known)))
+        .where(could_match(F.flatten("lines")))
         .withColumn("by_sentence", F.transform(F.split("block", _SENTENCE_END), _words))
         .selectExpr(*_FILE_KEY, "path", f"explode(concat({lines}, {sentences})) AS words")
     )
 
 
-def _windows(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+def _windows(
+    files: DataFrame, templates: Mapping[str, Sequence[str]], could_match: Screen
+) -> DataFrame:
     """The terms that a notice covers when it is laid over a text so that a pair of terms agrees.
 
     Windows run across lines and paragraphs. Many notices differ in little but the licence's name,
@@ -150,8 +177,11 @@ def _windows(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFr
         has_name = F.size(F.array_except(names[notice], covered)) == 0
         return F.when(has_name & F.arrays_overlap(others[notice], covered), covered)
 
-    found = F.filter(_words(F.expr(f"lower({TEXT})")), lambda word: ~word.isin(*_IGNORED))
-    texts = computed_once(files.select(*_FILE_KEY, "doc.path", found.alias("found")), terms="found")
+    words = _words(F.expr(f"lower({TEXT})")).alias("found")
+    worded = computed_once(files.select(*_FILE_KEY, "doc.path", words), all_words="found")
+    promising = worded.where(could_match(F.col("all_words")))
+    found = F.filter("all_words", lambda word: ~word.isin(*_IGNORED))
+    texts = computed_once(promising.select(*_FILE_KEY, "path", found.alias("found")), terms="found")
     spans = F.array_distinct(F.flatten(F.array_compact(F.transform("terms", spans_at))))
     windows = F.array_compact(F.transform(spans, window))
     return texts.select(*_FILE_KEY, "path", F.explode(windows).alias("words"))
