@@ -1,49 +1,14 @@
 """Finding the few hashes that occur more than once among very many that don't."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fareloom.llm.hashing import run_starts
-
 
 def repeated_hashes(arrays: DataFrame, hash_cnt: int, shard_size: int = 2**20) -> DataFrame:
     """Each ``hash`` that occurs at least twice in a single column of arrays of 64-bit hashes.
 
-    A grouped count would put nearly every hash through two hash tables and a shuffled row of its
-    own. Here the hashes travel in sorted arrays, to shards that each own a range of about
-    ``shard_size`` of them. Both ends keep two copies of a hash at most, so a frequent one swells
-    neither the shuffle nor a task. ``hash_cnt``, their rough number, only sets how many shards
-    there are. Null arrays count as empty.
+    Each task counts its own hashes first, so a frequent one swells neither the shuffle nor a task.
+    The counts are added up in shards of about ``shard_size`` hashes or more. ``hash_cnt``, their
+    rough number, only sets how many shards there are. Null arrays count as empty.
     """
-    shard_cnt = hash_cnt // shard_size + 1
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = _at_most_twice(_flattened(batch))
-            if len(hashes):
-                shards = ((hashes >> 32) + 2**31) * shard_cnt >> 32
-                starts = run_starts(shards)
-                pieces = pa.ListArray.from_arrays(np.append(starts, len(hashes)), hashes)
-                yield pa.record_batch({"shard": shards[starts], "hashes": pieces})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.int64)
-        for batch in batches:
-            seen = _at_most_twice(np.append(seen, _flattened(batch)))
-        yield pa.record_batch({"hash": seen[1:][seen[1:] == seen[:-1]]})
-
-    pieces = arrays.toDF("hashes").mapInArrow(deal, "shard long, hashes array<long>")
-    return pieces.groupBy("shard").applyInArrow(merge, "hash long")
-
-
-def _flattened(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["hashes"].flatten().to_numpy()
-
-
-def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
-    """The ``hashes`` in order, without the third and later copies of any."""
-    hashes = np.sort(hashes)
-    return np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])
+    counts = arrays.toDF("hashes").selectExpr("explode(hashes) AS hash").groupBy("hash").count()
+    return counts.where("count > 1").select("hash").coalesce(hash_cnt // shard_size + 1)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from fareloom.functions.columns import exprs, listed
-from fareloom.llm import buckets, parity
+from fareloom.llm import buckets
 from fareloom.llm.collisions import repeated_hashes
 from fareloom.llm.frames import DOC_KEY, TEXT, keyed, stored, unpacked
-from fareloom.llm.line_shingles import LineSimilarity, are_similar, band_buckets, size_and_parity
+from fareloom.llm.line_shingles import LineSimilarity, similar_only, sketches, with_buckets
 from fareloom.llm.union_find import find
 from fareloom.operators.joins import lookup, narrowed
 
@@ -52,8 +52,7 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shuffled.
     """
     return (
-        _lines(docs)
-        .withColumn("buckets", band_buckets("line", similarity))
+        with_buckets(_lines(docs), similarity)
         .groupBy(*exprs("xxhash64(line)", "xxhash64(1, line)"))
         .agg(*exprs(f"min(struct({listed(_PLACE)}, buckets)) AS first", "count(*) AS weight"))
         .selectExpr("monotonically_increasing_id() AS node", "first.*", "weight")
@@ -77,12 +76,11 @@ def _lines_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = buckets.with_both_ends(pairs, suspects, "line")
-    return lines.where(are_similar("one_line", "other_line", similarity)).select("one", "other")
+    return similar_only(lines, similarity).select("one", "other")
 
 
 def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    numbers = lines.select("node", size_and_parity("line", similarity).alias("numbers"))
-    return stored(numbers.selectExpr("node", f"{parity.as_sketch('numbers')} AS sketch"))
+    return stored(sketches(lines, similarity))
 
 
 def _absorbed(places: DataFrame, forest: DataFrame) -> DataFrame:

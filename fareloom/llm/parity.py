@@ -5,8 +5,9 @@ sketches' Hamming distance is at most the size of the sets' symmetric difference
 """
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from fareloom.functions.columns import listed
+from fareloom.functions.columns import exprs, listed
 
 _WORDS = 32
 _BITS = 64 * _WORDS
@@ -25,6 +26,17 @@ def as_sketch(numbers: str) -> str:
     return f"struct({numbers}[0] AS size, {words})"
 
 
+def sketches_of(tokens: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``sketch``, from a row for each distinct ``hash`` of its set."""
+    words = listed(f"bit_xor(IF(word = {n}, bit, 0L)) AS w{n}" for n in range(_WORDS))
+    flips = tokens.selectExpr(
+        "node",
+        f"pmod(shiftright(hash, 6), {_WORDS}) AS word",
+        "shiftleft(1L, INT(hash & 63)) AS bit",
+    )
+    return flips.groupBy("node").agg(*exprs(f"struct(count(*) AS size, {words}) AS sketch"))
+
+
 def may_reach(one: str, other: str, percent: int) -> str:
     """SQL that is false only if the sets behind two sketches have a lower Jaccard similarity."""
     hamming = " + ".join(f"bit_count({one}.w{n} ^ {other}.w{n})" for n in range(_WORDS))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareloom.llm.line_dedup import dedup_lines
 from fareloom.llm.line_shingles import LineSimilarity
@@ -15,6 +16,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import bag, sample_folder
+from tests.test_scale import plan_of
 
 
 def shingles(line: str) -> set[str]:
@@ -120,3 +122,19 @@ def test_an_empty_table(spark):
 def test_impossible_parameters_are_refused():
     with pytest.raises(ValueError):
         LineSimilarity(percent=0)
+
+
+def test_no_step_runs_python_in_its_tasks(spark, monkeypatch):
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df).toString())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    chance = random.Random(6)
+    line = prose(chance, 80)
+    rows = [(n, edited(chance, line, n)) for n in range(12)]
+    plans.append(plan_of(dedup_lines(documents(spark, rows))).toString())
+    assert any("sketch" in plan for plan in plans)
+    assert not any("Python" in plan or "InArrow" in plan for plan in plans)
