@@ -6,7 +6,7 @@ from fareloom.functions.columns import exprs, listed
 from fareloom.llm import buckets
 from fareloom.llm.collisions import repeated_hashes
 from fareloom.llm.frames import DOC_KEY, TEXT, keyed, stored, unpacked
-from fareloom.llm.line_shingles import LineSimilarity, similar_only, sketches, with_buckets
+from fareloom.llm.line_shingles import LineSimilarity, buckets_of, similar_only, sketches
 from fareloom.llm.union_find import find
 from fareloom.operators.joins import lookup, narrowed
 
@@ -48,14 +48,17 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line as a ``node``: its first place, its copies as ``weight``, its ``buckets``.
 
-    Lines are signed where they are read, so copies meet by a 128-bit digest and no text is
-    shuffled.
+    Copies meet by a 128-bit digest, so each line is signed once. The digest stays beside the line
+    until then, so that signing needs no shuffle of its own.
     """
-    return (
-        with_buckets(_lines(docs), similarity)
-        .groupBy(*exprs("xxhash64(line)", "xxhash64(1, line)"))
-        .agg(*exprs(f"min(struct({listed(_PLACE)}, buckets)) AS first", "count(*) AS weight"))
-        .selectExpr("monotonically_increasing_id() AS node", "first.*", "weight")
+    distinct = (
+        _lines(docs)
+        .groupBy(*exprs("xxhash64(line) AS digest_low", "xxhash64(1, line) AS digest_high"))
+        .agg(*exprs(f"min(struct({listed(_PLACE)}, line)) AS first", "count(*) AS weight"))
+        .select("digest_low", "digest_high", "first.*", "weight")
+    )
+    return buckets_of(distinct, similarity).selectExpr(
+        "monotonically_increasing_id() AS node", *_PLACE, "buckets", "weight"
     )
 
 

@@ -1,15 +1,22 @@
 """Character shingles of lines, in SQL: their MinHash bands, sketches and exact similarity."""
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from fareloom.functions.columns import listed
+from fareloom.functions.columns import exprs, listed
 from fareloom.llm import parity
 from fareloom.operators.layout import computed_once
 
 # Lines are shingled in UTF-32, where finding a character doesn't take a scan from the start.
 _CHAR_BYTES = 4
+# Larger blocks update the aggregates less often, but make methods that the JVM doesn't optimise.
+_BLOCK_SHINGLES = 32
+_ORDERINGS_PER_SEED = 48
+_LEAST_SHIFT = 8
+_SHIFT_STRIDE = 13
+_MASK_STRIDE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -32,56 +39,61 @@ class LineSimilarity:
             raise ValueError("percent must be from 1 to 100")
 
 
-def with_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add the array ``buckets``: the bucket of the row's ``line`` in each band of its signature.
+def buckets_of(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Replace ``line`` by the array ``buckets``: its bucket in each band of its MinHash signature.
 
-    A *short* line has no more shingles than a signature has rows. Bands that are read off one
-    ordering would reuse its shingles and fail together, so it gets an ordering for each row. A
-    longer line that could be similar to a short one gets both kinds of signature.
+    The other columns must identify the row. If it is partitioned by some of them, nothing is
+    shuffled. Minima need neither sorted nor distinct hashes, so no line's set is ever built.
     """
-    short = similarity.bands * similarity.rows_per_band
-    starts = [f"{band * 2**64 // similarity.bands - 2**63}L" for band in range(similarity.bands)]
-    circular = f"IF(size(hashes) > {short}, {_circular_bands(starts, similarity)}, array())"
-    near_short = f"size(hashes) <= {100 * short // similarity.percent}"
-    independent = f"IF({near_short}, {_independent_bands(similarity)}, array())"
-    return (
-        lines.selectExpr("*", f"sort_array({_shingles('line', similarity)}) AS hashes")
-        .selectExpr(
-            "*",
-            f"sort_array(concat(hashes, array({listed(starts)}))) AS marked",
-            f"concat(hashes, slice(hashes, 1, {similarity.rows_per_band})) AS ring",
-        )
-        .selectExpr(*lines.columns, f"concat({circular}, {independent}) AS buckets")
-    )
+    keys = [name for name in lines.columns if name != "line"]
+    rows = range(similarity.bands * similarity.rows_per_band)
+    blocks = _hashed_blocks(lines, similarity, seed_cnt=len(rows[::_ORDERINGS_PER_SEED]))
+    minima = exprs(*(f"min({_least_of_block(row)}) AS least_{row}" for row in rows))
+    bands = batched((f"least_{row}" for row in rows), similarity.rows_per_band)
+    buckets = listed(f"xxhash64({band}, {listed(own)})" for band, own in enumerate(bands))
+    return blocks.groupBy(*keys).agg(*minima).selectExpr(*keys, f"array({buckets}) AS buckets")
 
 
-def _circular_bands(starts: list[str], similarity: LineSimilarity) -> str:
-    """SQL for a line's buckets by one-permutation MinHash (Li, Owen and Zhang, 2012).
+def _hashed_blocks(lines: DataFrame, similarity: LineSimilarity, seed_cnt: int) -> DataFrame:
+    """A row for each block of a line's shingles, with a column for each seed's hash of each.
 
-    The range of hashes is divided among the bands, and a band's rows are the line's r least hashes
-    from its start on, in a circle. Two lines agree on a band if they share the r least of their
-    union: with about similarity to the r as chance. ``marked`` has the starts among the hashes.
+    Spark compiles expressions over columns, but interprets lambdas over arrays. The line's last
+    shingle fills up its last block, which changes no minimum.
     """
-    firsts = (f"INT(array_position(marked, {start})) - {band}" for band, start in enumerate(starts))
-    rows = (f"slice(ring, {first}, {similarity.rows_per_band})" for first in firsts)
-    return f"array({listed(f'xxhash64({band}, {own})' for band, own in enumerate(rows))})"
-
+    width = similarity.shingle_chars * _CHAR_BYTES
+    starts = (f"least(start + {n * _CHAR_BYTES}, last_start)" for n in range(_BLOCK_SHINGLES))
+    hashes = (
+        f"xxhash64({f'{seed}, ' if seed else ''}substring(chars, {start}, {width})) AS h{seed}_{n}"
+        for n, start in enumerate(starts)
+        for seed in range(seed_cnt)
+    )
+    block_starts = f"sequence(1, last_start, {_BLOCK_SHINGLES * _CHAR_BYTES})"
+    return (
+        lines.selectExpr("*", "encode(line, 'UTF-32') AS chars")
+        .selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS last_start")
+        .selectExpr("*", f"explode({block_starts}) AS start")
+        .selectExpr(*lines.columns, *hashes)
+    )
 
-def _independent_bands(similarity: LineSimilarity) -> str:
-    """SQL for a line's buckets by classic MinHash: every row is the least of its own hash."""
 
-    def bucket(band: int) -> str:
-        salts = range(band * similarity.rows_per_band, (band + 1) * similarity.rows_per_band)
-        rows = (f"array_min(transform(hashes, hash -> xxhash64(hash ^ {salt}L)))" for salt in salts)
-        return f"xxhash64({listed(rows)})"
+def _least_of_block(row: int) -> str:
+    """SQL for a block's least hash in the ordering of one row of the signature.
 
-    return f"array({listed(map(bucket, range(similarity.bands)))})"
+    Each ordering folds another stretch of a hash's bits onto its leading ones. The stride keeps
+    those stretches apart within a band, and the mask keeps overlapping ones in different bands from
+    favouring the same shingle.
+    """
+    seed, ordering = divmod(row, _ORDERINGS_PER_SEED)
+    shift = _LEAST_SHIFT + ordering * _SHIFT_STRIDE % _ORDERINGS_PER_SEED
+    mask = (row + 1) * _MASK_STRIDE % 2**64 - 2**63
+    hashes = (f"h{seed}_{n}" for n in range(_BLOCK_SHINGLES))
+    return f"least({listed(f'{name} ^ shiftleft({name}, {shift}) ^ {mask}L' for name in hashes)})"
 
 
 def sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each ``node`` with the parity ``sketch`` of its ``line``."""
-    hashes = lines.selectExpr("node", f"explode({_shingles('line', similarity)}) AS hash")
-    return parity.sketches_of(hashes)
+    hashes = f"explode(array_distinct({_shingles('line', similarity)})) AS hash"
+    return parity.sketches_of(lines.selectExpr("node", hashes))
 
 
 def similar_only(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -91,19 +103,19 @@ def similar_only(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         f"{_shingles('one_line', similarity)} AS ours",
         f"{_shingles('other_line', similarity)} AS theirs",
     )
-    sized = computed_once(
-        shingled, either="size(array_union(ours, theirs))", sizes="size(ours) + size(theirs)"
-    )
-    similar = f"100L * (sizes - either) >= {similarity.percent}L * either"
-    return sized.where(similar).select(pairs.columns)
+    sized = computed_once(shingled, either="size(array_union(ours, theirs))")
+    reaches = f"100L * (size({{}}) + size({{}}) - either) >= {similarity.percent}L * either".format
+    # Repeats only raise the sizes, so a pair that falls short with them needs no closer look.
+    exact = reaches("array_distinct(ours)", "array_distinct(theirs)")
+    return sized.where(f"IF({reaches('ours', 'theirs')}, {exact}, false)").select(pairs.columns)
 
 
 def _shingles(line: str, similarity: LineSimilarity) -> str:
-    """SQL for the set of a line's shingles, as 64-bit hashes.
+    """SQL for a line's shingles, repeats included, as 64-bit hashes.
 
     The outer lambda keeps the line from being encoded again for each shingle.
     """
     width = similarity.shingle_chars * _CHAR_BYTES
     starts = f"sequence(1, greatest(length(chars) - {width - 1}, 1), {_CHAR_BYTES})"
     each = f"transform({starts}, start -> xxhash64(substring(chars, start, {width})))"
-    return f"array_distinct(transform(array(encode({line}, 'UTF-32')), chars -> {each})[0])"
+    return f"transform(array(encode({line}, 'UTF-32')), chars -> {each})[0]"

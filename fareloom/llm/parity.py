@@ -28,13 +28,10 @@ def as_sketch(numbers: str) -> str:
 
 def sketches_of(tokens: DataFrame) -> DataFrame:
     """Each ``node`` with its ``sketch``, from a row for each distinct ``hash`` of its set."""
-    words = listed(f"bit_xor(IF(word = {n}, bit, 0L)) AS w{n}" for n in range(_WORDS))
-    flips = tokens.selectExpr(
-        "node",
-        f"pmod(shiftright(hash, 6), {_WORDS}) AS word",
-        "shiftleft(1L, INT(hash & 63)) AS bit",
-    )
-    return flips.groupBy("node").agg(*exprs(f"struct(count(*) AS size, {words}) AS sketch"))
+    by_word = tokens.groupBy(*exprs("node", f"pmod(shiftright(hash, 6), {_WORDS}) AS word"))
+    flips = by_word.agg(*exprs("bit_xor(shiftleft(1L, INT(hash & 63))) AS bits", "count(*) AS cnt"))
+    words = listed(f"bit_xor(IF(word = {n}, bits, 0L)) AS w{n}" for n in range(_WORDS))
+    return flips.groupBy("node").agg(*exprs(f"struct(sum(cnt) AS size, {words}) AS sketch"))
 
 
 def may_reach(one: str, other: str, percent: int) -> str:
