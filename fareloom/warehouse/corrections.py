@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.concurrency import together
-from fareloom.days import days_in
+from fareloom.days import Days, days_in
 from fareloom.functions.columns import exprs
 from fareloom.operators.joins import lookup
 from fareloom.scratch import checkpointed
@@ -44,8 +44,12 @@ def later_facts(load: Load) -> None:
 
 
 def later_payouts(load: Load) -> None:
-    """State the later days' payouts again, which the missed day's rides may also have ended on."""
-    stages.rep_drivers_payments(replace(load, days=load.later))
+    """State the missed day's payouts and the later days' again, in one pass over the rides.
+
+    The missed day's rides may also have ended on the later days.
+    """
+    days = Days.of([*load.days.dates(), *load.later.dates()])
+    stages.rep_drivers_payments(replace(load, days=days))
 
 
 def _rebook_waybills(load: Load) -> DataFrame:

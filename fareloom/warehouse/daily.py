@@ -63,8 +63,11 @@ class DailyLoad:
         if day in loaded:
             log.info("%s is already loaded", day)
             return False
-        later = [other for other in loaded if other > day]
-        self._load(Days.only(day), [day], ALL_REPORTS, Days.of(later) if later else None)
+        if later := [other for other in loaded if other > day]:
+            # The corrections state the day's payouts together with the later ones.
+            self._load(Days.only(day), [day], HISTORY_REPORTS, Days.of(later))
+        else:
+            self._load(Days.only(day), [day], ALL_REPORTS)
         return True
 
     def load_history(self, through: date) -> None:

@@ -51,6 +51,11 @@ class Load:
     terms: PayTerms = STANDARD_TERMS
     watch: Callable[[str], None] | None = None
 
+    @property
+    def is_history(self) -> bool:
+        """Whether the load fills in many days at once, and so needs nearly all events."""
+        return not self.days.first or len(self.days.among or ()) > 1
+
     @cached_property
     def waybill_sheets(self) -> DataFrame:
         """The parsed waybills that landed on the days, valid or not."""
@@ -60,8 +65,7 @@ class Load:
     def ride_events(self) -> DataFrame:
         """The events of the days' orders, or all events if the load fills in a history."""
         orders, events = self.sources.read(ORDERS, self.days), self.sources.read(EVENTS)
-        is_history = not self.days.first or len(self.days.among or ()) > 1
-        return events if is_history else facts.events_of(orders, events)
+        return events if self.is_history else facts.events_of(orders, events)
 
     def perform(self, *chains: Chain) -> None:
         """Run the stages of each chain in order, and the chains side by side."""
@@ -184,7 +188,7 @@ def fact_rides(load: Load) -> None:
     """
     orders, events = load.sources.read(ORDERS, load.days), load.ride_events
     waybills = load.run.read(tables.FACT_WAYBILLS)
-    if load.days.first:
+    if not load.is_history:
         arrival = "IF(event = 'READY', dt, NULL) AS ride_arrival_dt"
         waybills = facts.waybills_for(events.selectExpr("car_plate_num", arrival), waybills)
     matched = facts.matched_rides(orders, events, facts.index_shifts(waybills), with_shifts=False)

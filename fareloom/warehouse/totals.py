@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fareloom.days import Days
+from fareloom.days import ALL_DAYS, Days
 from fareloom.functions.columns import exprs, listed
 from fareloom.functions.money import money
 from fareloom.operators.joins import lookup
@@ -20,6 +20,8 @@ _AMOUNTS = {
     tables.REP_CLIENTS: "debt_amt",
 }
 
+_PERSONNEL_NUMBERS = {"personnel_num", "driver_pers_num"}
+
 # For each table that grows day by day: a time on the business day that added the row.
 _ADDED_ON = {
     tables.DIM_DRIVERS: "start_dt",
@@ -64,19 +66,33 @@ def rows_added(snapshot: Snapshot, days: Sequence[date]) -> DataFrame:
 
 def rows_removed(before: Snapshot, after: Snapshot) -> DataFrame:
     """For each published table, how many of its rows ``before`` have changed or gone ``after``."""
+    at_risk = {table: _days_at_risk(before, after, table) for table in tables.PUBLISHED}
     counts = (
-        by_licence(before, table)
-        .exceptAll(by_licence(after, table))
+        by_licence(before, table, days)
+        .exceptAll(by_licence(after, table, days))
         .selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_removed")
-        for table in tables.PUBLISHED
+        for table, days in at_risk.items()
     )
     return reduce(DataFrame.union, counts)
 
 
-def by_licence(snapshot: Snapshot, table: Table) -> DataFrame:
+def _days_at_risk(before: Snapshot, after: Snapshot, table: Table) -> Days:
+    """The days on which rows of ``table`` can have changed or gone.
+
+    Folders are never altered, so a row changes only when its folder is replaced, or when its
+    personnel number comes to stand for another licence or none.
+    """
+    if not table.day or table.key:
+        return ALL_DAYS
+    if _PERSONNEL_NUMBERS & set(table.columns):
+        return Days.of(before.days_of(table))
+    return Days.of(before.days_replaced(table, after))
+
+
+def by_licence(snapshot: Snapshot, table: Table, days: Days = ALL_DAYS) -> DataFrame:
     """The table with licences in the place of personnel numbers, which depend on the load order."""
-    rows = snapshot.read(table)
-    for number in {"personnel_num", "driver_pers_num"} & set(table.columns):
+    rows = snapshot.read(table, days)
+    for number in _PERSONNEL_NUMBERS & set(table.columns):
         drivers = snapshot.read(tables.DIM_DRIVERS)
         licences = drivers.selectExpr(f"personnel_num AS {number}", "driver_license_num AS licence")
         rows = lookup(rows, licences, [number]).drop(number)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.plans.catalog import plain_sql
 from fareloom.sources import tables
+from fareloom.sources.reader import Sources
 
 SOURCE_TABLES = (
     *tables.OPERATIONAL,
@@ -62,6 +63,28 @@ def write_sources(folder: Path, rows: dict[tables.SourceTable, list]) -> str:
     return str(folder)
 
 
+class CountedSources(Sources):
+    """Other sources, which count the rows that Spark takes from each table, on every pass."""
+
+    def __init__(self, sources: Sources):
+        super().__init__(sources.spark)
+        self.sources = sources
+        self._counters = {table: self.spark.sparkContext.accumulator(0) for table in SOURCE_TABLES}
+
+    def raw(self, table, days=None):
+        rows, counter = self.sources.raw(table, days), self._counters[table]
+
+        def counted(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(counted, rows.schema)
+
+    def taken(self, table: tables.SourceTable) -> int:
+        return self._counters[table].value
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, so that repeats count and order doesn't."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
