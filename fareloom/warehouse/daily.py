catch_up_days: read the sources once for all the days that are due

Symptom: Catching up scanned every source again for each day, so its reads grew with the days missed times the length of the history.
Evidence: At ten times sf0.1, the history and four days scanned the orders 25 times (19.7 million rows), the event log 4 times and the payment files 14 times.
Fix: Copy the due days' rows once into folders by day, with events filed under their order's day, and let each day open only its own. Days are still published one by one; if the shared read fails, each day reads for itself, so the days before an unreadable one are loaded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1941 -> 1968 s, shuffle 9.01 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 5.12 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 287 MB; at 6 GB of input CPU 7206 -> 6931 s, shuffle 56.75 -> 55.68 GB, spill 0.00 -> 0.00 GB, read 57.65 -> 31.23 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2208 -> 2052 s, shuffle 8.76 -> 8.49 GB, spill 0.00 -> 0.03 GB, read 8.82 -> 4.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1074 -> 1040 MB.

@@ -11,6 +11,7 @@ from fareloom.functions.money import STANDARD_TERMS, PayTerms
 from fareloom.sources.reader import FolderSources, Sources
 from fareloom.warehouse import ledger
 from fareloom.warehouse.corrections import CORRECTIONS
+from fareloom.warehouse.intake import Backlog
 from fareloom.warehouse.stages import (
     ALL_REPORTS,
     DAILY_REPORTS,
@@ -87,15 +88,17 @@ class DailyLoad:
 
         Every day is published by itself, so a failure stops there and the next start continues
         with the failed day. The reports over all history are computed once: with the last day, or
-        after a failure for the days that were finished.
+        after a failure for the days that were finished. The sources are read once for all the days.
         """
         loaded = self._loaded_days()
         if not loaded:
             raise ValueError("the ledger is empty; load the history first")
         missed = Days(max(loaded) + ONE_DAY, through).dates()
+        backlog = self._backlog(Days(missed[0], through)) if len(missed) > 1 else None
         for day in missed:
+            reports = ALL_REPORTS if day == through else DAILY_REPORTS
             try:
-                self._load(Days.only(day), [day], ALL_REPORTS if day == through else DAILY_REPORTS)
+                self._load(Days.only(day), [day], reports, backlog=backlog)
             except Exception:
                 if day != missed[0]:
                     with self.warehouse.run() as run:
@@ -106,16 +109,34 @@ class DailyLoad:
     def _loaded_days(self) -> set[date]:
         return ledger.loaded_days(self.warehouse.snapshot())
 
+    def _backlog(self, days: Days) -> Backlog | None:
+        """The sources of ``days``, or none if reading them together fails.
+
+        Each day then reads its own, so that those before an unreadable one are still loaded.
+        """
+        try:
+            return Backlog(self.sources, days)
+        except Exception as error:
+            log.warning("%s will be read day by day: %r", days, error)
+            return None
+
     def _fill(self, days: Days, entries: Collection[date]) -> None:
         if self._loaded_days():
             raise ValueError("history can only be loaded into an empty warehouse")
         self._load(days, sorted(entries), ALL_REPORTS)
 
     def _load(
-        self, days: Days, entries: list[date], reports: Sequence[Chain], later: Days | None = None
+        self,
+        days: Days,
+        entries: list[date],
+        reports: Sequence[Chain],
+        later: Days | None = None,
+        backlog: Backlog | None = None,
     ) -> None:
+        sources = backlog.sources if backlog else self.sources
+        events = backlog.ride_events(days) if backlog else None
         with self.warehouse.run() as run:
-            load = Load(run, self.sources, days, later, self.terms, self.watch)
+            load = Load(run, sources, days, later, self.terms, self.watch, events)
             load.perform(*DIMENSIONS_AND_FACTS)
             if later:
                 load.perform(CORRECTIONS)

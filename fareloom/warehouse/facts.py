@@ -73,14 +73,20 @@ def number_payments(files: DataFrame, after: int = 0, first_by: Sequence[str] =
     return number_ranges(lines, [*file_order, "line_num"], "transaction_id", after, ACCEPTED)
 
 
-def events_of(orders: DataFrame, events: DataFrame) -> DataFrame:
+def events_of(orders: DataFrame, events: DataFrame, dated: bool = False) -> DataFrame:
     """The events of a batch of ``orders``.
 
     The log is scanned once, all of it unless ride ids happen to rise with time. Nearly all of the
-    other rides' events are dropped right at that scan, and none of them is aggregated.
+    other rides' events are dropped right at that scan, and none of them is aggregated. The result
+    is checkpointed, unless it is ``dated``: then each event has its order's ``load_date``, by which
+    the caller stores it.
     """
     ids = orders.selectExpr("ride_id AS ride")
-    return checkpointed(near_keys(events, ids, "ride").join(ids, "ride", "left_semi"))
+    near = near_keys(events, ids, "ride")
+    if dated:
+        placed = orders.selectExpr("ride_id AS ride", "to_date(dt) AS load_date").distinct()
+        return lookup(near, placed, ["ride"], "inner")
+    return checkpointed(near.join(ids, "ride", "left_semi"))
 
 
 def waybills_for(rides: DataFrame, waybills: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ class Load:
     """What the stages work on.
 
     ``later`` are the days after ``days`` that are already stored, if any. ``watch`` is told each
-    stage's name before the stage starts, and stops the run by raising.
+    stage's name before the stage starts, and stops the run by raising. ``events`` are those of the
+    days' orders, if they were already picked from the log.
     """
 
     run: Run
@@ -50,6 +51,7 @@ class Load:
     later: Days | None = None
     terms: PayTerms = STANDARD_TERMS
     watch: Callable[[str], None] | None = None
+    events: DataFrame | None = None
 
     @property
     def is_history(self) -> bool:
@@ -64,6 +66,8 @@ class Load:
     @cached_property
     def ride_events(self) -> DataFrame:
         """The events of the days' orders, or all events if the load fills in a history."""
+        if self.events is not None:
+            return self.events
         orders, events = self.sources.read(ORDERS, self.days), self.sources.read(EVENTS)
         return events if self.is_history else facts.events_of(orders, events)
 

@@ -7,14 +7,15 @@ import pytest
 from fareloom.days import Days
 from fareloom.plans.context import run_stages
 from fareloom.sources.reader import FolderSources
-from fareloom.sources.tables import EVENTS
-from fareloom.warehouse import daily, ledger, reports, stages, tables
+from fareloom.sources.tables import CARS, DRIVERS, EVENTS, ORDERS, PAYMENT_FILES, WAYBILL_FILES
+from fareloom.warehouse import daily, facts, ledger, reports, stages, tables
 from fareloom.warehouse.daily import DailyLoad
+from fareloom.warehouse.intake import Backlog
 from fareloom.warehouse.totals import rows_removed
 from tests.small_fleet import SmallFleet
 from tests.support import CountedSources, at, bag, partial_frame, write_sources
 
-MAR_4, MAR_5, MAR_6 = (date(2024, 3, day) for day in (4, 5, 6))
+MAR_3, MAR_4, MAR_5, MAR_6 = (date(2024, 3, day) for day in (3, 4, 5, 6))
 
 
 @pytest.fixture
@@ -97,3 +98,53 @@ def test_removed_rows_are_counted_without_reading_days_that_cannot_differ(spark,
     assert changed == {"fact_payments": 2, "dim_drivers": 1, "fact_rides": 1}
     read = [path for path in removed.inputFiles() if "/fact_payments/" in path]
     assert read and all(f"load_date={MAR_5}" in path for path in read)
+
+
+@pytest.fixture
+def daily_load(warehouse, monkeypatch):
+    """Makes loads without reports, into a warehouse that is empty through 3 March."""
+    monkeypatch.setattr(daily, "ALL_REPORTS", ())
+    monkeypatch.setattr(daily, "DAILY_REPORTS", ())
+    monkeypatch.setattr(daily, "HISTORY_REPORTS", ())
+    with warehouse.run() as run:
+        ledger.record_days(run, [MAR_3])
+    return lambda sources: DailyLoad(sources, warehouse)
+
+
+def test_catching_up_reads_each_source_once(spark, tmp_path, warehouse, fleet, daily_load):
+    fleet.payments(("10:00", "0001", 100))
+    sources = counted(spark, tmp_path, fleet)
+    assert daily_load(sources).catch_up(MAR_5) == [MAR_4, MAR_5]
+    dated = {DRIVERS: 1, CARS: 1, ORDERS: 4, WAYBILL_FILES: 1, PAYMENT_FILES: 1}
+    assert {table: sources.taken(table) for table in dated} == dated
+    assert sources.taken(EVENTS) == len(fleet.rows[EVENTS])
+    assert drivers_of_rides(warehouse) == bag([(1, 1), (2, 1), (2, 1)])
+
+
+def test_a_backlog_gives_each_day_the_events_of_its_own_orders(spark, tmp_path, fleet):
+    fleet.order(1)
+    fleet.order(1, placed="03-05 08:00")
+    fleet.events(1, plate=" P1 ", BEGIN=None, CANCEL="03-09 09:00")
+    sources = FolderSources(spark, write_sources(tmp_path, fleet.rows))
+    backlog = Backlog(sources, Days(MAR_4, MAR_6))
+    for day, count in ((MAR_4, 5), (MAR_5, 7), (MAR_6, 0)):
+        days = Days.only(day)
+        expected = bag(facts.events_of(sources.read(ORDERS, days), sources.read(EVENTS)))
+        assert bag(backlog.ride_events(days)) == expected and expected.total() == count
+    assert bag(Backlog(sources, Days.only(MAR_3)).ride_events(Days.only(MAR_3))) == bag([])
+
+
+def test_catching_up_loads_the_days_before_an_unreadable_one(
+    spark, tmp_path, warehouse, fleet, daily_load, monkeypatch
+):
+    class Failing(FolderSources):
+        def raw(self, table, days=None):
+            if table == CARS and MAR_5 in days:
+                raise OSError("the day can't be read")
+            return super().raw(table, days)
+
+    monkeypatch.setattr(daily, "DIMENSIONS_AND_FACTS", [[stages.dim_cars]])
+    with pytest.raises(OSError, match="can't be read"):
+        daily_load(Failing(spark, write_sources(tmp_path, fleet.rows))).catch_up(MAR_6)
+    assert ledger.loaded_days(warehouse.snapshot()) == {MAR_3, MAR_4}
+    assert warehouse.read(tables.DIM_CARS).count() == 1
