@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from fareloom.functions.money import STANDARD_TERMS, PayTerms
 from fareloom.sources.reader import FolderSources, Sources
 from fareloom.warehouse import ledger
 from fareloom.warehouse.corrections import CORRECTIONS
-from fareloom.warehouse.intake import Backlog
+from fareloom.warehouse.intake import Backlog, ReadOnce
 from fareloom.warehouse.stages import (
     ALL_REPORTS,
     DAILY_REPORTS,
@@ -137,6 +138,8 @@ class DailyLoad:
         events = backlog.ride_events(days) if backlog else None
         with self.warehouse.run() as run:
             load = Load(run, sources, days, later, self.terms, self.watch, events)
+            if not load.is_history:
+                load = replace(load, sources=ReadOnce(sources, days))
             load.perform(*DIMENSIONS_AND_FACTS)
             if later:
                 load.perform(CORRECTIONS)

@@ -1,15 +1,44 @@
 """Reading the sources once for all the work that needs the same rows."""
 
+from collections import defaultdict
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from fareloom.days import Days
-from fareloom.scratch import scratch_folder
+from fareloom.scratch import checkpointed, scratch_folder
 from fareloom.sources.extract import extract
 from fareloom.sources.reader import Sources
-from fareloom.sources.tables import CARS, DRIVERS, DROPS, EVENTS, ORDERS
+from fareloom.sources.tables import CARS, DRIVERS, DROPS, EVENTS, ORDERS, SourceTable
 from fareloom.warehouse import facts
 
 
+class ReadOnce(Sources):
+    """Other sources, whose rows of ``days`` are read and trimmed once for all the stages.
+
+    A day is a small part of its table, but finding it can take a scan of the whole. Stages that
+    run side by side wait for the first one's read. Other days, and ``raw`` rows, aren't kept.
+    """
+
+    def __init__(self, sources: Sources, days: Days):
+        super().__init__(sources.spark)
+        self.sources = sources
+        self.days = days
+        self._kept: dict[str, DataFrame] = {}
+        self._reading: dict[str, Lock] = defaultdict(Lock)
+
+    def raw(self, table: SourceTable, days: Days | None = None) -> DataFrame:
+        return self.sources.raw(table, days)
+
+    def read(self, table: SourceTable, days: Days | None = None) -> DataFrame:
+        if days != self.days:
+            return self.sources.read(table, days)
+        with self._reading[table.name]:
+            if table.name not in self._kept:
+                self._kept[table.name] = checkpointed(self.sources.read(table, days))
+            return self._kept[table.name]
+
+
 class Backlog:
     """Several ``days`` that are due, taken from the sources in one pass and kept in folders by day.
 

@@ -148,3 +148,20 @@ def test_catching_up_loads_the_days_before_an_unreadable_one(
         daily_load(Failing(spark, write_sources(tmp_path, fleet.rows))).catch_up(MAR_6)
     assert ledger.loaded_days(warehouse.snapshot()) == {MAR_3, MAR_4}
     assert warehouse.read(tables.DIM_CARS).count() == 1
+
+
+def test_a_days_stages_share_one_read_of_each_table(spark, tmp_path, warehouse, fleet, daily_load):
+    fleet.driver(" L1 ", edited="03-05 00:00", card=None)
+    fleet.car("P1", edited="03-05 00:00", model=None)
+    fleet.car("P1", edited="03-05 00:00", model=None)
+    fleet.order(5, placed="03-05 07:00", card=None)
+    fleet.order(5, placed="03-05 07:00", card=None)
+    sources = counted(spark, tmp_path, fleet)
+    assert daily_load(sources.sources).run(MAR_5)
+    assert daily_load(sources).run(MAR_6)
+
+    on_the_day = {DRIVERS: 1, CARS: 2, ORDERS: 3}
+    assert {table: sources.taken(table) for table in on_the_day} == on_the_day
+    assert drivers_of_rides(warehouse) == bag([(1, 1), (2, 1), (2, 1)])
+    dimensions = (tables.DIM_DRIVERS, tables.DIM_CARS, tables.DIM_CLIENTS)
+    assert [warehouse.read(table).count() for table in dimensions] == [2, 3, 2]
