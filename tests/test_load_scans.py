@@ -50,7 +50,7 @@ def test_days_loaded_together_read_the_event_log_once(spark, tmp_path, warehouse
     assert bag(warehouse.read(tables.REJECTED_RIDES).select("ride_id")) == bag([(3,)])
 
 
-def test_a_missed_day_states_all_payouts_in_one_pass(warehouse, monkeypatch):
+def test_a_missed_day_states_all_payouts_in_one_pass(spark, tmp_path, warehouse, monkeypatch):
     payouts, passes = reports.payouts, []
 
     def watched(*inputs):
@@ -60,7 +60,7 @@ def test_a_missed_day_states_all_payouts_in_one_pass(warehouse, monkeypatch):
     monkeypatch.setattr(reports, "payouts", watched)
     monkeypatch.setattr(daily, "DIMENSIONS_AND_FACTS", ())
     rides = partial_frame(
-        warehouse.spark,
+        spark,
         tables.FACT_RIDES,
         "driver_pers_num ride_end_dt load_date",
         [(7, end and at(end), MAR_4) for end in ("09:00", "03-05 09:00", "03-06 09:00", None)],
@@ -68,7 +68,7 @@ def test_a_missed_day_states_all_payouts_in_one_pass(warehouse, monkeypatch):
     with warehouse.run() as run:
         run.replace(tables.FACT_RIDES, rides)
         ledger.record_days(run, [MAR_5])
-    assert DailyLoad(None, warehouse).run(MAR_5)
+    assert DailyLoad(FolderSources(spark, write_sources(tmp_path, {})), warehouse).run(MAR_5)
     assert len(passes) == 1
     assert bag(warehouse.read(tables.REP_PAYOUTS).select("report_dt")) == bag([(MAR_5,), (MAR_6,)])
 
